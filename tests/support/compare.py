@@ -6,9 +6,11 @@ from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tests.support.tables import TABLES
+from vouchbook.plans.sql import with_shared_terms
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -29,19 +31,30 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    with _database(data_dir) as database:
         expected = database.sql(sql)
         assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in expected.description]
         assert_same_rows(actual, expected.fetchall())
 
 
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement that may use the shared terms."""
+    with _database(data_dir) as database:
+        return database.sql(with_shared_terms(statement)).df()
+
+
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in order, nulls first."""
     return sorted((row[0] for row in rows.select(name).collect()), key=lambda value: (value is not None, value))
 
 
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in TABLES:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return database
+
+
 def _comparable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,3 +48,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 def sheet_of(spark: SparkSession, rows: Iterable[tuple] = SHEET_ROWS) -> DataFrame:
     return frame(spark, rows, SHEET_SCHEMA).coalesce(1)
+
+
+def change(change_id: int, referral_id: int, day: int, name: str | None = None, *, deleted: bool = False) -> tuple:
+    """A change on a day of January 2024 that makes a referral an active one of ``name``, or deletes it."""
+    record = [None] * 8 if deleted else [name, *SHEET_ROWS[0][2:]]
+    return change_id, referral_id, datetime(2024, 1, day), deleted, *record

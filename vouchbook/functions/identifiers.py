@@ -10,30 +10,41 @@ SMALLEST_PHONE = 1_000_000
 LARGEST_PHONE = 999_999_999_999_999
 FILLER_PHONE = 999_999_999_999
 
-_EXACT_INTEGERS_BELOW = float(2**53)
-# Room for the decimal places of the smallest double.
-_PLAIN_DECIMAL = "0." + "#" * 340
+# No double has a decimal exponent beyond this, in either direction.
+_MAX_EXPONENT = 324
 
 
 def number_as_text(number: Column) -> Column:
-    """The shortest plain decimal that identifies a double: no exponent, no ``.0``. NaN and infinities give null."""
-    magnitude = F.abs(number)
-    ordinary = F.when(number == F.rint(number), number.cast("bigint").cast("string")).otherwise(
-        F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
+    """The shortest plain decimal that identifies a double: no exponent, no ``.0``. NaN and infinities give null.
+
+    Below 1e-22 and above 1e25, Java 17 rarely gives another last digit or one more; the text still reads back exactly.
+    """
+    magnitude, whole = F.abs(number), number.cast("bigint")
+    return (
+        F.when((magnitude < 2.0**53) & (number == F.rint(number)), whole.cast("string"))
+        .when((magnitude >= 2.0**53) & (magnitude < 2.0**63), _coarsest_equal(whole.cast("decimal(20, 0)"), number))
+        .when(magnitude < float("inf"), F.concat(F.when(number < 0, "-").otherwise(""), _plain_decimal(magnitude)))
     )
-    return F.when(magnitude < _EXACT_INTEGERS_BELOW, ordinary).when(magnitude < float("inf"), _huge_as_text(number))
 
 
-def _huge_as_text(number: Column) -> Column:
-    """Java prints more digits of huge doubles than they need, so take the fewest that read back the same."""
+def _coarsest_equal(whole: Column, number: Column) -> Column:
+    """Above 2^53 many integers share one double; take the one that ends in the most zeros."""
+    candidates = (F.bround(whole, -zeros) for zeros in (4, 3, 2, 1, 0))
+    return F.coalesce(*(F.when(each.cast("double") == number, each) for each in candidates)).cast("string")
+
+
+def _plain_decimal(magnitude: Column) -> Column:
+    """A cast would give an exponent and at times needless digits, so spell out the fewest that read back the same."""
     pattern = (
-        F.when(F.format_string("%.14e", number).cast("double") == number, "%.14e")
-        .when(F.format_string("%.15e", number).cast("double") == number, "%.15e")
+        F.when(F.format_string("%.14e", magnitude).cast("double") == magnitude, "%.14e")
+        .when(F.format_string("%.15e", magnitude).cast("double") == magnitude, "%.15e")
         .otherwise("%.16e")
     )
-    scientific = F.printf(pattern, number)
-    width = F.substring_index(scientific, "+", -1).cast("int") + F.when(number < 0, 2).otherwise(1)
-    return F.rpad(F.regexp_replace(scientific, r"\.|e.*", ""), width, "0")
+    scientific, zero = F.printf(pattern, magnitude), F.lit("0")
+    digits, exponent = F.regexp_replace(scientific, r"\.|e.*", ""), F.substring_index(scientific, "e", -1).cast("int")
+    padded = F.concat(F.repeat(zero, _MAX_EXPONENT), digits, F.repeat(zero, _MAX_EXPONENT))
+    pointed = F.btrim(F.overlay(padded, F.lit("."), exponent + (_MAX_EXPONENT + 2), 0), zero)
+    return F.regexp_replace(F.rtrim(pointed, F.lit(".")), r"^\.", "0.")
 
 
 def usable_phone(number: Column) -> Column:

@@ -25,13 +25,17 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
     candidates = (
         lefts.join(rights.hint("merge"), "remainder")
         .where(is_one_edit & (F.col("l.id") != F.col("r.id")))
-        .select(F.col("l.id").alias("left_id"), F.col("r.id").alias("right_id"))
-        .distinct()
+        .groupBy(F.col("l.id").alias("left_id"), F.col("r.id").alias("right_id"))
+        .agg(F.max(F.greatest("l.deleted", "r.deleted")).alias("position"))
     )
+
+    def without_edit(one: str, other: str) -> Column:
+        return F.overlay(one, F.lit(""), "position", (F.length(one) >= F.length(other)).cast("int"))
+
     return (
         candidates.join(left.select(F.xxhash64(text).alias("left_id"), F.col(text).alias("left_text")), "left_id")
         .join(right.select(F.xxhash64(text).alias("right_id"), F.col(text).alias("right_text")), "right_id")
-        .where(F.levenshtein("left_text", "right_text", 1) == 1)
+        .where(without_edit("left_text", "right_text") == without_edit("right_text", "left_text"))
         .select("left_text", "right_text")
     )
 
@@ -64,21 +68,21 @@ def overlapping_sets(memberships: DataFrame, owner: str, item: str) -> DataFrame
 
 
 def _deletions(texts: DataFrame, column: str) -> DataFrame:
-    """For each block of each text, a hash of the whole text (``deleted`` = 0) and of it less each character there."""
-    text, start, deleted = F.col(column), F.col("start"), F.col("deleted")
-
-    def hash_from(offset: int) -> Column:
-        return F.xxhash64(F.substr(text, start + offset))
-
+    """Hashes of what remains of each text when one position is ``deleted``, and for each block when none (0) is."""
+    text, start, offset = F.col(column), F.col("start"), F.col("offset")
     blocks = texts.select(text, F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK))).alias("start")).select(
         F.xxhash64(text).alias("id"),
+        start,
         F.xxhash64(F.left(text, start)).alias("before"),
         F.substr(text, start + 1, F.lit(_BLOCK + 1)).alias("block"),
-        hash_from(_BLOCK + 1).alias("after"),
-        hash_from(_BLOCK + 2).alias("after_deletion"),
+        F.xxhash64(F.substr(text, start + _BLOCK + 1)).alias("after"),
+        F.xxhash64(F.substr(text, start + _BLOCK + 2)).alias("after_deletion"),
     )
-    remainder = F.when(deleted == 0, F.xxhash64("before", F.left("block", F.lit(_BLOCK)), "after")).otherwise(
-        F.xxhash64("before", F.overlay("block", F.lit(""), deleted, 1), "after_deletion")
+    whole = F.xxhash64("before", F.left("block", F.lit(_BLOCK)), "after")
+    shortened = F.xxhash64("before", F.overlay("block", F.lit(""), offset, 1), "after_deletion")
+    offsets = F.explode(F.sequence(F.lit(0), F.least(F.length("block"), F.lit(_BLOCK))))
+    return blocks.withColumn("offset", offsets).select(
+        "id",
+        F.when(offset == 0, 0).otherwise(start + offset).alias("deleted"),
+        F.when(offset == 0, whole).otherwise(shortened).alias("remainder"),
     )
-    positions = F.explode(F.sequence(F.lit(0), F.least(F.length("block"), F.lit(_BLOCK))))
-    return blocks.withColumn("deleted", positions).select("id", deleted, remainder.alias("remainder"))

@@ -56,8 +56,10 @@ def dominant_referrers(sheet: DataFrame, one_in: int) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("n_total")
+    # Combining no sketches is an error, and a constant group, unlike a global aggregate, skips empty partitions.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("rows").alias("n_total"),
     )
     return (
         merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))), "n_total")

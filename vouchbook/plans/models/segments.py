@@ -41,7 +41,7 @@ def segment_referrers(sheet: DataFrame, segments: int, seed: int = 0) -> DataFra
     features = _standardized(profiles, [F.log("n_referrals"), F.col("valid_share"), F.col("days_idle")])
     # Far fewer profiles exist than codes, so k-means iterates over weighted profiles.
     points = materialize(profiles.groupBy("n_referrals", "valid_share", "days_idle").count())
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01)
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01, solver="row")
     model = k_means.fit(points.withColumn("features", features))
 
     volumes = [centre[0] for centre in model.clusterCenters()]

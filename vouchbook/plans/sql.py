@@ -12,6 +12,9 @@ _SHARED_TERMS = Path(__file__).with_name("parsed_tables.sql")
 def equivalent_sql(query: Callable) -> str | None:
     """One statement over the data folder's tables from the ``.sql`` file beside a query; None if it has none."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    return f"{_SHARED_TERMS.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_shared_terms(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """Put the definitions of parsed dates, usable phones and the like in front of a statement that uses them."""
+    return f"{_SHARED_TERMS.read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -9,6 +9,7 @@ write to a folder.
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -64,8 +65,8 @@ class BatchFolder:
 
     def pending_changes(self, table: str) -> list[str]:
         """The parts of a keyed table that were written since it was last written in full."""
-        last_full = max(self._parts(table), default="")
-        return [part for part in self._parts(f"{table}.changes") if part > last_full]
+        last_full = posixpath.dirname(max(self._parts(table), default=""))
+        return [part for part in self._parts(f"{table}.changes") if posixpath.dirname(part) > last_full]
 
     def has_table(self, table: str) -> bool:
         return bool(self._parts(table))
@@ -77,9 +78,9 @@ class BatchFolder:
         if not parts:
             raise FileNotFoundError(f"No batch has written the table {table!r} in {self._root}")
         schema = StructType.fromJson(json.loads((self._root / f"{parts[-1]}/{_SCHEMA_FILE}").read_text()))
-        reader = self._spark.read.schema(schema).option("basePath", str(self._root))
+        reader = self._spark.read.schema(schema.add(_BATCH, "string")).option("basePath", str(self._root))
         rows = reader.parquet(*(f"{self._root}/{part}" for part in parts))
-        return rows.select(*map(column_named, schema.names), _BATCH)
+        return rows.select(*map(column_named, schema.names))
 
 
 class Batch:

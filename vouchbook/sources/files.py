@@ -37,6 +37,10 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path) or []
         return sorted(match.getPath().toString().removeprefix(f"{self}/") for match in matches)
 
+    def make_folder(self) -> Location:
+        self._system.mkdirs(self._path)
+        return self
+
     def move_to(self, target: Location) -> None:
         """Rename to a place that is still free, making its parent folders."""
         self._system.mkdirs(target._path.getParent())
@@ -60,8 +64,7 @@ class Location:
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new folder below this one that readers ignore. It goes away with all that was not moved out of it."""
-        folder = self / f"_staging-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder = (self / f"_staging-{uuid.uuid4().hex}").make_folder()
         try:
             yield folder
         finally:

@@ -68,13 +68,13 @@ def write_workbooks(
         without_rows = set(subfolders) - {subfolder for subfolder, _ in files}
         files += [(subfolder, pack.pack_workbook(str(staging), headers, ())) for subfolder in sorted(without_rows)]
 
-        destination = staging / "ready" if is_new else target
+        destination = (staging / "ready").make_folder() if is_new else target
         moves = [
             (staging / name, destination / f"{subfolder}/part-{number:05d}.{export_id}.xlsx")
             for number, (subfolder, name) in enumerate(files)
         ]
         if is_new:
-            _move_all([*moves, (destination, target)] if moves else [])
+            _move_all([*moves, (destination, target)])
         else:
             _move_all([*_retirements(target, "*" if mode == "overwrite" else export_id), *moves])
 
