@@ -41,8 +41,10 @@ def approx_top_referrers(result: pd.DataFrame, data_dir: str) -> dict:
 
 def approx_signup_delay_quantiles(result: pd.DataFrame, data_dir: str) -> dict:
     exact = sql_frame(
-        """SELECT date_trunc('month', created) AS month, list_sort(list(date_sub('second', created, started_at))) AS delays
-        FROM records JOIN subscriptions USING (suscripcion_id) WHERE started_at >= created GROUP BY ALL ORDER BY month""",
+        """SELECT date_trunc('month', created) AS month,
+            list_sort(list(date_sub('second', created, started_at))) AS delays
+        FROM records JOIN subscriptions USING (suscripcion_id)
+        WHERE started_at >= created GROUP BY ALL ORDER BY month""",
         data_dir,
     )
     rows = result.sort_values("created_month").itertuples(index=False)

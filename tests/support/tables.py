@@ -97,8 +97,8 @@ def _sheet_columns(random: Random) -> tuple:
 
 def _referral(random: Random, referral_id: int) -> tuple:
     links = random.choice([None, _FIRST_ID + random.randrange(600)]), random.choice([None, -1, -2, -9, 1])
-    channel = random.choice(["app", "", None])
-    return referral_id, *_sheet_columns(random), random.choice(_NAMES), *links, channel, random.choice(_NOTES), _moment(random)
+    entry = random.choice(["app", "", None]), random.choice(_NOTES), _moment(random)
+    return referral_id, *_sheet_columns(random), random.choice(_NAMES), *links, *entry
 
 
 def _change(random: Random, change_id: int) -> tuple:
@@ -123,8 +123,9 @@ def _uploads() -> list[tuple]:
     headers = [*REQUIRED, "referral_id"]
     wide = [*headers, "x", "x", None, "X", "created_referido"]
     extras = [1.5, True, "<&>", Raw('s="1"', "<v>44957.4375</v>"), 1e30, "beyond the headers"]
+    wide_row = row(1, "Ana", "2023-02-01 10:00:00.9", "pausada", *extras)
     versions = [
-        ("a.xlsx", 2, [wide, row(1, "Ana", "2023-02-01 10:00:00.9", "pausada", *extras), [], row(2, "N/A"), row(2, "B")]),
+        ("a.xlsx", 2, [wide, wide_row, [], row(2, "N/A"), row(2, "B")]),
         ("a.xlsx", 1, [headers, row(1, "Ana"), row(3, "Eli", "2023-02-30"), row(None, "Eli"), [None, ""]]),
         ("a.xlsx", 3, [headers[1:], row(1, "Ana")[1:]]),
         ("A.xlsx", 1, [headers, row(1, "Ana"), [Raw('t="e"', "<v>#REF!</v>")]]),

@@ -89,7 +89,8 @@ def workbook_referral_report(uploads):
 def workbook_detail_export(uploads):
     for upload in uploads:
         for number, (name, created, installed, *rest) in upload.accepted():
-            if created and datetime(2023, 1, 1) <= created <= datetime(2023, 12, 1) and rest[2] in ("activa", "pausada"):
+            in_range = created and datetime(2023, 1, 1) <= created <= datetime(2023, 12, 1)
+            if in_range and rest[2] in ("activa", "pausada"):
                 dates = [moment and moment.replace(microsecond=0) for moment in (created, installed)]
                 others = set(upload.sheet.rows[number]) - {*REQUIRED, "referral_id"}
                 yield *upload.sheet.texts(number, ["referral_id"]), name, *dates, *rest, len(others)

@@ -33,10 +33,12 @@ def test_sketches_cope_with_awkward_rows(spark, awkward_dir, name):
     CHECKS[name](QUERIES[name](spark, awkward_dir).toArrow().to_pandas(), awkward_dir)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_dominant_referrers_survive_far_more_names_than_the_sketch_holds(spark):
     number = F.col("id")
-    name = F.when(number % 100 == 0, "on the threshold").when(number % 210 == 1, "below half").otherwise(number.cast("string"))
-    ((found, estimate, total),) = dominant_referrers(spark.range(200_000).select(name.alias(REFERRER)), 100).collect()
+    frequent = F.when(number % 100 == 0, "on the threshold").when(number % 210 == 1, "below half")
+    sheet = spark.range(200_000).select(frequent.otherwise(number.cast("string")).alias(REFERRER))
+    ((found, estimate, total),) = dominant_referrers(sheet, 100).collect()
     assert (found, total) == ("on the threshold", 200_000) and 2_000 <= estimate <= 2_600
 
 
@@ -45,12 +47,13 @@ def test_later_outcomes_do_not_leak_into_probabilities(spark, awkward_dir):
     cut_off = date(2023, 4, 1)
     is_later = parse_date_text(F.col(CREATED)).cast("date") >= cut_off
     altered = sheet.withColumn(INSTALL_VALID, F.when(is_later, "si").otherwise(F.col(INSTALL_VALID)))
-    before, after = (dict(install_propensity(rows, sites, cut_off).drop("is_valid").collect()) for rows in (sheet, altered))
-    assert before and after == pytest.approx(before, abs=1e-9)
+    before, after = (install_propensity(rows, sites, cut_off).drop("is_valid").collect() for rows in (sheet, altered))
+    assert before and sorted(after) == sorted(before)
 
 
 def test_later_referrals_do_not_change_the_forecast(spark):
-    forecasts = [forecast_volume(small_sheet(spark, rows), date(2023, 2, 11), 7) for rows in (SHEET_ROWS, SHEET_ROWS[:7])]
+    start = date(2023, 2, 11)
+    forecasts = [forecast_volume(small_sheet(spark, rows), start, 7) for rows in (SHEET_ROWS, SHEET_ROWS[:7])]
     assert column(forecasts[0], "n_forecast") == column(forecasts[1], "n_forecast")
     assert column(forecasts[0], "n_actual") == [0, 0, 0, 0, 0, 1, 1]
 

@@ -36,7 +36,8 @@ def test_well_formed_dates(spark):
 
 def test_malformed_dates(spark):
     texts = ["2023-02-30", "05/01/2023", "2023/01/05", "2023-01", "44931", "2023-01-05T10:30:00-05:00", "0000-01-01"]
-    texts += ["2023-01-05 10:30:00Z", "2023-01-05 24:00", "2023-01-05 10:30:60", "2023-01-05 9:30", "2023-01-05\n", "\t"]
+    texts += ["2023-01-05 10:30:00Z", "2023-01-05 24:00", "2023-01-05 10:30:60", "2023-01-05 9:30"]
+    texts += ["2023-01-05\n", "\t"]
     assert all(evaluate(spark, malformed, texts))
 
 

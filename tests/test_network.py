@@ -8,6 +8,7 @@ import pytest
 from tests.support import graph_results
 from tests.support.compare import assert_same_rows
 from tests.support.sheets import frame
+from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING
 from vouchbook.plans.network import customers
 
 LINK_SCHEMA = "referrer bigint, referred bigint, referral_id bigint"
@@ -39,6 +40,12 @@ def test_networks_are_joined_up_across_tasks(spark, links, configure):
     assert_same_rows(customers.networks(frame(spark, links, LINK_SCHEMA)), graph_results.networks(links))
 
 
+def test_rings_are_found_in_pieces_too_large_for_a_task(spark, links, configure):
+    configure({HOT_KEY_ROWS_SETTING: 60})
+    shallow = links[250:]
+    assert_same_rows(customers.rings(frame(spark, shallow, LINK_SCHEMA).coalesce(2)), graph_results.rings(shallow))
+
+
 def test_influence_matches_plain_iteration(spark, links):
     scores = dict(customers.influence(frame(spark, links, LINK_SCHEMA).coalesce(2)).collect())
     assert scores == pytest.approx(graph_results.influence(links), rel=1e-12)

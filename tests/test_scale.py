@@ -43,7 +43,7 @@ def test_the_default_range_needs_no_join(spark, awkward_dir, plan_of):
 
 
 def test_leaders_are_cut_before_the_shuffle(spark, plan_of):
-    counts = spark.range(100).select(F.col("id").alias(REFERRER), F.hash("id").alias(COUNT), F.sign("id").alias("group"))
+    counts = spark.range(100).select("id", F.hash("id"), F.sign("id")).toDF(REFERRER, COUNT, "group")
     assert re.search(r"row_number\(\), 10, Partial", plan_of(leaders(counts, "group", 10)))
 
 
@@ -71,6 +71,15 @@ def test_lookup_splits_a_hot_key_between_two_aggregations_by_that_key(spark, con
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_lookup_scatters_null_keys_and_matches_none_of_them(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(800).withColumn("key", F.when(F.col("id") < 8, F.col("id")))
+    found = lookup(rows, rows.groupBy("key").count(), "key")
+    partitions = found.groupBy(F.spark_partition_id()).agg(F.count("id"), F.count("count")).collect()
+    assert max(size for _, size, _ in partitions) < 200 and sum(matched for _, _, matched in partitions) == 8
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_timelines_slice_hot_keys_and_agree_with_plain_windows(spark, configure):
     configure({HOT_KEY_ROWS_SETTING: 200})

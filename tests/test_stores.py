@@ -53,14 +53,16 @@ def test_late_repeated_and_failed_merges_change_nothing(spark, tmp_path):
 
     store = RecordStore(spark, str(tmp_path))
     store.initialize(sheet_of(spark, SHEET_ROWS[:4] * 2))
-    newer = [change(1, 1, 5, "Eva"), change(2, 2, 5, deleted=True), change(3, 9, 5, deleted=True), change(4, 3, 1, deleted=True)]
+    newer = [change(1, 1, 5, "Eva"), change(2, 2, 5, deleted=True)]
+    newer += [change(3, 9, 5, deleted=True), change(4, 3, 1, deleted=True)]
     older = [change(5, 1, 4, "Old"), change(6, 2, 4, "Old"), change(7, 9, 4, "Old"), change(8, 3, 1, "Revived")]
     for batch in (newer, older, newer):
         store.merge(frame(spark, batch, CHANGE_SCHEMA))
     expected = [(1, "Eva", 1), (3, "Revived", 8), (4, "Beto", None)]
     assert_same_rows(current(), expected)
 
-    failing = frame(spark, [change(9, 4, 9, "New")], CHANGE_SCHEMA).withColumn(REFERRER, F.raise_error("made-up failure").cast("string"))
+    failure = F.raise_error("made-up failure").cast("string")
+    failing = frame(spark, [change(9, 4, 9, "New")], CHANGE_SCHEMA).withColumn(REFERRER, failure)
     with pytest.raises(Exception, match="made-up failure"):
         store.merge(failing)
     assert_same_rows(current(), expected)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import frame
 from tests.support.workbooks import UPLOAD_SCHEMA, Raw, workbook
-from vouchbook.sources.xlsx import UnreadableWorkbookError, Workbooks, read_uploads, read_workbooks
+from vouchbook.sources.xlsx import Workbooks, read_uploads, read_workbooks
 
 SHARED = ["<t>plain</t>", "<r><t>ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>guide</t></rPh>"]
 CELLS = {
@@ -65,7 +65,7 @@ def test_dates_may_count_from_1904(sheets):
 
 def test_inner_empty_rows_stay_and_trailing_ones_go(sheets):
     cells = {number: row.cells for number, row in sheets["sparse"].items()}
-    assert cells == {1: None, 2: {"b": ("bigint", "1")}, 3: {}, 4: {}}
+    assert cells == {1: {}, 2: {"b": ("bigint", "1")}, 3: {}, 4: {}}
     assert sheets["sparse"][1].headers == ["a", "b"]
 
 
@@ -101,15 +101,13 @@ def test_columns_are_matched_by_header_and_types_widened(spark, folder):
     table = read_workbooks(spark, str(folder), lineage=True)
     types = [("id", "bigint"), ("x.1", "double"), ("code", "string"), ("day", "timestamp_ntz"), ("unused", "string")]
     assert table.dtypes[:5] == types
-    assert_same_rows(
-        table,
-        [(1, 2.0, "3", None, None, "a.xlsx", 2), (4, 2.5, "007", datetime(2023, 1, 1), None, "móvil+sur/b 100%.XLSX", 2)],
-    )
+    first = (1, 2.0, "3", None, None, "a.xlsx", 2)
+    assert_same_rows(table, [first, (4, 2.5, "007", datetime(2023, 1, 1), None, "móvil+sur/b 100%.XLSX", 2)])
 
 
 def test_unreadable_files_are_named_or_skipped(spark, folder):
     (folder / "empty.xlsx").touch()
-    with pytest.raises(UnreadableWorkbookError, match="empty.xlsx"):
+    with pytest.raises(PySparkException, match="empty.xlsx"):
         read_workbooks(spark, str(folder))
 
     (folder / "text.xlsx").write_text("not a workbook")

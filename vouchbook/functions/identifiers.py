@@ -10,8 +10,23 @@ SMALLEST_PHONE = 1_000_000
 LARGEST_PHONE = 999_999_999_999_999
 FILLER_PHONE = 999_999_999_999
 
-# No double has a decimal exponent beyond this, in either direction.
-_MAX_EXPONENT = 324
+# A cast would give fractions and huge numbers an exponent, and at times needless digits. These SQL lambdas take a
+# positive double, step by step, to the fewest digits that read back the same, and those to plain notation.
+# Java's formatting is inexact for integers between 2^53 and 2^63, so their digits come from integer arithmetic.
+_STEPS_TO_PLAIN_DECIMAL = (
+    """x -> filter(
+        CASE WHEN x BETWEEN pow(2, 53) AND pow(2, 63) - 1e4
+            THEN transform(
+                array(bround(bigint(x), -4), bround(bigint(x), -3), bround(bigint(x), -2), bround(bigint(x), -1),
+                    bigint(x)),
+                whole -> printf('%se%d', overlay(string(whole), '.', 2, 0), length(string(whole)) - 1))
+            ELSE array(printf('%.14e', x), printf('%.15e', x), printf('%.16e', x)) END,
+        candidate -> double(candidate) = x)[0]""",
+    """scientific -> named_struct(
+        'digits', replace(split_part(scientific, 'e', 1), '.'), 'power', int(split_part(scientific, 'e', 2)))""",
+    "n -> overlay(repeat('0', -n.power) || n.digits || repeat('0', n.power), '.', greatest(n.power, 0) + 2, 0)",
+    "plain -> regexp_replace(plain, '[.]?0*$', '')",
+)
 
 
 def number_as_text(number: Column) -> Column:
@@ -19,32 +34,14 @@ def number_as_text(number: Column) -> Column:
 
     Below 1e-22 and above 1e25, Java 17 rarely gives another last digit or one more; the text still reads back exactly.
     """
-    magnitude, whole = F.abs(number), number.cast("bigint")
-    return (
-        F.when((magnitude < 2.0**53) & (number == F.rint(number)), whole.cast("string"))
-        .when((magnitude >= 2.0**53) & (magnitude < 2.0**63), _coarsest_equal(whole.cast("decimal(20, 0)"), number))
-        .when(magnitude < float("inf"), F.concat(F.when(number < 0, "-").otherwise(""), _plain_decimal(magnitude)))
-    )
-
-
-def _coarsest_equal(whole: Column, number: Column) -> Column:
-    """Above 2^53 many integers share one double; take the one that ends in the most zeros."""
-    candidates = (F.bround(whole, -zeros) for zeros in (4, 3, 2, 1, 0))
-    return F.coalesce(*(F.when(each.cast("double") == number, each) for each in candidates)).cast("string")
-
-
-def _plain_decimal(magnitude: Column) -> Column:
-    """A cast would give an exponent and at times needless digits, so spell out the fewest that read back the same."""
-    pattern = (
-        F.when(F.format_string("%.14e", magnitude).cast("double") == magnitude, "%.14e")
-        .when(F.format_string("%.15e", magnitude).cast("double") == magnitude, "%.15e")
-        .otherwise("%.16e")
-    )
-    scientific, zero = F.printf(pattern, magnitude), F.lit("0")
-    digits, exponent = F.regexp_replace(scientific, r"\.|e.*", ""), F.substring_index(scientific, "e", -1).cast("int")
-    padded = F.concat(F.repeat(zero, _MAX_EXPONENT), digits, F.repeat(zero, _MAX_EXPONENT))
-    pointed = F.btrim(F.overlay(padded, F.lit("."), exponent + (_MAX_EXPONENT + 2), 0), zero)
-    return F.regexp_replace(F.rtrim(pointed, F.lit(".")), r"^\.", "0.")
+    magnitude = F.abs(number)
+    # As lambdas, the steps for this rare case add no generated code, whose size would slow down every row.
+    unusual = F.array(magnitude)
+    for step in _STEPS_TO_PLAIN_DECIMAL:
+        unusual = F.call_function("transform", unusual, F.expr(step))
+    signed = F.concat(F.when(number < 0, "-").otherwise(""), unusual[0])
+    is_exact_integer = (magnitude < 2.0**53) & (number == F.rint(number))
+    return F.when(is_exact_integer, number.cast("bigint").cast("string")).when(magnitude < float("inf"), signed)
 
 
 def usable_phone(number: Column) -> Column:

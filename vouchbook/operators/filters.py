@@ -52,13 +52,6 @@ def is_chosen(value: Column, choices: Collection[Any] | None) -> Column:
     return value.isNull() | listed if None in choices else value.isNotNull() & listed
 
 
-def is_chosen_in_array(value: Column, choices: Column) -> Column:
-    """``is_chosen`` for choices that are data: an array column, where null means no choices."""
-    has_null = F.size(F.array_except(F.array(F.lit(None)), choices)) == 0
-    listed = F.when(value.isNull(), has_null).otherwise(F.array_position(choices, value) > 0)
-    return choices.isNull() | (F.size(choices) == 0) | listed
-
-
 def in_date_range(
     rows: DataFrame, column: str, start: date | None, end: date | None, *, whole_end_day: bool = False
 ) -> Column:

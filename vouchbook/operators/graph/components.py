@@ -1,4 +1,4 @@
-"""Groups of nodes that edges ``(source, target)`` connect. A group's ``component`` is its smallest node."""
+"""Groups of nodes that edges ``(source, target)`` connect in either direction."""
 
 from __future__ import annotations
 
@@ -17,12 +17,10 @@ from vouchbook.workspace import materialize, materialize_measured
 
 # Arrow batches, of 10,000 edges by default, that a task clusters at a time.
 _BATCHES_PER_CLUSTERING = 200
-# Trimming goes on while a pass keeps less than this share of the edges.
-_WORTHWHILE_TRIM = 0.7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with its ``component`` and that component's ``size``, ignoring the edges' direction.
+    """Every ``node`` with its ``component``, named by its smallest node, and that component's ``size``.
 
     In each pass, tasks cluster the edges that they hold, and clusters that share a node become the edges of the next,
     smaller graph. Nodes go by a one-to-one hash, so that the graph shrinks geometrically whatever their numbering.
@@ -38,29 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         levels.append(labels)
         remaining = measures["edges"]
-    return _name_by_smallest(reduce(_follow_labels, reversed(levels)).toDF("node", "label"))
+    return name_components(reduce(_follow_labels, reversed(levels)).toDF("node", "label"))
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """The nodes of each group of two or more that all reach each other, with ``component`` and ``size``.
-
-    After trimming what cannot lie on a circle, every node learns the lowest hash upstream and downstream of it. Where
-    the two are equal, the node belongs with that hash's node. Edges between nodes that learnt different things lie on
-    no circle, so what is left falls into ever smaller pieces.
-    """
-    found = [edges.limit(0).toDF("node", "label")]
-    for salt in itertools.count():
-        edges, remaining = _trim(edges)
-        if not remaining:
-            break
-        ends = _lowest_reachable(edges, salt)
-        is_settled = F.col("upstream") == F.col("downstream")
-        found.append(ends.where(is_settled).select("node", "upstream"))
-        pieces = ends.where(~is_settled).select("node", F.struct("upstream", "downstream"))
-        edges = lookup(edges, pieces.toDF("source", "source_piece"), "source", "inner")
-        edges = lookup(edges, pieces.toDF("target", "target_piece"), "target", "inner")
-        edges = edges.where(F.col("source_piece") == F.col("target_piece")).select("source", "target")
-    return _name_by_smallest(reduce(DataFrame.union, found)).where(F.col("size") > 1)
+def name_components(labelled: DataFrame) -> DataFrame:
+    """Replace each node's ``label`` by the smallest node that has it, as ``component``, and the group's ``size``."""
+    labelled = materialize(labelled)
+    groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labelled, groups, "label", "inner").drop("label")
 
 
 def _cluster_in_tasks(edges: DataFrame) -> DataFrame:
@@ -92,63 +75,3 @@ def _cluster_in_tasks(edges: DataFrame) -> DataFrame:
 def _follow_labels(coarser: DataFrame, finer: DataFrame) -> DataFrame:
     relabelled = lookup(finer, coarser.toDF("label", "final"), "label")
     return relabelled.select("member", F.coalesce("final", "label").alias("label"))
-
-
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop edges from nodes that nothing enters and to nodes that nothing leaves; return what is left and its size."""
-    size = float("inf")
-    while True:
-        entered, left = edges.select("target").distinct().toDF("source"), edges.select("source").distinct().toDF("target")
-        kept = lookup(lookup(edges, entered, "source", "left_semi"), left, "target", "left_semi")
-        edges, measures = materialize_measured(kept, size=F.count("*"))
-        if not 0 < measures["size"] < _WORTHWHILE_TRIM * size:
-            return edges, measures["size"]
-        size = measures["size"]
-
-
-def _lowest_reachable(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, the lowest hash among itself and all nodes ``upstream``, and likewise ``downstream``.
-
-    Besides asking its neighbours, a node asks along a shortcut that doubles in length, which crosses long chains and
-    circles in a logarithmic number of passes.
-    """
-    source, target = F.col("source"), F.col("target")
-    arcs = edges.select(
-        rows_of(
-            [
-                {"is_upstream": True, "node": target, "asked": source},
-                {"is_upstream": False, "node": source, "asked": target},
-            ]
-        )
-    )
-    state = arcs.groupBy("is_upstream", "node").agg(
-        F.least(F.xxhash64("node", F.lit(salt)), F.min(F.xxhash64("asked", F.lit(salt)))).alias("lowest"),
-        F.min("asked").alias("shortcut"),
-    )
-    improved = None
-    while improved != 0:
-        questions = state.select("is_upstream", "node", F.col("shortcut").alias("asked"), F.col("lowest").alias("own"))
-        answers = state.select("is_upstream", F.col("node").alias("asked"), "lowest", "shortcut")
-        lowest = F.least(F.min("own"), F.min("lowest"))
-        state, measures = materialize_measured(
-            lookup(questions.unionByName(arcs, allowMissingColumns=True), answers, ["is_upstream", "asked"])
-            .groupBy("is_upstream", "node")
-            .agg(
-                lowest.alias("lowest"),
-                F.min(F.when(F.col("own").isNotNull(), F.coalesce("shortcut", "asked"))).alias("shortcut"),
-                (lowest < F.min("own")).alias("improved"),
-            ),
-            improved=F.count_if("improved"),
-        )
-        improved = measures["improved"]
-    own_hash = F.xxhash64("node", F.lit(salt))
-    return state.groupBy("node").agg(
-        F.coalesce(F.min(F.when(F.col("is_upstream"), F.col("lowest"))), own_hash).alias("upstream"),
-        F.coalesce(F.min(F.when(~F.col("is_upstream"), F.col("lowest"))), own_hash).alias("downstream"),
-    )
-
-
-def _name_by_smallest(labelled: DataFrame) -> DataFrame:
-    labelled = materialize(labelled)
-    groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labelled, groups, "label", "inner").drop("label")

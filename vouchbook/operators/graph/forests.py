@@ -23,9 +23,10 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     untraced_before, untraced = None, -1
     # While any untraced node has a root, the nearest of them is traced in the next pass.
     while untraced not in (0, untraced_before):
-        onward = paths.select(F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "is_traced").alias("onward"))
+        onward = paths.select("node", F.struct("ancestor", "steps", "is_traced")).toDF("ancestor", "onward")
+        steps = F.col("steps") + F.col("onward.steps")
         extended = lookup(paths.where(~is_traced), onward, "ancestor", "inner").select(
-            "node", "parent", "onward.ancestor", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.is_traced"
+            "node", "parent", "onward.ancestor", steps.alias("steps"), "onward.is_traced"
         )
         paths, measures = materialize_measured(paths.where(is_traced).union(extended), untraced=F.count_if(~is_traced))
         untraced_before, untraced = untraced, measures["untraced"]
@@ -113,7 +114,9 @@ def _measure_circles(measured: DataFrame) -> DataFrame:
             (F.col("lowest.steps") + height).alias("reach"),
         )
     )
-    totals = members.groupBy("circle").agg((F.sum("size") - 1).alias("descendants"), F.count("*").alias("length"), F.max("reach").alias("farthest"))
+    totals = members.groupBy("circle").agg(
+        (F.sum("size") - 1).alias("descendants"), F.count("*").alias("length"), F.max("reach").alias("farthest")
+    )
     ordered = Timelines.of(members, "circle", ["position"]).look(farthest_ahead=max_before(F.col("reach"))).events()
     levels = F.greatest("farthest", F.col("farthest_ahead") + F.col("length")) - F.col("position")
     return lookup(ordered, totals, "circle", "inner").withColumn("levels", levels)

@@ -20,8 +20,8 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 
 def facet_values(sheet: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Every ``facet`` with each ``facet_value`` that can be chosen for it, null included, from one scan."""
-    pairs = rows_of({"facet": facet, "facet_value": column_named(facet).cast("string")} for facet in facets)
-    return sheet.select(pairs).distinct()
+    as_text = [column_named(facet).cast("string").alias(facet) for facet in facets]
+    return sheet.select(*as_text).unpivot([], None, "facet", "facet_value").distinct()
 
 
 def date_bounds(sheet: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def column_profile(sheet: DataFrame, columns: Sequence[str] = SHEET_COLUMNS) ->
     value, frequency = F.col("value"), F.col("frequency")
     frequencies = (
         ids_to_string(sheet, columns)
-        .select(rows_of({"column_name": column, "value": F.col(column)} for column in columns))
+        .unpivot([], list(columns), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("frequency"))
     )

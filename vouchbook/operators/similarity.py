@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import sum_or_zero
 from vouchbook.operators.skew import lookup
 from vouchbook.workspace import materialize
 
 # Deletions are spelt out within blocks of this many characters and the rest is hashed, which keeps long texts cheap.
 _BLOCK = 128
+_MAX_BROADCAST_DELETIONS = 500_000
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
@@ -21,9 +23,11 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
     """
     lefts, rights = _deletions(left, text).alias("l"), _deletions(right, text).alias("r")
     is_one_edit = (F.col("l.deleted") == F.col("r.deleted")) | (F.least("l.deleted", "r.deleted") == 0)
-    # Spark's size estimate overlooks the many deletions per text, so it must not pick a side to broadcast.
+    # Spark's size estimate overlooks the many deletions per text, so they are counted here.
+    n_deletions = left.select(sum_or_zero(F.length(text) + 1)).first()[0]
     candidates = (
-        lefts.join(rights.hint("merge"), "remainder")
+        lefts.hint("broadcast" if n_deletions <= _MAX_BROADCAST_DELETIONS else "merge")
+        .join(rights, "remainder")
         .where(is_one_edit & (F.col("l.id") != F.col("r.id")))
         .groupBy(F.col("l.id").alias("left_id"), F.col("r.id").alias("right_id"))
         .agg(F.max(F.greatest("l.deleted", "r.deleted")).alias("position"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from vouchbook.functions.columns import all_of
+from vouchbook.functions.columns import all_of, column_named
 from vouchbook.workspace import checkpoint
 
 SLICE = "_slice"
@@ -16,7 +17,7 @@ HOT_KEY_ROWS_SETTING = "spark.vouchbook.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1_000
+_MAX_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -30,17 +31,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
     keyed = table.where(all_of(F.col(key).isNotNull() for key in keys)).withColumnsRenamed(aliases)
-    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    matches = all_of(_matches(rows, key, F.col(alias), keeps_nulls=how == "left") for key, alias in aliases.items())
     return rows.join(keyed, matches, how).drop(*aliases.values())
 
 
+def _matches(rows: DataFrame, key: str, other: Column, keeps_nulls: bool) -> Column:
+    """Null is often the commonest key. Where such rows are kept, they are scattered under stand-in keys."""
+    own, key_type = F.col(key), rows.schema[key].dataType
+    if keeps_nulls and isinstance(key_type, (LongType, StringType)):
+        stand_in = F.xxhash64(*(column_named(name) for name, kind in rows.dtypes if "map<" not in kind))
+        return own.isNotNull() & F.coalesce(own, stand_in.cast(key_type)).eqNullSafe(other)
+    return own.isNotNull() & own.eqNullSafe(other)
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The size from which a group is too large to be left to one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys with too many rows for one task, judged from a sample.
 
     The answer only routes rows between two exact methods, so its errors cannot change a result. A key beyond the
-    largest thousand has less than a thousandth of the rows.
+    10,000 largest has less than a ten-thousandth of the rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     sizes = rows.select(key).sample(fraction=sampled_threshold / threshold, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") >= sampled_threshold).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)

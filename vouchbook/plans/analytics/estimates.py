@@ -70,7 +70,8 @@ def dominant_referrers(sheet: DataFrame, one_in: int) -> DataFrame:
 
 def signup_delays(sheet: DataFrame, subscriptions: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """For each creation month, estimated percentiles of the seconds from a referral to its subscription's start."""
-    referrals = each_referral_once(dated_rows(sheet).where(F.col(SUBSCRIPTION_ID).isNotNull()), CREATED, SUBSCRIPTION_ID)
+    linked = dated_rows(sheet).where(F.col(SUBSCRIPTION_ID).isNotNull())
+    referrals = each_referral_once(linked, CREATED, SUBSCRIPTION_ID)
     created, started = F.col(CREATED), F.col("started_at")
     quantiles = F.percentile_approx(
         seconds_between(created, started), [percent / 100 for percent in percents], _QUANTILE_ACCURACY

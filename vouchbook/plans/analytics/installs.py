@@ -74,7 +74,8 @@ def backlog(sheet: DataFrame, overdue_after_days: int) -> DataFrame:
     totals of those changes give each day's figures.
     """
     subscribers = with_lead_days(sheet).where(F.col(SUBSCRIPTION_ID).isNotNull() & ~has_malformed_date())
-    waits = each_referral_once(subscribers, day_of(CREATED).alias("start"), LEAD_DAYS).groupBy("start", LEAD_DAYS).count()
+    referrals = each_referral_once(subscribers, day_of(CREATED).alias("start"), LEAD_DAYS)
+    waits = referrals.groupBy("start", LEAD_DAYS).count()
 
     start, lead, size = F.col("start"), F.col(LEAD_DAYS), F.col("count")
     end = F.date_add(start, F.when(lead < 0, 0).otherwise(lead))

@@ -1,4 +1,6 @@
-WITH cells AS (SELECT is_referred, unnest([30, 90, 180, 365]) AS after_days FROM (VALUES (true), (false)) v(is_referred)),
+WITH cells AS (
+    SELECT is_referred, unnest([30, 90, 180, 365]) AS after_days FROM (VALUES (true), (false)) v(is_referred)
+),
 sound AS (
     SELECT *, EXISTS (FROM referrals r WHERE r.suscripcion_id = s.suscripcion_id) AS was_referred
     FROM subscriptions s WHERE started_at <= coalesce(cancelled_at, started_at)

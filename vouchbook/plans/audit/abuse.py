@@ -19,7 +19,7 @@ from vouchbook.workspace import materialize
 
 
 def ineligible_referrals(sheet: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The referrals of the referrer's own phone (``is_self``) or of someone subscribed at the time (``was_customer``)."""
+    """The referrals of one's own phone (``is_self``) or of someone subscribed at the time (``was_customer``)."""
     referrals, holders = referred_people(sheet), subscribed_people(subscriptions)
     of_self = lookup(referrals, holders.select(PERSON, CODE).distinct(), [PERSON, CODE], "left_semi")
     findings = of_self.select(REFERRAL_ID, CODE, F.lit(True).alias("of_self")).union(
@@ -76,12 +76,12 @@ def overlapping_referrers(sheet: DataFrame) -> DataFrame:
 
 
 def _of_customers(referrals: DataFrame, holders: DataFrame) -> DataFrame:
-    """A person is a customer at some time if, of their subscriptions started earlier, the one to end last ends later."""
+    """A person is a customer at some time if, of their earlier subscriptions, the one to end last ends later."""
     started, cancelled = F.col("started_at"), F.col("cancelled_at")
     end = F.struct(cancelled.isNull().alias("never"), cancelled)
-    events = dated_rows(referrals).select(PERSON, F.col(CREATED).alias("at"), REFERRAL_ID, CODE).unionByName(
-        holders.where(started.isNotNull()).select(PERSON, started.alias("at"), end.alias("end")), allowMissingColumns=True
-    )
+    referred = dated_rows(referrals).select(PERSON, F.col(CREATED).alias("at"), REFERRAL_ID, CODE)
+    subscribed = holders.where(started.isNotNull()).select(PERSON, started.alias("at"), end.alias("end"))
+    events = referred.unionByName(subscribed, allowMissingColumns=True)
     # Referrals have no end, so they sort before subscriptions that start at the same instant.
     timelines = Timelines.of(events, PERSON, ["at", "end", REFERRAL_ID]).look(last_end=max_before(F.col("end")))
     is_running = F.col("last_end.never") | (F.col("last_end.cancelled_at") > F.col("at"))

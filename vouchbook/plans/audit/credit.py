@@ -63,10 +63,13 @@ def attribute_subscriptions(subscriptions: DataFrame, sheet: DataFrame, window_d
     referrals = referred_people(dated_rows(sheet)).select(
         PERSON, F.col(CREATED).alias("at"), F.lit(_REFERRED).alias("step"), referral.alias("referral")
     )
-    window_ends = rows_of([{"at": started - days(window_days), "step": _WINDOW_OPENS}, {"at": started, "step": _SUBSCRIBED}])
+    window_ends = rows_of(
+        [{"at": started - days(window_days), "step": _WINDOW_OPENS}, {"at": started, "step": _SUBSCRIBED}]
+    )
     windows = subscribed_people(subscriptions).where(started.isNotNull()).select(PERSON, window_ends, SUBSCRIPTION_ID)
+    events = referrals.unionByName(windows, allowMissingColumns=True)
     readings = (
-        Timelines.of(referrals.unionByName(windows, allowMissingColumns=True), PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"])
+        Timelines.of(events, PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"])
         .look(so_far=sum_before((step == _REFERRED).cast("int")), latest=max_before(F.col("referral")))
         .where(step != _REFERRED)
         .events()

@@ -82,7 +82,8 @@ def _register(mentions: DataFrame, subscriptions: DataFrame) -> DataFrame:
     holder = F.col("nombre_del_cliente")
     subscribed = subscriptions.groupBy(CODE, F.when(F.trim(holder) != "", holder).alias("holder")).count()
     written = mentions.select(CODE, F.when(F.col("key").isNotNull(), F.col(REFERRER)).alias("written"), "n_referrals")
-    standing = F.struct((F.count("holder") > 0).alias("is_subscriber"), sum_or_zero("n_referrals").alias("n_referrals"), CODE)
+    is_subscriber = F.count("holder") > 0
+    standing = F.struct(is_subscriber.alias("is_subscriber"), sum_or_zero("n_referrals").alias("n_referrals"), CODE)
     return (
         subscribed.unionByName(written, allowMissingColumns=True)
         .where(F.col(CODE).isNotNull())
@@ -126,13 +127,16 @@ def _best_candidates(doubtful: DataFrame, people: DataFrame) -> DataFrame:
 def _readings(doubtful: DataFrame, people: DataFrame) -> DataFrame:
     """The ``known`` name that a doubtful one is: itself if someone has it, else the only one a typo or a word away."""
     written = doubtful.select("key").distinct()
-    known = people.select(F.col("key").alias("known")).dropna().distinct()
-    as_written = F.array("known", F.regexp_extract("known", r"^(.+ .+) [^ ]+$", 1))
-    candidates = lookup(known.withColumn("key", F.explode(as_written)), written, "key", "left_semi").unionByName(
-        one_edit_pairs(written, known.toDF("key"), "key").toDF("key", "known")
-    )
-    reading = F.when(F.bool_or(F.col("known") == F.col("key")), F.col("key")).when(F.count("*") == 1, F.min("known"))
-    return candidates.groupBy("key").agg(reading.alias("known")).dropna()
+    known = people.select(F.col("key").alias("known")).dropna()
+    without_last_word = F.regexp_extract("known", r"^([^ ]+ .+) [^ ]+$", 1)
+    forms = known.withColumn("key", F.explode(F.array("known", without_last_word)))
+    spelt_right = materialize(lookup(forms, written, "key", "left_semi").distinct())
+
+    is_known = F.col("known") == F.col("key")
+    unknown = written.join(spelt_right.where(is_known), "key", "left_anti")
+    misspelt = one_edit_pairs(unknown, known.distinct().toDF("key"), "key").toDF("key", "known")
+    reading = F.when(F.bool_or(is_known), F.col("key")).when(F.count("*") == 1, F.min("known"))
+    return spelt_right.unionByName(misspelt).groupBy("key").agg(reading.alias("known")).dropna()
 
 
 def _match_key(name: Column) -> Column:

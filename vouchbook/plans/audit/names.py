@@ -17,7 +17,7 @@ NAME_KEY = "name_key"
 
 
 def name_variants(sheet: DataFrame) -> DataFrame:
-    """Rows per folded name, with its number of spellings and the commonest one. Names that fold to nothing are left out."""
+    """Rows per folded name that is not empty, with its number of spellings and the commonest one."""
     return (
         count_by(sheet)
         .withColumn(NAME_KEY, computed_once(fold_name(F.col(REFERRER))))

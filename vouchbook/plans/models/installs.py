@@ -6,6 +6,7 @@ a referral is made: its channel, its site with that site's city and state, and i
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,23 +24,25 @@ from vouchbook.schema import CHANNEL, CODE, CREATED, INSTALL_VALID, REFERRAL_ID,
 from vouchbook.workspace import materialize, materialize_measured, new_folder
 
 _CATEGORIES = [CHANNEL, "site", "city", "copied_state", "current_state"]
-_HASHED_FEATURES = 2**14
-# Effects are shrunk as if each category, and each referrer, had so many more referrals with an average outcome.
+_HASHED_FEATURES = 2**13
+# Effects are shrunk as if each category, and each referrer, had about so many more referrals with an average outcome.
 _PRIOR_REFERRALS = 10
-_SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
+_PATTERNS_PER_TASK = 250_000
+_SOLVER = {"weightCol": "count", "standardization": False, "maxIter": 30, "tol": 1e-4}
 
 
 def install_propensity(sheet: DataFrame, sites: DataFrame, cut_off: date) -> DataFrame:
-    """Each later referral's ``probability`` of a valid installation, by logistic regression, and whether it ``is_valid``."""
+    """Each later referral's ``probability`` of a valid installation by logistic regression, and its ``is_valid``."""
     label, is_past = F.col("label"), F.col("is_past")
     examples, past = _examples(dated_rows(sheet), sites, cut_off, F.col(INSTALL_VALID).eqNullSafe(VALID).cast("int"))
-    if past["size"] and past["lowest"] != past["highest"]:
-        features = _features(materialize(_with_track_record(examples, past["mean"])), "track_record")
-        model = LogisticRegression(regParam=_PRIOR_REFERRALS / past["size"], **_SOLVER).fit(features.where(is_past))
-        scored = _saved(model).transform(features).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    if past["varies"]:
+        examples, hasher = _with_track_record(examples, past["mean"]), _hasher("track_record")
+        model = LogisticRegression(regParam=_PRIOR_REFERRALS / past["size"], **_SOLVER).fit(_patterns(examples, hasher))
+        scored = _saved(model).transform(hasher.transform(examples))
+        probability = vector_to_array(F.col("probability"))[1]
     else:
-        scored = examples.withColumn("probability", F.lit(past["mean"] if past["size"] else 0.5))
-    return scored.where(~is_past).select(REFERRAL_ID, (label == 1).alias("is_valid"), "probability")
+        scored, probability = examples, F.lit(past["mean"] if past["size"] else 0.5)
+    return scored.where(~is_past).select(REFERRAL_ID, (label == 1).alias("is_valid"), probability.alias("probability"))
 
 
 def install_delay(sheet: DataFrame, sites: DataFrame, cut_off: date) -> DataFrame:
@@ -49,10 +52,10 @@ def install_delay(sheet: DataFrame, sites: DataFrame, cut_off: date) -> DataFram
     """
     lead, is_past = F.col(LEAD_DAYS), F.col("is_past")
     examples, past = _examples(with_lead_days(sheet).where(lead >= 0), sites, cut_off, F.log1p(lead), LEAD_DAYS)
-    if past["size"] and past["lowest"] != past["highest"]:
-        features = _features(examples)
-        model = LinearRegression(regParam=_PRIOR_REFERRALS / past["size"], **_SOLVER).fit(features.where(is_past))
-        scored = model.transform(features)
+    if past["varies"]:
+        hasher = _hasher()
+        model = LinearRegression(regParam=_PRIOR_REFERRALS / past["size"], **_SOLVER).fit(_patterns(examples, hasher))
+        scored = model.transform(hasher.transform(examples))
     else:
         scored = examples.withColumn("prediction", F.lit(past["mean"] or 0.0))
     predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0))
@@ -78,19 +81,18 @@ def _examples(dated: DataFrame, sites: DataFrame, cut_off: date, label: Column,
         examples.withColumn("site", F.col(SITE_ID).cast("string")),
         size=F.count(past_label),
         mean=F.avg(past_label),
-        lowest=F.min(past_label),
-        highest=F.max(past_label),
+        varies=F.min(past_label) < F.max(past_label),
     )
 
 
 def _with_track_record(examples: DataFrame, base_rate: float) -> DataFrame:
-    """Add the log odds by which a referrer's past referrals beat the base rate. No referral sees its own label."""
+    """Add the log odds, to a tenth, by which a referrer's past beats the base rate. No referral sees its own label."""
     is_past, label = F.col("is_past"), F.col("label")
     records = examples.where(is_past).groupBy(CODE).agg(F.count("*").alias("tries"), F.sum(label).alias("successes"))
     tries = F.zeroifnull(F.col("tries") - is_past.cast("int"))
     successes = F.zeroifnull(F.col("successes") - F.when(is_past, label).otherwise(0))
     odds = (successes + _PRIOR_REFERRALS * base_rate) / (tries - successes + _PRIOR_REFERRALS * (1 - base_rate))
-    track_record = F.log(odds * (1 - base_rate) / base_rate)
+    track_record = F.rint(F.log(odds * (1 - base_rate) / base_rate) * 10) / 10
     return lookup(examples, records, CODE).select(*examples.columns, track_record.alias("track_record"))
 
 
@@ -101,7 +103,17 @@ def _saved(model: LogisticRegressionModel) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(path)
 
 
-def _features(examples: DataFrame, *numbers: str) -> DataFrame:
-    """Hashing needs no list of categories, and null or unseen ones simply add nothing."""
-    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(examples)
+def _hasher(*numbers: str) -> FeatureHasher:
+    """Hashing needs no list of categories, and copes with null and unseen ones."""
+    return FeatureHasher(inputCols=[*_CATEGORIES, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES)
+
+
+def _patterns(examples: DataFrame, hasher: FeatureHasher) -> DataFrame:
+    """The past examples with equal ones merged and weighted, so that the solver's passes do not grow with the sheet.
+
+    They are laid out in a fixed order, which later referrals cannot affect.
+    """
+    columns = [*hasher.getInputCols(), "label"]
+    patterns, measures = materialize_measured(examples.where("is_past").groupBy(*columns).count(), size=F.count("*"))
+    tasks = math.ceil(measures["size"] / _PATTERNS_PER_TASK)
+    return hasher.transform(patterns.repartition(tasks, *columns).sortWithinPartitions(*columns))

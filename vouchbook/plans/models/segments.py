@@ -47,7 +47,8 @@ def segment_referrers(sheet: DataFrame, segments: int, seed: int = 0) -> DataFra
     volumes = [centre[0] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=lambda cluster: -volumes[cluster])
     segment = (F.array_position(F.lit(by_volume), F.col("prediction")) - 1).cast("int")
-    return model.transform(profiles.withColumn("features", features)).select(*profiles.columns, segment.alias("segment"))
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select(*profiles.columns, segment.alias("segment"))
 
 
 def _standardized(rows: DataFrame, features: list[Column]) -> Column:

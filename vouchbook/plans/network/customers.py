@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import rows_of
-from vouchbook.operators.graph.components import connected_components, strong_components
+from vouchbook.operators.graph.circles import strong_components
+from vouchbook.operators.graph.components import connected_components
 from vouchbook.operators.graph.forests import measure_descendants, trace_roots
 from vouchbook.operators.graph.pagerank import pagerank
 from vouchbook.operators.skew import lookup

@@ -15,7 +15,7 @@ from vouchbook.operators.filters import Selection, filter_date_range, select_ref
 from vouchbook.operators.normalize import admit, dated_rows
 from vouchbook.operators.ranking import count_by, rank_referrers
 from vouchbook.schema import CREATED, as_sheet, with_workbook_headers
-from vouchbook.sources.xlsx import read_workbooks, write_workbooks
+from vouchbook.sources.xlsx import read_export, write_workbooks
 from vouchbook.sources.xlsx.writer import Mode
 
 
@@ -52,7 +52,7 @@ def export_referrals(
     """Write the detail rows as XLSX files under the workbook headers, and return a lazy reading of the whole folder."""
     detail = with_workbook_headers(referral_detail(sheet, selection, quarantine=quarantine, strict=strict))
     write_workbooks(detail, folder, mode, export_id=export_id)
-    return as_sheet(read_workbooks(sheet.sparkSession, folder, detail.schema, skip_unreadable=True))
+    return as_sheet(read_export(sheet.sparkSession, folder).table(detail.schema))
 
 
 def whole_days(sheet: DataFrame, start: date, end: date) -> DataFrame:

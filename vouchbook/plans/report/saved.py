@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of
 from vouchbook.functions.dates import day_of, day_start
-from vouchbook.operators.filters import is_chosen_in_array
 from vouchbook.operators.normalize import admit
 from vouchbook.operators.ranking import count_by, with_place
 from vouchbook.schema import (
@@ -24,7 +23,7 @@ from vouchbook.schema import (
     STATUS,
     with_workbook_headers,
 )
-from vouchbook.sources.xlsx import read_workbooks, write_workbooks
+from vouchbook.sources.xlsx import read_export, write_workbooks
 from vouchbook.workspace import materialize
 
 REQUEST_ID = "request_id"
@@ -36,8 +35,8 @@ def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: str | N
     """The referrer ranking of every request."""
     counts = count_by(match_requests(admit(sheet, quarantine=quarantine), requests), within=[REQUEST_ID])
     chosen = (
-        counts.join(requests.select(REQUEST_ID, "cuentas"), REQUEST_ID)
-        .where(is_chosen_in_array(F.col(COUNT), F.col("cuentas")))
+        counts.join(requests.select(REQUEST_ID, F.sort_array("cuentas").alias("cuentas")), REQUEST_ID)
+        .where(_is_chosen(F.col(COUNT), F.col("cuentas")))
         .drop("cuentas")
     )
     return with_place(chosen, within=REQUEST_ID)
@@ -61,7 +60,8 @@ def saved_exports(sheet: DataFrame, requests: DataFrame, folder: str, *, quarant
 
     schema = rows.select(REFERRAL_ID, HEADERS[CREATED]).schema
     written = (
-        read_workbooks(sheet.sparkSession, folder, schema, lineage=True, skip_unreadable=True)
+        read_export(sheet.sparkSession, folder)
+        .table(schema, lineage=True)
         .groupBy(F.substring_index("_source_file", "/", 1).alias("_subfolder"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -83,7 +83,8 @@ def match_requests(referrals: DataFrame, requests: DataFrame) -> DataFrame:
     first_day = referrals.select(day_of(F.min(CREATED))).scalar()
     last_day = referrals.select(day_of(F.max(CREATED))).scalar()
     by_month = materialize(
-        requests.withColumns({"_from": F.greatest("start_date", first_day), "_last_day": last_day})
+        requests.withColumns({choices: F.sort_array(choices) for choices in _LIST_OF_FACET.values()})
+        .withColumns({"_from": F.greatest("start_date", first_day), "_last_day": last_day})
         .withColumns({"_to": F.least("end_date", "_last_day"), "end_date": F.coalesce("end_date", "_last_day")})
         .where(F.col("_from") <= F.col("_to"))
         .withColumn("_month", F.explode(F.sequence(_month_number("_from"), _month_number("_to"))))
@@ -92,11 +93,18 @@ def match_requests(referrals: DataFrame, requests: DataFrame) -> DataFrame:
         [
             _month_number(referrals[CREATED]) == by_month["_month"],
             referrals[CREATED].between(day_start(by_month["_from"]), day_start(by_month["end_date"])),
-            *(is_chosen_in_array(referrals[facet], by_month[choices]) for facet, choices in _LIST_OF_FACET.items()),
+            *(_is_chosen(referrals[facet], by_month[choices]) for facet, choices in _LIST_OF_FACET.items()),
         ]
     )
     return referrals.join(by_month, selects).select(referrals["*"], by_month[REQUEST_ID])
 
 
+def _is_chosen(value: Column, sorted_choices: Column) -> Column:
+    """Whether a value passes a saved list. Sorting put any null first, so there is no need to search for it."""
+    is_open = sorted_choices.isNull() | (F.size(sorted_choices) == 0)
+    has_null = F.get(sorted_choices, 0).isNull()
+    return is_open | F.when(value.isNull(), has_null).otherwise(F.array_contains(sorted_choices, value))
+
+
 def _month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time)

@@ -54,7 +54,7 @@ class RecordStore:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. Merging a change again therefore has no effect."""
-        winners = newer_versions(_normalized(changes), self._records(), REFERRAL_ID, VERSION)
+        winners = newer_versions(_normalized(changes), self._records(only=changes), REFERRAL_ID, VERSION)
         with self._folder.new_batch("changes") as batch:
             batch.upsert("records", winners, [REFERRAL_ID])
 
@@ -63,8 +63,8 @@ class RecordStore:
         live = self._records().where(~F.col("is_deleted"))
         return live.select(REFERRAL_ID, *SHEET_COLUMNS, F.col("change_id").alias("last_change_id"))
 
-    def _records(self) -> DataFrame:
-        return self._folder.read_current("records", [REFERRAL_ID])
+    def _records(self, only: DataFrame | None = None) -> DataFrame:
+        return self._folder.read_current("records", [REFERRAL_ID], only=only)
 
 
 def status_history(sheet: DataFrame, changes: DataFrame) -> DataFrame:

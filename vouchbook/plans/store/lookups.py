@@ -15,9 +15,9 @@ def refresh_lookups(sheet: DataFrame, subscriptions: DataFrame, sites: DataFrame
 
     ``is_stale`` says whether any copy differed, and ``has_broken_link`` whether a subscription or site is gone.
     """
-    current_subscriptions = subscriptions.select(SUBSCRIPTION_ID, F.struct(STATUS, INSTALL_VALID).alias("_subscription"))
-    current_sites = sites.select(SITE_ID, F.struct(SITE_STATE).alias("_site"))
-    linked = lookup(lookup(sheet.distinct(), current_subscriptions, SUBSCRIPTION_ID), current_sites, SITE_ID)
+    of_subscription = subscriptions.select(SUBSCRIPTION_ID, F.struct(STATUS, INSTALL_VALID).alias("_subscription"))
+    of_site = sites.select(SITE_ID, F.struct(SITE_STATE).alias("_site"))
+    linked = lookup(lookup(sheet.distinct(), of_subscription, SUBSCRIPTION_ID), of_site, SITE_ID)
 
     subscription, site = F.col("_subscription"), F.col("_site")
     current = {STATUS: subscription[STATUS], INSTALL_VALID: subscription[INSTALL_VALID], SITE_STATE: site[SITE_STATE]}

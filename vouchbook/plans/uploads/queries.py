@@ -18,7 +18,7 @@ from vouchbook.plans.uploads.report import export_detail, run_report
 from vouchbook.plans.uploads.stores import LatestWorkbookStore, WorkbookStore
 from vouchbook.schema import REFERRAL_ID, SHEET_COLUMNS
 from vouchbook.sources.tables import in_arrival_batches, read_table
-from vouchbook.sources.xlsx import OTHER_CELLS, Workbooks, read_uploads
+from vouchbook.sources.xlsx import OTHER_CELLS, Workbooks, read_export
 from vouchbook.workspace import new_folder
 
 
@@ -32,7 +32,7 @@ def workbook_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     selection = Selection(date(2023, 1, 1), date(2023, 12, 1), statuses=["activa", "pausada"])
     output = new_folder(spark, "workbook-export")
     export_detail(_uploads(spark, data_dir), selection, output)
-    written = Workbooks.of(read_uploads(spark, f"{output}/detail", include_empty=False)).rows()
+    written = read_export(spark, f"{output}/detail").rows()
     others = F.col(OTHER_CELLS)
     return parse_dates(written).select(
         others[REFERRAL_ID]["value"].alias(REFERRAL_ID),

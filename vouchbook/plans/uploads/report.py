@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +38,18 @@ def run_report(uploads: DataFrame, selection: Selection, output: str, *, strict:
     referrals = _admit(workbooks, output, strict)
 
     facet_values(workbooks.usable().rows()).write.parquet(f"{output}/facet_values")
-    bounds = date_bounds(referrals).withColumn("has_valid_dates", F.col("min_date").isNotNull())
-    has_valid_dates = materialize(bounds, f"{output}/date_bounds").first().has_valid_dates
-    if not has_valid_dates:
+    checked = date_bounds(referrals).withColumn("has_valid_dates", F.col("min_date").isNotNull())
+    bounds = materialize(checked, f"{output}/date_bounds").first()
+    if not bounds.has_valid_dates:
         _log.warning("The dates are not valid: no row has a creation date, so the report in %s is empty.", output)
 
-    detail = select_referrals(referrals, selection)
+    detail = select_referrals(referrals, replace(selection, end=selection.end or bounds.end_date))
     _export(detail, workbooks, output)
-    counts = count_by(detail)
+    counts = materialize(count_by(detail))
     count_distribution(counts).write.parquet(f"{output}/referral_counts")
     ranking = rank_referrers(counts, selection.counts)
     ranking.write.parquet(f"{output}/ranking")
-    return Report(ranking, has_valid_dates)
+    return Report(ranking, bounds.has_valid_dates)
 
 
 def export_detail(uploads: DataFrame, selection: Selection, output: str, *, strict: bool = False) -> None:

@@ -10,6 +10,7 @@ from vouchbook.operators.versions import latest_versions, newer_versions
 from vouchbook.schema import CREATED
 from vouchbook.sources.batches import BatchFolder
 from vouchbook.sources.xlsx import Workbooks
+from vouchbook.workspace import materialize
 
 _VERSION = ("uploaded_at", "workbook_id")
 
@@ -23,9 +24,10 @@ class WorkbookStore:
     def ingest(self, uploads: DataFrame) -> None:
         """Load the uploads that are not in the log yet. Rows, quarantine and log change together or not at all."""
         if self._folder.has_table("load_log"):
-            uploads = uploads.join(self.load_log(), "workbook_id", "left_anti")
-            if uploads.isEmpty():
+            pending = materialize(uploads.select("workbook_id").join(self.load_log(), "workbook_id", "left_anti"))
+            if pending.isEmpty():
                 return
+            uploads = uploads.join(pending, "workbook_id", "left_semi")
         workbooks = Workbooks.of(uploads).materialized()
         rows = workbooks.usable().rows()
         with self._folder.new_batch("uploads") as batch:

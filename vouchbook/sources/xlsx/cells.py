@@ -1,16 +1,17 @@
-"""Rows as worksheet XML, built from column expressions so that the work stays in the JVM."""
+"""Rows as worksheet XML, built from SQL expressions so that the work stays in the JVM.
+
+A cell is its opening, which holds the address, and its content. The helpers take and return SQL.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vouchbook.functions.columns import column_named
-from vouchbook.functions.dates import midnight, seconds_between
+from vouchbook.functions.columns import column_named, quoted
 from vouchbook.sources.xlsx.pack import DATE_STYLE, ROW_NUMBER, TEXT_CELL, TIME_STYLE, XML_ESCAPES, column_letters
 
 MAX_COLUMNS = 16_384
@@ -18,84 +19,79 @@ MAX_COLUMNS = 16_384
 # Cells as they were read: by header, each with its kind and its text.
 CELLS_TYPE = T.MapType(T.StringType(), T.StructType().add("kind", T.StringType()).add("value", T.StringType()))
 
-# Spreadsheets keep 15 digits of a number, and count days correctly from March 1900 on.
-_LARGEST_EXACT_NUMBER = 10**15 - 1
-_DAY_ZERO, _FIRST_SOUND_DAY = date(1899, 12, 30), date(1900, 3, 1)
+# Spreadsheets keep 15 digits of a number. They count days from the end of 1899, correctly from March 1900 on.
+_EXACT_DIGITS = 15
+_DAY_ZERO, _FIRST_SOUND_DAY = "TIMESTAMP_NTZ '1899-12-30'", "TIMESTAMP_NTZ '1900-03-01'"
 
 
 def sheet_layout(schema: T.StructType, extra_headers: Sequence[str] = ()) -> tuple[list[str], Column]:
     """The headers of a sheet, and each row's XML. A column of cells as they were read fills the ``extra_headers``."""
     headers: list[str] = []
-    cells: list[Column] = []
+    contents: list[Column] = []
     for field in schema:
-        value = column_named(field.name)
         if field.dataType.simpleString() == CELLS_TYPE.simpleString():
-            cells.append(_cells_as_read(value, extra_headers, len(headers)))
             headers.extend(extra_headers)
+            contents.append(_contents_as_read(column_named(field.name), extra_headers))
         else:
-            cells.append(_cell(F.lit(column_letters(len(headers))), _content(value, field.dataType)))
             headers.append(field.name)
+            contents.append(F.expr(f"array({_content(quoted(field.name), field.dataType)})"))
     if len(headers) > MAX_COLUMNS:
         raise ValueError(f"A sheet holds at most {MAX_COLUMNS} columns, not {len(headers)}.")
-    return headers, F.concat_ws("", *cells)
-
+    openings = _strings(f'<c r="{column_letters(position)}{ROW_NUMBER}"' for position in range(len(headers)))
+    # A cell without content comes out null, and so is left out.
+    cells = F.zip_with(openings, F.concat(*contents), lambda opening, content: F.concat(opening, content))
+    return headers, F.array_join(cells, "")
 
-def _cell(letters: Column, content: Column) -> Column:
-    """A whole cell; null, and so left out, where there is no content."""
-    return F.concat(F.lit('<c r="'), letters, F.lit(f'{ROW_NUMBER}"'), content, F.lit("</c>"))
 
+def _contents_as_read(cells: Column, headers: Sequence[str]) -> Column:
+    content = f"""cell -> CASE cell.kind
+        WHEN 'bigint' THEN {_content("bigint(cell.value)", T.LongType())}
+        WHEN 'double' THEN {_value("cell.value")}
+        WHEN 'boolean' THEN {_content("boolean(cell.value)", T.BooleanType())}
+        WHEN 'timestamp_ntz' THEN {_time("cell.value", TIME_STYLE)}
+        ELSE {_text("cell.value")} END"""
+    return F.call_function("transform", F.transform(_strings(headers), lambda header: cells[header]), F.expr(content))
 
-def _cells_as_read(cells: Column, headers: Sequence[str], first_position: int) -> Column:
-    def cell(header: Column, letters: Column) -> Column:
-        kind, text = cells[header]["kind"], cells[header]["value"]
-        content = (
-            F.when(kind == "bigint", _content(text.cast("bigint"), T.LongType()))
-            .when(kind == "double", _value("", text))
-            .when(kind == "boolean", _content(text.cast("boolean"), T.BooleanType()))
-            .when(kind == "timestamp_ntz", _time(text, TIME_STYLE))
-            .otherwise(_text(text))
-        )
-        return _cell(letters, content)
 
-    letters = [column_letters(position) for position, _ in enumerate(headers, first_position)]
-    return F.zip_with(F.lit(list(headers)).cast("array<string>"), F.lit(letters).cast("array<string>"), cell)
+def _strings(texts: Iterable[str]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
 
 
-def _content(value: Column, data_type: T.DataType) -> Column:
-    """What follows a cell's address. Whatever a spreadsheet could not hold exactly is written as text."""
-    text = value.cast("string")
+def _content(value: str, data_type: T.DataType) -> str:
+    """Whatever a spreadsheet could not hold exactly is written as text."""
     if isinstance(data_type, T.BooleanType):
-        return _value(' t="b"', value.cast("int"))
+        return _value(f"int({value})", ' t="b"')
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(F.abs(value) < float("inf"), _value("", value)).when(~F.isnan(value), _text(text))
+        is_finite = f"abs({value}) < double('inf')"
+        return f"CASE WHEN {is_finite} THEN {_value(value)} WHEN NOT isnan({value}) THEN {_text(value)} END"
     if isinstance(data_type, T.IntegralType):
-        is_exact = value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER)
-        return F.when(is_exact, _value("", value)).otherwise(_text(text))
+        return f"if(abs(double({value})) < 1e{_EXACT_DIGITS}, {_value(value)}, {_text(value)})"
     if isinstance(data_type, T.DecimalType):
-        digits = F.btrim(F.translate(text, "-.", ""), F.lit("0"))
-        return F.when(F.length(digits) <= len(str(_LARGEST_EXACT_NUMBER)), _value("", value)).otherwise(_text(text))
+        digits = f"btrim(translate(string({value}), '-.', ''), '0')"
+        return f"if(length({digits}) <= {_EXACT_DIGITS}, {_value(value)}, {_text(value)})"
     if isinstance(data_type, T.DateType):
         return _time(value, DATE_STYLE)
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return _time(value, TIME_STYLE)
-    return _text(text)
+    return _text(value)
 
 
-def _value(attributes: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{attributes}><v>"), value.cast("string"), F.lit("</v>"))
+def _value(value: str, attributes: str = "") -> str:
+    return f"concat('{attributes}><v>', string({value}), '</v></c>')"
 
 
-def _time(value: Column, style: int) -> Column:
-    time = value.cast("timestamp_ntz")
-    serial = seconds_between(midnight(_DAY_ZERO), time) / (24 * 60 * 60)
-    whole_seconds = F.substring_index(time.cast("string"), ".", 1)
-    return F.when(time >= midnight(_FIRST_SOUND_DAY), _value(f' s="{style}"', serial)).otherwise(_text(whole_seconds))
+def _time(value: str, style: int) -> str:
+    """A date cell, cut to whole seconds."""
+    time = f"CAST({value} AS TIMESTAMP_NTZ)"
+    as_number = _value(f"bigint({time} - {_DAY_ZERO}) / (24 * 60 * 60)", f' s="{style}"')
+    as_text = _text(f"substring_index(string({time}), '.', 1)")
+    return f"if({time} >= {_FIRST_SOUND_DAY}, {as_number}, {as_text})"
 
 
-def _text(text: Column) -> Column:
+def _text(value: str) -> str:
     """An inline string, which no spreadsheet takes for a formula or a number. Empty text is an empty cell."""
-    escaped = text
+    escaped = f"string({value})"
     for character, entity in XML_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+        escaped = f"replace({escaped}, chr({ord(character)}), '{entity}')"
     before, after = TEXT_CELL
-    return F.when(text != "", F.concat(F.lit(before), escaped, F.lit(after)))
+    return f"CASE WHEN string({value}) <> '' THEN concat('{before}', {escaped}, '{after}') END"

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 
 # Stands for the row's number in cell addresses until it is known. Escaped text cannot contain it.
 ROW_NUMBER = "<>"
-TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is>")
+TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 TIME_STYLE, DATE_STYLE = 1, 2
 
@@ -112,7 +112,7 @@ def column_letters(position: int) -> str:
 
 def _header_cells(headers: Sequence[str]) -> str:
     texts = (header.translate(str.maketrans(XML_ESCAPES)).join(TEXT_CELL) for header in headers)
-    return "".join(f'<c r="{column_letters(position)}1"{text}</c>' for position, text in enumerate(texts))
+    return "".join(f'<c r="{column_letters(position)}1"{text}' for position, text in enumerate(texts))
 
 
 def _row(number: int, cells: str) -> bytes:

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchbook.schema import HEADERS
 from vouchbook.sources.xlsx import unpack
@@ -45,10 +45,6 @@ _SHEET_ROW_TYPE = (
 )
 
 
-class UnreadableWorkbookError(ValueError):
-    """A file does not open as XLSX."""
-
-
 @dataclass(frozen=True)
 class Workbooks:
     """The first tabs of a table of uploads.
@@ -66,7 +62,7 @@ class Workbooks:
         files = uploads.select(*ORIGIN, "file_bytes")
         schema = T.StructType([*(files.schema[column] for column in ORIGIN), *_SHEET_ROW_TYPE])
         unpack_uploads = partial(
-            unpack.unpack_uploads, row_type=to_arrow_type(_SHEET_ROW_TYPE), required_headers=set(HEADERS.values())
+            unpack.unpack_uploads, row_schema=to_arrow_schema(_SHEET_ROW_TYPE), required_headers=set(HEADERS.values())
         )
         present = F.map_filter("cells", lambda _, cell: (cell.kind != "error") & ~cell.value.isin(*MISSING_MARKERS))
         return cls(files.mapInArrow(unpack_uploads, schema).withColumn("cells", present))
@@ -75,6 +71,12 @@ class Workbooks:
         """The same workbooks unpacked once and for all, for jobs that look at them more than once."""
         return Workbooks(materialize(self.sheet_rows))
 
+    def all_readable(self) -> Workbooks:
+        """The same workbooks, except that meeting an unreadable one fails the job with its name."""
+        complaint = F.format_string("%s does not open as XLSX (%s)", "file_name", "error")
+        checked = F.when(F.col("error").isNull(), F.col("sheet_row")).otherwise(F.raise_error(complaint))
+        return Workbooks(self.sheet_rows.withColumn("sheet_row", checked))
+
     def usable(self) -> Workbooks:
         """Only the workbooks that have all required headers."""
         return Workbooks(self.sheet_rows.where("is_usable"))
@@ -116,9 +118,8 @@ class Workbooks:
         as_header = F.transform("headers", lambda header, at: _sighting(header, position=at))
         as_cell = F.transform(F.map_entries("cells"), lambda cell: _sighting(cell.key, kind=cell.value.kind))
         kinds = F.array_sort(F.collect_set("kind"))
-        inferred_type = (
-            F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
-        )
+        is_numeric = kinds == F.lit(["bigint", "double"])
+        inferred_type = F.when(F.size(kinds) == 1, kinds[0]).when(is_numeric, "double").otherwise("string")
         return (
             self.sheet_rows.select(F.inline(F.coalesce(as_header, as_cell)))
             .groupBy("header")
@@ -144,12 +145,6 @@ class Workbooks:
         origin = [F.col("file_name").alias("_source_file"), F.col("sheet_row").alias("_source_row")]
         return self._data_rows().select(*map(_typed_cell, schema), *(origin if lineage else ()))
 
-    def require_readable(self) -> None:
-        """Fail with the name of a file if any is unreadable."""
-        broken = self.files().where(~F.col("is_readable")).select("file_name", "error").first()
-        if broken:
-            raise UnreadableWorkbookError(f"{broken.file_name} does not open as XLSX ({broken.error})")
-
     def _data_rows(self) -> DataFrame:
         return self.sheet_rows.where(F.col("sheet_row") > 1)
 
@@ -164,11 +159,17 @@ def read_workbooks(
 ) -> DataFrame:
     """Read all XLSX files below a folder as one table, inferring the schema from their cells unless it is given."""
     workbooks = Workbooks.of(read_uploads(spark, folder, include_empty=not skip_unreadable))
-    if schema is None or not skip_unreadable:
-        workbooks = workbooks.materialized()
     if not skip_unreadable:
-        workbooks.require_readable()
-    return workbooks.table(workbooks.infer_schema() if schema is None else schema, lineage=lineage)
+        workbooks = workbooks.all_readable()
+    if schema is None:
+        workbooks = workbooks.materialized()
+        schema = workbooks.infer_schema()
+    return workbooks.table(schema, lineage=lineage)
+
+
+def read_export(spark: SparkSession, folder: str) -> Workbooks:
+    """The workbooks that ``write_workbooks`` published in a folder."""
+    return Workbooks.of(read_uploads(spark, folder, include_empty=False)).all_readable()
 
 
 def _sighting(header: Column, position: Column | None = None, kind: Column | None = None) -> Column:

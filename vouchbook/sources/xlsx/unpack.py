@@ -12,17 +12,16 @@ import posixpath
 import re
 from collections.abc import Collection, Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 
-Cell = tuple[str, str]
-
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
-_ROWS_PER_BATCH = 4_096
-_ERROR: Cell = ("error", "#ERROR")
+_ROWS_PER_BATCH = 1_024
+_ERROR = ("error", "#ERROR")
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -32,57 +31,62 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
 def unpack_uploads(
-    uploads: Iterable[pa.RecordBatch], row_type: pa.StructType, required_headers: Collection[str]
+    uploads: Iterable[pa.RecordBatch], row_schema: pa.Schema, required_headers: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each upload's ``file_bytes`` by its sheet rows; an unreadable file gives one row with the error."""
+    """Replace each upload's ``file_bytes`` by its sheet rows. Row 1 has the headers, or the error of a broken file."""
     for batch in uploads:
         origins = batch.drop_columns(["file_bytes"])
+        schema = pa.unify_schemas([origins.schema, row_schema])
         for index, content in enumerate(batch["file_bytes"]):
-            for rows in _unpack(content.as_py(), row_type, required_headers):
-                origin = origins.take(np.full(len(rows), index))
-                yield pa.record_batch(origin.columns + rows.flatten(), names=origin.schema.names + row_type.names)
+            for columns in _unpack(content.as_py(), required_headers):
+                origin = origins.take(np.full(len(columns[0]), index))
+                yield pa.record_batch([*origin.columns, *columns], schema=schema)
 
 
-def _unpack(content: bytes, row_type: pa.StructType, required_headers: Collection[str]) -> list[pa.StructArray]:
-    """Hold a sheet's rows back until its end, so that a file that breaks halfway gives none."""
+def _unpack(content: bytes, required_headers: Collection[str]) -> Iterator[list]:
+    """One workbook in blocks of the columns ``sheet_row``, ``error``, ``headers``, ``is_usable`` and ``cells``."""
     try:
-        rows = _labelled(_FirstTab(ZipFile(io.BytesIO(content))).rows(), required_headers)
-        chunks = iter(lambda: list(itertools.islice(rows, _ROWS_PER_BATCH)), [])
-        return [pa.array(chunk, row_type) for chunk in chunks]
+        headers, blocks = _labelled(_FirstTab(ZipFile(io.BytesIO(content))).rows())
     except MemoryError:
         raise
     except Exception as error:
-        return [pa.array([(1, f"{type(error).__name__}: {error}", None, False, None)], row_type)]
-
-
-def _labelled(rows: Iterator[tuple[int, dict[int, Cell]]], required_headers: Collection[str]) -> Iterator[tuple]:
-    """Key cells by header and restore inner empty rows. Row 1 comes last, when the sheet's width is known."""
-    headers: list[str] = []
-    is_usable, last_number = False, 1
-    for number, cells in rows:
-        if number == 1:
-            _name_columns(headers, max(cells) + 1, {at: cell[1] for at, cell in cells.items() if cell != _ERROR})
-            is_usable = set(required_headers) <= set(headers)
-            continue
-        if max(cells) >= len(headers):
-            _name_columns(headers, max(cells) + 1, {})
-        for empty_row in range(last_number + 1, number):
-            yield empty_row, None, None, is_usable, []
-        yield number, None, None, is_usable, [(headers[at], cells[at]) for at in sorted(cells)]
-        last_number = number
-    yield 1, None, headers, is_usable, None
-
-
-def _name_columns(headers: list[str], width: int, given: dict[int, str]) -> None:
-    """Extend the headers to a width: blanks become ``Unnamed: n`` and repeats ``x.1``, ``x.2``."""
-    taken, reserved = set(headers), set(given.values())
-    for position in range(len(headers), width):
+        yield [[1], [f"{type(error).__name__}: {error}"], [None], [False], [None]]
+        return
+    is_usable = set(required_headers) <= set(headers)
+    for first, cells in zip(itertools.count(1, _ROWS_PER_BATCH), blocks):
+        numbers = range(first, first + len(cells))
+        on_first_row = [headers if number == 1 else None for number in numbers]
+        yield [numbers, [None] * len(cells), on_first_row, [is_usable] * len(cells), cells]
+
+
+def _labelled(rows: Iterator[list]) -> tuple[list[str], list[pa.MapArray]]:
+    """The headers, and each row's cells by header. Only the sheet's end tells its width, and that it is not broken."""
+    first_row = next(rows, [])
+    given = {position: text for position, kind, text in itertools.batched(first_row, 3) if kind != "error"}
+    blocks, width = [], max(first_row[0::3], default=-1) + 1
+    for chunk in itertools.batched(itertools.chain([[]], rows), _ROWS_PER_BATCH):
+        flat = list(itertools.chain.from_iterable(chunk))
+        positions, kinds, texts = flat[0::3], pa.array(flat[1::3], pa.string()), pa.array(flat[2::3], pa.string())
+        offsets = pa.array([0, *itertools.accumulate(len(row) // 3 for row in chunk)], pa.int32())
+        cells = pa.StructArray.from_arrays([kinds, texts], ["kind", "value"])
+        blocks.append((offsets, pa.array(positions, pa.int16()), cells))
+        width = max(width, max(positions, default=-1) + 1)
+    headers = _column_names(given, width)
+    keys = pa.array(headers, pa.string())
+    return headers, [pa.MapArray.from_arrays(offsets, keys.take(at), cells) for offsets, at, cells in blocks]
+
+
+def _column_names(given: dict[int, str], width: int) -> list[str]:
+    """A different header for each column: blanks become ``Unnamed: n`` and repeats ``x.1``, ``x.2``."""
+    names: dict[str, None] = {}
+    reserved = set(given.values())
+    for position in range(width):
         header = given.get(position, f"Unnamed: {position}")
-        if header in taken:
+        if header in names:
             numbered = (f"{header}.{repeat}" for repeat in itertools.count(1))
-            header = next(name for name in numbered if name not in taken and name not in reserved)
-        headers.append(header)
-        taken.add(header)
+            header = next(name for name in numbered if name not in names and name not in reserved)
+        names[header] = None
+    return list(names)
 
 
 class _FirstTab:
@@ -90,86 +94,79 @@ class _FirstTab:
 
     def __init__(self, archive: ZipFile):
         self._archive = archive
-        book_path = next(iter(self._linked_parts("", "officeDocument").values()))
-        book = fromstring(archive.read(book_path))
-        self._namespace = book.tag.removesuffix("workbook")
-
-        sheets = self._linked_parts(book_path, "worksheet")
-        tabs = (value for tab in book.iterfind("{*}sheets/*") for key, value in tab.items() if key.endswith("}id"))
+        self._position_of = cache(_column_position)
+        book_path = next(path for _, kind, path in self._links("") if kind == "officeDocument")
+        book, links = fromstring(archive.read(book_path)), self._links(book_path)
+        namespace = book.tag.removesuffix("workbook")
+        self._value, self._inline, self._run, self._piece = (namespace + tag for tag in ("v", "is", "r", "t"))
+        self._rows_tag = namespace + "sheetData"
+
+        sheets = {link_id: path for link_id, kind, path in links if kind == "worksheet"}
+        tabs = (value for tab in book.iter(namespace + "sheet") for key, value in tab.items() if key.endswith("}id"))
         self._sheet_path = next(sheets[tab] for tab in tabs if tab in sheets)
-        self._from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
-        self._strings = [
-            self._text(item)
-            for path in self._linked_parts(book_path, "sharedStrings").values()
-            for item in self._children(path, "{*}sst")
-        ]
-        self._date_styles = {
-            style
-            for path in self._linked_parts(book_path, "styles").values()
-            for style in _date_styles(fromstring(archive.read(path)))
-        }
-
-    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """The number of each row that has non-empty cells, and those cells by column position."""
-        positions: dict[str, int] = {}
-        number = 0
-        for row in self._children(self._sheet_path, "*/{*}sheetData"):
+        self._from_1904 = any(options.get("date1904") in ("1", "true") for options in book)
+
+        parts = {kind: path for _, kind, path in links}
+        strings = self._children(parts["sharedStrings"], namespace + "sst") if "sharedStrings" in parts else ()
+        self._strings = [self._text(item) for item in strings]
+        self._date_styles = set(_date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else ())
+
+    def rows(self) -> Iterator[list]:
+        """Every row from the first to the last that is not empty."""
+        number = delivered = 0
+        for row in self._children(self._sheet_path, self._rows_tag):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= _MAX_ROWS:
                 raise ValueError(f"row {number} cannot follow row {previous}")
-            cells, position = {}, -1
-            for element in row:
-                letters = element.get("r", "").rstrip("0123456789")
-                if letters and letters not in positions:
-                    positions[letters] = _column_position(letters)
-                position = positions.get(letters, position + 1)
-                cell = self._cell(element)
-                if cell[1]:
-                    cells[position] = cell
-            if cells:
-                yield number, cells
-
-    def _cell(self, element: Element) -> Cell:
-        """A cell's kind and text. A formula has its stored result in the same place as a plain value."""
-        storage = element.get("t", "n")
-        if storage == "inlineStr":
-            return "string", "".join(map(self._text, element.findall(self._namespace + "is")))
-        value = element.findtext(self._namespace + "v")
-        if not value or storage == "str":
-            return "string", _unescaped(value or "")
-        if storage == "s":
-            return "string", self._strings[int(value)]
-        if storage == "b":
-            return "boolean", "true" if value in ("1", "true") else "false"
-        if storage == "d":
-            return _timestamp(datetime.fromisoformat(value).replace(tzinfo=None), 0)
-        if storage == "e":
-            return _ERROR
-        if element.get("s", "0") not in self._date_styles:
-            return _number(value)
-        serial = float(value)
-        if self._from_1904:
-            return _timestamp(datetime(1904, 1, 1), serial)
-        # The 1900 system counts a 29 February 1900 as day 60, so earlier days start one day later.
-        return _timestamp(datetime(1899, 12, 31 if 0 < serial < 60 else 30), serial)
-
-    def _text(self, item: Element) -> str:
+            if cells := self._cells(row):
+                yield from itertools.repeat([], number - delivered - 1)
+                yield cells
+                delivered = number
+
+    def _cells(self, row: Element) -> list:
+        """Position, kind and text of each non-empty cell, in one flat list: this loop sets the speed of reading.
+
+        A formula needs no care, as its stored result is where a plain value would be.
+        """
+        cells, position = [], -1
+        for cell in row:
+            previous, address, storage = position, cell.get("r"), cell.get("t", "n")
+            position = self._position_of(address.rstrip("0123456789")) if address else position + 1
+            if position <= previous:
+                raise ValueError(f"cell {address} is out of order")
+            if storage == "inlineStr":
+                kind, text = "string", self._text(cell.find(self._inline))
+            elif not (value := cell.findtext(self._value)):
+                continue
+            elif storage == "s":
+                kind, text = "string", self._strings[int(value)]
+            elif storage != "n":
+                kind, text = _rarer_cell(storage, value)
+            elif cell.get("s", "0") in self._date_styles:
+                kind, text = _serial_date(float(value), self._from_1904)
+            else:
+                kind, text = _number(value)
+            if text:
+                cells += position, kind, text
+        return cells
+
+    def _text(self, item: Element | None) -> str:
         """Plain text, or the joined runs of rich text without their phonetic guides."""
-        tag = self._namespace + "t"
-        runs = (run.findtext(tag, "") for run in item.findall(self._namespace + "r"))
-        return _unescaped(item.findtext(tag, "") + "".join(runs))
-
-    def _linked_parts(self, source: str, kind: str) -> dict[str, str]:
-        """The paths, by link id, of the parts of one kind that another part links to."""
+        if item is None:
+            return ""
+        text = item.findtext(self._piece, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._piece, "")
+        return _unescaped(text) if "_x" in text else text
+
+    def _links(self, source: str) -> list[tuple[str, str, str]]:
+        """The id, kind and path of each part that a part links to."""
         folder, name = posixpath.split(source)
-        links = fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-        return {
-            link.attrib["Id"]: posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-            for link in links
-            if link.attrib["Type"].endswith(f"/{kind}")
-        }
-
-    def _children(self, path: str, parent_path: str) -> Iterator[Element]:
+        links = [link.attrib for link in fromstring(self._archive.read(posixpath.join(folder, f"_rels/{name}.rels")))]
+        paths = (posixpath.normpath(posixpath.join(folder, link["Target"])).lstrip("/") for link in links)
+        return [(link["Id"], posixpath.basename(link["Type"]), path) for link, path in zip(links, paths)]
+
+    def _children(self, path: str, parent_tag: str) -> Iterator[Element]:
         """Stream the children of one element of a part, never holding the whole document."""
         builder = TreeBuilder()
         document = builder.start("document", {})
@@ -177,7 +174,7 @@ class _FirstTab:
         with self._archive.open(path) as part:
             while chunk := part.read(1 << 16):
                 parser.feed(chunk)
-                if (parent := document.find(parent_path)) is not None:
+                if (parent := next(document.iter(parent_tag), None)) is not None:
                     yield from parent[:-1]
                     del parent[:-1]
         parser.close()
@@ -205,7 +202,7 @@ def _column_position(letters: str) -> int:
     return number - 1
 
 
-def _number(value: str) -> Cell:
+def _number(value: str) -> tuple[str, str]:
     if not value.lstrip("-").isdigit():
         number = float(value)
         if not math.isfinite(number):
@@ -217,13 +214,30 @@ def _number(value: str) -> Cell:
     return "bigint" if -(2**63) <= whole < 2**63 else "double", str(whole)
 
 
-def _timestamp(origin: datetime, days: float) -> Cell:
+def _serial_date(days: float, from_1904: bool) -> tuple[str, str]:
+    if from_1904:
+        return _timestamp(datetime(1904, 1, 1), days)
+    # The 1900 system counts a 29 February 1900 as day 60, so earlier days start one day later.
+    return _timestamp(datetime(1899, 12, 31 if 0 < days < 60 else 30), days)
+
+
+def _timestamp(origin: datetime, days: float) -> tuple[str, str]:
     """A time to the nearest second. A number beyond the calendar is an error, as a spreadsheet shows it."""
     try:
-        return "timestamp_ntz", (origin + timedelta(days=days, seconds=0.5)).isoformat(" ", "seconds")
+        return "timestamp_ntz", (origin + timedelta(days, 0.5)).isoformat(" ", "seconds")
     except (OverflowError, ValueError):
         return _ERROR
 
 
+def _rarer_cell(storage: str, value: str) -> tuple[str, str]:
+    if storage == "str":
+        return "string", _unescaped(value)
+    if storage == "b":
+        return "boolean", "true" if value in ("1", "true") else "false"
+    if storage == "d":
+        return _timestamp(datetime.fromisoformat(value).replace(tzinfo=None), 0)
+    return _ERROR
+
+
 def _unescaped(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(pack)
 
 # A sheet has 1,048,576 rows, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
+# Files of this size open quickly, and a workbook can only be read in one piece.
+DEFAULT_DATA_ROWS = 100_000
 
 Mode = Literal["append", "overwrite"]
 
@@ -31,7 +33,7 @@ def write_workbooks(
     mode: Mode = "append",
     *,
     export_id: str | None = None,
-    max_rows: int = MAX_DATA_ROWS,
+    max_rows: int = DEFAULT_DATA_ROWS,
     extra_headers: Sequence[str] = (),
     subfolder_column: str | None = None,
     subfolders: Collection[str] = ("",),

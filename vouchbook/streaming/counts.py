@@ -38,7 +38,10 @@ class ReferrerCounts(StreamingJob):
             .agg(F.count("*").alias(COUNT), F.max(CREATED).alias("last_created"))
         )
         updates = self._to_tables(counts, lambda changed, batch: batch.upsert("counts", changed, [REFERRER]))
-        return {"counts": updates.outputMode("update"), "quarantine": self._to_files(malformed_rows(sheet), "quarantine")}
+        return {
+            "counts": updates.outputMode("update"),
+            "quarantine": self._to_files(malformed_rows(sheet), "quarantine"),
+        }
 
 
 class DailyStatusCounts(StreamingJob):

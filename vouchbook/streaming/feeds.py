@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from vouchbook.functions.dates import day_of, days
 from vouchbook.operators.normalize import dated_rows, malformed_rows, normalize
 from vouchbook.operators.people import PERSON, referred_people, subscribed_people
-from vouchbook.operators.skew import spread
+from vouchbook.operators.skew import lookup, spread
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import CODE, CREATED, INSTALL_VALID, REFERRAL_ID, SHEET_COLUMNS, SUBSCRIPTION_ID, VALID
 from vouchbook.sources.batches import Batch
 from vouchbook.streaming.job import StreamingJob
+from vouchbook.workspace import materialize
 
 # A subscription counts as a sign-up if it starts within so many days of 24 hours after a referral.
 SIGNUP_DAYS = 30
@@ -79,7 +80,8 @@ class SignupFeed(StreamingJob):
             new = batch.append("events", events.distinct())
             batch.append("signups", _signups(new, new))
             return
-        known = self._tables.read("events")
+        # Only the history of this batch's people is shuffled.
+        known = materialize(lookup(self._tables.read("events"), events.select(PERSON).distinct(), PERSON, "left_semi"))
         new = batch.append("events", events.distinct().join(known, ["is_referral", "id"], "left_anti"))
         batch.append("signups", _signups(new, known.unionByName(new)).union(_signups(known, new)))
 
@@ -92,10 +94,15 @@ def _signups(referrals: DataFrame, subscriptions: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(day_of(time)) / SIGNUP_DAYS)
 
     referred = referrals.where("is_referral").withColumnsRenamed({"id": REFERRAL_ID, "at": CREATED})
-    subscribed = subscriptions.where(~F.col("is_referral")).select("id", PERSON, "at").toDF(SUBSCRIPTION_ID, PERSON, "started_at")
+    subscribed = subscriptions.where(~F.col("is_referral")).select(
+        F.col("id").alias(SUBSCRIPTION_ID),
+        PERSON,
+        F.col("at").alias("started_at"),
+        F.explode(F.array(period(F.col("at")) - 1, period(F.col("at")))).alias("period"),
+    )
     return (
         referred.withColumn("period", period(created))
-        .join(subscribed.withColumn("period", F.explode(F.array(period(started) - 1, period(started)))), [PERSON, "period"])
+        .join(subscribed, [PERSON, "period"])
         .where(started.between(created, created + days(SIGNUP_DAYS)))
         .select(REFERRAL_ID, SUBSCRIPTION_ID, CODE, created, started)
     )
