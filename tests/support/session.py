@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def local_session(shared_folder: Path) -> SparkSession:
-    """The session is in a time zone with clock changes, so every test also shows that the zone changes nothing."""
+    """Tasks get a second attempt, and the time zone has clock changes, which must make no difference to any test."""
     spark = (
-        SparkSession.builder.master("local[*, 2]")
+        SparkSession.builder.master("local[4, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(shared_folder))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.sheets import frame
 from vouchbook.functions.dates import is_malformed, parse_date_text
-from vouchbook.functions.identifiers import number_as_text, usable_phone, usable_phone_in_text
+from vouchbook.functions.identifiers import number_as_text, number_in_text, usable_phone
 from vouchbook.functions.names import fold_name
 
 
@@ -67,7 +67,7 @@ def test_usable_phones(spark):
 def test_usable_phones_in_text(spark):
     cases = {"+555 000-1234": 5550001234, "(00) 555 0001": 5550001, "0555000": None, "999 999 999 999": None}
     cases |= {"1" * 30: None, "no phone": None, "": None, None: None}
-    assert evaluate(spark, usable_phone_in_text, cases) == list(cases.values())
+    assert evaluate(spark, lambda text: usable_phone(number_in_text(text)), cases) == list(cases.values())
 
 
 def test_folded_names(spark):

@@ -42,6 +42,13 @@ def test_the_default_range_needs_no_join(spark, awkward_dir, plan_of):
     assert "Join" not in plan_of(QUERIES["referrer_counts"](spark, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["referral_bursts", "monthly_top_referrers", "referrer_period_comparison"])
+def test_jobs_that_use_an_aggregate_twice_scan_once(spark, awkward_dir, plan_of, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, plan_of):
     counts = spark.range(100).select("id", F.hash("id"), F.sign("id")).toDF(REFERRER, COUNT, "group")
     assert re.search(r"row_number\(\), 10, Partial", plan_of(leaders(counts, "group", 10)))

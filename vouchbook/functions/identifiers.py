@@ -50,8 +50,6 @@ def usable_phone(number: Column) -> Column:
     return F.when((whole == number) & (number != FILLER_PHONE), whole)
 
 
-def usable_phone_in_text(text: Column) -> Column:
-    """The usable phone that the digits of a text spell, whatever punctuation surrounds them."""
-    digits = F.regexp_replace(text, r"\A[^1-9]+|[^0-9]+", "")
-    is_usable = F.length(digits).between(len(str(SMALLEST_PHONE)), len(str(LARGEST_PHONE)))
-    return F.when(is_usable & (digits != str(FILLER_PHONE)), digits.cast("bigint"))
+def number_in_text(text: Column) -> Column:
+    """The number that the digits of a text spell, whatever surrounds them; null if there are none or too many."""
+    return F.regexp_replace(text, "[^0-9]+", "").try_cast("bigint")

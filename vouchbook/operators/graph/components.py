@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component``, named by its smallest node, and that component's ``size``.
 
     In each pass, tasks cluster the edges that they hold, and clusters that share a node become the edges of the next,
-    smaller graph. Nodes go by a one-to-one hash, so that the graph shrinks geometrically whatever their numbering.
+    smaller graph. A fresh one-to-one hash picks the clusters' leaders, so that the graph shrinks geometrically however
+    its nodes are numbered.
     """
     levels = []
     remaining = None
     while remaining != 0:
-        memberships = materialize(_cluster_in_tasks(edges))
+        memberships = materialize(_cluster_in_tasks(edges, salt=len(levels)))
         labels = memberships.groupBy("member").agg(F.min("cluster").alias("label"))
         bridges = lookup(memberships, labels, "member", "inner").where(F.col("cluster") != F.col("label"))
         edges, measures = materialize_measured(
@@ -46,7 +47,7 @@ def name_components(labelled: DataFrame) -> DataFrame:
     return lookup(labelled, groups, "label", "inner").drop("label")
 
 
-def _cluster_in_tasks(edges: DataFrame) -> DataFrame:
+def _cluster_in_tasks(edges: DataFrame, salt: int) -> DataFrame:
     """Each ``member`` with the ``cluster`` that a task put it in. A node with very many edges spans several tasks."""
 
     def cluster(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +68,7 @@ def _cluster_in_tasks(edges: DataFrame) -> DataFrame:
         edges.select(rows_of([{"source": source, "target": target}, {"source": target, "target": source}]))
         .hint("rebalance", "source")
         .sortWithinPartitions("source")
-        .select("*", F.xxhash64(source), F.xxhash64(target))
+        .select("*", F.xxhash64(source, F.lit(salt)), F.xxhash64(target, F.lit(salt)))
         .mapInArrow(cluster, "member bigint, cluster bigint")
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import computed_once
-from vouchbook.functions.identifiers import usable_phone, usable_phone_in_text
+from vouchbook.functions.identifiers import number_in_text, usable_phone
+from vouchbook.operators.skew import hot_keys
 from vouchbook.schema import PHONE
 
 PERSON = "person"
@@ -14,10 +15,19 @@ PERSON = "person"
 
 def referred_people(sheet: DataFrame) -> DataFrame:
     """The referrals with a usable phone, which is added as ``person``."""
-    return sheet.withColumn(PERSON, usable_phone(F.col(PHONE))).where(F.col(PERSON).isNotNull())
+    return _with_person(sheet, F.col(PHONE))
 
 
 def subscribed_people(subscriptions: DataFrame) -> DataFrame:
     """The subscriptions whose holder has a usable phone, which is added as ``person``."""
-    person = computed_once(usable_phone_in_text(F.col("phone")))
-    return subscriptions.withColumn(PERSON, person).where(F.col(PERSON).isNotNull())
+    return _with_person(subscriptions.withColumn(PERSON, computed_once(number_in_text(F.col("phone")))), F.col(PERSON))
+
+
+def hot_people(sheet: DataFrame, subscriptions: DataFrame) -> list[int]:
+    """The people with too many referrals and subscriptions for one task, such as an office's own phone."""
+    phones = sheet.select(PHONE).unionByName(subscriptions.select("phone"), allowMissingColumns=True)
+    return hot_keys(phones, usable_phone(F.coalesce(PHONE, number_in_text(F.col("phone")))))
+
+
+def _with_person(rows: DataFrame, phone: Column) -> DataFrame:
+    return rows.withColumn(PERSON, usable_phone(phone)).where(F.col(PERSON).isNotNull())

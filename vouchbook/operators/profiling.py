@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.functions.columns import column_named, most_frequent, rows_of, sum_or_zero
+from vouchbook.functions.columns import column_named, most_frequent, sum_or_zero
 from vouchbook.functions.dates import day_start
 from vouchbook.operators.normalize import dated_rows, has_malformed_date, ids_to_string, parse_dates
 from vouchbook.schema import CREATED, FACETS, SHEET_COLUMNS
@@ -21,7 +21,7 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 def facet_values(sheet: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Every ``facet`` with each ``facet_value`` that can be chosen for it, null included, from one scan."""
     as_text = [column_named(facet).cast("string").alias(facet) for facet in facets]
-    return sheet.select(*as_text).unpivot([], None, "facet", "facet_value").distinct()
+    return sheet.select(*as_text).distinct().unpivot([], None, "facet", "facet_value").distinct()
 
 
 def date_bounds(sheet: DataFrame) -> DataFrame:
@@ -62,17 +62,15 @@ def column_profile(sheet: DataFrame, columns: Sequence[str] = SHEET_COLUMNS) ->
     value, frequency = F.col("value"), F.col("frequency")
     frequencies = (
         ids_to_string(sheet, columns)
-        .unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
+        .select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
         .agg(F.count("*").alias("frequency"))
     )
-    # Weightless rows keep every column in the profile of an empty sheet.
-    placeholders = sheet.sparkSession.range(0, 1, numPartitions=1).select(
-        rows_of({"column_name": column, "value": None, "frequency": 0} for column in columns)
-    )
+    # Empty rows keep every column in the profile of an empty sheet.
+    placeholders = sheet.sparkSession.range(0, len(columns), numPartitions=1).toDF("position")
     return (
-        frequencies.unionByName(placeholders)
-        .groupBy("column_name")
+        frequencies.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy(F.lit(list(columns))[F.col("position")].alias("column_name"))
         .agg(
             sum_or_zero(F.when(value.isNull(), frequency)).alias("n_null"),
             sum_or_zero(F.when(F.trim(value) == "", frequency)).alias("n_blank"),

@@ -49,17 +49,17 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys with too many rows for one task, judged from a sample.
+def hot_keys(rows: DataFrame, key: Column | str) -> list[Any]:
+    """The non-null keys with too many rows for one task, judged from a sample.
 
     The answer only routes rows between two exact methods, so its errors cannot change a result. A key beyond the
     10,000 largest has less than a ten-thousandth of the rows.
     """
     threshold = hot_key_rows(rows.sparkSession)
     sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-    sizes = rows.select(key).sample(fraction=sampled_threshold / threshold, seed=0).groupBy(key).count()
+    sizes = rows.sample(fraction=sampled_threshold / threshold, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") >= sampled_threshold).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+    return [value for value, _ in largest.collect() if value is not None]
 
 
 def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -64,9 +64,12 @@ class Timelines:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, events: DataFrame, key: str, order: Sequence[str]) -> Timelines:
-        """Arrange events with a non-null ``key``. Repeated events count once; ``order`` must tell the others apart."""
-        hot = hot_keys(events, key)
+    def of(cls, events: DataFrame, key: str, order: Sequence[str], hot: list | None = None) -> Timelines:
+        """Arrange events with a non-null ``key``. Repeated events count once; ``order`` must tell the others apart.
+
+        A caller that has a cheaper way to the ``hot`` keys than a pass over the events may give them.
+        """
+        hot = hot_keys(events, key) if hot is None else hot
         is_hot = F.col(key).isin(hot)
         ordinary = events.where(~is_hot).repartition(key).distinct()
         sliced = sorted_slices(events.where(is_hot).distinct(), key, *order) if hot else None

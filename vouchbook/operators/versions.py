@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version. Tasks reduce their own rows first, so a much edited key stays cheap."""
-    rest = F.struct(*(column for column in rows.columns if column != key))
-    return rows.groupBy(key).agg(F.max_by(rest, F.struct(*version)).alias("latest")).select(key, "latest.*")
+    """Each key's row with the greatest version.
+
+    Spark applies the limit within each task before the shuffle, so a much edited key does not end up in one task.
+    """
+    age = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, version)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows that share a key are equal. For wide rows this is cheaper than ``distinct``."""
+    return latest_versions(rows, key, [key])
 
 
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

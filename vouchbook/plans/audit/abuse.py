@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchbook.functions.dates import day_start, midnight, seconds_between
 from vouchbook.functions.identifiers import usable_phone
 from vouchbook.operators.normalize import dated_rows, each_referral_once
-from vouchbook.operators.people import PERSON, referred_people, subscribed_people
+from vouchbook.operators.people import PERSON, hot_people, referred_people, subscribed_people
 from vouchbook.operators.similarity import overlapping_sets
 from vouchbook.operators.skew import lookup
 from vouchbook.operators.timelines import Timelines, max_before
@@ -20,10 +20,10 @@ from vouchbook.workspace import materialize
 
 def ineligible_referrals(sheet: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The referrals of one's own phone (``is_self``) or of someone subscribed at the time (``was_customer``)."""
-    referrals, holders = referred_people(sheet), subscribed_people(subscriptions)
-    of_self = lookup(referrals, holders.select(PERSON, CODE).distinct(), [PERSON, CODE], "left_semi")
+    own_codes = subscribed_people(subscriptions).select(PERSON, CODE).distinct()
+    of_self = lookup(referred_people(sheet), own_codes, [PERSON, CODE], "left_semi")
     findings = of_self.select(REFERRAL_ID, CODE, F.lit(True).alias("of_self")).union(
-        _of_customers(referrals, holders).select(REFERRAL_ID, CODE, F.lit(False))
+        _of_customers(sheet, subscriptions).select(REFERRAL_ID, CODE, F.lit(False))
     )
     return findings.groupBy(REFERRAL_ID, CODE).agg(
         F.bool_or("of_self").alias("is_self"), F.bool_or(~F.col("of_self")).alias("was_customer")
@@ -40,6 +40,8 @@ def bursts(sheet: DataFrame, max_gap_seconds: int, min_referrals: int) -> DataFr
     cell = F.floor(seconds_between(midnight(date.min), created) / max_gap_seconds).alias("cell")
     timed = dated_rows(sheet).where(F.col(CODE).isNotNull() & (created != day_start(created)))
     referrals = each_referral_once(timed, CODE, CREATED, cell, usable_phone(F.col(PHONE)).alias(PERSON))
+    # The join below implies this filter. Stating it for both uses lets them share one scan and shuffle.
+    referrals = referrals.where(F.col("cell").isNotNull())
 
     in_order, run = Window.partitionBy(CODE).orderBy("cell"), Window.partitionBy(CODE, "run")
     gap = F.col("first") - F.lag("last").over(in_order)
@@ -75,14 +77,18 @@ def overlapping_referrers(sheet: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
 
 
-def _of_customers(referrals: DataFrame, holders: DataFrame) -> DataFrame:
+def _of_customers(sheet: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """A person is a customer at some time if, of their earlier subscriptions, the one to end last ends later."""
     started, cancelled = F.col("started_at"), F.col("cancelled_at")
-    end = F.struct(cancelled.isNull().alias("never"), cancelled)
-    referred = dated_rows(referrals).select(PERSON, F.col(CREATED).alias("at"), REFERRAL_ID, CODE)
-    subscribed = holders.where(started.isNotNull()).select(PERSON, started.alias("at"), end.alias("end"))
+    end = F.struct(cancelled.isNull().alias("never"), cancelled).alias("end")
+    referred = referred_people(dated_rows(sheet)).select(PERSON, F.col(CREATED).alias("at"), REFERRAL_ID, CODE)
+    subscribed = subscribed_people(subscriptions.where(started.isNotNull())).select(PERSON, started.alias("at"), end)
     events = referred.unionByName(subscribed, allowMissingColumns=True)
-    # Referrals have no end, so they sort before subscriptions that start at the same instant.
-    timelines = Timelines.of(events, PERSON, ["at", "end", REFERRAL_ID]).look(last_end=max_before(F.col("end")))
     is_running = F.col("last_end.never") | (F.col("last_end.cancelled_at") > F.col("at"))
-    return timelines.where(F.col(REFERRAL_ID).isNotNull() & is_running).events()
+    # Referrals have no end, so they sort before subscriptions that start at the same instant.
+    return (
+        Timelines.of(events, PERSON, ["at", "end", REFERRAL_ID], hot_people(sheet, subscriptions))
+        .look(last_end=max_before(F.col("end")))
+        .where(F.col(REFERRAL_ID).isNotNull() & is_running)
+        .events()
+    )

@@ -9,8 +9,9 @@ from vouchbook.functions.columns import rows_of, sum_or_zero
 from vouchbook.functions.dates import days
 from vouchbook.functions.identifiers import usable_phone
 from vouchbook.operators.normalize import dated_rows, each_referral_once
-from vouchbook.operators.people import PERSON, referred_people, subscribed_people
+from vouchbook.operators.people import PERSON, hot_people, referred_people, subscribed_people
 from vouchbook.operators.timelines import Timelines, max_before, sum_before
+from vouchbook.operators.versions import drop_copies
 from vouchbook.schema import CODE, CREATED, PHONE, REFERRAL_ID, REFERRER, SUBSCRIPTION_ID
 
 # The order of events at one instant, which makes both ends of an attribution window inclusive.
@@ -48,7 +49,7 @@ def duplicate_groups(sheet: DataFrame) -> DataFrame:
 
 def kept_records(sheet: DataFrame, groups: DataFrame) -> DataFrame:
     """The one whole row that remains of each of the ``duplicate_groups``."""
-    return sheet.dropDuplicates([REFERRAL_ID]).join(groups.select(REFERRAL_ID), REFERRAL_ID).select(*sheet.columns)
+    return drop_copies(sheet, REFERRAL_ID).join(groups.select(REFERRAL_ID), REFERRAL_ID).select(*sheet.columns)
 
 
 def attribute_subscriptions(subscriptions: DataFrame, sheet: DataFrame, window_days: int) -> DataFrame:
@@ -69,7 +70,7 @@ def attribute_subscriptions(subscriptions: DataFrame, sheet: DataFrame, window_d
     windows = subscribed_people(subscriptions).where(started.isNotNull()).select(PERSON, window_ends, SUBSCRIPTION_ID)
     events = referrals.unionByName(windows, allowMissingColumns=True)
     readings = (
-        Timelines.of(events, PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"])
+        Timelines.of(events, PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"], hot_people(sheet, subscriptions))
         .look(so_far=sum_before((step == _REFERRED).cast("int")), latest=max_before(F.col("referral")))
         .where(step != _REFERRED)
         .events()

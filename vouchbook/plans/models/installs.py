@@ -21,7 +21,7 @@ from vouchbook.operators.normalize import dated_rows, each_referral_once
 from vouchbook.operators.skew import lookup
 from vouchbook.plans.analytics.installs import LEAD_DAYS, with_lead_days
 from vouchbook.schema import CHANNEL, CODE, CREATED, INSTALL_VALID, REFERRAL_ID, SITE_ID, SITE_STATE, VALID
-from vouchbook.workspace import materialize, materialize_measured, new_folder
+from vouchbook.workspace import materialize_measured, new_folder
 
 _CATEGORIES = [CHANNEL, "site", "city", "copied_state", "current_state"]
 _HASHED_FEATURES = 2**13

@@ -17,7 +17,7 @@ from vouchbook.functions.dates import midnight
 from vouchbook.operators.normalize import ids_to_string, parse_dates
 from vouchbook.operators.ranking import count_by, leaders
 from vouchbook.operators.timelines import Timelines, following, previous, sum_before
-from vouchbook.operators.versions import newer_versions
+from vouchbook.operators.versions import drop_copies, newer_versions
 from vouchbook.schema import ACTIVE, REFERRAL_ID, REFERRER, SHEET_COLUMNS, STATUS, as_sheet
 from vouchbook.sources.batches import BatchFolder
 
@@ -50,7 +50,7 @@ class RecordStore:
         """Store each referral of the sheet once, unless the store has been started already."""
         if not self._folder.has_table("records"):
             with self._folder.new_batch("initial") as batch:
-                batch.upsert("records", _normalized(as_first_states(sheet)).distinct(), [REFERRAL_ID])
+                batch.upsert("records", drop_copies(_normalized(as_first_states(sheet)), REFERRAL_ID), [REFERRAL_ID])
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. Merging a change again therefore has no effect."""

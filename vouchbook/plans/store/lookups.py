@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of
 from vouchbook.operators.skew import lookup
-from vouchbook.schema import INSTALL_VALID, SITE_ID, SITE_STATE, STATUS, SUBSCRIPTION_ID
+from vouchbook.operators.versions import drop_copies
+from vouchbook.schema import INSTALL_VALID, REFERRAL_ID, SITE_ID, SITE_STATE, STATUS, SUBSCRIPTION_ID
 
 
 def refresh_lookups(sheet: DataFrame, subscriptions: DataFrame, sites: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def refresh_lookups(sheet: DataFrame, subscriptions: DataFrame, sites: DataFrame
     """
     of_subscription = subscriptions.select(SUBSCRIPTION_ID, F.struct(STATUS, INSTALL_VALID).alias("_subscription"))
     of_site = sites.select(SITE_ID, F.struct(SITE_STATE).alias("_site"))
-    linked = lookup(lookup(sheet.distinct(), of_subscription, SUBSCRIPTION_ID), of_site, SITE_ID)
+    linked = lookup(lookup(drop_copies(sheet, REFERRAL_ID), of_subscription, SUBSCRIPTION_ID), of_site, SITE_ID)
 
     subscription, site = F.col("_subscription"), F.col("_site")
     current = {STATUS: subscription[STATUS], INSTALL_VALID: subscription[INSTALL_VALID], SITE_STATE: site[SITE_STATE]}

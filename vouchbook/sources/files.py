@@ -34,8 +34,13 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern below this folder."""
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self}/") for match in matches)
+        matches = self._system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined in the JVM, so that a long listing takes one call instead of several per file.
+        jvm = self._spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)).mkString("\n")
+        return sorted(path.removeprefix(f"{self}/") for path in paths.split("\n"))
 
     def make_folder(self) -> Location:
         self._system.mkdirs(self._path)

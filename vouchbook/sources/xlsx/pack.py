@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import io
 import itertools
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from operator import itemgetter
 from urllib.parse import quote
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 
 # Stands for the row's number in cell addresses until it is known. Escaped text cannot contain it.
 ROW_NUMBER = "<>"
@@ -70,20 +73,44 @@ _FIXED_PARTS = {
 }
 
 
-def pack_partition(
-    batches: Iterable[pa.RecordBatch], folder: str, headers: Sequence[str], max_rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Write rows of ``subfolder`` and ``xml`` as workbooks, never mixing subfolders, and report each file's name."""
-    rows = (row for batch in batches for row in zip(batch["subfolder"].to_pylist(), batch["xml"].to_pylist()))
-    for subfolder, group in itertools.groupby(rows, itemgetter(0)):
-        remaining = map(itemgetter(1), group)
-        for first in remaining:
-            name = pack_workbook(folder, headers, itertools.chain([first], itertools.islice(remaining, max_rows - 1)))
-            yield pa.record_batch({"subfolder": [subfolder], "name": [name]})
+@dataclass(frozen=True)
+class Packer:
+    """Writes the workbooks of one export below a folder, each under a name that no other attempt uses."""
+
+    folder: str
+    export_id: str
+    headers: Sequence[str]
+    max_rows: int
+
+    def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write rows of ``subfolder`` and ``xml`` as workbooks, never mixing subfolders, and report each ``part``."""
+        rows = (row for batch in batches for row in zip(batch["subfolder"].to_pylist(), batch["xml"].to_pylist()))
+        for subfolder, group in itertools.groupby(rows, itemgetter(0)):
+            remaining = map(itemgetter(1), group)
+            for number, first in enumerate(remaining):
+                sheet = itertools.chain([first], itertools.islice(remaining, self.max_rows - 1))
+                yield pa.record_batch({"part": [self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)]})
+
+    def pack(self, subfolder: str, rows: Iterable[str] = (), partition: int = 0, number: int = 0) -> str:
+        """Write one workbook and return its path from the folder."""
+        if not re.fullmatch(r"([^\W_][\w .-]*)?", subfolder):
+            raise ValueError(f"{subfolder!r} cannot be the name of a subfolder.")
+        part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.{self.export_id}.xlsx")
+        system, folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.folder), safe=":/@"))
+        system.create_dir(posixpath.join(folder, subfolder))
+        with system.open_output_stream(f"{folder}/{part}") as file:
+            file.write(_workbook(self.headers, rows))
+        return part
 
 
-def pack_workbook(folder: str, headers: Sequence[str], rows: Iterable[str]) -> str:
-    """Write one workbook under a name that no other attempt uses, taking rows until they end or the file is full."""
+def column_letters(position: int) -> str:
+    """The letters of a column, counting from 0: A to Z, then AA."""
+    before, last = divmod(position, 26)
+    return (column_letters(before - 1) if before else "") + chr(ord("A") + last)
+
+
+def _workbook(headers: Sequence[str], rows: Iterable[str]) -> bytes:
+    """Take rows until they end or the file is full."""
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for path, xml in _FIXED_PARTS.items():
@@ -96,18 +123,7 @@ def pack_workbook(folder: str, headers: Sequence[str], rows: Iterable[str]) -> s
                 if size >= _MAX_SHEET_BYTES:
                     break
             sheet.write(b"</sheetData></worksheet>")
-
-    name = f"{uuid.uuid4().hex}.xlsx"
-    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
-    with system.open_output_stream(f"{path}/{name}") as file:
-        file.write(content.getbuffer())
-    return name
-
-
-def column_letters(position: int) -> str:
-    """The letters of a column, counting from 0: A to Z, then AA."""
-    before, last = divmod(position, 26)
-    return (column_letters(before - 1) if before else "") + chr(ord("A") + last)
+    return content.getvalue()
 
 
 def _header_cells(headers: Sequence[str]) -> str:

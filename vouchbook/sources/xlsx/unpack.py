@@ -21,6 +21,8 @@ import pyarrow as pa
 
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _ROWS_PER_BATCH = 1_024
+# Few enough elements are alive at a time that Python's garbage collector is hardly ever triggered.
+_XML_BYTES_PER_STEP = 16_384
 _ERROR = ("error", "#ERROR")
 
 # Built-in number formats that show a date or a time.
@@ -172,7 +174,7 @@ class _FirstTab:
         document = builder.start("document", {})
         parser, parent = XMLParser(target=builder), None
         with self._archive.open(path) as part:
-            while chunk := part.read(1 << 16):
+            while chunk := part.read(_XML_BYTES_PER_STEP):
                 parser.feed(chunk)
                 if (parent := next(document.iter(parent_tag), None)) is not None:
                     yield from parent[:-1]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Collection, Sequence
 from contextlib import ExitStack
-from functools import partial
 from typing import Literal
 
 from pyspark import cloudpickle
@@ -65,33 +65,33 @@ def write_workbooks(
     target = Location(rows.sparkSession, folder)
     is_new = not target.exists()
     with (target.parent if is_new else target).staging() as staging:
-        pack_partition = partial(pack.pack_partition, folder=str(staging), headers=headers, max_rows=max_rows)
-        files = rendered.toDF("subfolder", "xml").mapInArrow(pack_partition, "subfolder string, name string").collect()
-        without_rows = set(subfolders) - {subfolder for subfolder, _ in files}
-        files += [(subfolder, pack.pack_workbook(str(staging), headers, ())) for subfolder in sorted(without_rows)]
-
-        destination = (staging / "ready").make_folder() if is_new else target
-        moves = [
-            (staging / name, destination / f"{subfolder}/part-{number:05d}.{export_id}.xlsx")
-            for number, (subfolder, name) in enumerate(files)
-        ]
-        if is_new:
-            _move_all([*moves, (destination, target)])
+        attempts, finished = (staging / "attempts").make_folder(), staging / "finished"
+        packer = pack.Packer(str(attempts), export_id, headers, max_rows)
+        reports = rendered.toDF("subfolder", "xml").mapInArrow(packer.pack_partition, "part string")
+        parts = [part for (part,) in reports.collect()]
+        parts += map(packer.pack, set(subfolders) - set(map(posixpath.dirname, parts)))
+
+        # Once the folder has moved, an abandoned attempt that is still running can add nothing to it.
+        attempts.move_to(finished)
+        if is_new and len(_parts_in(finished, "*")) == len(parts):
+            finished.move_to(target)
         else:
-            _move_all([*_retirements(target, "*" if mode == "overwrite" else export_id), *moves])
+            replaced = _parts_in(target, "*" if mode == "overwrite" else export_id)
+            archive = target / f"_replaced/{uuid.uuid4().hex}"
+            _move_all([*((part, target, archive) for part in replaced), *((part, finished, target) for part in parts)])
 
 
-def _retirements(target: Location, export_pattern: str) -> list[tuple[Location, Location]]:
-    """The moves that take earlier exports out of a folder. Files that no export wrote are left alone."""
+def _parts_in(folder: Location, export_pattern: str) -> list[str]:
+    """The workbooks that exports wrote to a folder and its subfolders. Other files are left alone."""
     pattern = f"part-*.{export_pattern}.xlsx"
-    archive = target / f"_replaced/{uuid.uuid4().hex}"
-    return [(target / part, archive / part) for part in target.find(pattern) + target.find(f"[!_]*/{pattern}")]
+    return folder.find(pattern) + folder.find(f"[!_]*/{pattern}")
 
 
-def _move_all(moves: Sequence[tuple[Location, Location]]) -> None:
-    """Make all the moves, or undo those made so far."""
+def _move_all(moves: Sequence[tuple[str, Location, Location]]) -> None:
+    """Move each part from one folder to another, or undo the moves made so far."""
     with ExitStack() as undo:
-        for source, destination in moves:
-            source.move_to(destination)
-            undo.callback(destination.move_to, source)
+        for part, source, destination in moves:
+            before, after = source / part, destination / part
+            before.move_to(after)
+            undo.callback(after.move_to, before)
         undo.pop_all()

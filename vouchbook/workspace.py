@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from typing import Any
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, beside the others of this Spark application."""
-    return f"{shared_folder(spark)}/vouchbook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/vouchbook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing %s to %s", purpose, path)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
