@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vouchbook.sources.batches import Batch, BatchFolder
+from vouchbook.workspace import is_local
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it is kept in RocksDB rather than on the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob(ABC):
@@ -42,7 +48,7 @@ class StreamingJob(ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], running: ExitStack, **trigger: str | bool) -> list[StreamingQuery]:
         queries = []
-        with _state_on_disk(self._spark):
+        with _state_defaults(self._spark):
             for name, writer in self._writers(*streams).items():
                 query = writer.trigger(**trigger).start(checkpointLocation=f"{self._path}/checkpoints/{name}")
                 running.callback(query.stop)
@@ -72,13 +78,15 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State never expires here, so keep it in RocksDB rather than on the heap, unless the session chooses a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset while queries start, which is when they take their settings."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions of state are never coalesced, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with ExitStack() as restore:
+        for setting, value in defaults.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
+                restore.callback(spark.conf.unset, setting)
         yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
