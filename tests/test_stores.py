@@ -11,8 +11,10 @@ from vouchbook import MissingColumnsError
 from vouchbook.plans.audit.credit import duplicate_groups, kept_records
 from vouchbook.plans.store.changes import RecordStore
 from vouchbook.plans.store.deliveries import DeliveryStore
+from vouchbook.plans.store.lookups import refresh_lookups
 from vouchbook.schema import PHONE, REFERRER
 from vouchbook.sources import batches
+from vouchbook.sources.tables import read_tables
 
 
 def test_keyed_tables_survive_being_written_in_full_again(spark, tmp_path, monkeypatch):
@@ -68,6 +70,11 @@ def test_late_repeated_and_failed_merges_change_nothing(spark, tmp_path):
     assert_same_rows(current(), expected)
 
 
+def test_the_refreshed_sheet_keeps_all_its_columns(spark, awkward_dir):
+    sheet, subscriptions, sites = read_tables(spark, awkward_dir, "referrals", "subscriptions", "sites")
+    assert refresh_lookups(sheet, subscriptions, sites).columns == [*sheet.columns, "is_stale", "has_broken_link"]
+
+
 def test_deduplicated_records_keep_all_columns_and_merge_no_further(spark):
     sheet = sheet_of(spark, SHEET_ROWS + SHEET_ROWS[3:4])
     kept = kept_records(sheet, duplicate_groups(sheet)).collect()

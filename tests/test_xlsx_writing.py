@@ -13,6 +13,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.sheets import frame, sheet_of
 from tests.support.workbooks import REQUIRED, read_naively
 from vouchbook import Selection, export_referrals, read_workbooks, write_workbooks
+from vouchbook.plans.report.saved import saved_exports
 from vouchbook.sources.files import Location
 
 
@@ -83,6 +84,21 @@ def test_append_repeat_and_overwrite(spark, folder):
     assert len(list(folder.glob("_replaced/*/*.xlsx"))) == 5
 
 
+def test_each_saved_request_gets_a_folder_that_a_new_run_replaces(spark, folder):
+    schema = (
+        "request_id bigint, start_date date, end_date date, statuses array<string>, installs array<string>, "
+        "site_states array<string>, cuentas array<bigint>, wants_export boolean"
+    )
+    choices = [(1, "cancelada", True), (2, "unknown", True), (3, "activa", False)]
+    requests = frame(spark, [(n, None, None, [status], [], None, [9], wanted) for n, status, wanted in choices], schema)
+    for _ in range(2):
+        saved_exports(sheet_of(spark), requests, str(folder))
+    downloads = {path.name: sheets_in(path) for path in folder.glob("request_*")}
+    sizes = {name: [len(sheet.rows) for sheet in sheets] for name, sheets in downloads.items()}
+    assert sizes == {"request_1": [1], "request_2": [0]}
+    assert downloads["request_2"][0].headers == ["referral_id", *REQUIRED]
+
+
 def test_a_failed_job_publishes_nothing(spark, folder):
     rows = spark.range(0, 4, numPartitions=2).withColumn("check", F.assert_true(F.col("id") < 3, "made-up failure"))
     with pytest.raises(Exception, match="made-up failure"):

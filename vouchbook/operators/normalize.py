@@ -80,6 +80,11 @@ def malformed_rows(sheet: DataFrame) -> DataFrame:
     )
 
 
+def for_quarantine(sheet: DataFrame) -> DataFrame:
+    """The malformed rows, gathered so that writing them does not leave a tiny file for every input partition."""
+    return malformed_rows(sheet).hint("rebalance")
+
+
 def require_no_malformed(malformed: DataFrame) -> None:
     """Fail with an example if ``malformed_rows`` found anything."""
     example = malformed.select(REASON, *DATE_COLUMNS).first()
@@ -96,7 +101,7 @@ def admit(table: DataFrame, *, quarantine: str | None = None, strict: bool = Fal
     """
     sheet = as_sheet(table)
     if quarantine:
-        malformed_rows(sheet).write.parquet(quarantine)
+        for_quarantine(sheet).write.parquet(quarantine)
     if strict:
         require_no_malformed(sheet.sparkSession.read.parquet(quarantine) if quarantine else malformed_rows(sheet))
     return normalize(sheet)

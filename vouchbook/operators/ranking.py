@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +15,6 @@ from vouchbook.schema import COUNT, REFERRER
 
 PLACE = "place"
 
-# monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
-_POSITION_BITS = 2**33 - 1
-
 
 def count_by(rows: DataFrame, key: str = REFERRER, *, within: Sequence[str] = (), name: str = COUNT) -> DataFrame:
     """Count the rows of each non-null key, repeats included, optionally within groups."""
@@ -35,23 +33,29 @@ def rank_referrers(counts: DataFrame, chosen_counts: Collection[int] = (), limit
     return with_place(chosen if limit is None else chosen.orderBy(*_ranking_order()).limit(limit))
 
 
-def with_place(counts: DataFrame, within: str | None = None, tie_break: str = REFERRER) -> DataFrame:
-    """Number all referrers from 1, optionally within each non-null value of a column.
+def with_place(counts: DataFrame, tie_break: str = REFERRER) -> DataFrame:
+    """Number all referrers from 1, and deliver them in that order.
 
-    A row's place is its position in its sorted slice plus the rows of its group in earlier slices. Without groups
-    there is one such offset per slice, and broadcasting them keeps the rows in order of place.
+    A row's place is its position in its sorted slice plus the sizes of the slices before. Only those sizes, one number
+    per partition, leave the executors.
     """
-    groups = [within] if within else []
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-    positioned = sorted_slices(counts, *groups, *_ranking_order(tie_break)).withColumn("_position", position)
-    up_to_slice = Window.partitionBy(*groups).orderBy(SLICE)
+    slices = sorted_slices(counts, *_ranking_order(tie_break))
+    sizes = dict(slices.groupBy(SLICE).count().collect())
+    first_places = np.cumsum([1, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    return slices.select(*counts.columns, (F.lit(first_places)[F.col(SLICE)] + _position_in_slice()).alias(PLACE))
+
+
+def with_place_within(counts: DataFrame, group: str) -> DataFrame:
+    """Number the referrers of each non-null group from 1, however large a group is and however many there are."""
+    positioned = sorted_slices(counts, group, *_ranking_order()).withColumn("_position", _position_in_slice())
+    rows_so_far = F.sum("rows").over(Window.partitionBy(group).orderBy(SLICE))
     offsets = (
-        positioned.groupBy(SLICE, *groups)
+        positioned.groupBy(SLICE, group)
         .agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-        .select(SLICE, *groups, (F.sum("rows").over(up_to_slice) - F.col("last")).alias("_offset"))
+        .select(SLICE, group, (rows_so_far - F.col("last")).alias("_offset"))
     )
-    place = (F.col("_offset") + F.col("_position")).alias(PLACE)
-    return positioned.join(offsets if groups else F.broadcast(offsets), [SLICE, *groups]).select(*counts.columns, place)
+    place = F.col("_offset") + F.col("_position")
+    return positioned.join(offsets, [SLICE, group]).select(*counts.columns, place.alias(PLACE))
 
 
 def leaders(counts: DataFrame, within: str, places: int) -> DataFrame:
@@ -81,5 +85,10 @@ def with_shared_ranks(counts: DataFrame, **count_columns: str) -> DataFrame:
     return ranked.select(*counts.columns, *count_columns)
 
 
+def _position_in_slice() -> Column:
+    """Spark keeps a row's position within its partition in the lower 33 bits of this id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def _ranking_order(tie_break: str = REFERRER) -> list[Column]:
     return [F.desc(COUNT), F.asc(tie_break)]

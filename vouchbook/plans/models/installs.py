@@ -1,7 +1,7 @@
 """Whether and when a referral ends in an installation.
 
-Both models learn from the referrals created before a cut-off day and score the rest. They use only what is known when
-a referral is made: its channel, its site with that site's city and state, and its referrer.
+Both models learn from the referrals created before a cut-off day and score the rest. Their inputs are a referral's
+channel and its site with that site's city and state, never its outcome. The first also weighs the referrer's past.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vouchbook.functions.columns import all_of
 from vouchbook.functions.dates import day_of, day_start
 from vouchbook.operators.normalize import admit
-from vouchbook.operators.ranking import count_by, with_place
+from vouchbook.operators.ranking import count_by, with_place_within
 from vouchbook.schema import (
     COUNT,
     CREATED,
@@ -39,7 +39,7 @@ def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: str | N
         .where(_is_chosen(F.col(COUNT), F.col("cuentas")))
         .drop("cuentas")
     )
-    return with_place(chosen, within=REQUEST_ID)
+    return with_place_within(chosen, REQUEST_ID)
 
 
 def saved_exports(sheet: DataFrame, requests: DataFrame, folder: str, *, quarantine: str | None = None) -> DataFrame:
@@ -55,6 +55,7 @@ def saved_exports(sheet: DataFrame, requests: DataFrame, folder: str, *, quarant
         folder,
         "overwrite",
         subfolder_column="_subfolder",
+        # One name per download, so that a request without rows gets its folder too.
         subfolders=[name for (name,) in wanted.select(subfolder).collect()],
     )
 

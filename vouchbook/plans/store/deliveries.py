@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.dates import month_of
 from vouchbook.operators.filters import filter_date_range
-from vouchbook.operators.normalize import malformed_rows, normalize
+from vouchbook.operators.normalize import for_quarantine, normalize
 from vouchbook.schema import CREATED, INSTALLED, REFERRAL_ID, as_sheet
 from vouchbook.sources.batches import BatchFolder
 
@@ -31,7 +31,7 @@ class DeliveryStore:
         rows = normalize(sheet).withColumn(MONTH, month_of(CREATED)).hint("rebalance", MONTH)
         with self._folder.new_batch(delivery_name) as batch:
             batch.append("referrals", rows, partition_by=[MONTH])
-            batch.append("quarantine", malformed_rows(sheet))
+            batch.append("quarantine", for_quarantine(sheet))
 
     def referrals(self) -> DataFrame:
         """All stored rows with their ``created_month``, which is null for undated ones."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchbook.operators.normalize import malformed_rows, normalize
+from vouchbook.operators.normalize import for_quarantine, normalize
 from vouchbook.operators.versions import latest_versions, newer_versions
 from vouchbook.schema import CREATED
 from vouchbook.sources.batches import BatchFolder
@@ -32,7 +32,7 @@ class WorkbookStore:
         rows = workbooks.usable().rows()
         with self._folder.new_batch("uploads") as batch:
             stored = batch.append("referrals", normalize(rows))
-            quarantined = batch.append("quarantine", malformed_rows(rows))
+            quarantined = batch.append("quarantine", for_quarantine(rows))
             batch.append("load_log", _load_log(workbooks.files(), stored, quarantined))
 
     def referrals(self) -> DataFrame:
@@ -68,7 +68,7 @@ class LatestWorkbookStore:
         sheets = content.unionByName(winners.withColumn("sheet_row", F.lit(1)), allowMissingColumns=True)
         with self._folder.new_batch(batch_name) as batch:
             batch.upsert("sheets", sheets, ["file_name"])
-            batch.append("quarantine", malformed_rows(rows))
+            batch.append("quarantine", for_quarantine(rows))
             batch.append("unusable_files", workbooks.unusable_files())
 
     def referrals(self) -> DataFrame:
