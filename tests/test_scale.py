@@ -16,6 +16,7 @@ from vouchbook.operators.ranking import leaders, with_place
 from vouchbook.operators.similarity import one_edit_pairs, overlapping_sets
 from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING, SLICE, lookup
 from vouchbook.operators.timelines import Timelines, following, max_before, previous, sum_before
+from vouchbook.operators.versions import thin_copies
 from vouchbook.schema import COUNT, REFERRER
 from vouchbook.workspace import new_folder, shared_folder
 
@@ -105,6 +106,11 @@ def test_timelines_slice_hot_keys_and_agree_with_plain_windows(spark, configure)
     assert_same_rows(looked.events(), events.distinct().where(kept).select("*", *neighbours, *totals).collect())
 
 
+def test_copies_are_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 20_000, numPartitions=2).select(F.least("id", F.lit(3)).alias("key"))
+    assert_same_rows(thin_copies(rows, "key"), [(0,), (1,), (2,), (3,), (3,)])
+
+
 def test_an_item_in_every_set_pairs_up_none_of_them(spark):
     everyone = spark.range(200_000).select("id", F.lit(0)).toDF("owner", "item")
     few = frame(spark, [(1, 5), (2, 5), (2, 6), (3, 6), (3, 5)], "owner bigint, item bigint")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return latest_versions(rows, key, [key])
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within each batch of a task's rows, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send all copies of a row to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's latest arrival, unless the key's one stored row is as new. A null version is older than any other."""
     known = stored.select(key, F.struct(*version).alias("_stored"))

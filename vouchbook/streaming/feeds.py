@@ -10,6 +10,7 @@ from vouchbook.functions.dates import day_of, days
 from vouchbook.operators.normalize import dated_rows, malformed_rows, normalize
 from vouchbook.operators.people import PERSON, referred_people, subscribed_people
 from vouchbook.operators.skew import lookup, spread
+from vouchbook.operators.versions import thin_copies
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import CODE, CREATED, INSTALL_VALID, REFERRAL_ID, SHEET_COLUMNS, SUBSCRIPTION_ID, VALID
 from vouchbook.sources.batches import Batch
@@ -43,12 +44,8 @@ class ValidInstallFeed(StreamingJob):
         return self._from_files("quarantine")
 
     def _writers(self, sheet: DataFrame) -> dict[str, DataStreamWriter]:
-        installs = (
-            normalize(sheet)
-            .where(F.col(CREATED).isNotNull() & (F.col(INSTALL_VALID) == VALID))
-            .select(REFERRAL_ID, *SHEET_COLUMNS)
-            .dropDuplicates([REFERRAL_ID])
-        )
+        valid = normalize(sheet).where(F.col(CREATED).isNotNull() & (F.col(INSTALL_VALID) == VALID))
+        installs = thin_copies(valid.select(REFERRAL_ID, *SHEET_COLUMNS), REFERRAL_ID).dropDuplicates([REFERRAL_ID])
         return {
             "installs": self._to_files(installs, "installs"),
             "quarantine": self._to_files(malformed_rows(sheet), "quarantine"),
