@@ -40,7 +40,11 @@ def test_report_writes_every_part(tmp_path):
     assert values(output / "ranking", REQUIRED[0]) == ["Beto", "Eli", "ana", "Íñigo"]
     assert sorted(values(output / "referral_counts", "cuenta")) == [1, 3]
     assert values(output / "unusable_files", "missing_headers") == [REQUIRED[:1]]
-    assert values(output / "quarantine", "sheet_row") == [8, 9]
+    set_aside = zip(*(values(output / "quarantine", name) for name in ("file_name", "sheet_row", "quarantine_reason")))
+    assert sorted(set_aside) == [
+        ("a.xlsx", 8, "malformed date in created_referido"),
+        ("a.xlsx", 9, "malformed date in instalaciones_tiempo_kustomer"),
+    ]
     assert "prueba" in values(output / "facet_values", "facet_value")
     assert [str(time) for time in values(output / "date_bounds", "max_date")] == ["2023-03-01 18:00:00"]
     assert sum(len(read_naively(path.read_bytes()).rows) for path in (output / "detail").iterdir()) == 8

@@ -50,7 +50,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> list[Any]:
-    """The non-null keys with too many rows for one task, judged from a sample.
+    """The non-null keys with too many rows for one task, estimated from a sample.
 
     The answer only routes rows between two exact methods, so its errors cannot change a result. A key beyond the
     10,000 largest has less than a ten-thousandth of the rows.

@@ -1 +1 @@
-"""Predictions learnt from past referrals, each returned beside what really happened so that it can be judged."""
+"""Predictions learnt from past referrals, each returned beside what really happened so that it can be checked."""

@@ -64,7 +64,7 @@ def saved_report_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the download of every saved request that asks for one, and return the manifest."""
-    sheet, requests = _sheet(spark, data_dir), read_table(spark, data_dir, "report_requests")
+    sheet, requests = spread(_sheet(spark, data_dir)), read_table(spark, data_dir, "report_requests")
     output = new_folder(spark, "saved-exports")
     return saved.saved_exports(sheet, requests, f"{output}/downloads", quarantine=f"{output}/quarantine")
 

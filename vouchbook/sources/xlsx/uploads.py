@@ -22,13 +22,13 @@ def read_uploads(spark: SparkSession, folder: str, *, include_empty: bool = True
     Spark's scan skips files of 0 bytes. With ``include_empty`` they are taken from its listing, to be reported too.
     """
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    uploads = _as_uploads(files, folder)
+    uploads = _as_uploads(_evened_out(files), folder)
     if not include_empty:
         return uploads
     listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
     as_empty = {"modificationTime": F.timestamp_seconds(F.lit(0)), "length": F.lit(0), "content": F.lit(b"")}
     listed = _as_uploads(spark.createDataFrame(listing).withColumns(as_empty), folder)
-    return uploads.unionByName(listed.join(uploads, "file_name", "left_anti"))
+    return uploads.unionByName(listed.join(_as_uploads(files, folder), "file_name", "left_anti"))
 
 
 def stream_uploads(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
@@ -37,6 +37,12 @@ def stream_uploads(spark: SparkSession, folder: str, max_files_per_batch: int =
     return _as_uploads(reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder), folder)
 
 
+def _evened_out(files: DataFrame) -> DataFrame:
+    """Spark packs small files in order of size. With few partitions, one task would get all the largest workbooks."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores) if files.rdd.getNumPartitions() < 2 * cores < len(files.inputFiles()) else files
+
+
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     root = re.sub(_SCHEME_AND_HOST, "", f"{Location(files.sparkSession, folder)}/")
     path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
