@@ -52,13 +52,16 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._path, False)
         try:

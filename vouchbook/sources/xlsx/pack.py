@@ -1,6 +1,6 @@
 """The part of writing that runs in tasks: zipping rows of worksheet XML into workbooks.
 
-This module is sent to the workers with the job, so it imports nothing from the package.
+This module is sent to the workers with the job, so it imports only modules of the package that are sent too.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
-from urllib.parse import quote
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
+from vouchbook.sources.task_files import file_system
+
 # Stands for the row's number in cell addresses until it is known. Escaped text cannot contain it.
 ROW_NUMBER = "<>"
 TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
@@ -96,7 +96,7 @@ class Packer:
         if not re.fullmatch(r"([^\W_][\w .-]*)?", subfolder):
             raise ValueError(f"{subfolder!r} cannot be the name of a subfolder.")
         part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.{self.export_id}.xlsx")
-        system, folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.folder), safe=":/@"))
+        system, folder = file_system(self.folder)
         system.create_dir(posixpath.join(folder, subfolder))
         with system.open_output_stream(f"{folder}/{part}") as file:
             file.write(_workbook(self.headers, rows))
