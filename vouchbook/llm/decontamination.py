@@ -32,18 +32,22 @@ class LeakRule:
     """When a passage gives an item away.
 
     A passage is a candidate from ``min_cosine`` on. Its *overlap* is the share of the item in the longest common
-    subsequence of the item and the passage's surroundings, where a word counts by its squared IDF as it does in the
-    cosine. An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if
-    the answer stands there word for word. An item without an answer has its last ``closing_words`` as one. Items of
-    under ``min_item_words`` words cannot be told from chance and match nothing.
+    subsequence of the item and the passage's surroundings, where rare words count for more. An overlap of
+    ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer stands there
+    word for word. An item without an answer has its last ``closing_words`` as one. Items of under ``min_item_words``
+    words cannot be told from chance and match nothing.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     closing_words: int = 5
     min_item_words: int = 6
 
+    @property
+    def least_overlap(self) -> float:
+        return min(self.min_overlap, self.min_overlap_with_answer)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -94,7 +98,7 @@ class _ItemBlock:
         words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
         self._words, self._item_sizes = words.hashes(), words.counts
-        self._weights = space.idf[terms_of(self._words)] ** 2
+        self._weights = space.idf[terms_of(self._words)]
         stated, whole = np.split(answers.hashes(), answers.offsets[1:-1]), np.split(self._words, words.offsets[1:-1])
         self._answers = [a if len(a) else text[-rule.closing_words :] for a, text in zip(stated, whole, strict=True)]
 
@@ -114,7 +118,7 @@ class _ItemBlock:
             begin = np.maximum(start - self._sizes[query], first)
             end = np.minimum(start + PASSAGE_WORDS + self._sizes[query], last)
             overlaps = self._overlaps(hashes, begin, end, query)
-            for k in np.flatnonzero(overlaps >= min(self._rule.min_overlap, self._rule.min_overlap_with_answer)):
+            for k in np.flatnonzero(overlaps >= self._rule.least_overlap):
                 item = self._items[query[k]]
                 answer, known = self._answers[item], leaks[text[k]]
                 reach = min(end[k] + self._item_sizes[item] + len(answer), last[k])
@@ -141,10 +145,14 @@ class _ItemBlock:
                 yield text[some[row]], starts[some[row]], query
 
     def _overlaps(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Each candidate's overlap, or 0 if its span lacks too many of the query's words in any order."""
         starts, sizes = self._starts[query], self._sizes[query]
         words, weights = _columns(self._words, starts, sizes), _columns(self._weights, starts, sizes)
-        matched = common_subsequence_weights(words, weights, _columns(hashes, begin, end - begin))
-        return (matched / weights.sum(axis=0, dtype=np.float64)).round(4)
+        spans, shares = _columns(hashes, begin, end - begin), weights / weights.sum(axis=0, dtype=np.float64)
+        present = sum(share * (spans == word).any(axis=0) for word, share in zip(words, shares, strict=True))
+        overlaps, possible = np.zeros(len(query)), present >= self._rule.least_overlap
+        overlaps[possible] = common_subsequence_weights(words[:, possible], shares[:, possible], spans[:, possible])
+        return overlaps.round(4)
 
 
 def _columns(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ _NEGLIGIBLE = 1e-6
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and its row of the right singular vectors times that weight."""
+    """Each term's squared inverse passage frequency, and its row of the right singular vectors times that weight."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -45,7 +45,8 @@ def fit_latent_space(tables: Sequence[DataFrame], *, rank: int = 128, seed: int
     texts = [table.select(whole_text().alias("text")) for table in tables]
     counts = [sum_over_partitions(table, _passage_counts, _TERMS + 1) for table in texts]
     *with_term, passages = sum(counts)
-    idf = np.log((passages + 2) / np.add(with_term, 1)).astype(np.float32)[:, None]
+    # Squared, or the function words of a language would make all its passages look alike in so few dimensions.
+    idf = np.log((passages + 2) / np.add(with_term, 1)).astype(np.float32)[:, None] ** 2
     probe = np.random.default_rng(seed).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
     image = idf * sum(_gram_product(t, idf * probe) / max(n[-1], 1) for t, n in zip(texts, counts, strict=True))
 
