@@ -37,8 +37,9 @@ from vouchbook.workspace import materialize
 _SHARDS = "shard int, name string, id_bytes int, n_documents bigint, n_tokens bigint"
 _TEXT_BYTES_AT_ONCE = 5 * 2**20
 _TOKENS_AT_ONCE = 2**20
-_CHARACTERS_PER_CALL = 2**15
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 32
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 64
+_MARK = "~"
 _SPACING_PROBE = "It's  a\ttest,\n of the\r\nspacing: 12 34 . x"
 
 
@@ -98,7 +99,9 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._by_word = self._pack([_SPACING_PROBE]) == [b"".join(self._pack(_SPACING_PROBE.split()))]
+        self._packed_mark = self._pack(_MARK)
+        drops_spaces = self._pack(_SPACING_PROBE) == b"".join(map(self._pack, _SPACING_PROBE.split()))
+        self._by_word = drops_spaces and bool(self._packed_mark)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,27 +112,31 @@ class _Encoder:
             data, bounds = flat_bytes(self._word_ids(coded.dictionary).take(coded.indices))
             bounds = bounds[words.offsets.to_numpy()]
         else:
-            data, bounds = flat_bytes(pa.array(self._pack(texts.to_pylist()), pa.large_binary()))
+            data, bounds = flat_bytes(pa.array(map(self._pack, texts.to_pylist()), pa.large_binary()))
         bounds //= self.dtype.itemsize
         return np.insert(data.view(self.dtype), bounds[1:], self._end_id), np.diff(bounds) + 1
 
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._pack([words[place] for place in new]), strict=True):
-            packed[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(ids) <= 64:
-                self._known[words[place]] = ids
+        for new in itertools.batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
+            for place, ids in zip(new, self._pack_words([words[place] for place in new]), strict=True):
+                packed[place] = ids
+                if len(self._known) < _REMEMBERED_WORDS and len(ids) <= _REMEMBERED_BYTES:
+                    self._known[words[place]] = ids
         return pa.array(packed, pa.large_binary())
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for part in slices_by_size(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL):
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), self.dtype)
-            packed.extend(binaries(flat, offsets_of(list(map(len, ids)))).to_numpy(zero_copy_only=False))
-        return packed
+    def _pack_words(self, words: list[str]) -> list[bytes]:
+        """One call with marks between the words costs half as much as a call each, unless a word has the mark's ids."""
+        packed = self._pack(f" {_MARK} ".join(words)).split(self._packed_mark)
+        return packed if len(packed) == len(words) and self._is_aligned(packed) else list(map(self._pack, words))
+
+    def _is_aligned(self, packed: list[bytes]) -> bool:
+        return math.gcd(self.dtype.itemsize, *map(len, packed)) == self.dtype.itemsize
+
+    def _pack(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype).tobytes()
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int) -> Iterator[Columns]:
