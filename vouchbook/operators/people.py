@@ -23,7 +23,7 @@ def subscribed_people(subscriptions: DataFrame) -> DataFrame:
     return _with_person(subscriptions.withColumn(PERSON, computed_once(number_in_text(F.col("phone")))), F.col(PERSON))
 
 
-def hot_people(sheet: DataFrame, subscriptions: DataFrame) -> list[int]:
+def hot_people(sheet: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The people with too many referrals and subscriptions for one task, such as an office's own phone."""
     phones = sheet.select(PHONE).unionByName(subscriptions.select("phone"), allowMissingColumns=True)
     return hot_keys(phones, usable_phone(F.coalesce(PHONE, number_in_text(F.col("phone")))))

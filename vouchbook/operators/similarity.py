@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import sum_or_zero
-from vouchbook.operators.skew import lookup
+from vouchbook.operators.skew import lookup, tiled_join
 from vouchbook.workspace import materialize
 
 # Deletions are spelt out within blocks of this many characters and the rest is hashed, which keeps long texts cheap.
@@ -49,16 +49,17 @@ def overlapping_sets(memberships: DataFrame, owner: str, item: str) -> DataFrame
 
     Two shared items include one that is the most popular item of neither set. So each set's most popular item is left
     out of the join, and an item that very many sets hold pairs up none of them. It is counted in afterwards.
+    Where many sets share a second item too, their pairs are part of the result, and are made in many tasks.
     """
     popularity = memberships.groupBy(item).agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
     shared = materialize(lookup(memberships, popularity, item, "inner"))
     tops = shared.groupBy(owner).agg(F.max(F.struct("popularity", item)).alias("top"))
-    rest = lookup(shared, tops, owner, "inner").where(F.col(item) != F.col("top")[item]).select(item, owner, "top")
+    with_tops = lookup(shared, tops, owner, "inner")
+    rest = materialize(with_tops.where(F.col(item) != F.col("top")[item]).select(item, owner, "top"))
 
     top_a, top_b = F.col("top_a"), F.col("top_b")
     pairs = (
-        rest.toDF(item, "owner_a", "top_a")
-        .join(rest.toDF(item, "owner_b", "top_b"), item)
+        tiled_join(rest.toDF(item, "owner_a", "top_a"), rest.toDF(item, "owner_b", "top_b"), [item])
         .where(F.col("owner_a") < F.col("owner_b"))
         .groupBy("owner_a", "owner_b", top_a, top_b)
         .count()

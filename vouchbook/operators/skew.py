@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from vouchbook.functions.columns import all_of, column_named
-from vouchbook.workspace import checkpoint
+from vouchbook.functions.columns import all_of, column_named, unused_name
+from vouchbook.workspace import checkpoint, materialize_measured
 
 SLICE = "_slice"
 HOT_KEY_ROWS_SETTING = "spark.vouchbook.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 10_000
+_TILE_ROWS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -29,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     own, so the split always applies. Spark still broadcasts a table that it measures to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: unused_name(rows, f"lookup_{key}_") for key in keys}
     keyed = table.where(all_of(F.col(key).isNotNull() for key in keys)).withColumnsRenamed(aliases)
     matches = all_of(_matches(rows, key, F.col(alias), keeps_nulls=how == "left") for key, alias in aliases.items())
     return rows.join(keyed, matches, how).drop(*aliases.values())
@@ -49,17 +48,46 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Column | str) -> list[Any]:
-    """The non-null keys with too many rows for one task, estimated from a sample.
+def hot_keys(rows: DataFrame, key: Column | str) -> DataFrame:
+    """A one-column table of the non-null keys with too many rows for one task, estimated from a sample.
 
-    The answer only routes rows between two exact methods, so its errors cannot change a result. A key beyond the
-    10,000 largest has less than a ten-thousandth of the rows.
+    The answer only routes rows between two exact methods, so its errors cannot change a result.
     """
     threshold = hot_key_rows(rows.sparkSession)
     sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-    sizes = rows.sample(fraction=sampled_threshold / threshold, seed=0).groupBy(key).count()
-    largest = sizes.where(F.col("count") >= sampled_threshold).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [value for value, _ in largest.collect() if value is not None]
+    sizes = rows.sample(fraction=sampled_threshold / threshold, seed=0).groupBy(key).count().toDF("key", "count")
+    return _usually_empty(sizes.where(F.col("key").isNotNull() & (F.col("count") >= sampled_threshold)).drop("count"))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads the pairs of a key with many rows on both sides over many tasks.
+
+    Adaptive execution goes by the size of the input, so it misses a few thousand rows that make millions of pairs. Here
+    each side of such a key is hashed into blocks, and every pair of blocks is a tile with a join key of its own.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    is_on = {"_left": F.col("_is_left"), "_right": ~F.col("_is_left")}
+    blocks = (F.ceil(F.count_if(is_on[side]) / _TILE_ROWS).alias(side) for side in is_on)
+    crowded = _usually_empty(sides.groupBy(*keys).agg(*blocks).where(F.col("_left") * F.col("_right") > 1))
+    # A fixed number, or the small input would be coalesced into few tasks again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lot = F.xxhash64(*map(column_named, rows.columns))
+        return (
+            lookup(rows, crowded, keys)
+            .withColumn(own, F.pmod(lot, F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+            .repartition(tasks, *keys, *is_on)
+        )
+
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), [*keys, *is_on]).drop(*is_on)
+
+
+def _usually_empty(rows: DataFrame) -> DataFrame:
+    """Materialize rows. If there are none, say so in the plan, so that Spark drops every join with them."""
+    table, measures = materialize_measured(rows, count=F.count("*"))
+    return table if measures["count"] else table.limit(0)
 
 
 def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchbook.operators.skew import SLICE, hot_keys, sorted_slices
+from vouchbook.operators.skew import SLICE, hot_keys, lookup, sorted_slices
 
 
 @dataclass(frozen=True)
@@ -64,15 +64,14 @@ class Timelines:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, events: DataFrame, key: str, order: Sequence[str], hot: list | None = None) -> Timelines:
+    def of(cls, events: DataFrame, key: str, order: Sequence[str], hot: DataFrame | None = None) -> Timelines:
         """Arrange events with a non-null ``key``. Repeated events count once; ``order`` must tell the others apart.
 
         A caller that has a cheaper way to the ``hot`` keys than a pass over the events may give them.
         """
-        hot = hot_keys(events, key) if hot is None else hot
-        is_hot = F.col(key).isin(hot)
-        ordinary = events.where(~is_hot).repartition(key).distinct()
-        sliced = sorted_slices(events.where(is_hot).distinct(), key, *order) if hot else None
+        hot = (hot_keys(events, key) if hot is None else hot).toDF(key)
+        ordinary = lookup(events, hot, key, "left_anti").repartition(key).distinct()
+        sliced = None if hot.isEmpty() else sorted_slices(lookup(events, hot, key, "left_semi").distinct(), key, *order)
         return cls(key, order, ordinary, sliced)
 
     def look(self, **looks: Look) -> Timelines:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,8 +18,8 @@ _log = logging.getLogger(__name__)
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,8 +61,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and evaluate aggregates over them in the same pass, as loops need to know when to stop."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), path)
     return table, observation.get
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that each fills the cores that the others leave idle; return their results."""
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
