@@ -12,17 +12,18 @@ import pyarrow as pa
 from vouchbook.llm.optimizer import Adam, Arrays, add_to_rows
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges, sum_rows
 from vouchbook.llm.recurrent import gradients, new_network, sigmoid, window_logits
-from vouchbook.llm.words import mix, plain_words
+from vouchbook.llm.words import Words, mix, plain_words
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
 _BUCKETS = 2**18
-_GRAM_BYTES = 4
+# A word's n-grams are the four bytes from each of its positions, and two longer beginnings that stand for its stem.
+_GRAM_BYTES, _STEM_BYTES = 4, (6, 7)
 _EMBEDDING, _UNITS = 7, 8
 _FOLDS, _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_STEP = 10, 4, 100, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
 # Sightings in each class that a feature is assumed to have had before any is counted.
-_PRIOR_SIGHTINGS = 8
+_PRIOR_SIGHTINGS = 16
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -42,16 +43,12 @@ class _Reading:
         numbers, hashes = pd.factorize(split.hashes())
         example = np.empty(len(hashes), np.int64)
         example[numbers] = np.arange(len(numbers))
-        lengths = split.lengths[example]
-        word, skipped = np.repeat(example, lengths), positions_within(lengths)
-        starts = split.starts[word] + skipped
-        grams = 2 * split.read(starts, np.minimum(split.ends[word] - starts, _GRAM_BYTES)) + (skipped == 0)
 
         counts = (split.counts > 0) - (-np.maximum(split.counts - WINDOW_WORDS, 0) // WINDOW_STRIDE)
         text = owners(counts)
         places = (split.offsets[text] + WINDOW_STRIDE * positions_within(counts))[:, None] + np.arange(WINDOW_WORDS)
         windows = np.where(places < split.offsets[text + 1, None], numbers.take(places, mode="clip"), -1)
-        return cls(windows.astype(np.int32), counts, _buckets(hashes), _buckets(mix(grams)), lengths)
+        return cls(windows.astype(np.int32), counts, _buckets(hashes), *_grams(split, example))
 
     def sightings(self, labels: np.ndarray) -> np.ndarray:
         """For each class and feature, between how many different neighbours it stands, so that copies add nothing."""
@@ -159,6 +156,15 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel
     return ToxicityModel(network, embeddings, _evidence(total))
 
 
+def _grams(split: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of some words, and how many each has."""
+    counts = split.lengths[words] + len(_STEM_BYTES)
+    word, place = np.repeat(words, counts), positions_within(counts)
+    skipped = np.maximum(place - len(_STEM_BYTES), 0)
+    starts, widths = split.starts[word] + skipped, np.take([*_STEM_BYTES, _GRAM_BYTES], place, mode="clip")
+    return _buckets(mix(2 * split.read(starts, np.minimum(split.ends[word] - starts, widths)) + (skipped == 0))), counts
+
+
 def _deal(labels: np.ndarray) -> list[np.ndarray]:
     by_label = np.argsort(labels, kind="stable")
     return [by_label[fold::_FOLDS] for fold in range(_FOLDS)]
