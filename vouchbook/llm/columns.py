@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of the rows has, in any case."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in itertools.count() if (name := f"_{stem}{number}") not in taken)
+from vouchbook.functions.columns import unused_name
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.functions.columns import sum_or_zero
-from vouchbook.llm.columns import unused_name, whole_text
+from vouchbook.functions.columns import sum_or_zero, unused_name
+from vouchbook.llm.columns import whole_text
 from vouchbook.llm.latent_space import PASSAGE_WORDS, LatentSpace, cut, fit_latent_space, terms_of, unit_rows
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges
 from vouchbook.llm.tasks import Columns, annotate
@@ -31,11 +31,11 @@ _CANDIDATES_AT_ONCE = 512
 class LeakRule:
     """When a passage gives an item away.
 
-    A passage is a candidate from ``min_cosine`` on. Its *overlap* is the share of the item in the longest common
-    subsequence of the item and the passage's surroundings, where rare words count for more. An overlap of
-    ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer stands there
-    word for word. An item without an answer has its last ``closing_words`` as one. Items of under ``min_item_words``
-    words cannot be told from chance and match nothing.
+    A passage is a candidate from ``min_cosine`` on, or from less for a short item. Its *overlap* is the share of the
+    item in the longest common subsequence of the item and the passage's surroundings, where rare words count for more.
+    An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer
+    stands there word for word. An item without an answer has its last ``closing_words`` as one. Items of under
+    ``min_item_words`` words cannot be told from chance and match nothing.
     """
 
     min_cosine: float = 0.6
@@ -107,6 +107,8 @@ class _ItemBlock:
         begin, end = (words.counts[self._items] * edge // parts[self._items] for edge in (part, part + 1))
         self._starts, self._sizes = words.offsets[self._items] + begin, end - begin
         self._vectors = unit_rows(space.embed(self._words[ranges(self._starts, self._sizes)], self._sizes))
+        # Even a quotation of a short query fills only a share of a window. Its cosine is about that share's root.
+        self._min_cosines = np.minimum(rule.min_cosine, self._sizes / PASSAGE_WORDS).astype(np.float32)
 
     def search(self, texts: pa.Array) -> Columns:
         """The leaks in each text."""
@@ -139,7 +141,7 @@ class _ItemBlock:
         windows = np.flatnonzero(continues | opens)
         for some in np.array_split(windows, len(windows) * len(self._vectors) // _COSINES_AT_ONCE + 1):
             vectors = unit_rows(strides[some] + strides[np.where(continues[some], some + 1, -1)])
-            close = np.flatnonzero(vectors @ self._vectors.T >= self._rule.min_cosine)
+            close = np.flatnonzero(vectors @ self._vectors.T >= self._min_cosines)
             for skipped in range(0, len(close), _CANDIDATES_AT_ONCE):
                 row, query = np.divmod(close[skipped:][:_CANDIDATES_AT_ONCE], len(self._vectors))
                 yield text[some[row]], starts[some[row]], query

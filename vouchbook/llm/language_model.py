@@ -17,7 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.llm.columns import digest, unused_name, whole_text, with_fields
+from vouchbook.functions.columns import unused_name
+from vouchbook.llm.columns import digest, whole_text, with_fields
 from vouchbook.llm.optimizer import Adam
 from vouchbook.llm.ragged import lists, owners, ranges
 from vouchbook.llm.tasks import Columns, annotate, map_batches, sum_over_partitions, text_slices
@@ -88,6 +89,8 @@ def fit_language_model(
 def score_fluency(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood``, the sum of all tokens' conditional log-probabilities, and ``perplexity``.
 
+    Gibberish has an unusually high perplexity, and repetitive junk an unusually low one.
+
     A token that the model never saw counts as one seen once. Long texts are scored whole. Texts without tokens, null
     ones included, have a log-likelihood of 0 and no perplexity. Copies tie, repeated rows all stay, no other column is
     read, and an empty table gives no rows.

@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.functions.columns import computed_once
-from vouchbook.llm.columns import let, unused_name
+from vouchbook.functions.columns import column_named, computed_once, unused_name
+from vouchbook.llm.columns import let
 from vouchbook.operators.skew import lookup
 from vouchbook.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def site_key(column: str) -> Column:
+    """The site in a column as a text that is never null: null is one more site, which sorts after all others."""
+    return F.coalesce(F.concat(F.lit("="), column_named(column).cast("string")), F.lit("unknown"))
+
+
 def hashed_lines(docs: DataFrame, page: Column, site: str) -> DataFrame:
-    """A table of every line with a word: its ``page``, hashed ``site``, ``line_number``, ``line`` hash and ``n_words``.
+    """A table of every line with a word: its ``page``, ``site``, ``line_number``, ``line`` hash and ``n_words``.
 
-    Lines are compared in lower case and with single spaces between their words. Null counts as one more site. The
-    table is a few percent of the corpus, and all counting is done on it rather than on the texts.
+    Lines are compared in lower case and with single spaces between their words. The table is a few percent of the
+    corpus, and all counting is done on it rather than on the texts.
     """
     normalised = F.lower(F.trim(F.regexp_replace("raw", r"\s(?:\s+|(?<!\x20))", " ")))
     spaces = F.octet_length("normalised") - F.octet_length(F.replace("normalised", F.lit(" ")))
     return materialize(
-        docs.select(page.alias("page"), F.xxhash64(site).alias("site"), "text")
+        docs.select(page.alias("page"), site_key(site).alias("site"), "text")
         .select("page", "site", F.posexplode(F.split("text", "\n")).alias("line_number", "raw"))
         .withColumn("normalised", computed_once(normalised))
         .where(F.col("normalised") != "")

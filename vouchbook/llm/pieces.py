@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchbook.llm.columns import digest, unused_name, whole_text, with_fields
+from vouchbook.functions.columns import unused_name
+from vouchbook.llm.columns import digest, whole_text, with_fields
 from vouchbook.llm.piece_lattice import PieceLattice, boundary_states
 from vouchbook.llm.ragged import lists, offsets_of
 from vouchbook.llm.tasks import Columns, annotate, arrow_struct, map_batches, text_slices

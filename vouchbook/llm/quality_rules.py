@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import computed_once
 from vouchbook.llm.columns import digest, let, whole_text, with_fields
-from vouchbook.llm.lines import WORD, hashed_lines, remove_lines
+from vouchbook.llm.lines import WORD, hashed_lines, remove_lines, site_key
 from vouchbook.operators.skew import lookup
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -25,14 +25,14 @@ def apply_quality_rules(
     max_repeat_percent: int = 30,
     max_line_documents: int = 4,
     max_line_share: float = 0.002,
-    min_remaining_share: float = 0.3,
+    min_remaining_percent: int = 30,
 ) -> DataFrame:
     """Take each host's frequent lines out of ``text`` and judge every document. No Python runs on the executors.
 
     Adds the columns of ``measure_texts`` (of the original text), ``n_lines_removed``, ``n_words_removed`` and:
 
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated windows.
-    - ``depleted``: under ``min_remaining_share`` of the words remain. A line goes if it is in more than
+    - ``depleted``: under ``min_remaining_percent`` of the words remain. A line goes if it is in more than
       ``max_line_documents`` of its host's distinct documents and also in more than ``max_line_share`` of them.
     - ``kept``: neither of the two.
 
@@ -41,13 +41,13 @@ def apply_quality_rules(
     they are and fail for lack of words; long ones are measured whole. No other column is read, and an empty table
     gives no rows.
     """
-    page = digest(F.concat_ws(":", F.xxhash64(host), whole_text()))
+    page = digest(F.concat_ws(":", F.xxhash64(site_key(host)), whole_text()))
     lines = hashed_lines(docs, page, host)
     frequent = _frequent_lines(lines, max_line_documents, max_line_share)
     cleaned = remove_lines(measure_texts(docs), page, lookup(lines, frequent, ["site", "line"], "inner"))
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    depleted = words - F.col("n_words_removed") < min_remaining_share * words
+    depleted = 100 * (words - F.col("n_words_removed")) < min_remaining_percent * words
     return cleaned.withColumns({"base_failed": base_failed, "depleted": depleted, "kept": ~base_failed & ~depleted})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import unused_name
 from vouchbook.workspace import materialize_measured
 
 BROADCAST_IDS_SETTING = "spark.vouchbook.broadcastIds"
@@ -18,6 +19,7 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     The ids are counted first. They are broadcast up to the number in ``spark.vouchbook.broadcastIds``, 32 MB of them
     by default; beyond it both sides are shuffled.
     """
-    ids, measured = materialize_measured(ids.toDF("doc_id"), count=F.count("*"))
+    key = unused_name(docs, "id")
+    ids, measured = materialize_measured(ids.toDF(key), count=F.count("*"))
     limit = int(docs.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(_DEFAULT_BROADCAST_IDS)))
-    return docs.join(F.broadcast(ids) if measured["count"] <= limit else ids, "doc_id", how)
+    return docs.join(F.broadcast(ids) if measured["count"] <= limit else ids, F.col("doc_id") == F.col(key), how)
