@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, with all other columns out of their reach in ``row``."""
-    fields = (F.lit(True).alias(name) if name == "text" else column_named(name) for name in docs.columns)
+    fields = (F.lit("").alias(name) if name == "text" else column_named(name) for name in docs.columns)
     return docs.select("text", "source", F.struct(*fields).alias("row"))
 
 
