@@ -4,7 +4,9 @@ from random import Random
 
 import pytest
 
+from tests.support.compare import sql_frame
 from tests.support.sheets import frame
+from vouchbook.catalog import QUERIES
 from vouchbook.plans.audit.identity import rank_people, resolve_referrers
 from vouchbook.schema import CODE, REFERRER
 
@@ -85,3 +87,12 @@ def test_resolution_beats_trusting_the_code(spark):
     meant = {(row[REFERRER], row[CODE]): row.referrer_code for row in resolve(spark, written, people.items()).collect()}
     assert sum(code == true_code for (_, code), true_code in zip(written, truth)) < 0.82 * len(truth)
     assert sum(meant[mention] == true_code for mention, true_code in zip(written, truth)) > 0.95 * len(truth)
+
+
+def test_standing_queries_count_every_referral_once(spark, awkward_dir):
+    mentions = QUERIES["referrer_identity_resolution"](spark, awkward_dir).collect()
+    referrals = sql_frame("SELECT count(*) AS n FROM records", awkward_dir).n[0]
+    assert sum(row.n_referrals for row in mentions) == referrals
+    ranking = QUERIES["top_referrers_by_person"](spark, awkward_dir).collect()
+    assert [row.place for row in ranking] == list(range(1, len(ranking) + 1))
+    assert 0.9 * referrals < sum(row.cuenta for row in ranking) <= referrals

@@ -6,9 +6,9 @@ from random import Random
 import pytest
 
 from tests.support import graph_results
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, sql_frame
 from tests.support.sheets import frame
-from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING
+from vouchbook.catalog import QUERIES
 from vouchbook.plans.network import customers
 
 LINK_SCHEMA = "referrer bigint, referred bigint, referral_id bigint"
@@ -40,10 +40,11 @@ def test_networks_are_joined_up_across_tasks(spark, links, configure):
     assert_same_rows(customers.networks(frame(spark, links, LINK_SCHEMA)), graph_results.networks(links))
 
 
-def test_rings_are_found_in_pieces_too_large_for_a_task(spark, links, configure):
-    configure({HOT_KEY_ROWS_SETTING: 60})
-    shallow = links[250:]
-    assert_same_rows(customers.rings(frame(spark, shallow, LINK_SCHEMA).coalesce(2)), graph_results.rings(shallow))
+def test_standing_queries_match_brute_force(spark, awkward_dir):
+    given = sql_frame("SELECT * FROM links", awkward_dir).to_numpy().tolist()
+    assert_same_rows(QUERIES["referral_networks"](spark, awkward_dir), graph_results.networks(given))
+    scores = dict(QUERIES["referrer_influence"](spark, awkward_dir).collect())
+    assert scores == pytest.approx(graph_results.influence(given), rel=1e-10)
 
 
 def test_influence_matches_plain_iteration(spark, links):

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import rows_of
 from vouchbook.operators.graph.components import name_components
-from vouchbook.operators.skew import hot_key_rows, lookup
-from vouchbook.workspace import materialize_measured
+from vouchbook.operators.skew import lookup
+from vouchbook.workspace import materialize, materialize_measured
 
 # Trimming goes on while a pass keeps less than this share of the edges.
 _WORTHWHILE_TRIM = 0.7
@@ -22,70 +20,34 @@ _WORTHWHILE_TRIM = 0.7
 def strong_components(edges: DataFrame) -> DataFrame:
     """The nodes of each such group of two or more, with its smallest node as ``component`` and its ``size``.
 
-    The graph is cut into pieces that no circle leaves. Each pass trims what cannot lie on a circle, searches the
-    pieces that are small enough for a task, and cuts the large ones further: every node learns the lowest hash
-    upstream and downstream of it. Where the two are equal, the node belongs with that hash's node; other nodes can
-    only be on a circle with those that learnt the same.
+    Each pass trims what cannot lie on a circle. Then every node learns the lowest hash upstream and downstream of it.
+    Where the two are equal, the node belongs with that hash's node. Other nodes can only be on a circle with those that
+    learnt the same, so all edges between nodes that differ are cut, and the next pass hashes anew.
     """
-    task_edges = hot_key_rows(edges.sparkSession)
-    edges, found = edges.withColumn("piece", F.lit(0)), []
+    found = [edges.limit(0)]
     for salt in itertools.count():
-        edges, size = _trim(edges, task_edges)
-        if size <= task_edges:
-            found.append(_search_in_tasks(edges, tasks=1))
-            break
-        large = edges.groupBy("piece").count().where(F.col("count") > task_edges)
-        found.append(_search_in_tasks(lookup(edges, large, "piece", "left_anti"), tasks=size // task_edges + 1))
-        if large.isEmpty():
-            break
-
-        edges = lookup(edges, large, "piece", "left_semi").drop("piece")
-        ends, is_settled = _lowest_reachable(edges, salt), F.col("upstream") == F.col("downstream")
-        found.append(ends.where(is_settled).select("node", "upstream").toDF("node", "label"))
+        edges, size = _trim(edges)
+        if not size:
+            return name_components(reduce(DataFrame.union, found).toDF("node", "label")).where(F.col("size") > 1)
+        ends, is_settled = materialize(_lowest_reachable(edges, salt)), F.col("upstream") == F.col("downstream")
+        found.append(ends.where(is_settled).select("node", "upstream"))
         pieces = ends.where(~is_settled).select("node", F.xxhash64("upstream", "downstream"))
         edges = lookup(edges, pieces.toDF("source", "piece"), "source", "inner")
-        edges = lookup(edges, pieces.toDF("target", "piece"), ["target", "piece"], "left_semi")
-    return name_components(reduce(DataFrame.union, found)).where(F.col("size") > 1)
+        edges = lookup(edges, pieces.toDF("target", "piece"), ["target", "piece"], "left_semi").drop("piece")
 
 
-def _trim(edges: DataFrame, small_enough: int) -> tuple[DataFrame, int]:
+def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges from nodes that nothing enters and to nodes that nothing leaves; return the rest and their number."""
     size_before = float("inf")
     while True:
         kept = lookup(edges, edges.select("target").distinct().toDF("source"), "source", "left_semi")
         kept = lookup(kept, edges.select("source").distinct().toDF("target"), "target", "left_semi")
         edges, measures = materialize_measured(kept, size=F.count("*"))
-        if not small_enough < measures["size"] < _WORTHWHILE_TRIM * size_before:
+        if not 0 < measures["size"] < _WORTHWHILE_TRIM * size_before:
             return edges, measures["size"]
         size_before = measures["size"]
 
 
-def _search_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
-    """Label the nodes of small pieces by Kosaraju's two depth-first searches, many whole pieces at a time."""
-
-    def search(table: pa.Table) -> pa.Table:
-        def finishing_order(origins: str, ends: str, starts: list[int]) -> dict[int, int]:
-            unexplored, seen, start_of = defaultdict(list), set(), {}
-            for origin, end in zip(table[origins].to_pylist(), table[ends].to_pylist()):
-                unexplored[origin].append(end)
-            for start in starts:
-                path = [] if start in seen else [start]
-                while path:
-                    seen.add(path[-1])
-                    if not unexplored[path[-1]]:
-                        start_of[path.pop()] = start
-                    elif (onward := unexplored[path[-1]].pop()) not in seen:
-                        path.append(onward)
-            return start_of
-
-        finished = finishing_order("source", "target", table["source"].to_pylist())
-        leaders = finishing_order("target", "source", list(reversed(finished)))
-        return pa.table({"node": list(leaders), "label": list(leaders.values())})
-
-    bundles = edges.select("source", "target", F.pmod("piece", F.lit(tasks)).alias("bundle"))
-    return bundles.groupBy("bundle").applyInArrow(search, "node bigint, label bigint")
-
-
 def _lowest_reachable(edges: DataFrame, salt: int) -> DataFrame:
     """For each node, the lowest hash among itself and all nodes ``upstream``, and likewise ``downstream``.
 

@@ -20,17 +20,20 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     paths = parents.withColumns(
         {"ancestor": F.coalesce("parent", "node"), "steps": (~is_root).cast("bigint"), "is_traced": is_root}
     )
-    untraced_before, untraced = None, -1
+    # Each pass writes only the nodes that it extends. Those that were traced before stay where they were written.
+    traced, untraced_before, untraced = paths.limit(0), None, -1
     # While any untraced node has a root, the nearest of them is traced in the next pass.
     while untraced not in (0, untraced_before):
-        onward = paths.select("node", F.struct("ancestor", "steps", "is_traced")).toDF("ancestor", "onward")
+        known = traced.union(paths)
+        onward = known.select("node", F.struct("ancestor", "steps", "is_traced")).toDF("ancestor", "onward")
         steps = F.col("steps") + F.col("onward.steps")
         extended = lookup(paths.where(~is_traced), onward, "ancestor", "inner").select(
             "node", "parent", "onward.ancestor", steps.alias("steps"), "onward.is_traced"
         )
-        paths, measures = materialize_measured(paths.where(is_traced).union(extended), untraced=F.count_if(~is_traced))
+        traced = traced.union(paths.where(is_traced))
+        paths, measures = materialize_measured(extended, untraced=F.count_if(~is_traced))
         untraced_before, untraced = untraced, measures["untraced"]
-    return paths.select(
+    return traced.union(paths).select(
         "node",
         "parent",
         F.when(is_traced, F.col("ancestor")).alias("root"),
