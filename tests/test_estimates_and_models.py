@@ -58,6 +58,12 @@ def test_later_referrals_do_not_change_the_forecast(spark):
     assert column(forecasts[0], "n_actual") == [0, 0, 0, 0, 0, 1, 1]
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    start, long_ago = date(2023, 2, 11), [(100 + n, "Ana", "2019-02-09", *SHEET_ROWS[0][3:]) for n in range(30)]
+    forecast = forecast_volume(small_sheet(spark, SHEET_ROWS + long_ago), start, 7)
+    assert max(forecast.collect(), key=lambda row: row.n_forecast).forecast_day.weekday() == date(2019, 2, 9).weekday()
+
+
 @pytest.mark.parametrize(("cut_off", "probability", "days"), [(date(2020, 1, 1), 0.5, 0), (date(2023, 1, 2), 1, 9)])
 def test_models_answer_even_with_nothing_to_learn_from(spark, cut_off, probability, days):
     sites = frame(spark, [], "site_id bigint, city string, state_stepper string")

@@ -11,17 +11,18 @@ from vouchbook.functions.dates import days_between
 from vouchbook.operators.normalize import dated_rows, each_referral_once
 from vouchbook.schema import CHANNEL, CREATED
 
-_HISTORY_WEEKS = 26
 _RECENT_WEEKS = 8
+# Added to the distance over which a trend is measured, which damps that of a channel that is still young.
+_DAMPING_WEEKS = 8
 # Each weekday starts with so many referrals, which keeps the weekly pattern of a thin channel flat.
 _PRIOR_PER_WEEKDAY = 3
 
 
 def forecast_volume(sheet: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Forecast each channel's daily referrals from ``start`` on, from the time before, beside the actual counts.
+    """Forecast each channel's daily referrals from ``start`` on, from all time before, beside the actual counts.
 
     The forecast is a weekly level, moved along its trend, times the weekday's share of a week. Level and trend come
-    from the medians of recent and of earlier weeks, so that a one-off campaign is not projected into the future.
+    from the medians of recent and of all earlier weeks, so that a one-off campaign is not projected into the future.
     """
     day, week, count = F.col("day"), F.col("week"), F.col("n_actual")
     channel = Window.partitionBy(CHANNEL)
@@ -32,8 +33,8 @@ def forecast_volume(sheet: DataFrame, start: date, horizon_days: int) -> DataFra
     is_past = day < 0
     is_recent, is_earlier = is_past & (week >= -_RECENT_WEEKS), week < -_RECENT_WEEKS
     level, level_week = typical(F.col("week_total"), is_recent), typical(week, is_recent)
-    # Dividing by the distance of a full history damps the trend of a channel that is still young.
-    trend = F.zeroifnull((level - typical(F.col("week_total"), is_earlier)) / (_HISTORY_WEEKS / 2))
+    distance = level_week - typical(week, is_earlier) + _DAMPING_WEEKS
+    trend = F.zeroifnull((level - typical(F.col("week_total"), is_earlier)) / distance)
     past_total = F.sum(F.when(is_past, count))
     weekday_share = (past_total.over(Window.partitionBy(CHANNEL, F.pmod(day, 7))) + _PRIOR_PER_WEEKDAY) / (
         past_total.over(channel) + 7 * _PRIOR_PER_WEEKDAY
@@ -49,19 +50,18 @@ def forecast_volume(sheet: DataFrame, start: date, horizon_days: int) -> DataFra
 
 
 def _daily_counts(sheet: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Referrals per ``day`` from ``start``, without gaps, since the first week of each channel known before then."""
+    """Referrals per ``day`` from ``start`` for each channel known before then; without gaps from the recent weeks on."""
     day = F.col("day")
-    oldest = -7 * _HISTORY_WEEKS
-    # All older referrals share one day, which only shows that their channel exists.
-    rows = dated_rows(sheet).withColumn("day", F.greatest(days_between(F.lit(start), CREATED), F.lit(oldest - 1)))
-    first_day = F.greatest(F.min(day - F.pmod(day, 7)), F.lit(oldest))
+    rows = dated_rows(sheet).withColumn("day", days_between(F.lit(start), CREATED))
+    gapless_from = F.greatest(F.min(day - F.pmod(day, 7)), F.lit(-7 * _RECENT_WEEKS)).alias("gapless_from")
+    every_day = F.array_union(F.map_keys("counts"), F.sequence("gapless_from", F.lit(horizon_days - 1)))
     return (
         each_referral_once(rows.where(F.col(CHANNEL).isNotNull() & (day < horizon_days)), CHANNEL, day)
         .groupBy(CHANNEL, day)
         .count()
         .groupBy(CHANNEL)
-        .agg(first_day.alias("first_day"), F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("counts"))
-        .where(F.col("first_day") < 0)
-        .withColumn("day", F.explode(F.sequence("first_day", F.lit(horizon_days - 1))))
+        .agg(gapless_from, F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("counts"))
+        .where(F.col("gapless_from") < 0)
+        .withColumn("day", F.explode(every_day))
         .select(CHANNEL, day, F.zeroifnull(F.col("counts")[day]).alias("n_actual"))
     )
