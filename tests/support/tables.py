@@ -24,6 +24,7 @@ _NAMES = [
     *["Ana Peña"] * 8,
     *("ana peña", "ANA  PENA ", "Ana Pen\N{COMBINING TILDE}a", "Ana\N{NO-BREAK SPACE}Peña", "Ana Peñas", "na Peña"),
     *("Ana Pñea", "", " ", "N/A", None, "a", "b", "\N{GLOWING STAR}", "\N{FULLWIDTH TILDE}"),
+    *("Strauß", "STRAUSS", "Straus"),
     *(_LONG_NAME, _LONG_NAME + "s", _LONG_NAME[:128] + _LONG_NAME[129:]),
 ]
 _ODD_DATES = [None, "", "  ", "2023-02-30", "2023-3-1", " 2023-03-31 ", "2023-03-01\n", "2023-03-01 24:00", "44931"]

@@ -46,16 +46,12 @@ def test_blank_dates_are_not_malformed(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
-@given(st.lists(st.floats(allow_subnormal=False), min_size=100, max_size=200))
+@given(st.lists(st.floats(), min_size=100, max_size=200))
 @example([0.0, 12.5, 3001234567.0, 999000000001.5, 1e-7, 1e22, 1e23, 2e23, 2.0**63, -1.2345678901234568e18, math.nan])
+@example([2.0**power for power in range(-1074, 1024, 7)] + [2.0**89, 2.0**-44, 1.7976931348623157e308, 0.3, 2.5])
 def test_numbers_become_their_shortest_plain_decimal(spark, numbers):
     for number, text in zip(numbers, evaluate(spark, number_as_text, numbers, "double")):
-        if not math.isfinite(number):
-            assert text is None
-        elif 1e-22 <= abs(number) <= 1e25:
-            assert text == np.format_float_positional(number, trim="-")
-        else:
-            assert float(text) == number and len(text.replace(".", "").strip("-0")) <= 17 and "e" not in text
+        assert text == (np.format_float_positional(number or 0.0, trim="-") if math.isfinite(number) else None)
 
 
 def test_usable_phones(spark):
@@ -74,3 +70,8 @@ def test_folded_names(spark):
     names = ["Íñigo Peña", " I\N{COMBINING ACUTE ACCENT}ÑIGO\N{NO-BREAK SPACE}\t pena\n", "\N{EM SPACE}", None]
     assert evaluate(spark, fold_name, names) == ["inigo pena", "inigo pena", "", None]
     assert evaluate(spark, fold_name, [None]) == [None]
+
+
+def test_caseless_names_are_the_same_in_any_case(spark):
+    names = ["Strauß Οδός", "STRAUSS ΟΔΟΣ", "STRAUẞ οδοσ"]
+    assert evaluate(spark, lambda name: fold_name(name, caseless=True), [*names, None]) == ["strauss οδοσ"] * 3 + [None]

@@ -10,30 +10,34 @@ SMALLEST_PHONE = 1_000_000
 LARGEST_PHONE = 999_999_999_999_999
 FILLER_PHONE = 999_999_999_999
 
-# A cast would give fractions and huge numbers an exponent, and at times needless digits. These SQL lambdas take a
-# positive double, step by step, to the fewest digits that read back the same, and those to plain notation.
-# Java's formatting is inexact for integers between 2^53 and 2^63, so their digits come from integer arithmetic.
+# A cast would give fractions and huge numbers an exponent, and Java 17 at times a needless or a wrong last digit. These
+# SQL lambdas take a positive double, step by step, to an exact whole number times a power of two; to its first 31
+# decimal digits; to the fewest and nearest of them that read back the same; and to plain notation.
 _STEPS_TO_PLAIN_DECIMAL = (
-    """x -> filter(
-        CASE WHEN x BETWEEN pow(2, 53) AND pow(2, 63) - 1e4
-            THEN transform(
-                array(bround(bigint(x), -4), bround(bigint(x), -3), bround(bigint(x), -2), bround(bigint(x), -1),
-                    bigint(x)),
-                whole -> printf('%se%d', overlay(string(whole), '.', 2, 0), length(string(whole)) - 1))
-            ELSE array(printf('%.14e', x), printf('%.15e', x), printf('%.16e', x)) END,
-        candidate -> double(candidate) = x)[0]""",
-    """scientific -> named_struct(
-        'digits', replace(split_part(scientific, 'e', 1), '.'), 'power', int(split_part(scientific, 'e', 2)))""",
+    "x -> named_struct('x', x, 'twos', int(greatest(floor(log2(x)) - 54, -1074)))",
+    "n -> named_struct('x', n.x, 'twos', n.twos, 'whole', string(bigint(n.x / pow(2, n.twos))))",
+    """n -> aggregate(
+        array_repeat(if(n.twos > 0, 2BD, 5BD), abs(n.twos)),
+        named_struct(
+            'lead', CAST(overlay(n.whole, '.', 2, 0) AS decimal(31, 30)), 'power', length(n.whole) - 1 + least(n.twos, 0)),
+        (so_far, factor) -> named_struct(
+            'lead', CAST(so_far.lead * factor * if(so_far.lead * factor < 10, 1.0, 0.1) AS decimal(31, 30)),
+            'power', so_far.power + int(so_far.lead * factor >= 10)),
+        exact -> named_struct('x', n.x, 'digits', replace(string(exact.lead), '.'), 'power', exact.power))""",
+    """n -> filter(
+        flatten(transform(sequence(1, 17), kept -> transform(
+            array(
+                bigint(bround(CAST(overlay(left(n.digits, kept + 20), '.', kept + 1, 0) AS decimal(38, 20)))),
+                bigint(left(n.digits, kept)) + 1),
+            whole -> named_struct('digits', string(whole), 'power', n.power + length(string(whole)) - kept)))),
+        short -> double(short.digits || 'e' || (short.power + 1 - length(short.digits))) = n.x)[0]""",
     "n -> overlay(repeat('0', -n.power) || n.digits || repeat('0', n.power), '.', greatest(n.power, 0) + 2, 0)",
     "plain -> regexp_replace(plain, '[.]?0*$', '')",
 )
 
 
 def number_as_text(number: Column) -> Column:
-    """The shortest plain decimal that identifies a double: no exponent, no ``.0``. NaN and infinities give null.
-
-    Below 1e-22 and above 1e25, Java 17 rarely gives another last digit or one more; the text still reads back exactly.
-    """
+    """The shortest plain decimal that identifies a double: no exponent, no ``.0``. NaN and infinities give null."""
     magnitude = F.abs(number)
     # As lambdas, the steps for this rare case add no generated code, whose size would slow down every row.
     unusual = F.array(magnitude)

@@ -7,15 +7,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fold_name(name: Column) -> Column:
+def fold_name(name: Column, *, caseless: bool = False) -> Column:
     """A name without its case, accents and irregular spacing.
 
+    It is in lower case, or with ``caseless`` in full Unicode case folding, which also makes ß and SS the same.
     Spark has no Unicode decomposition, so that step runs in Python: fold distinct names rather than every row.
     """
 
     @F.pandas_udf("string")
     def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD").str.lower()
+        letters = names.str.normalize("NFD").str
+        return letters.upper().str.casefold() if caseless else letters.lower()
 
     unmarked = F.regexp_replace(decompose(name), r"\p{M}+", "")
     return F.trim(F.regexp_replace(unmarked, r"\p{IsWhite_Space}+", " "))

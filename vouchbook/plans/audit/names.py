@@ -16,11 +16,11 @@ from vouchbook.workspace import materialize
 NAME_KEY = "name_key"
 
 
-def name_variants(sheet: DataFrame) -> DataFrame:
+def name_variants(sheet: DataFrame, *, caseless: bool = True) -> DataFrame:
     """Rows per folded name that is not empty, with its number of spellings and the commonest one."""
     return (
         count_by(sheet)
-        .withColumn(NAME_KEY, computed_once(fold_name(F.col(REFERRER))))
+        .withColumn(NAME_KEY, computed_once(fold_name(F.col(REFERRER), caseless=caseless)))
         .where(F.col(NAME_KEY) != "")
         .groupBy(NAME_KEY)
         .agg(
@@ -32,8 +32,8 @@ def name_variants(sheet: DataFrame) -> DataFrame:
 
 
 def near_matches(sheet: DataFrame) -> DataFrame:
-    """Every pair of folded names that are one typo apart, once, with the rows of each."""
-    names = materialize(name_variants(sheet).select(NAME_KEY, COUNT))
+    """Every pair of folded names that are one typo apart, once, with the rows of each. Here ß stays one letter."""
+    names = materialize(name_variants(sheet, caseless=False).select(NAME_KEY, COUNT))
     return (
         one_edit_pairs(names, names, NAME_KEY)
         .toDF("name_a", "name_b")
