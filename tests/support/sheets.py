@@ -17,6 +17,10 @@ SHEET_FIELDS = (
 )
 SHEET_SCHEMA = f"referral_id bigint, {SHEET_FIELDS}"
 CHANGE_SCHEMA = f"change_id bigint, referral_id bigint, changed_at timestamp_ntz, is_deleted boolean, {SHEET_FIELDS}"
+REQUEST_SCHEMA = (
+    "request_id bigint, start_date date, end_date date, statuses array<string>, installs array<string>, "
+    "site_states array<string>, cuentas array<bigint>, wants_export boolean"
+)
 
 SHEET_ROWS = [
     (1, "Ana", "2023-01-01", "2023-01-10", 3000000001.0, 101, "activa", "si", "instalado"),

@@ -96,6 +96,23 @@ def workbook_detail_export(uploads):
                 yield *upload.sheet.texts(number, ["referral_id"]), name, *dates, *rest, len(others)
 
 
+def per_workbook_download(uploads):
+    names = {"string": "text", "bigint": "number", "double": "number", "boolean": "boolean", "timestamp_ntz": "date"}
+    for upload in (upload for upload in uploads if upload.is_usable):
+        dated = [(number, values) for number, values in upload.accepted() if values[1]]
+        end = datetime.combine(max((values[1] for _, values in dated), default=datetime.min), time())
+        rows = [{header: ("string", header) for header in upload.sheet.headers}]
+        for number, (_, *moments, phone, code, _, _, _) in dated:
+            if moments[0] <= end:
+                retyped = [("timestamp_ntz", moment and str(moment.replace(microsecond=0))) for moment in moments]
+                retyped += [("string", phone), ("string", code)]
+                rows.append(upload.sheet.rows[number] | dict(zip(REQUIRED[1:5], retyped)))
+        for number, cells in enumerate(rows, 1):
+            for header, (kind, text) in cells.items():
+                if text:
+                    yield upload.id, number, upload.sheet.headers.index(header), names[kind], text
+
+
 def workbook_ingest(uploads):
     for upload in uploads:
         outcome = "loaded" if upload.is_usable else "missing_headers" if upload.sheet else "unreadable"
@@ -133,6 +150,7 @@ EXPECTED = {
         workbook_header_check,
         workbook_referral_report,
         workbook_detail_export,
+        per_workbook_download,
         workbook_ingest,
         stream_workbook_ingest,
         workbook_refresh,

@@ -47,7 +47,7 @@ def test_report_writes_every_part(tmp_path):
     ]
     assert "prueba" in values(output / "facet_values", "facet_value")
     assert [str(time) for time in values(output / "date_bounds", "max_date")] == ["2023-03-01 18:00:00"]
-    assert sum(len(read_naively(path.read_bytes()).rows) for path in (output / "detail").iterdir()) == 8
+    assert sum(len(read_naively(path.read_bytes()).rows) for path in output.glob("detail/*.xlsx")) == 8
 
 
 def test_report_says_so_when_no_row_is_dated(tmp_path, capsys):
@@ -68,6 +68,8 @@ def test_an_export_can_be_ingested(table, tmp_path):
     assert run("ingest", tmp_path / "export", tmp_path / "store") == 0
     (log,) = tmp_path.glob("store/*/*=load_log")
     assert values(log, "n_stored") == [4]
+    assert run("downloads", tmp_path / "export", tmp_path / "out", "--end", "2023-01-31") == 0
+    assert [len(read_naively(path.read_bytes()).rows) for path in tmp_path.glob("out/downloads/*/*.xlsx")] == [2]
 
 
 def test_query_and_list(table, tmp_path, capsys):

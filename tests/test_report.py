@@ -68,6 +68,13 @@ def test_malformed_rows_are_quarantined_as_they_came(spark, sheet, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), expected)
 
 
+def test_malformed_rows_are_recorded_unless_the_caller_opts_out(spark, sheet, caplog):
+    referral_detail(sheet, quarantine=False)
+    referral_detail(sheet)
+    ((count, path),) = (record.args for record in caplog.records if record.levelname == "WARNING")
+    assert count == 2 and column(spark.read.parquet(path), "referral_id") == [13, 14]
+
+
 def test_strict_mode_stops_at_a_date_that_the_result_would_not_use(spark):
     sheet = sheet_of(spark, SHEET_ROWS + MALFORMED_ROWS[1:])
     with pytest.raises(MalformedDateError, match="pendiente"):

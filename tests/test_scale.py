@@ -14,9 +14,9 @@ from tests.support.sheets import frame
 from vouchbook.catalog import QUERIES
 from vouchbook.operators.ranking import leaders, with_place
 from vouchbook.operators.similarity import one_edit_pairs, overlapping_sets
-from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING, SLICE, lookup
+from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING, SLICE, hot_keys, lookup, tiled_join
 from vouchbook.operators.timelines import Timelines, following, max_before, previous, sum_before
-from vouchbook.operators.versions import thin_copies
+from vouchbook.operators.versions import drop_copies
 from vouchbook.schema import COUNT, REFERRER
 from vouchbook.workspace import new_folder, shared_folder
 
@@ -106,9 +106,10 @@ def test_timelines_slice_hot_keys_and_agree_with_plain_windows(spark, configure)
     assert_same_rows(looked.events(), events.distinct().where(kept).select("*", *neighbours, *totals).collect())
 
 
-def test_copies_are_thinned_before_any_shuffle(spark):
+def test_copies_are_thinned_before_any_shuffle(spark, plan_of):
     rows = spark.range(0, 20_000, numPartitions=2).select(F.least("id", F.lit(3)).alias("key"))
-    assert_same_rows(thin_copies(rows, "key"), [(0,), (1,), (2,), (3,), (3,)])
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(drop_copies(rows, "key")))
+    assert_same_rows(drop_copies(rows, "key"), [(0,), (1,), (2,), (3,)])
 
 
 def test_an_item_in_every_set_pairs_up_none_of_them(spark):
@@ -117,6 +118,26 @@ def test_an_item_in_every_set_pairs_up_none_of_them(spark):
     assert_same_rows(overlapping_sets(everyone.union(few), "owner", "item"), [(1, 2, 2), (1, 3, 2), (2, 3, 3)])
 
 
+def test_the_pairs_of_one_key_are_made_in_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(1_200).select("id", F.when(F.col("id") > 0, F.least("id", F.lit(100))).alias("key"))
+    left, right = rows.toDF("a", "key"), rows.toDF("b", "key")
+    pairs, totals = tiled_join(left, right, ["key"]), (F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
+    assert pairs.agg(*totals).first() == left.join(right, "key").agg(*totals).first()
+    assert max(size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()) < 1_100**2 / 3
+
+
+def test_sets_that_all_share_two_items_give_all_their_pairs(spark):
+    memberships = spark.range(600).select("id", F.explode(F.lit([7, 8]))).toDF("owner", "item")
+    found = overlapping_sets(memberships, "owner", "item").groupBy("n_shared").count()
+    assert found.collect() == [(2, 600 * 599 // 2)]
+
+
+def test_any_number_of_keys_can_be_hot(spark, configure):
+    configure({HOT_KEY_ROWS_SETTING: 2})
+    assert hot_keys(spark.range(24_001), F.floor(F.col("id") / 2)).count() == 12_000
+
+
 def test_one_edit_pairs_match_brute_force_at_any_length(spark):
     def one_apart(a, b):
         same = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))

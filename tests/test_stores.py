@@ -1,32 +1,38 @@
 """Stored tables under repeated, late and interrupted batches."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import CHANGE_SCHEMA, MALFORMED_ROWS, SHEET_ROWS, change, frame, sheet_of
-from vouchbook import MissingColumnsError
+from vouchbook import MissingColumnsError, Selection, referral_detail
 from vouchbook.plans.audit.credit import duplicate_groups, kept_records
 from vouchbook.plans.store.changes import RecordStore
 from vouchbook.plans.store.deliveries import DeliveryStore
 from vouchbook.plans.store.lookups import refresh_lookups
-from vouchbook.schema import PHONE, REFERRER
+from vouchbook.schema import CREATED, PHONE, REFERRER
 from vouchbook.sources import batches
 from vouchbook.sources.tables import read_tables
 
 
-def test_keyed_tables_survive_being_written_in_full_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_PENDING_CHANGES", 2)
-    folder, expected = batches.BatchFolder(spark, str(tmp_path)), {}
-    for number, keys in enumerate([["a", "b", None], ["a"], ["a", None], ["c"], ["b"]]):
+def test_busy_partitions_are_merged_alone_and_keep_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_AT", 2)
+    keyed, log = batches.Table("keyed", ["key"], "key div 10"), batches.Table("log")
+    folder, expected, history = batches.BatchFolder(spark, str(tmp_path)), {}, []
+    for number, keys in enumerate([[1, 2, 11, None], [1], [1, None], [3], [2, None], [1], [4]]):
+        rows = [(key, number) for key in keys]
         with folder.new_batch(f"batch-{number}") as batch:
-            batch.upsert("table", frame(spark, [(key, number) for key in keys], "key string, n int"), ["key"])
-        expected |= dict.fromkeys(keys, number)
-        assert_same_rows(folder.read_current("table", ["key"]), expected.items())
-    assert len(folder.pending_changes("table")) == 1
-    assert folder.names() == [f"batch-{number}" for number in range(5)]
+            for table in (keyed, log):
+                batch.write(table, frame(spark, rows, "key int, n int").coalesce(1))
+        expected, history = expected | dict(rows), history + rows
+        assert_same_rows(folder.read(keyed).drop(batches.BUCKET), expected.items())
+    assert_same_rows(folder.read(log), history)
+    assert len({path.rpartition("/")[0] for path in folder.read(log).inputFiles()}) <= 4
+    assert len(list(tmp_path.rglob("stored_bucket=1"))) == 1
+    assert_same_rows(folder.read_keys(keyed, frame(spark, [(None,), (25,)], "key int")), [(None, 4, None)])
+    assert [folder.has_batch(f"batch-{number}") for number in range(8)] == [True] * 7 + [False]
 
 
 def test_deliveries_load_once_and_are_read_by_month(spark, tmp_path):
@@ -41,7 +47,26 @@ def test_deliveries_load_once_and_are_read_by_month(spark, tmp_path):
 
     for file in tmp_path.glob("**/created_month=2023-0[23]-01/*.parquet"):
         file.write_text("corrupted on purpose, so that reading it would fail")
-    assert column(store.referrals_between(date(2023, 1, 1), date(2023, 1, 31)), "referral_id") == [1, 2, 3, 4]
+    january = referral_detail(store.referrals(), Selection(date(2023, 1, 1), date(2023, 1, 31)))
+    assert column(january, "referral_id") == [1, 2, 3, 4]
+
+
+def test_a_replay_restores_repairable_rows_once_and_leaves_the_others(spark, tmp_path, monkeypatch):
+    repairable = {" 5/1/2023 ": datetime(2023, 1, 5), "2023/01/5": datetime(2023, 1, 5), "44931": datetime(2023, 1, 5)}
+    repairable |= {f"2023-1-5T10:30{zone}": datetime(2023, 1, 5, 10, 30) for zone in ("Z", ":00.0-05:00", "+01:00")}
+    hopeless = ["1/13/2023", "2023/2/30", "4493", "449310", "2023-01-05Z", "2023-01-05 10:30 +01:00", "5/1/2023 10:30"]
+    rows = [(number, "Ana", text, *SHEET_ROWS[0][3:]) for number, text in enumerate([*repairable, *hopeless])]
+    store = DeliveryStore(spark, str(tmp_path))
+    store.load("only", sheet_of(spark, [*rows, (99, "Ana", "5/1/2023", "pendiente", *SHEET_ROWS[0][4:])]))
+    held = store.quarantine().collect()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(batches.Batch, "replace", lambda *_: 1 / 0)
+        store.replay_quarantine()
+    for _ in range(2):
+        store.replay_quarantine()
+    assert_same_rows(store.referrals().select("referral_id", CREATED), enumerate(repairable.values()))
+    assert_same_rows(store.quarantine(), [row for row in held if row.referral_id >= len(repairable)])
 
 
 def test_a_delivery_without_required_columns_is_refused(spark, tmp_path):
@@ -70,6 +95,20 @@ def test_late_repeated_and_failed_merges_change_nothing(spark, tmp_path):
     assert_same_rows(current(), expected)
 
 
+def test_a_merge_opens_no_range_that_it_does_not_touch(spark, tmp_path):
+    store = RecordStore(spark, str(tmp_path), ids_per_range=4)
+    store.initialize(sheet_of(spark))
+    others = {file: file.read_bytes() for file in tmp_path.glob("**/stored_bucket=[023]/*.parquet")}
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    store.merge(frame(spark, [change(1, 5, 1, "Eva")], CHANGE_SCHEMA))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 3 and column(store.referrals(), "last_change_id") == [None] * 11 + [1]
+    with pytest.raises(ValueError, match="not partitioned by"):
+        RecordStore(spark, str(tmp_path)).referrals()
+
+
 def test_the_refreshed_sheet_keeps_all_its_columns(spark, awkward_dir):
     sheet, subscriptions, sites = read_tables(spark, awkward_dir, "referrals", "subscriptions", "sites")
     assert refresh_lookups(sheet, subscriptions, sites).columns == [*sheet.columns, "is_stale", "has_broken_link"]

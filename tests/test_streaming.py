@@ -1,28 +1,34 @@
 """Streaming jobs give the same tables when rows come in several batches and the job is stopped at the worst moment."""
 
+import os
+import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import upload_results
-from tests.support.compare import assert_matches_sql, assert_same_rows, column
-from tests.support.sheets import SHEET_ROWS
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.sheets import SHEET_ROWS, frame, sheet_of
 from tests.support.workbooks import REQUIRED, workbook
 from vouchbook.catalog import QUERIES
 from vouchbook.plans.sql import equivalent_sql
 from vouchbook.schema import SHEET_COLUMNS
 from vouchbook.sources.files import Location
 from vouchbook.sources.tables import read_table, stream_table
-from vouchbook.sources.xlsx import stream_uploads
 from vouchbook.streaming.counts import DailyStatusCounts, LiveRecordCounts, ReferrerCounts
 from vouchbook.streaming.feeds import SignupFeed, ValidInstallFeed, WorkbookFeed
 
 
 @pytest.fixture
 def run_in_two_parts(spark, awkward_dir, tmp_path, monkeypatch):
-    """Deliver each shuffled table in halves. The first run stops after publishing, before Spark records the batch."""
+    """Deliver each shuffled table in halves, the second of them dated a year back, as a restored file would be.
+
+    The first run stops after publishing, before Spark records the batch.
+    """
     move_to = Location.move_to
 
     def publish_and_stop(source, target):
@@ -35,14 +41,12 @@ def run_in_two_parts(spark, awkward_dir, tmp_path, monkeypatch):
             folder.mkdir(parents=True, exist_ok=True)
             middle = len(table) // 2
             pq.write_table(table[middle:] if half else table[:middle], folder / f"{half}.parquet")
+            os.utime(folder / f"{half}.parquet", (time.time(), time.time() - half * 365 * 86_400))
         return [stream_table(spark, str(tmp_path / "in"), name) for name in names]
 
-    def run(job, *names, interrupted=True):
-        if interrupted:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-                patch.setattr(Location, "move_to", publish_and_stop)
-                job.catch_up(*deliver(names, 0))
-        else:
+    def run(job, *names):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+            patch.setattr(Location, "move_to", publish_and_stop)
             job.catch_up(*deliver(names, 0))
         job.catch_up(*deliver(names, 1))
 
@@ -80,11 +84,11 @@ def test_counts_from_changes(spark, awkward_dir, home, run_in_two_parts, check):
     check(job.counts(), "stream_counts_from_changes")
 
 
-def test_valid_install_feed(spark, home, run_in_two_parts, check):
+def test_valid_install_feed(spark, awkward_dir, home, run_in_two_parts, check):
     job = ValidInstallFeed(spark, home)
-    run_in_two_parts(job, "referrals", interrupted=False)
+    run_in_two_parts(job, "referrals")
     check(job.installs(), "stream_valid_install_feed")
-    assert all(column(job.quarantine(), "quarantine_reason"))
+    assert job.quarantine().count() == QUERIES["validate_dates"](spark, awkward_dir).first().n_malformed > 0
 
 
 def test_signups(spark, home, run_in_two_parts, check):
@@ -100,16 +104,43 @@ def test_workbook_feed(spark, awkward_dir, home, run_in_two_parts):
     assert_same_rows(job.store.referrals().select("workbook_id", "sheet_row", *SHEET_COLUMNS), expected)
 
 
-def test_a_running_feed_watches_a_folder_and_outlives_a_bad_file(spark, tmp_path, home):
+def test_a_watched_folder_is_accounted_for_file_by_file(spark, tmp_path, home):
+    def deliver(name, content, age=0):
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (time.time(), time.time() - age))
+        (tmp_path / name).rename(inbox / name)
+
+    def await_whole_tick():
+        begun = query.lastProgress["batchId"] + 1 if query.lastProgress else 0
+        while not query.lastProgress or query.lastProgress["batchId"] <= begun:
+            assert not query.awaitTermination(0.1)
+
     (inbox := tmp_path / "inbox").mkdir()
-    (inbox / "good.xlsx").write_bytes(workbook([REQUIRED, list(SHEET_ROWS[0][1:])]))
-    (inbox / "bad.xlsx").write_text("not a workbook")
+    deliver("good.xlsx", workbook([REQUIRED, SHEET_ROWS[0][1:]]))
+    deliver("bad.xlsx", b"not a workbook")
     job = WorkbookFeed(spark, home)
-    (query,) = job.start(stream_uploads(spark, str(inbox)), interval="1 second")
+    query = job.watch(str(inbox), interval="100 milliseconds")
     try:
-        query.processAllAvailable()
-        assert query.isActive
+        await_whole_tick()
+        deliver("good.xlsx", workbook([REQUIRED, SHEET_ROWS[0][1:], SHEET_ROWS[1][1:]]))
+        deliver("_restored.xlsx", workbook([REQUIRED]), age=365 * 86_400)
+        deliver("empty.xlsx", b"")
+        await_whole_tick()
     finally:
         query.stop()
+    loaded = [("good.xlsx", "loaded", 1), ("good.xlsx", "loaded", 2), ("_restored.xlsx", "loaded", 0)]
     log = job.store.load_log().select("file_name", "outcome", "n_stored")
-    assert_same_rows(log, [("good.xlsx", "loaded", 1), ("bad.xlsx", "unreadable", 0)])
+    assert_same_rows(log, [*loaded, ("bad.xlsx", "unreadable", 0), ("empty.xlsx", "unreadable", 0)])
+
+
+def test_the_signups_of_one_phone_are_matched_in_many_tasks(spark, tmp_path, home, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    sheet = sheet_of(spark, [(number, *SHEET_ROWS[0][1:]) for number in range(1_000)])
+    subscriptions = [(number, "300 000 0001", datetime(2023, 1, 2)) for number in range(1_000)]
+    schema = "suscripcion_id bigint, phone string, started_at timestamp_ntz"
+    pq.write_table(sheet.toArrow(), tmp_path / "referrals.parquet")
+    pq.write_table(frame(spark, subscriptions, schema).toArrow(), tmp_path / "subscriptions.parquet")
+    job = SignupFeed(spark, home)
+    job.catch_up(*(stream_table(spark, str(tmp_path), name) for name in ("referrals", "subscriptions")))
+    per_task = [size for _, size in job.signups().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == job.signups().distinct().count() == 1_000_000 and max(per_task) < 400_000

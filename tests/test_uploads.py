@@ -1,6 +1,7 @@
 """The jobs on uploaded workbooks. The uploads, broken ones included, are made up for the tests."""
 
-from datetime import datetime
+import os
+from datetime import date, datetime
 
 import pytest
 
@@ -8,10 +9,12 @@ from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import MALFORMED_ROWS, SHEET_ROWS, frame
 from tests.support.upload_results import EXPECTED, load_uploads
 from tests.support.workbooks import REQUIRED, UPLOAD_SCHEMA, Raw, read_naively, workbook
-from vouchbook import MalformedDateError, Selection, run_report
+from vouchbook import MalformedDateError, Selection, run_report, top_referrers
 from vouchbook.catalog import QUERIES
 from vouchbook.plans.uploads import stores
+from vouchbook.plans.uploads.downloads import write_downloads
 from vouchbook.plans.uploads.report import export_detail
+from vouchbook.sources.xlsx import reader
 
 
 def referral_book(rows):
@@ -42,7 +45,7 @@ def test_export_keeps_further_columns_with_their_kinds(spark, tmp_path):
     uploads = uploads_of(spark, (1, "a.xlsx", 1, first), (2, "b.xlsx", 1, second))
     export_detail(uploads, Selection(), str(tmp_path))
 
-    (sheet,) = (read_naively(path.read_bytes()) for path in (tmp_path / "detail").iterdir())
+    (sheet,) = (read_naively(path.read_bytes()) for path in tmp_path.glob("detail/*.xlsx"))
     assert sheet.headers == [*REQUIRED, "paid", "Paid", "never filled", "seen"]
     assert [list(cells.values())[8:] for cells in sheet.rows.values()] == [
         [("double", "12.5"), ("boolean", "true"), ("timestamp_ntz", "2023-01-01 00:00:00")],
@@ -50,6 +53,59 @@ def test_export_keeps_further_columns_with_their_kinds(spark, tmp_path):
     ]
 
 
+def test_a_stray_cell_in_the_last_column_costs_neither_ranking_nor_download(spark, tmp_path):
+    def cells(values):
+        return "".join(f'<c t="str"><v>{value}</v></c>' for value in values)
+
+    stray = workbook(f'<row>{cells(REQUIRED)}</row><row>{cells(SHEET_ROWS[0][1:])}<c r="XFD2"><v>1</v></c></row>')
+    uploads = uploads_of(spark, (1, "a.xlsx", 1, stray), (2, "b.xlsx", 1, referral_book(SHEET_ROWS[:1])))
+    report = run_report(uploads, Selection(), str(tmp_path / "out"))
+    assert (report.ranking.collect(), report.export_problem) == ([("Ana", 2, 1)], None)
+    (sheet,) = (read_naively(path.read_bytes()) for path in tmp_path.glob("out/detail/*.xlsx"))
+    assert sheet.headers == [*REQUIRED, "referral_id", "Unnamed: 16383"]
+
+
+def test_too_many_filled_columns_cost_only_the_download_and_name_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reader, "MAX_COLUMNS", 10)
+    wide = workbook([[*REQUIRED, "x", "y"], [*SHEET_ROWS[0][1:], 1, 2]])
+    uploads = uploads_of(spark, (1, "wide.xlsx", 1, wide), (2, "b.xlsx", 1, referral_book(SHEET_ROWS[:1])))
+    assert "wide.xlsx" in run_report(uploads, Selection(), str(tmp_path / "out")).export_problem
+    assert spark.read.parquet(str(tmp_path / "out/ranking")).collect() == [("Ana", 2, 1)]
+
+
+def test_each_download_keeps_its_sheets_order_and_kinds(spark, tmp_path):
+    headers = ["flag", *REQUIRED[::-1]]
+    rows = [[flag, *SHEET_ROWS[at][:0:-1]] for flag, at in [(True, 5), (2, 3), (10**16, 0), ("=1+1", 7), (5, 11)]]
+    rows[2][6] = "1899-05-06"
+    books = [(-1, "a.xlsx", 1, workbook([headers, *rows])), (2, "b.xlsx", 1, referral_book(SHEET_ROWS[3:4]))]
+    write_downloads(uploads_of(spark, *books, (3, "c.xlsx", 1, b"")), Selection(statuses=["activa"]), str(tmp_path))
+
+    first, second = (read_naively(path.read_bytes()) for path in sorted(tmp_path.glob("downloads/*/*.xlsx")))
+    assert (first.headers, second.headers, second.rows) == (headers, ["referral_id", *REQUIRED], {})
+    flags = [("boolean", "true"), ("bigint", str(10**16)), ("string", "=1+1")]
+    assert [cells["flag"] for cells in first.rows.values()] == flags
+    assert [first.rows[3][header] for header in REQUIRED[1:4]] == [
+        ("timestamp_ntz", "2023-01-01 00:00:00"),
+        ("string", "1899-05-06 00:00:00"),
+        ("string", "3000000001"),
+    ]
+
+
+def test_a_touched_file_is_not_loaded_again_and_the_store_is_read_by_month(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "a.xlsx").write_bytes(referral_book(SHEET_ROWS))
+    store = stores.WorkbookStore(spark, str(tmp_path / "store"))
+    for seconds in (1_000, 2_000):
+        os.utime(inbox / "a.xlsx", (seconds, seconds))
+        store.ingest_folder(str(inbox))
+    assert column(store.load_log(), "n_stored") == [12]
+
+    for file in tmp_path.glob("**/created_month=2023-0[23]-01/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    january = Selection(date(2023, 1, 1), date(2023, 1, 31))
+    assert top_referrers(store.referrals(), january).collect() == [("Ana", 3, 1), ("Beto", 1, 2)]
+
+
 def test_ingest_resumes_and_loads_no_file_twice(spark, tmp_path, monkeypatch):
     first = (1, "a.xlsx", 1, referral_book(SHEET_ROWS[:2] + MALFORMED_ROWS))
     later = [(2, "b.xlsx", 2, referral_book(SHEET_ROWS[2:3])), (3, "c.xlsx", 3, b"not a workbook")]

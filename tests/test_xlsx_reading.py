@@ -1,14 +1,17 @@
 """Reading workbooks that are written by hand. The broken files are broken on purpose."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import frame
+from tests.support.upload_results import load_uploads, workbook_referral_report
 from tests.support.workbooks import UPLOAD_SCHEMA, Raw, workbook
+from vouchbook import Selection, export_referrals, referral_detail, top_referrers
 from vouchbook.sources.xlsx import Workbooks, read_uploads, read_workbooks
 
 SHARED = ["<t>plain</t>", "<r><t>ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>guide</t></rPh>"]
@@ -33,6 +36,10 @@ CELLS = {
     "error": (Raw('t="e"', "<v>#DIV/0!</v>"), None),
     "marker": ("N/A", None),
     "padded marker": ("N/A ", ("string", "N/A ")),
+    "time alone": (Raw('t="d"', "<v>10:30:00</v>"), ("timestamp_ntz", "1899-12-31 10:30:00")),
+    "blank value": (Raw("", "<v> </v>"), None),
+    "no number": (Raw("", "<v>1,5</v>"), None),
+    "no such string": (Raw('t="s"', "<v>99</v>"), None),
     "styled blank": (Raw('s="1"'), None),
 }
 BOOKS = {
@@ -121,3 +128,43 @@ def test_a_cell_that_does_not_fit_the_schema_is_located(spark, folder):
     table = read_workbooks(spark, str(folder), StructType.fromDDL("`x.1` bigint"), skip_unreadable=True)
     with pytest.raises(PySparkException, match="b 100%.XLSX, row 2"):
         table.collect()
+
+
+def test_only_the_librarys_own_folders_are_passed_over(spark, tmp_path):
+    read = [".oculto.xlsx", "_marzo.xlsx", "_norte/_hondo/b.xlsx", "a.xlsx"]
+    for path in (tmp_path / name for name in [*read, "_staging-1/c.xlsx", "sur/_replaced/old/d.xlsx"]):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(workbook([["id"], [1]]))
+    assert column(read_workbooks(spark, str(tmp_path), lineage=True), "_source_file") == read
+
+
+def test_unwanted_cells_never_leave_the_task(spark):
+    content = workbook([["a", "b", "c"], [1, 2, 3], [4, None, 6, 7], [8]])
+    uploads = frame(spark, [(1, "a.xlsx", datetime(2024, 1, 1), content)], UPLOAD_SCHEMA)
+    rows = Workbooks.of(uploads, {"b", "Unnamed: 3"}).sheet_rows.collect()
+    assert [row.cells for row in rows] == [{}, {"b": ("bigint", "2")}, {"Unnamed: 3": ("bigint", "7")}, {}]
+    assert [row.headers for row in Workbooks.of(uploads, ()).sheet_rows.collect()] == [["a", "b", "c", "Unnamed: 3"]]
+
+
+def test_headers_that_spark_would_confuse_get_names_of_their_own(spark, tmp_path):
+    headers = ["CODIGO_REFERIDOS", "codigo_referidos", "x", "X", "instal_valid", "x.1"]
+    (tmp_path / "a.xlsx").write_bytes(workbook([headers, headers]))
+    names = ["CODIGO_REFERIDOS.1", "codigo_referidos", "x", "X.1", "instal_valid.1", "x.1.1"]
+    assert read_workbooks(spark, str(tmp_path)).first().asDict() == dict(zip(names, headers))
+
+
+def test_a_folder_of_real_uploads_can_be_reported_on_and_stored(spark, test_data, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    uploads = load_uploads(str(test_data / "sf0.1"))
+    for row in pq.read_table(test_data / "sf0.1/workbooks.parquet").to_pylist():
+        (inbox / f"{row['workbook_id']}.xlsx").write_bytes(row["file_bytes"])
+
+    sheet = read_workbooks(spark, str(inbox), lineage=True, skip_unreadable=True)
+    sheet.write.parquet(str(tmp_path / "table"))
+    assert len(pq.read_table(tmp_path / "table")) == sum(len(upload.sheet.rows) for upload in uploads if upload.sheet)
+    usable = sheet.where(sheet["_source_file"].isin([f"{upload.id}.xlsx" for upload in uploads if upload.is_usable]))
+    ranking = top_referrers(usable, quarantine=str(tmp_path / "quarantine"))
+    assert ranking.collect() == list(workbook_referral_report(uploads))
+    selection = Selection(date(2023, 1, 1), date(2023, 6, 30), statuses=["activa", None], installs=["si"])
+    exported = export_referrals(sheet, selection, str(tmp_path / "download"))
+    assert exported.count() == referral_detail(sheet, selection).count() > 0

@@ -10,11 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.sheets import frame, sheet_of
+from tests.support.sheets import REQUEST_SCHEMA, frame, sheet_of
 from tests.support.workbooks import REQUIRED, read_naively
 from vouchbook import Selection, export_referrals, read_workbooks, write_workbooks
 from vouchbook.plans.report.saved import saved_exports
-from vouchbook.sources.files import Location
 
 
 @pytest.fixture
@@ -23,7 +22,7 @@ def folder(tmp_path):
 
 
 def sheets_in(folder):
-    return [read_naively(path.read_bytes()) for path in sorted(folder.glob("*.xlsx"))]
+    return [read_naively(path.read_bytes()) for path in sorted([*folder.glob("*.xlsx"), *folder.glob("*/*.xlsx")])]
 
 
 def ids_in(folder):
@@ -43,7 +42,7 @@ def test_every_type_reads_back_exactly(spark, folder):
     table = frame(spark, rows, schema).coalesce(1)
     write_workbooks(table, str(folder))
     assert_same_rows(read_workbooks(spark, str(folder), table.schema, skip_unreadable=True), rows)
-    assert b"<f>" not in zipfile.ZipFile(next(folder.iterdir())).read("xl/worksheets/sheet1.xml")
+    assert b"<f>" not in zipfile.ZipFile(next(folder.rglob("*.xlsx"))).read("xl/worksheets/sheet1.xml")
 
 
 def test_an_export_has_workbook_headers_date_cells_and_text_identifiers(spark, folder):
@@ -80,17 +79,21 @@ def test_append_repeat_and_overwrite(spark, folder):
     (folder / "notes.txt").write_text("not written by an export")
     write_workbooks(spark.range(4, 5, numPartitions=1), str(folder), "overwrite")
     assert read_workbooks(spark, str(folder)).collect() == [(4,)]
-    assert (folder / "notes.txt").exists()
-    assert len(list(folder.glob("_replaced/*/*.xlsx"))) == 5
+    (replaced,) = folder.parent.glob("_replaced/*")
+    assert (replaced / "notes.txt").exists()
+    assert len(list(replaced.rglob("*.xlsx"))) == 5
+
+
+def test_the_same_rows_are_the_same_export_in_any_order(spark, folder):
+    for rows in (spark.range(0, 4, numPartitions=1), spark.range(3, -1, -1, numPartitions=2), spark.range(3, 5)):
+        write_workbooks(rows, str(folder))
+    assert ids_in(folder) == [0, 1, 2, 3, 3, 4]
 
 
 def test_each_saved_request_gets_a_folder_that_a_new_run_replaces(spark, folder):
-    schema = (
-        "request_id bigint, start_date date, end_date date, statuses array<string>, installs array<string>, "
-        "site_states array<string>, cuentas array<bigint>, wants_export boolean"
-    )
     choices = [(1, "cancelada", True), (2, "unknown", True), (3, "activa", False)]
-    requests = frame(spark, [(n, None, None, [status], [], None, [9], wanted) for n, status, wanted in choices], schema)
+    rows = [(number, None, None, [status], [], None, [9], wanted) for number, status, wanted in choices]
+    requests = frame(spark, rows, REQUEST_SCHEMA)
     for _ in range(2):
         saved_exports(sheet_of(spark), requests, str(folder))
     downloads = {path.name: sheets_in(path) for path in folder.glob("request_*")}
@@ -106,21 +109,6 @@ def test_a_failed_job_publishes_nothing(spark, folder):
     assert not folder.exists()
 
 
-def test_a_failure_while_publishing_restores_the_folder(spark, folder, monkeypatch):
-    write_workbooks(spark.range(0, 2, numPartitions=1), str(folder))
-    move_to = Location.move_to
-
-    def fail_at_second_part(source, target):
-        if "part-00001" in str(target):
-            raise OSError("made-up failure")
-        move_to(source, target)
-
-    monkeypatch.setattr(Location, "move_to", fail_at_second_part)
-    with pytest.raises(OSError, match="made-up failure"):
-        write_workbooks(spark.range(5, 9, numPartitions=2), str(folder), "overwrite")
-    assert ids_in(folder) == [0, 1]
-
-
 def test_a_retried_task_doubles_no_rows(spark, folder, configure):
     def fail_first_attempt_late(batches):
         yield from batches

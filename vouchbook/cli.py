@@ -13,9 +13,12 @@ from vouchbook.catalog import QUERIES
 from vouchbook.operators.filters import Selection
 from vouchbook.operators.normalize import MalformedDateError
 from vouchbook.plans.report.referrals import export_referrals, top_referrers
+from vouchbook.plans.uploads.downloads import write_downloads
 from vouchbook.plans.uploads.report import run_report
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import MissingColumnsError
+from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import publishing
 from vouchbook.sources.xlsx import read_uploads
 
 MISSING = "<missing>"
@@ -26,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         problem = arguments.run(arguments)
-    except (MalformedDateError, MissingColumnsError) as error:
+    except (FileExistsError, MalformedDateError, MissingColumnsError) as error:
         problem = str(error)
     if problem:
         print(f"Error: {problem}", file=sys.stderr)
@@ -37,13 +40,20 @@ def _report(arguments: Namespace) -> str | None:
     uploads = read_uploads(_spark(), arguments.workbooks)
     report = run_report(uploads, _selection(arguments), arguments.output, strict=arguments.strict)
     report.ranking.show(truncate=60)
-    return None if report.has_valid_dates else "the dates are not valid, as no row has a creation date"
+    return report.export_problem if report.has_valid_dates else "the dates are not valid, as no row has a creation date"
+
+
+def _downloads(arguments: Namespace) -> None:
+    uploads = read_uploads(_spark(), arguments.workbooks)
+    write_downloads(uploads, _selection(arguments), arguments.output, strict=arguments.strict)
 
 
 def _rank(arguments: Namespace) -> None:
-    sheet, output = _spark().read.parquet(arguments.table), arguments.output
-    ranking = top_referrers(sheet, _selection(arguments), quarantine=f"{output}/quarantine", strict=arguments.strict)
-    ranking.write.parquet(f"{output}/ranking")
+    sheet = _spark().read.parquet(arguments.table)
+    with publishing() as publication:
+        staged = publication.stage(Location(_spark(), arguments.output))
+        ranking = top_referrers(sheet, _selection(arguments), quarantine=staged / "quarantine", strict=arguments.strict)
+        ranking.write.parquet(str(staged / "ranking"))
     ranking.show(truncate=60)
 
 
@@ -61,7 +71,7 @@ def _export(arguments: Namespace) -> None:
 
 def _ingest(arguments: Namespace) -> None:
     store = WorkbookStore(_spark(), arguments.store)
-    store.ingest(read_uploads(_spark(), arguments.workbooks))
+    store.ingest_folder(arguments.workbooks)
     store.load_log().groupBy("outcome").count().show()
 
 
@@ -112,12 +122,17 @@ def _parser() -> ArgumentParser:
 
     report = commands.add_parser("report", parents=filters, help="run the whole report on a folder of XLSX files")
     report.add_argument("workbooks", help="folder of XLSX files")
-    report.add_argument("output", help="new folder for the report")
+    report.add_argument("output", help="folder for the report")
     report.set_defaults(run=_report)
 
+    downloads = commands.add_parser("downloads", parents=filters, help="give each XLSX file its own filtered download")
+    downloads.add_argument("workbooks", help="folder of XLSX files")
+    downloads.add_argument("output", help="folder for the downloads")
+    downloads.set_defaults(run=_downloads)
+
     rank = commands.add_parser("rank", parents=filters, help="rank the referrers of a referral table")
     rank.add_argument("table", help="Parquet table of referrals")
-    rank.add_argument("output", help="new folder for the ranking and the quarantine")
+    rank.add_argument("output", help="folder for the ranking and the quarantine")
     rank.set_defaults(run=_rank)
 
     export = commands.add_parser("export", parents=filters, help="export rows of a referral table as XLSX files")
@@ -125,7 +140,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("output", help="folder for the XLSX files")
     export.add_argument("--mode", choices=["append", "overwrite"], default="append")
     export.add_argument("--export-id", help="a name under which running again replaces this export's files")
-    export.add_argument("--quarantine", help="new folder for rows with malformed dates")
+    export.add_argument("--quarantine", help="folder for rows with malformed dates; by default inside the export")
     export.set_defaults(run=_export)
 
     ingest = commands.add_parser("ingest", help="load the new files of a folder of XLSX files into a store")

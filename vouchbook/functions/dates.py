@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 # Well-formed date text: YYYY-M-D, optionally with HH:MM, seconds and a fraction. There is no year 0.
 DATE_TEXT = r"\A(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 
+# Other ways to write a date, each with the replacement that makes date text of it: day first, slashes, and a zone.
+_OTHER_FORMATS = {
+    r"\A(\d\d?)/(\d\d?)/(\d{4})\z": "$3-$2-$1",
+    r"\A(\d{4})/(\d\d?)/(\d\d?)\z": "$1-$2-$3",
+    r"([ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:\d\d)\z": "$1",
+}
+_SPREADSHEET_DAY_ZERO = date(1899, 12, 30)
+
 
 def parse_date_text(text: Column) -> Column:
     """The time that well-formed text names; null for blank or malformed text.
@@ -20,6 +28,18 @@ def parse_date_text(text: Column) -> Column:
     return F.when(trimmed.rlike(DATE_TEXT), trimmed.try_cast("timestamp_ntz"))
 
 
+def repair_date_text(text: Column) -> Column:
+    """Date text for ``D/M/YYYY``, ``YYYY/M/D``, a five-digit spreadsheet day, or a time with a zone, which is dropped.
+
+    Any other text is only trimmed. The result is still malformed unless it names a real day.
+    """
+    repaired = trimmed = F.trim(text)
+    for pattern, replacement in _OTHER_FORMATS.items():
+        repaired = F.regexp_replace(repaired, pattern, replacement)
+    spreadsheet_day = F.date_add(F.lit(_SPREADSHEET_DAY_ZERO), trimmed.try_cast("int")).cast("string")
+    return F.when(trimmed.rlike(r"\A\d{5}\z"), spreadsheet_day).otherwise(repaired)
+
+
 def is_malformed(text: Column, parsed: Column) -> Column:
     """Whether there is text that did not parse. Blank text is not malformed."""
     return parsed.isNull() & text.isNotNull() & (F.trim(text) != "")

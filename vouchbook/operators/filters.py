@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of, column_named
-from vouchbook.functions.dates import day_start, days, midnight
+from vouchbook.functions.dates import day_start, days, midnight, month_of
 from vouchbook.schema import CREATED, INSTALL_VALID, SITE_STATE, STATUS
 
+# The metadata key by which a stored table's partition column says of which timestamp column it is the month.
+MONTH_OF = "month_of"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -41,6 +44,14 @@ class Selection:
         """Whether a creation time is in the range, whose omitted bounds follow from ``referrals``."""
         return in_date_range(referrals, CREATED, self.start, self.end, whole_end_day=self.whole_end_day)
 
+    def has_chosen_values(self) -> Column:
+        """Whether a referral passes all three value lists."""
+        return all_of(is_chosen(F.col(facet), choices) for facet, choices in self.by_facet.items())
+
+    def selects(self, latest: Column) -> Column:
+        """Whether a referral passes range and lists, given the ``latest`` creation time of the table that it is in."""
+        return self.has_chosen_values() & _between(F.col(CREATED), self.start, self.end, self.whole_end_day, latest)
+
 
 def is_chosen(value: Column, choices: Collection[Any] | None) -> Column:
     """Whether a value is exactly one of the choices, where ``None`` matches null. Without choices, all values pass."""
@@ -55,15 +66,15 @@ def is_chosen(value: Column, choices: Collection[Any] | None) -> Column:
 def in_date_range(
     rows: DataFrame, column: str, start: date | None, end: date | None, *, whole_end_day: bool = False
 ) -> Column:
-    """Whether a timestamp column is in a range of days, as ``Selection`` describes it. A missing time never is."""
+    """Whether a timestamp column is in a range of days, as ``Selection`` describes it. A missing time never is.
+
+    If the rows are partitioned by that column's month, the range also says so, and other months are never opened.
+    """
     time = column_named(column)
-    conditions = [time.isNotNull()]
-    if start:
-        conditions.append(time >= midnight(start))
-    if not whole_end_day:
-        conditions.append(time <= (midnight(end) if end else rows.select(day_start(F.max(time))).scalar()))
-    elif end:
-        conditions.append(time < midnight(end) + days(1))
+    conditions = [_between(time, start, end, whole_end_day, rows.select(F.max(time)).scalar())]
+    for month in (column_named(field.name) for field in rows.schema if field.metadata.get(MONTH_OF) == column):
+        conditions += [month >= month_of(midnight(start))] if start else []
+        conditions += [month <= month_of(midnight(end))] if end else []
     return all_of(conditions)
 
 
@@ -81,5 +92,15 @@ def filter_date_range(
 
 def select_referrals(referrals: DataFrame, selection: Selection) -> DataFrame:
     """The report's detail: normalized referrals that pass the date range and all three value lists."""
-    facets = (is_chosen(F.col(facet), choices) for facet, choices in selection.by_facet.items())
-    return referrals.where(all_of(facets) & selection.in_range(referrals))
+    return referrals.where(selection.has_chosen_values() & selection.in_range(referrals))
+
+
+def _between(time: Column, start: date | None, end: date | None, whole_end_day: bool, latest: Column) -> Column:
+    conditions = [time.isNotNull()]
+    if start:
+        conditions.append(time >= midnight(start))
+    if not whole_end_day:
+        conditions.append(time <= (midnight(end) if end else day_start(latest)))
+    elif end:
+        conditions.append(time < midnight(end) + days(1))
+    return all_of(conditions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchbook.functions.columns import computed_once
-from vouchbook.functions.dates import is_malformed, parse_date_text
+from vouchbook.functions.dates import is_malformed, parse_date_text, repair_date_text
 from vouchbook.functions.identifiers import number_as_text
 from vouchbook.schema import CREATED, DATE_COLUMNS, ID_COLUMNS, INSTALLED, REFERRAL_ID, as_sheet
+from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import publishing
+from vouchbook.workspace import materialize_measured, new_folder
 
 MALFORMED_FLAGS = {CREATED: "created_malformed", INSTALLED: "installed_malformed"}
 REASON = "quarantine_reason"
 
+Quarantine = Location | str | bool
+
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
+_log = logging.getLogger(__name__)
+
 
 class MalformedDateError(ValueError):
     """Strict mode met text that is neither blank nor a date."""
@@ -30,9 +38,23 @@ def parse_dates(sheet: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     if strict:
         require_no_malformed(malformed_rows(sheet))
-    flags = {flag: _malformed(column) for column, flag in MALFORMED_FLAGS.items()}
+    flags = {flag: _malformed(sheet, column) for column, flag in MALFORMED_FLAGS.items()}
     times = {column: F.col(_parsed(column)) for column in DATE_COLUMNS}
-    return _with_parsed(sheet).withColumns(flags | times).drop(*map(_parsed, DATE_COLUMNS))
+    return with_parsed_dates(sheet).withColumns(flags | times).drop(*map(_parsed, DATE_COLUMNS))
+
+
+def with_parsed_dates(sheet: DataFrame) -> DataFrame:
+    """Add each date's timestamp beside its text. Stored like this, a sheet is never parsed again by this module."""
+    for column in DATE_COLUMNS:
+        if _parsed(column) not in sheet.columns:
+            sheet = _with_time(sheet, column, _parsed(column))
+    return sheet
+
+
+def repair_dates(sheet: DataFrame) -> DataFrame:
+    """Rewrite the dates that are merely in another format; see ``repair_date_text``."""
+    texts = (column for column in DATE_COLUMNS if not _is_typed(sheet, column))
+    return sheet.withColumns({column: repair_date_text(F.col(column).cast("string")) for column in texts})
 
 
 def has_malformed_date() -> Column:
@@ -59,7 +81,7 @@ def id_text(sheet: DataFrame, column: str, *, legacy: bool = False) -> Column:
 
 def time_in(sheet: DataFrame, column: str) -> Column:
     """A date column as a timestamp: text is parsed, and a column that is already typed is taken as it is."""
-    if isinstance(sheet.schema[column].dataType, _TIME_TYPES):
+    if _is_typed(sheet, column):
         return F.col(column).cast("timestamp_ntz")
     return parse_date_text(F.col(column).cast("string"))
 
@@ -71,10 +93,10 @@ def normalize(sheet: DataFrame) -> DataFrame:
 
 def malformed_rows(sheet: DataFrame) -> DataFrame:
     """The rows that ``normalize`` leaves out, as they came, with the reason."""
-    reasons = [F.when(_malformed(column), f"malformed date in {column}") for column in DATE_COLUMNS]
+    reasons = [F.when(_malformed(sheet, column), f"malformed date in {column}") for column in DATE_COLUMNS]
     return (
-        _with_parsed(sheet)
-        .where(_malformed(CREATED) | _malformed(INSTALLED))
+        with_parsed_dates(sheet)
+        .where(_malformed(sheet, CREATED) | _malformed(sheet, INSTALLED))
         .withColumn(REASON, F.concat_ws("; ", *reasons))
         .drop(*map(_parsed, DATE_COLUMNS))
     )
@@ -93,17 +115,25 @@ def require_no_malformed(malformed: DataFrame) -> None:
         raise MalformedDateError(f"{example[REASON]} ({values})")
 
 
-def admit(table: DataFrame, *, quarantine: str | None = None, strict: bool = False) -> DataFrame:
+def admit(table: DataFrame, *, quarantine: Quarantine = True, strict: bool = False) -> DataFrame:
     """The gate in front of every report: check the columns, deal with malformed dates and normalize the rest.
 
-    Malformed rows are written to the new Parquet folder ``quarantine``, if one is given. With ``strict`` they then
-    stop the job.
+    Malformed rows are written to a Parquet table, and a warning says how many. A path as ``quarantine`` is published
+    there in place of an earlier run's, a ``Location`` is one that the caller has staged, and by default the table goes
+    to the shared folder. Only ``False`` drops them without a record. With ``strict`` they stop the job.
     """
-    sheet = as_sheet(table)
-    if quarantine:
-        for_quarantine(sheet).write.parquet(quarantine)
+    sheet, spark = as_sheet(table), table.sparkSession
+    malformed = for_quarantine(sheet)
+    if quarantine is not False:
+        with publishing() as publication:
+            path = quarantine if isinstance(quarantine, (str, Location)) else new_folder(spark, "quarantine")
+            staged = publication.stage(Location(spark, path)) if isinstance(quarantine, str) else path
+            _, measures = materialize_measured(malformed, str(staged), count=F.count("*"))
+        if measures["count"]:
+            _log.warning("%d rows with a malformed date were set aside in %s", measures["count"], path)
+        strict = strict and measures["count"] > 0
     if strict:
-        require_no_malformed(sheet.sparkSession.read.parquet(quarantine) if quarantine else malformed_rows(sheet))
+        require_no_malformed(malformed)
     return normalize(sheet)
 
 
@@ -124,18 +154,18 @@ def _parsed(column: str) -> str:
     return f"_parsed_{column}"
 
 
-def _malformed(column: str) -> Column:
-    return is_malformed(F.col(column).cast("string"), F.col(_parsed(column)))
+def _is_typed(sheet: DataFrame, column: str) -> bool:
+    return isinstance(sheet.schema[column].dataType, _TIME_TYPES)
 
 
-def _with_parsed(sheet: DataFrame) -> DataFrame:
-    for column in DATE_COLUMNS:
-        sheet = _with_time(sheet, column, _parsed(column))
-    return sheet
+def _malformed(sheet: DataFrame, column: str) -> Column:
+    """Constant for a typed column, so that looking for the malformed rows of a stored table reads nothing."""
+    if _is_typed(sheet, column):
+        return F.lit(False)
+    return is_malformed(F.col(column).cast("string"), F.col(_parsed(column)))
 
 
 def _with_time(sheet: DataFrame, column: str, name: str) -> DataFrame:
     """Text is parsed once per row; a typed column stays a plain cast, so that filters on it reach the scan."""
     time = time_in(sheet, column)
-    is_typed = isinstance(sheet.schema[column].dataType, _TIME_TYPES)
-    return sheet.withColumn(name, time if is_typed else computed_once(time))
+    return sheet.withColumn(name, time if _is_typed(sheet, column) else computed_once(time))

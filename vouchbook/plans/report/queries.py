@@ -1,6 +1,7 @@
 """The standing queries of the referral report, each over the tables of a data folder.
 
-What a query writes on the way, such as its quarantine, goes to a new folder in the session's shared folder.
+What a query writes on the way, such as its quarantine, goes to a new folder in the session's shared folder. Queries
+that show only one step of the report leave the quarantine to the report itself.
 """
 
 from __future__ import annotations
@@ -51,9 +52,7 @@ def referral_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def xlsx_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid installations of 2022 and 2023 as XLSX, and return what the files hold."""
     selection = Selection(date(2022, 1, 1), date(2023, 12, 31), installs=["si"])
-    output = new_folder(spark, "export")
-    sheet = spread(_sheet(spark, data_dir))
-    return referrals.export_referrals(sheet, selection, f"{output}/detail", quarantine=f"{output}/quarantine")
+    return referrals.export_referrals(spread(_sheet(spark, data_dir)), selection, new_folder(spark, "export"))
 
 
 def saved_report_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +64,7 @@ def saved_report_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the download of every saved request that asks for one, and return the manifest."""
     sheet, requests = spread(_sheet(spark, data_dir)), read_table(spark, data_dir, "report_requests")
-    output = new_folder(spark, "saved-exports")
-    return saved.saved_exports(sheet, requests, f"{output}/downloads", quarantine=f"{output}/quarantine")
+    return saved.saved_exports(sheet, requests, new_folder(spark, "saved-exports"))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +138,7 @@ def filter_site_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referrer of every row in the default range: what the ranking counts."""
-    return referrals.referral_detail(_sheet(spark, data_dir)).select(REFERRER)
+    return referrals.referral_detail(_sheet(spark, data_dir), quarantine=False).select(REFERRER)
 
 
 def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +148,7 @@ def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_referral_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the count filter for active referrals, with the number of referrers behind each."""
-    active = referrals.referral_detail(_sheet(spark, data_dir), Selection(statuses=["activa"]))
+    active = referrals.referral_detail(_sheet(spark, data_dir), Selection(statuses=["activa"]), quarantine=False)
     return ranking.count_distribution(ranking.count_by(active))
 
 
@@ -185,4 +183,4 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.admit(_sheet(spark, data_dir))
+    return normalize.admit(_sheet(spark, data_dir), quarantine=False)

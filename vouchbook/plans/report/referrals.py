@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.dates import midnight
 from vouchbook.operators.filters import Selection, filter_date_range, select_referrals
-from vouchbook.operators.normalize import admit, dated_rows
+from vouchbook.operators.normalize import Quarantine, admit, dated_rows
 from vouchbook.operators.ranking import count_by, rank_referrers
 from vouchbook.schema import CREATED, as_sheet, with_workbook_headers
-from vouchbook.sources.xlsx import read_export, write_workbooks
-from vouchbook.sources.xlsx.writer import Mode
+from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import publishing
+from vouchbook.sources.xlsx import read_export
+from vouchbook.sources.xlsx.writer import Mode, StagedExport
 
 
 def referral_detail(
-    sheet: DataFrame, selection: Selection = Selection(), *, quarantine: str | None = None, strict: bool = False
+    sheet: DataFrame, selection: Selection = Selection(), *, quarantine: Quarantine = True, strict: bool = False
 ) -> DataFrame:
     """The normalized rows that pass the selection, with every column and with repeats."""
     return select_referrals(admit(sheet, quarantine=quarantine, strict=strict), selection)
@@ -31,7 +33,7 @@ def top_referrers(
     selection: Selection = Selection(),
     *,
     limit: int | None = None,
-    quarantine: str | None = None,
+    quarantine: Quarantine = True,
     strict: bool = False,
 ) -> DataFrame:
     """Each referrer's name, number of selected rows (``cuenta``) and ``place``, in order of place."""
@@ -49,10 +51,17 @@ def export_referrals(
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the detail rows as XLSX files under the workbook headers, and return a lazy reading of the whole folder."""
-    detail = with_workbook_headers(referral_detail(sheet, selection, quarantine=quarantine, strict=strict))
-    write_workbooks(detail, folder, mode, export_id=export_id)
-    return as_sheet(read_export(sheet.sparkSession, folder).table(detail.schema))
+    """Write the detail rows under the workbook headers as ``write_workbooks`` does; return a lazy reading of the folder.
+
+    The quarantine is published with the files: in the export's own subfolder, unless another place is given.
+    """
+    spark = sheet.sparkSession
+    with publishing() as publication:
+        export = StagedExport(publication, Location(spark, folder), mode, export_id)
+        set_aside = publication.stage(Location(spark, quarantine)) if quarantine else export.staged / "quarantine"
+        detail = with_workbook_headers(select_referrals(admit(sheet, quarantine=set_aside, strict=strict), selection))
+        export.write(detail)
+    return as_sheet(read_export(spark, folder).table(detail.schema))
 
 
 def whole_days(sheet: DataFrame, start: date, end: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Answering all saved selections with one pass over the referrals.
+"""Answering all saved selections at once, at a cost in scans that does not depend on their number.
 
 A request has a ``request_id``, a ``start_date`` and ``end_date``, the lists ``statuses``, ``installs``,
 ``site_states`` and ``cuentas``, and ``wants_export``. They mean what the fields of a ``Selection`` mean.
@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of
 from vouchbook.functions.dates import day_of, day_start
-from vouchbook.operators.normalize import admit
-from vouchbook.operators.ranking import count_by, with_place_within
+from vouchbook.operators.normalize import Quarantine, admit
+from vouchbook.operators.ranking import with_place_within
 from vouchbook.schema import (
     COUNT,
     CREATED,
+    FACETS,
     HEADERS,
     INSTALL_VALID,
     REFERRAL_ID,
+    REFERRER,
     SITE_STATE,
     STATUS,
     with_workbook_headers,
 )
-from vouchbook.sources.xlsx import read_export, write_workbooks
+from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import publishing
+from vouchbook.sources.xlsx import read_export
+from vouchbook.sources.xlsx.writer import stage_subfolders
 from vouchbook.workspace import materialize
 
 REQUEST_ID = "request_id"
@@ -31,9 +36,16 @@ REQUEST_ID = "request_id"
 _LIST_OF_FACET = {STATUS: "statuses", INSTALL_VALID: "installs", SITE_STATE: "site_states"}
 
 
-def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: str | None = None) -> DataFrame:
-    """The referrer ranking of every request."""
-    counts = count_by(match_requests(admit(sheet, quarantine=quarantine), requests), within=[REQUEST_ID])
+def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: Quarantine = True) -> DataFrame:
+    """The referrer ranking of every request. ``quarantine`` is that of ``admit``.
+
+    Rows are counted before they meet the requests, by all that a request can tell apart. Of the time, that is the day
+    and whether it is past midnight.
+    """
+    coarse_time = F.least(CREATED, day_start(CREATED) + F.expr("INTERVAL 1 MICROSECOND")).alias(CREATED)
+    tallies = materialize(admit(sheet, quarantine=quarantine).groupBy(REFERRER, *FACETS, coarse_time).count())
+    named = match_requests(tallies, requests).where(F.col(REFERRER).isNotNull())
+    counts = named.groupBy(REQUEST_ID, REFERRER).agg(F.sum("count").alias(COUNT))
     chosen = (
         counts.join(requests.select(REQUEST_ID, F.sort_array("cuentas").alias("cuentas")), REQUEST_ID)
         .where(_is_chosen(F.col(COUNT), F.col("cuentas")))
@@ -43,25 +55,22 @@ def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: str | N
 
 
 def saved_exports(sheet: DataFrame, requests: DataFrame, folder: str, *, quarantine: str | None = None) -> DataFrame:
-    """Write each request that wants an export to ``folder/request_ID``, replacing earlier downloads.
+    """Write each request that wants an export to ``folder/request_ID``. The folder replaces that of an earlier run.
 
-    Returns a manifest that is taken from the written files: per request, its rows, referrals and first and last day.
+    The quarantine is published with it, as ``folder/quarantine`` unless another place is given. Returns a manifest that
+    is taken from the written files: per request, its rows, referrals and first and last day.
     """
+    spark, wanted = sheet.sparkSession, requests.where("wants_export")
     subfolder = F.concat(F.lit("request_"), REQUEST_ID).alias("_subfolder")
-    wanted = requests.where("wants_export")
-    rows = with_workbook_headers(match_requests(admit(sheet, quarantine=quarantine), wanted))
-    write_workbooks(
-        rows.select("*", subfolder).drop(REQUEST_ID),
-        folder,
-        "overwrite",
-        subfolder_column="_subfolder",
-        # One name per download, so that a request without rows gets its folder too.
-        subfolders=[name for (name,) in wanted.select(subfolder).collect()],
-    )
+    with publishing() as publication:
+        staged = publication.stage(Location(spark, folder))
+        set_aside = publication.stage(Location(spark, quarantine)) if quarantine else staged / "quarantine"
+        rows = with_workbook_headers(match_requests(admit(sheet, quarantine=set_aside), wanted))
+        stage_subfolders(rows.select("*", subfolder).drop(REQUEST_ID), staged, wanted.select(subfolder))
 
     schema = rows.select(REFERRAL_ID, HEADERS[CREATED]).schema
     written = (
-        read_export(sheet.sparkSession, folder)
+        read_export(spark, folder, schema.names)
         .table(schema, lineage=True)
         .groupBy(F.substring_index("_source_file", "/", 1).alias("_subfolder"))
         .agg(

@@ -19,7 +19,7 @@ from vouchbook.operators.ranking import count_by, leaders
 from vouchbook.operators.timelines import Timelines, following, previous, sum_before
 from vouchbook.operators.versions import drop_copies, newer_versions
 from vouchbook.schema import ACTIVE, REFERRAL_ID, REFERRER, SHEET_COLUMNS, STATUS, as_sheet
-from vouchbook.sources.batches import BatchFolder
+from vouchbook.sources.batches import BatchFolder, Table, id_ranges
 
 VERSION = ("changed_at", "change_id")
 CHANGE_COLUMNS = (REFERRAL_ID, *VERSION, "is_deleted")
@@ -39,33 +39,32 @@ def as_first_states(sheet: DataFrame) -> DataFrame:
 class RecordStore:
     """One current, normalized row per referral.
 
-    A merge writes only the records that it changes. Deleted records stay as markers, so that an older edit that
-    arrives late cannot revive them.
+    Records are partitioned in ranges of ``ids_per_range`` ids, which must stay the same for the life of a store. A
+    merge reads only the ranges that it touches and writes only the records that it changes. Deleted records stay as
+    markers, so that an older edit that arrives late cannot revive them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = 2**16):
         self._folder = BatchFolder(spark, path)
+        self._records = Table("records", [REFERRAL_ID], id_ranges(REFERRAL_ID, ids_per_range))
 
     def initialize(self, sheet: DataFrame) -> None:
         """Store each referral of the sheet once, unless the store has been started already."""
-        if not self._folder.has_table("records"):
+        if not self._folder.has_table(self._records):
             with self._folder.new_batch("initial") as batch:
-                batch.upsert("records", drop_copies(_normalized(as_first_states(sheet)), REFERRAL_ID), [REFERRAL_ID])
+                batch.write(self._records, drop_copies(_normalized(as_first_states(sheet)), REFERRAL_ID))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. Merging a change again therefore has no effect."""
-        winners = newer_versions(_normalized(changes), self._records(only=changes), REFERRAL_ID, VERSION)
+        stored = self._folder.read_keys(self._records, changes)
         with self._folder.new_batch("changes") as batch:
-            batch.upsert("records", winners, [REFERRAL_ID])
+            batch.write(self._records, newer_versions(_normalized(changes), stored, REFERRAL_ID, VERSION))
 
     def referrals(self) -> DataFrame:
         """The live records, each with the ``last_change_id`` that shaped it. A malformed date is null."""
-        live = self._records().where(~F.col("is_deleted"))
+        live = self._folder.read(self._records).where(~F.col("is_deleted"))
         return live.select(REFERRAL_ID, *SHEET_COLUMNS, F.col("change_id").alias("last_change_id"))
 
-    def _records(self, only: DataFrame | None = None) -> DataFrame:
-        return self._folder.read_current("records", [REFERRAL_ID], only=only)
-
 
 def status_history(sheet: DataFrame, changes: DataFrame) -> DataFrame:
     """Each referral's periods of one subscription status, numbered from 1.

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchbook.functions.dates import month_of
-from vouchbook.operators.filters import filter_date_range
-from vouchbook.operators.normalize import for_quarantine, normalize
+from vouchbook.operators.filters import MONTH_OF
+from vouchbook.operators.normalize import REASON, for_quarantine, malformed_rows, normalize, repair_dates
 from vouchbook.schema import CREATED, INSTALLED, REFERRAL_ID, as_sheet
-from vouchbook.sources.batches import BatchFolder
+from vouchbook.sources.batches import BatchFolder, Table
 
 MONTH = "created_month"
+REFERRALS = Table("referrals", partition_by=f"trunc(date({CREATED}), 'month')", partition_column=MONTH)
+QUARANTINE = Table("quarantine")
+
+
+def stored_referrals(folder: BatchFolder) -> DataFrame:
+    """A folder's referrals with their ``created_month``, marked so that every date range opens only its own months."""
+    return folder.read(REFERRALS).withMetadata(MONTH, {MONTH_OF: CREATED})
 
 
 class DeliveryStore:
@@ -24,27 +28,34 @@ class DeliveryStore:
 
     def load(self, delivery_name: str, table: DataFrame) -> None:
         """Add a delivery, unless one of this name was loaded before. Late rows are added to their creation month."""
-        sheet = as_sheet(table)
-        if delivery_name in self._folder.names():
+        sheet, name = as_sheet(table), f"delivery-{delivery_name}"
+        if self._folder.has_batch(name):
             return
-        # Rebalancing gives each month few files, and still splits a large month over many tasks.
-        rows = normalize(sheet).withColumn(MONTH, month_of(CREATED)).hint("rebalance", MONTH)
-        with self._folder.new_batch(delivery_name) as batch:
-            batch.append("referrals", rows, partition_by=[MONTH])
-            batch.append("quarantine", for_quarantine(sheet))
+        with self._folder.new_batch(name) as batch:
+            batch.write(REFERRALS, normalize(sheet))
+            batch.write(QUARANTINE, for_quarantine(sheet))
+
+    def replay_quarantine(self) -> None:
+        """Store the quarantined rows whose dates were merely written in another format; the others stay as they are.
+
+        Rows join the table and leave the quarantine in one batch, so a replay can be stopped or repeated at will.
+        """
+        held = self.quarantine()
+        restored = normalize(repair_dates(held.drop(REASON)))
+        if restored.isEmpty():
+            return
+        beyond_repair = malformed_rows(repair_dates(held.withColumn("_as_held", F.struct("*")))).select("_as_held.*")
+        with self._folder.new_batch("replay") as batch:
+            batch.write(REFERRALS, restored)
+            batch.replace(QUARANTINE, beyond_repair)
 
     def referrals(self) -> DataFrame:
         """All stored rows with their ``created_month``, which is null for undated ones."""
-        return self._folder.read("referrals")
-
-    def referrals_between(self, start: date, end: date, *, whole_end_day: bool = False) -> DataFrame:
-        """The rows of a date range, read without opening the files of other months."""
-        months = self.referrals().where(F.col(MONTH).between(month_of(F.lit(start)), month_of(F.lit(end))))
-        return filter_date_range(months, CREATED, start, end, whole_end_day=whole_end_day)
+        return stored_referrals(self._folder)
 
     def quarantine(self) -> DataFrame:
         """The rows with a malformed date, with the reason."""
-        return self._folder.read("quarantine")
+        return self._folder.read(QUARANTINE)
 
     def monthly_summary(self) -> DataFrame:
         """What the store holds for each creation month."""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchbook.functions.dates import midnight
+from vouchbook.operators.skew import lookup
 from vouchbook.plans.store import changes
 from vouchbook.plans.store.deliveries import DeliveryStore
 from vouchbook.plans.store.lookups import refresh_lookups
-from vouchbook.schema import FACETS, REFERRAL_ID
+from vouchbook.schema import DATE_COLUMNS, FACETS, REFERRAL_ID
 from vouchbook.sources.tables import in_arrival_batches, read_table, read_tables
 from vouchbook.workspace import materialize, new_folder
 
@@ -33,6 +34,33 @@ def referral_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.monthly_summary()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sheet, restore the quarantined rows whose dates can be repaired, and say what became of each referral.
+
+    The replay runs twice, as after a stop.
+    """
+    store = DeliveryStore(spark, new_folder(spark, "deliveries"))
+    store.load("sheet", read_table(spark, data_dir, "referrals"))
+    held_at_first = store.quarantine().select(REFERRAL_ID).distinct()
+    store.replay_quarantine()
+    store.replay_quarantine()
+
+    stored = store.referrals().select(REFERRAL_ID, *DATE_COLUMNS, F.lit(True).alias("is_stored"))
+    held = store.quarantine().select(REFERRAL_ID, F.lit(False).alias("is_stored"))
+    n_quarantined = F.count_if(~F.col("is_stored"))
+    return (
+        lookup(stored, held_at_first, REFERRAL_ID, "left_semi")
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(REFERRAL_ID)
+        .agg(
+            F.when(n_quarantined > 0, "quarantined").otherwise("restored").alias("outcome"),
+            F.count_if("is_stored").alias("n_stored"),
+            n_quarantined.alias("n_quarantined"),
+            *(F.max(column).alias(column) for column in DATE_COLUMNS),
+        )
+    )
+
+
 def referral_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sheet, merge in the feed of changes batch by batch, and return the current records."""
     sheet, feed = read_tables(spark, data_dir, "referrals", "referral_changes")

@@ -14,6 +14,7 @@ from vouchbook.operators.filters import Selection
 from vouchbook.operators.normalize import parse_dates
 from vouchbook.operators.skew import spread
 from vouchbook.plans.uploads.diff import version_diff
+from vouchbook.plans.uploads.downloads import read_downloads, write_downloads
 from vouchbook.plans.uploads.report import export_detail, run_report
 from vouchbook.plans.uploads.stores import LatestWorkbookStore, WorkbookStore
 from vouchbook.schema import REFERRAL_ID, SHEET_COLUMNS
@@ -41,6 +42,13 @@ def workbook_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def per_workbook_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each usable upload a download of its own default range, and return every cell that the files hold."""
+    output = new_folder(spark, "workbook-downloads")
+    write_downloads(_uploads(spark, data_dir), Selection(), output)
+    return read_downloads(spark, output)
+
+
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads into a new store, and return its load log."""
     store = WorkbookStore(spark, new_folder(spark, "workbook-store"))
@@ -63,7 +71,7 @@ def workbook_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload, the required headers that it lacks and the further ones that it has."""
-    return Workbooks.of(_uploads(spark, data_dir)).files().drop("uploaded_at", "error")
+    return Workbooks.of(_uploads(spark, data_dir), wanted=()).files().drop("uploaded_at", "error")
 
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The referral report straight from uploaded workbooks."""
+"""The referral report straight from uploaded workbooks.
+
+Each job writes one output folder, which appears whole or not at all and replaces that of an earlier run.
+"""
 
 from __future__ import annotations
 
@@ -9,47 +12,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.operators.filters import Selection, select_referrals
-from vouchbook.operators.normalize import admit
 from vouchbook.operators.profiling import date_bounds, facet_values
 from vouchbook.operators.ranking import count_by, count_distribution, rank_referrers
+from vouchbook.plans.uploads.intake import Intake
 from vouchbook.schema import SHEET_COLUMNS, with_workbook_headers
-from vouchbook.sources.xlsx import OTHER_CELLS, Workbooks, write_workbooks
-from vouchbook.workspace import materialize
+from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import publishing
+from vouchbook.sources.xlsx import OTHER_CELLS, TooManyColumnsError
+from vouchbook.sources.xlsx.writer import stage_workbooks
+from vouchbook.workspace import materialize, materialize_measured, run_together
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Report:
-    """The ranking in order of place, and whether any row had a creation date to report on."""
+    """The ranking in order of place, whether any row had a creation date, and why there is no download, if so."""
 
     ranking: DataFrame
     has_valid_dates: bool
+    export_problem: str | None = None
 
 
 def run_report(uploads: DataFrame, selection: Selection, output: str, *, strict: bool = False) -> Report:
-    """Run the whole report, unpacking each workbook once, and write it to the new folder ``output``.
+    """Run the whole report, unpacking each workbook and parsing each date once.
 
     Besides what ``export_detail`` writes, the folder gets Parquet tables of what can be chosen (``facet_values`` and
     ``date_bounds`` before any filter, ``referral_counts`` after the row filters) and the ``ranking``, whose files are
-    in order of place.
+    in order of place. If the uploads fill more columns than a sheet has, only the download is left out.
     """
-    workbooks = Workbooks.of(uploads).materialized()
-    referrals = _admit(workbooks, output, strict)
-
-    facet_values(workbooks.usable().rows()).write.parquet(f"{output}/facet_values")
-    checked = date_bounds(referrals).withColumn("has_valid_dates", F.col("min_date").isNotNull())
-    bounds = materialize(checked, f"{output}/date_bounds").first()
-    if not bounds.has_valid_dates:
-        _log.warning("The dates are not valid: no row has a creation date, so the report in %s is empty.", output)
-
-    detail = select_referrals(referrals, replace(selection, end=selection.end or bounds.end_date))
-    _export(detail, workbooks, output)
-    counts = materialize(count_by(detail))
-    count_distribution(counts).write.parquet(f"{output}/referral_counts")
-    ranking = rank_referrers(counts, selection.counts)
-    ranking.write.parquet(f"{output}/ranking")
-    return Report(ranking, bounds.has_valid_dates)
+    with publishing() as publication:
+        staged, intake = publication.stage(Location(uploads.sparkSession, output)), Intake.of(uploads)
+        referrals = intake.admit(staged, strict)
+        checked = date_bounds(referrals).withColumn("has_valid_dates", F.col("min_date").isNotNull())
+        last_day = materialize_measured(checked, str(staged / "date_bounds"), last=F.max("end_date"))[1]["last"]
+        if not last_day:
+            _log.warning("The dates are not valid: no row has a creation date, so the report in %s is empty.", output)
+        detail = select_referrals(referrals, replace(selection, end=selection.end or last_day))
+
+        def write_ranking() -> DataFrame:
+            counts = materialize(count_by(detail))
+            count_distribution(counts).write.parquet(str(staged / "referral_counts"))
+            ranked = rank_referrers(counts, selection.counts)
+            ranked.write.parquet(str(staged / "ranking"))
+            return ranked
+
+        def write_download() -> str | None:
+            try:
+                _export(detail, intake, staged)
+            except TooManyColumnsError as error:
+                _log.error("The report in %s has no download. %s", output, error)
+                return str(error)
+            return None
+
+        def write_choices() -> None:
+            facet_values(intake.rows).write.parquet(str(staged / "facet_values"))
+
+        ranking, problem, _ = run_together(uploads.sparkSession, write_ranking, write_download, write_choices)
+    return Report(ranking, bool(last_day), problem)
 
 
 def export_detail(uploads: DataFrame, selection: Selection, output: str, *, strict: bool = False) -> None:
@@ -57,15 +77,16 @@ def export_detail(uploads: DataFrame, selection: Selection, output: str, *, stri
 
     What was left out is listed in the Parquet tables ``unusable_files`` and ``quarantine`` beside it.
     """
-    workbooks = Workbooks.of(uploads).materialized()
-    _export(select_referrals(_admit(workbooks, output, strict), selection), workbooks, output)
-
-
-def _admit(workbooks: Workbooks, output: str, strict: bool) -> DataFrame:
-    workbooks.unusable_files().write.parquet(f"{output}/unusable_files")
-    return admit(workbooks.usable().rows(), quarantine=f"{output}/quarantine", strict=strict)
+    with publishing() as publication:
+        staged, intake = publication.stage(Location(uploads.sparkSession, output)), Intake.of(uploads)
+        _export(select_referrals(intake.admit(staged, strict), selection), intake, staged)
 
 
-def _export(detail: DataFrame, workbooks: Workbooks, output: str) -> None:
+def _export(detail: DataFrame, intake: Intake, staged: Location) -> None:
+    """A stray cell far to the right brings thousands of empty columns. If not all fit, those without a value go."""
+    try:
+        headers = intake.workbooks.usable().extra_headers()
+    except TooManyColumnsError:
+        headers = intake.workbooks.usable().extra_headers(among=detail.select(F.explode(F.map_keys(OTHER_CELLS))))
     rows = with_workbook_headers(detail.select(*SHEET_COLUMNS, OTHER_CELLS))
-    write_workbooks(rows, f"{output}/detail", extra_headers=workbooks.usable().extra_headers())
+    stage_workbooks(rows, staged / "detail", extra_headers=headers)

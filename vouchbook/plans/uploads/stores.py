@@ -7,51 +7,74 @@ from pyspark.sql import functions as F
 
 from vouchbook.operators.normalize import for_quarantine, normalize
 from vouchbook.operators.versions import latest_versions, newer_versions
+from vouchbook.plans.store.deliveries import QUARANTINE, REFERRALS, stored_referrals
+from vouchbook.plans.uploads.intake import Intake
 from vouchbook.schema import CREATED
-from vouchbook.sources.batches import BatchFolder
-from vouchbook.sources.xlsx import Workbooks
-from vouchbook.workspace import materialize
+from vouchbook.sources.batches import BatchFolder, Table
+from vouchbook.sources.xlsx.uploads import LISTING_COLUMNS, list_uploads, load_uploads
+from vouchbook.workspace import materialize, run_together
 
 _VERSION = ("uploaded_at", "workbook_id")
+_LOAD_LOG, _SEEN_FILES, _UNUSABLE_FILES = Table("load_log"), Table("seen_files"), Table("unusable_files")
+_SHEETS, _VERSIONS = Table("sheets", ["file_name"]), Table("versions", ["file_name"])
 
 
 class WorkbookStore:
-    """The rows of every usable upload, re-uploads included, with a quarantine and a load log."""
+    """The rows of every usable upload by creation month, re-uploads included, with a quarantine and a load log."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = BatchFolder(spark, path)
 
+    def ingest_folder(self, folder: str) -> None:
+        """Load what is new below a folder, however it is named or dated, and new versions of known files.
+
+        Only files whose name, time or size has not been seen are opened. If their content turns out to be known under
+        that name, they add nothing.
+        """
+        listing = list_uploads(self._spark, folder)
+        if self._folder.has_table(_SEEN_FILES):
+            listing = materialize(listing.join(self._folder.read(_SEEN_FILES), list(LISTING_COLUMNS), "left_anti"))
+            if listing.isEmpty():
+                return
+        self.ingest(load_uploads(listing, folder))
+        with self._folder.new_batch("listing") as batch:
+            batch.write(_SEEN_FILES, listing)
+
     def ingest(self, uploads: DataFrame) -> None:
         """Load the uploads that are not in the log yet. Rows, quarantine and log change together or not at all."""
-        if self._folder.has_table("load_log"):
+        if self._folder.has_table(_LOAD_LOG):
             pending = materialize(uploads.select("workbook_id").join(self.load_log(), "workbook_id", "left_anti"))
             if pending.isEmpty():
                 return
             uploads = uploads.join(pending, "workbook_id", "left_semi")
-        workbooks = Workbooks.of(uploads).materialized()
-        rows = workbooks.usable().rows()
+        intake = Intake.of(uploads)
         with self._folder.new_batch("uploads") as batch:
-            stored = batch.append("referrals", normalize(rows))
-            quarantined = batch.append("quarantine", for_quarantine(rows))
-            batch.append("load_log", _load_log(workbooks.files(), stored, quarantined))
+            stored, quarantined = run_together(
+                uploads.sparkSession,
+                lambda: batch.write(REFERRALS, normalize(intake.rows)),
+                lambda: batch.write(QUARANTINE, for_quarantine(intake.rows)),
+            )
+            batch.write(_LOAD_LOG, _load_log(intake.workbooks.files(), stored, quarantined))
 
     def referrals(self) -> DataFrame:
-        """The normalized rows, each with its workbook, its sheet row and its cells under further headers."""
-        return self._folder.read("referrals")
+        """The normalized rows, each with its workbook, sheet row, cells under further headers and ``created_month``."""
+        return stored_referrals(self._folder)
 
     def quarantine(self) -> DataFrame:
         """The rows with a malformed date, with the reason."""
-        return self._folder.read("quarantine")
+        return self._folder.read(QUARANTINE)
 
     def load_log(self) -> DataFrame:
         """One row per upload: its ``outcome``, why it was not usable, or how many of its rows went where."""
-        return self._folder.read("load_log")
+        return self._folder.read(_LOAD_LOG)
 
 
 class LatestWorkbookStore:
     """The rows of each file name's newest usable upload, whatever order the uploads arrive in.
 
-    A file's rows are stored together with its row 1, which records the version even when the sheet has no data.
+    A file's rows are stored together with its row 1, which replaces the earlier ones even when the sheet has no data.
+    A refresh reads only the small table of versions, never the stored rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,37 +82,34 @@ class LatestWorkbookStore:
 
     def refresh(self, batch_name: str, uploads: DataFrame) -> None:
         """Replace the rows of every file of which the batch has a newer version. A known batch is skipped."""
-        if batch_name in self._folder.names():
+        if self._folder.has_batch(batch_name):
             return
-        workbooks = Workbooks.of(uploads).materialized()
-        rows = workbooks.usable().rows()
-        winners = self._winners(workbooks.usable().files().select("file_name", *_VERSION))
-        content = normalize(rows).join(winners, "workbook_id", "left_semi")
-        sheets = content.unionByName(winners.withColumn("sheet_row", F.lit(1)), allowMissingColumns=True)
+        intake = Intake.of(uploads)
+        offered = intake.workbooks.usable().files().select("file_name", *_VERSION)
         with self._folder.new_batch(batch_name) as batch:
-            batch.upsert("sheets", sheets, ["file_name"])
-            batch.append("quarantine", for_quarantine(rows))
-            batch.append("unusable_files", workbooks.unusable_files())
+            winners = batch.write(_VERSIONS, self._winners(offered))
+            content = normalize(intake.rows).join(winners, "workbook_id", "left_semi")
+            first_rows = winners.withColumn("sheet_row", F.lit(1))
+            batch.write(_SHEETS, content.unionByName(first_rows, allowMissingColumns=True))
+            batch.write(QUARANTINE, for_quarantine(intake.rows))
+            batch.write(_UNUSABLE_FILES, intake.workbooks.unusable_files())
 
     def referrals(self) -> DataFrame:
         """The normalized rows of the current versions."""
-        return self._sheets().where(F.col("sheet_row") > 1)
+        return self._folder.read(_SHEETS).where(F.col("sheet_row") > 1)
 
     def quarantine(self) -> DataFrame:
         """The rows with a malformed date in any version, with the reason."""
-        return self._folder.read("quarantine")
+        return self._folder.read(QUARANTINE)
 
     def unusable_files(self) -> DataFrame:
         """The uploads that replaced nothing because they do not open or lack required headers."""
-        return self._folder.read("unusable_files")
-
-    def _sheets(self) -> DataFrame:
-        return self._folder.read_current("sheets", ["file_name"])
+        return self._folder.read(_UNUSABLE_FILES)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        if not self._folder.has_table("sheets"):
-            return latest_versions(versions, "file_name", _VERSION)
-        return newer_versions(versions, self._sheets().where(F.col("sheet_row") == 1), "file_name", _VERSION)
+    def _winners(self, offered: DataFrame) -> DataFrame:
+        if not self._folder.has_table(_VERSIONS):
+            return latest_versions(offered, "file_name", _VERSION)
+        return newer_versions(offered, self._folder.read_keys(_VERSIONS, offered), "file_name", _VERSION)
 
 
 def _load_log(files: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:

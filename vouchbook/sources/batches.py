@@ -1,18 +1,20 @@
 """Parquet tables that change by whole batches.
 
-A batch writes its part of every table in a staging folder and is published by one rename, as
-``stored_batch=NUMBER-NAME/stored_table=TABLE``. Readers therefore see all of a batch or none of it, a stopped job
-leaves the tables as they were, and a batch that is offered again is recognised by its name. One job at a time may
-write to a folder.
+A batch writes its part of every table in a staging folder and is published by one rename, as ``stored_batch=NUMBER``.
+Readers therefore see all of a batch or none of it, and a stopped job leaves the tables as they were. Each batch says
+which parts make up each partition from then on, so nobody has to list the history. One job at a time may write.
 """
 
 from __future__ import annotations
 
+import bisect
+import copy
 import json
-import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,97 +23,156 @@ from pyspark.sql.types import StructType
 from vouchbook.functions.columns import all_of, column_named
 from vouchbook.sources.files import Location
 
-# A keyed table is written in full again after this many batches of changes, which bounds the cost of reading it.
-MAX_PENDING_CHANGES = 8
+# So many parts of one generation in a partition are merged into one of the next. After n batches, a partition has at
+# most MERGE_AT * log(n) parts, and each row has been rewritten log(n) times.
+MERGE_AT = 8
+BUCKET = "stored_bucket"
 
-_BATCH, _TABLE = "stored_batch", "stored_table"
-_SCHEMA_FILE = "_schema.json"
+_PART, _STATE_FILE, _NULL_FOLDER = "stored_part", "_state.json", "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table that is appended to or, if it has ``keys``, in which later rows replace the earlier ones of their key.
+
+    ``partition_by`` is SQL for a number or a date, which is added as ``partition_column``; keys must determine it.
+    """
+
+    name: str
+    keys: Sequence[str] = ()
+    partition_by: str | None = None
+    partition_column: str = BUCKET
+
+
+def id_ranges(column: str, width: int = 2**16, buckets: int = 1024) -> str:
+    """A partitioning that keeps neighbouring ids together, in a bounded number of partitions however sparse they are."""
+    return f"pmod({column} div {width}, {buckets})"
 
 
 class BatchFolder:
-    """A folder of tables that are either appended to, or keyed so that later rows replace earlier ones."""
+    """A folder of tables."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = Location(spark, path)
 
-    def names(self) -> list[str]:
-        """The names of the published batches, oldest first."""
-        return [folder.split("-", 1)[1] for folder in self._root.find(f"{_BATCH}=*")]
+    def has_table(self, table: Table) -> bool:
+        return table.name in self._state()["tables"]
+
+    def has_batch(self, name: str) -> bool:
+        """Whether a batch of this name was published."""
+        return name == self._state()["name"] or (self._root / f"_names/{name}").exists()
 
     @contextmanager
     def new_batch(self, name: str) -> Iterator[Batch]:
-        """Collect writes and publish them together, unless the block fails."""
-        if not re.fullmatch(r"[\w.-]+", name):
+        """Collect writes, at most one per table, and publish them together unless the block fails."""
+        if not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', not {name!r}.")
-        target = self._root / f"{_BATCH}={len(self.names()):09d}-{name}"
+        state = self._state()
+        if state["name"]:
+            (self._root / f"_names/{state['name']}").make_folder()
+        state |= {"number": state["number"] + 1, "name": name}
         with self._root.staging() as staging:
-            yield Batch(self, staging / "batch")
-            (staging / "batch").move_to(target)
-
-    def read(self, table: str) -> DataFrame:
-        """All rows that were appended to a table."""
-        return self._scan(table, self._parts(table)).drop(_BATCH)
-
-    def read_current(self, table: str, keys: Sequence[str], *, only: DataFrame | None = None) -> DataFrame:
-        """A keyed table: each key's rows from the last batch that wrote the key, optionally ``only`` for some keys."""
-        current = self._scan(table, self._parts(table)[-1:])
-        if pending := self.pending_changes(table):
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc(_BATCH))
-            changes = self._scan(table, pending)
-            newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
-            current = _replace(current, newest, changes, keys)
-        return (current if only is None else _match(current, only, keys, "left_semi")).drop(_BATCH)
-
-    def pending_changes(self, table: str) -> list[str]:
-        """The parts of a keyed table that were written since it was last written in full."""
-        last_full = posixpath.dirname(max(self._parts(table), default=""))
-        return [part for part in self._parts(f"{table}.changes") if posixpath.dirname(part) > last_full]
-
-    def has_table(self, table: str) -> bool:
-        return bool(self._parts(table))
-
-    def _parts(self, table: str) -> list[str]:
-        return self._root.find(f"{_BATCH}=*/{_TABLE}={table}")
-
-    def _scan(self, table: str, parts: list[str]) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"No batch has written the table {table!r} in {self._root}")
-        schema = StructType.fromJson(json.loads((self._root / f"{parts[-1]}/{_SCHEMA_FILE}").read_text()))
-        reader = self._spark.read.schema(schema.add(_BATCH, "string")).option("basePath", str(self._root))
-        rows = reader.parquet(*(f"{self._root}/{part}" for part in parts))
-        return rows.select(*map(column_named, schema.names))
+            yield Batch(self, staging / "batch", state)
+            (staging / f"batch/{_STATE_FILE}").write_text(json.dumps(state))
+            (staging / "batch").move_to(self._batch(state["number"]))
+
+    def read(self, table: Table, *, near: DataFrame | None = None) -> DataFrame:
+        """A table as it is now; with ``near``, only the partitions in which those rows would lie."""
+        if not (stored := self._state()["tables"].get(table.name)):
+            raise FileNotFoundError(f"No batch has written the table {table.name!r} in {self._root}")
+        if stored.pop("partition_by") != table.partition_by:
+            raise ValueError(f"The table {table.name!r} in {self._root} is not partitioned by {table.partition_by}")
+        if near is not None and table.partition_by:
+            values = near.selectExpr(f"coalesce(string({table.partition_by}), '{_NULL_FOLDER}')").distinct().collect()
+            wanted = {f"{table.partition_column}={value}" for (value,) in values}
+            stored["parts"] = {partition: parts for partition, parts in stored["parts"].items() if partition in wanted}
+        return self._rows(table, **stored)
+
+    def read_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What a keyed table holds for the keys of some rows, without opening other partitions."""
+        return _match(self.read(table, near=rows), rows, table.keys, "left_semi")
+
+    def _batch(self, number: int) -> Location:
+        return self._root / f"stored_batch={number}"
+
+    def _state(self) -> dict:
+        """The last batch's state. Batches are numbered without gaps, so a binary search finds it."""
+        beyond = 1
+        while self._batch(beyond).exists():
+            beyond *= 2
+        last = bisect.bisect(range(1, beyond), False, key=lambda number: not self._batch(number).exists())
+        first_state = {"number": 0, "name": None, "tables": {}}
+        return json.loads((self._batch(last) / _STATE_FILE).read_text()) if last else first_state
+
+    def _rows(self, table: Table, schema: dict, parts: dict[str, list]) -> DataFrame:
+        """Only the later parts of a keyed partition are ranked. Its first, by far the largest, is merely filtered."""
+        fields = StructType.fromJson(schema)
+
+        def scan(which: slice) -> DataFrame:
+            paths = [
+                f"{self._root}/stored_batch={number // 2}/{_part_folder(table, number)}/{partition}"
+                for partition, own in parts.items()
+                for number, _ in own[which]
+            ]
+            reader = self._spark.read.schema(copy.deepcopy(fields).add(_PART, "long"))
+            rows = reader.option("basePath", str(self._root)).parquet(*paths)
+            return rows.select(*map(column_named, fields.names), _PART)
+
+        if not table.keys or all(len(own) == 1 for own in parts.values()):
+            return scan(slice(None)).drop(_PART)
+        changes = scan(slice(1, None))
+        age = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc(_PART)))
+        newest = changes.withColumn(_PART, age).where(F.col(_PART) == 1)
+        return _match(scan(slice(1)), changes, table.keys, "left_anti").union(newest).drop(_PART)
 
 
 class Batch:
-    """The writes of one batch, invisible until it is published.
-
-    Each write returns its rows as written, for further writes of the same batch to build on.
-    """
-
-    def __init__(self, folder: BatchFolder, staging: Location):
-        self._folder = folder
-        self._staging = staging
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table. The schema is kept beside them, so that a table without rows can be read too."""
-        part = self._staging / f"{_TABLE}={table}"
-        rows.write.partitionBy(*partition_by).parquet(str(part))
-        (part / _SCHEMA_FILE).write_text(rows.schema.json())
-        return rows.sparkSession.read.schema(rows.schema).parquet(str(part))
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace all that a keyed table holds for the keys of these rows. Usually only the rows are written."""
-        if not self._folder.has_table(table):
-            return self.append(table, rows)
-        changes = self.append(f"{table}.changes", rows)
-        if len(self._folder.pending_changes(table)) >= MAX_PENDING_CHANGES:
-            self.append(table, _replace(self._folder.read_current(table, keys), changes, changes, keys))
-        return changes
-
-
-def _replace(rows: DataFrame, replacements: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _match(rows, changed, keys, "left_anti").unionByName(replacements)
+    """The writes of one batch, invisible until it is published."""
+
+    def __init__(self, folder: BatchFolder, staging: Location, state: dict):
+        self._folder, self._staging, self._number, self._tables = folder, staging, state["number"], state["tables"]
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as written, for further writes of the batch to build on."""
+        stored = self._tables.setdefault(table.name, {"parts": {}, "partition_by": table.partition_by})
+        parts = stored["parts"] = defaultdict(list, stored["parts"])
+        due = {partition: own[-MERGE_AT:] for partition, own in parts.items() if _is_due(own)}
+        if due:
+            self._write_part(table, self._folder._rows(table, stored["schema"], due), 2 * self._number)
+            for partition, ((_, generation), *_) in due.items():
+                parts[partition][-MERGE_AT:] = [(2 * self._number, generation + 1)]
+
+        if table.partition_by:
+            rows = rows.withColumn(table.partition_column, F.expr(table.partition_by))
+        folder = self._write_part(table, rows, 2 * self._number + 1)
+        for partition in folder.find(f"{table.partition_column}=*") if table.partition_by else [""]:
+            parts[partition].append((2 * self._number + 1, 0))
+        stored["schema"] = rows.schema.jsonValue()
+        return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table."""
+        self._tables.pop(table.name, None)
+        return self.write(table, rows)
+
+    def _write_part(self, table: Table, rows: DataFrame, number: int) -> Location:
+        folder = self._staging / _part_folder(table, number)
+        if table.partition_by:
+            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
+            rows.hint("rebalance", table.partition_column).write.partitionBy(table.partition_column).parquet(str(folder))
+        else:
+            rows.write.parquet(str(folder))
+        return folder
+
+
+def _part_folder(table: Table, number: int) -> str:
+    """Batch n holds part 2n, which merges older ones, and part 2n + 1 with its own rows."""
+    return f"stored_table={table.name}/{_PART}={number}"
+
+
+def _is_due(parts: list) -> bool:
+    return len(parts) >= MERGE_AT and len({generation for _, generation in parts[-MERGE_AT:]}) == 1
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STAGING = "_staging-"
+
 
 class Location:
     """A file or folder. As text, it is a full URI that means the same on every machine."""
@@ -29,9 +31,21 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._path.getParent().toString())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_vacant(self) -> bool:
+        """Whether there is nothing here, or an empty folder."""
+        return not self.exists() or not self._system.listStatusIterator(self._path).hasNext()
+
+    def count_files(self, pattern: str) -> int:
+        """How many names in this folder and its direct subfolders match a glob pattern."""
+        return sum(len(self._system.globStatus((self / f"{depth}{pattern}")._path) or ()) for depth in ("", "*/"))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern below this folder."""
         matches = self._system.globStatus((self / pattern)._path)
@@ -69,10 +83,14 @@ class Location:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Delete a file that this run wrote to its own staging folder."""
+        self._system.delete(self._path, False)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new folder below this one that readers ignore. It goes away with all that was not moved out of it."""
-        folder = (self / f"_staging-{uuid.uuid4().hex}").make_folder()
+        folder = (self / f"{STAGING}{uuid.uuid4().hex}").make_folder()
         try:
             yield folder
         finally:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAX_BATCH_BYTES = 64 * 2**30
+# By default Spark ignores a file that is dated over a week before the newest one, as moved and restored files are.
+_ANY_AGE = "3650000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +22,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = _MAX_BATCH_BYTES) -> DataFrame:
     """One table as a stream of its present and future files. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxFileAge", _ANY_AGE)
     # A stream takes a folder or a pattern but not a file; the braces make a pattern that fits either.
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -1,15 +1,16 @@
 """XLSX workbooks as a source and a sink. Files are unpacked and packed in tasks; all else is DataFrame work."""
 
+from vouchbook.sources.xlsx.cells import TooManyColumnsError
 from vouchbook.sources.xlsx.reader import OTHER_CELLS, Workbooks, read_export, read_workbooks
-from vouchbook.sources.xlsx.uploads import read_uploads, stream_uploads
+from vouchbook.sources.xlsx.uploads import read_uploads
 from vouchbook.sources.xlsx.writer import write_workbooks
 
 __all__ = [
     "OTHER_CELLS",
+    "TooManyColumnsError",
     "Workbooks",
     "read_export",
     "read_uploads",
     "read_workbooks",
-    "stream_uploads",
     "write_workbooks",
 ]

@@ -5,6 +5,7 @@ A cell is its opening, which holds the address, and its content. The helpers tak
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -24,6 +25,10 @@ _EXACT_DIGITS = 15
 _DAY_ZERO, _FIRST_SOUND_DAY = "TIMESTAMP_NTZ '1899-12-30'", "TIMESTAMP_NTZ '1900-03-01'"
 
 
+class TooManyColumnsError(ValueError):
+    """There are more columns than one sheet can hold."""
+
+
 def sheet_layout(schema: T.StructType, extra_headers: Sequence[str] = ()) -> tuple[list[str], Column]:
     """The headers of a sheet, and each row's XML. A column of cells as they were read fills the ``extra_headers``."""
     headers: list[str] = []
@@ -31,30 +36,39 @@ def sheet_layout(schema: T.StructType, extra_headers: Sequence[str] = ()) -> tup
     for field in schema:
         if field.dataType.simpleString() == CELLS_TYPE.simpleString():
             headers.extend(extra_headers)
-            contents.append(_contents_as_read(column_named(field.name), extra_headers))
+            cells = column_named(field.name)
+            contents.append(_contents_as_read(F.transform(_strings(extra_headers), lambda header: cells[header])))
         else:
             headers.append(field.name)
             contents.append(F.expr(f"array({_content(quoted(field.name), field.dataType)})"))
     if len(headers) > MAX_COLUMNS:
-        raise ValueError(f"A sheet holds at most {MAX_COLUMNS} columns, not {len(headers)}.")
-    openings = _strings(f'<c r="{column_letters(position)}{ROW_NUMBER}"' for position in range(len(headers)))
-    # A cell without content comes out null, and so is left out.
-    cells = F.zip_with(openings, F.concat(*contents), lambda opening, content: F.concat(opening, content))
-    return headers, F.array_join(cells, "")
-
-
-def _contents_as_read(cells: Column, headers: Sequence[str]) -> Column:
-    content = f"""cell -> CASE cell.kind
-        WHEN 'bigint' THEN {_content("bigint(cell.value)", T.LongType())}
-        WHEN 'double' THEN {_value("cell.value")}
-        WHEN 'boolean' THEN {_content("boolean(cell.value)", T.BooleanType())}
-        WHEN 'timestamp_ntz' THEN {_time("cell.value", TIME_STYLE)}
+        raise TooManyColumnsError(f"A sheet holds at most {MAX_COLUMNS} columns, not {len(headers)}.")
+    return headers, _row(F.concat(*contents), len(headers))
+
+
+def row_as_read(cells: Column) -> Column:
+    """The XML of a row from an array of its cells, each with its kind and text or null."""
+    return _row(_contents_as_read(cells), MAX_COLUMNS)
+
+
+def _row(contents: Column, max_width: int) -> Column:
+    """A cell without content comes out null, and so is left out."""
+    openings = _strings(f'<c r="{column_letters(position)}{ROW_NUMBER}"' for position in range(max_width))
+    return F.array_join(F.transform(contents, lambda content, position: F.concat(openings[position], content)), "")
+
+
+def _contents_as_read(cells: Column) -> Column:
+    content = f"""cell -> CASE
+        WHEN cell.kind IN ('bigint', 'double') THEN {_value("cell.value")}
+        WHEN cell.kind = 'boolean' THEN {_content("boolean(cell.value)", T.BooleanType())}
+        WHEN cell.kind = 'timestamp_ntz' THEN {_time("cell.value", TIME_STYLE)}
         ELSE {_text("cell.value")} END"""
-    return F.call_function("transform", F.transform(_strings(headers), lambda header: cells[header]), F.expr(content))
+    return F.call_function("transform", cells, F.expr(content))
 
 
 def _strings(texts: Iterable[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+    """An array literal from one call to the JVM, rather than from one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def _content(value: str, data_type: T.DataType) -> str:

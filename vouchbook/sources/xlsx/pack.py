@@ -25,9 +25,8 @@ ROW_NUMBER = "<>"
 TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 TIME_STYLE, DATE_STYLE = 1, 2
+HASH_MODULUS = 2**63
 
-# A file is closed early at this much XML, so that long texts cannot make it too large to open.
-_MAX_SHEET_BYTES = 256 * 2**20
 # Characters that XML forbids, and underscores that would be mistaken for the start of their escapes.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
@@ -75,31 +74,48 @@ _FIXED_PARTS = {
 
 @dataclass(frozen=True)
 class Packer:
-    """Writes the workbooks of one export below a folder, each under a name that no other attempt uses."""
+    """Writes the workbooks of one export below a folder, each under a name that no other attempt uses.
+
+    Without ``headers``, the rows must bring their own. A file is closed early at ``max_bytes`` of XML, so that long
+    texts cannot make it too large to open.
+    """
 
     folder: str
-    export_id: str
-    headers: Sequence[str]
+    headers: Sequence[str] | None
     max_rows: int
+    max_bytes: float = 256 * 2**20
 
     def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write rows of ``subfolder`` and ``xml`` as workbooks, never mixing subfolders, and report each ``part``."""
-        rows = (row for batch in batches for row in zip(batch["subfolder"].to_pylist(), batch["xml"].to_pylist()))
+        """Write rows of ``subfolder``, ``xml`` and ``hash`` as workbooks, never mixing subfolders.
+
+        A null in place of XML only opens a file. Each file is reported with the sum of its rows' hashes.
+        """
+
+        def taken(rows: Iterable[tuple], hashes: list[int]) -> Iterator[str]:
+            for _, xml, row_hash in itertools.islice(rows, self.max_rows):
+                if xml is not None:
+                    hashes.append(row_hash)
+                    yield xml
+
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for subfolder, group in itertools.groupby(rows, itemgetter(0)):
-            remaining = map(itemgetter(1), group)
-            for number, first in enumerate(remaining):
-                sheet = itertools.chain([first], itertools.islice(remaining, self.max_rows - 1))
-                yield pa.record_batch({"part": [self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)]})
+            for number, first in enumerate(group):
+                sheet = taken(itertools.chain([first], group), hashes := [])
+                name = self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)
+                report = {"subfolder": subfolder, "file_name": name, "hash": sum(hashes) % HASH_MODULUS}
+                yield pa.RecordBatch.from_pylist([report])
 
     def pack(self, subfolder: str, rows: Iterable[str] = (), partition: int = 0, number: int = 0) -> str:
         """Write one workbook and return its path from the folder."""
         if not re.fullmatch(r"([^\W_][\w .-]*)?", subfolder):
             raise ValueError(f"{subfolder!r} cannot be the name of a subfolder.")
-        part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.{self.export_id}.xlsx")
+        part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.xlsx")
         system, folder = file_system(self.folder)
-        system.create_dir(posixpath.join(folder, subfolder))
+        content = _workbook(itertools.chain([_header_cells(self.headers)] if self.headers else [], rows), self.max_bytes)
+        # Not recursive: once the folder has been moved on, an abandoned attempt must fail rather than bring it back.
+        system.create_dir(posixpath.join(folder, subfolder), recursive=False)
         with system.open_output_stream(f"{folder}/{part}") as file:
-            file.write(_workbook(self.headers, rows))
+            file.write(content)
         return part
 
 
@@ -109,7 +125,7 @@ def column_letters(position: int) -> str:
     return (column_letters(before - 1) if before else "") + chr(ord("A") + last)
 
 
-def _workbook(headers: Sequence[str], rows: Iterable[str]) -> bytes:
+def _workbook(rows: Iterable[str], max_bytes: float) -> bytes:
     """Take rows until they end or the file is full."""
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
@@ -117,10 +133,9 @@ def _workbook(headers: Sequence[str], rows: Iterable[str]) -> bytes:
             archive.writestr(path, _DECLARATION + xml)
         with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
             size = sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            size += sheet.write(_row(1, _header_cells(headers)))
-            for number, cells in enumerate(rows, 2):
+            for number, cells in enumerate(rows, 1):
                 size += sheet.write(_row(number, cells))
-                if size >= _MAX_SHEET_BYTES:
+                if size >= max_bytes:
                     break
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,13 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchbook.schema import HEADERS
 from vouchbook.sources.xlsx import unpack
-from vouchbook.sources.xlsx.cells import CELLS_TYPE, MAX_COLUMNS
-from vouchbook.sources.xlsx.uploads import read_uploads
+from vouchbook.sources.xlsx.cells import CELLS_TYPE, MAX_COLUMNS, TooManyColumnsError
+from vouchbook.sources.xlsx.uploads import read_uploads, read_written
 from vouchbook.workspace import materialize
 
 cloudpickle.register_pickle_by_value(unpack)
 
 ORIGIN = ("workbook_id", "file_name", "uploaded_at")
+FILE_COLUMNS = ("error", "headers", "is_usable")
 OTHER_CELLS = "other_cells"
 
 # Texts that stand for a missing value when they are all that a cell holds.
@@ -28,6 +31,7 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_LINEAGE = {"_source_file": "file_name", "_source_row": "sheet_row"}
 _TYPE_OF_KIND = {
     "bigint": T.LongType(),
     "boolean": T.BooleanType(),
@@ -57,13 +61,15 @@ class Workbooks:
     sheet_rows: DataFrame
 
     @classmethod
-    def of(cls, uploads: DataFrame) -> Workbooks:
-        """Unpack uploads, each in one piece but all in parallel."""
+    def of(cls, uploads: DataFrame, wanted: Collection[str] | None = None) -> Workbooks:
+        """Unpack uploads, each in one piece but all in parallel.
+
+        With ``wanted`` headers, other cells never leave the task. With none at all, no data row does.
+        """
         files = uploads.select(*ORIGIN, "file_bytes")
         schema = T.StructType([*(files.schema[column] for column in ORIGIN), *_SHEET_ROW_TYPE])
-        unpack_uploads = partial(
-            unpack.unpack_uploads, row_schema=to_arrow_schema(_SHEET_ROW_TYPE), required_headers=set(HEADERS.values())
-        )
+        row_schema, required = to_arrow_schema(_SHEET_ROW_TYPE), set(HEADERS.values())
+        unpack_uploads = partial(unpack.unpack_uploads, row_schema=row_schema, required=required, wanted=wanted)
         present = F.map_filter("cells", lambda _, cell: (cell.kind != "error") & ~cell.value.isin(*MISSING_MARKERS))
         return cls(files.mapInArrow(unpack_uploads, schema).withColumn("cells", present))
 
@@ -99,19 +105,15 @@ class Workbooks:
 
     def rows(self) -> DataFrame:
         """Every data row with its origin, the text of the eight sheet columns, and its further cells in a map."""
-        cells = F.col("cells")
-        return self._data_rows().select(
-            *ORIGIN,
-            "sheet_row",
-            *(cells[header]["value"].alias(column) for column, header in HEADERS.items()),
-            F.map_filter(cells, lambda header, _: ~header.isin(*HEADERS.values())).alias(OTHER_CELLS),
-        )
+        return self._data_rows().withColumns(sheet_columns()).drop(*FILE_COLUMNS, "cells")
 
-    def extra_headers(self) -> list[str]:
-        """All headers beyond the required ones, leftmost first."""
+    def extra_headers(self, among: DataFrame | None = None) -> list[str]:
+        """All headers beyond the required ones, leftmost first; optionally only those in a one-column table."""
         positions = self.files().select(F.posexplode("extra_headers").alias("position", "header"))
         headers = positions.groupBy("header").agg(F.min("position").alias("first_position"))
-        return [row.header for row in _collect_columns(headers)]
+        if among is not None:
+            headers = headers.join(among.toDF("header").distinct(), "header")
+        return [header for (header,) in self._in_order(headers, MAX_COLUMNS - len(HEADERS))]
 
     def column_types(self) -> DataFrame:
         """One row per header: the kinds of cell found under it and the narrowest type that holds them all."""
@@ -133,21 +135,45 @@ class Workbooks:
         )
 
     def infer_schema(self) -> T.StructType:
-        """One schema with which ``table`` can read all the workbooks."""
-        columns = _collect_columns(self.column_types())
-        return T.StructType([T.StructField(row.header, _TYPE_OF_KIND[row.inferred_type]) for row in columns])
+        """One schema with which ``table`` can read all the workbooks.
+
+        Spark cannot tell names apart by case. A further header that would clash with another column, or with a sheet
+        column's name, becomes ``header.1`` or ``header.2``, and its field keeps the ``header`` in its metadata.
+        """
+        schema, taken = T.StructType(), {name.lower() for name in (*HEADERS, *HEADERS.values(), *_LINEAGE)}
+        for header, kind in self._in_order(self.column_types(), MAX_COLUMNS, "inferred_type"):
+            names = itertools.chain([header], (f"{header}.{number}" for number in itertools.count(1)))
+            name = next(name for name in names if name in HEADERS.values() or name.lower() not in taken)
+            taken.add(name.lower())
+            schema.add(name, _TYPE_OF_KIND[kind], metadata=None if name == header else {"header": header})
+        return schema
 
     def table(self, schema: T.StructType, *, lineage: bool = False) -> DataFrame:
         """Every data row under a schema of headers. An absent header gives nulls; a cell that does not fit, an error.
 
         With ``lineage``, ``_source_file`` and ``_source_row`` say where a row is from and restore the sheets' order.
         """
-        origin = [F.col("file_name").alias("_source_file"), F.col("sheet_row").alias("_source_row")]
+        origin = [F.col(column).alias(name) for name, column in _LINEAGE.items()]
         return self._data_rows().select(*map(_typed_cell, schema), *(origin if lineage else ()))
 
     def _data_rows(self) -> DataFrame:
         return self.sheet_rows.where(F.col("sheet_row") > 1)
 
+    def _in_order(self, headers: DataFrame, room: int, *details: str) -> list[T.Row]:
+        """A table of headers as a list in order of ``first_position``, if there is room for them on one sheet."""
+        columns = headers.orderBy("first_position", "header").select("header", *details).take(room + 1)
+        if len(columns) > room:
+            (widest,) = self.files().agg(F.max_by("file_name", F.size("extra_headers"))).first()
+            raise TooManyColumnsError(f"The workbooks have over {MAX_COLUMNS} columns in all; {widest} has the most.")
+        return columns
+
+
+def sheet_columns() -> dict[str, Column]:
+    """From a row's ``cells``, the text of the eight sheet columns and a map of all further cells."""
+    cells = F.col("cells")
+    texts = {column: cells[header]["value"] for column, header in HEADERS.items()}
+    return texts | {OTHER_CELLS: F.map_filter(cells, lambda header, _: ~header.isin(*HEADERS.values()))}
+
 
 def read_workbooks(
     spark: SparkSession,
@@ -157,8 +183,11 @@ def read_workbooks(
     lineage: bool = False,
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """Read all XLSX files below a folder as one table, inferring the schema from their cells unless it is given."""
-    workbooks = Workbooks.of(read_uploads(spark, folder, include_empty=not skip_unreadable))
+    """Read all XLSX files below a folder as one table.
+
+    The schema is inferred from the cells unless it is given, in which case only its columns are decoded.
+    """
+    workbooks = Workbooks.of(read_uploads(spark, folder), set(map(_header, schema)) if schema else None)
     if not skip_unreadable:
         workbooks = workbooks.all_readable()
     if schema is None:
@@ -167,9 +196,13 @@ def read_workbooks(
     return workbooks.table(schema, lineage=lineage)
 
 
-def read_export(spark: SparkSession, folder: str) -> Workbooks:
-    """The workbooks that ``write_workbooks`` published in a folder."""
-    return Workbooks.of(read_uploads(spark, folder, include_empty=False)).all_readable()
+def read_export(spark: SparkSession, folder: str, wanted: Collection[str] | None = None) -> Workbooks:
+    """The workbooks that the library published in a folder."""
+    return Workbooks.of(read_written(spark, folder), wanted).all_readable()
+
+
+def _header(field: T.StructField) -> str:
+    return field.metadata.get("header", field.name)
 
 
 def _sighting(header: Column, position: Column | None = None, kind: Column | None = None) -> Column:
@@ -177,18 +210,10 @@ def _sighting(header: Column, position: Column | None = None, kind: Column | Non
 
 
 def _typed_cell(field: T.StructField) -> Column:
-    text = F.col("cells")[field.name]["value"]
+    text = F.col("cells")[_header(field)]["value"]
     complaint = F.concat(
-        F.lit(f"The cell under {field.name!r} is no {field.dataType.simpleString()} in "),
+        F.lit(f"The cell under {_header(field)!r} is no {field.dataType.simpleString()} in "),
         F.format_string("%s, row %d", "file_name", "sheet_row"),
     )
     value = F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
     return value.alias(field.name)
-
-
-def _collect_columns(headers: DataFrame) -> list[T.Row]:
-    """A table of headers as a list in order of ``first_position``, if they fit on one sheet."""
-    columns = headers.orderBy("first_position", "header").limit(MAX_COLUMNS + 1).collect()
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The workbooks have more than {MAX_COLUMNS} different headers, which no one table can hold.")
-    return columns

@@ -33,51 +33,70 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
 def unpack_uploads(
-    uploads: Iterable[pa.RecordBatch], row_schema: pa.Schema, required_headers: Collection[str]
+    uploads: Iterable[pa.RecordBatch], row_schema: pa.Schema, required: Collection[str], wanted: Collection[str] | None
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each upload's ``file_bytes`` by its sheet rows. Row 1 has the headers, or the error of a broken file."""
+    """Replace each upload's ``file_bytes`` by its sheet rows. Row 1 has the headers, or the error of a broken file.
+
+    Later rows have the cells under the ``wanted`` headers, or all. If no header is wanted, there is only row 1.
+    """
     for batch in uploads:
         origins = batch.drop_columns(["file_bytes"])
-        schema = pa.unify_schemas([origins.schema, row_schema])
+        schema, blocks, n_rows = pa.unify_schemas([origins.schema, row_schema]), [], 0
         for index, content in enumerate(batch["file_bytes"]):
-            for columns in _unpack(content.as_py(), required_headers):
+            for columns in _unpack(content.as_py(), required, wanted):
                 origin = origins.take(np.full(len(columns[0]), index))
-                yield pa.record_batch([*origin.columns, *columns], schema=schema)
+                blocks.append(pa.record_batch([*origin.columns, *columns], schema=schema))
+                if (n_rows := n_rows + len(origin)) >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(blocks)
+                    blocks, n_rows = [], 0
+        if blocks:
+            yield pa.concat_batches(blocks)
 
 
-def _unpack(content: bytes, required_headers: Collection[str]) -> Iterator[list]:
+def _unpack(content: bytes, required: Collection[str], wanted: Collection[str] | None) -> Iterator[list]:
     """One workbook in blocks of the columns ``sheet_row``, ``error``, ``headers``, ``is_usable`` and ``cells``."""
     try:
-        headers, blocks = _labelled(_FirstTab(ZipFile(io.BytesIO(content))).rows())
+        headers, blocks = _labelled(_FirstTab(ZipFile(io.BytesIO(content))), wanted)
     except MemoryError:
         raise
     except Exception as error:
         yield [[1], [f"{type(error).__name__}: {error}"], [None], [False], [None]]
         return
-    is_usable = set(required_headers) <= set(headers)
+    is_usable = set(required) <= set(headers)
+    if wanted is not None and not wanted:
+        blocks = [blocks[0][:1]]
     for first, cells in zip(itertools.count(1, _ROWS_PER_BATCH), blocks):
         numbers = range(first, first + len(cells))
         on_first_row = [headers if number == 1 else None for number in numbers]
         yield [numbers, [None] * len(cells), on_first_row, [is_usable] * len(cells), cells]
 
 
-def _labelled(rows: Iterator[list]) -> tuple[list[str], list[pa.MapArray]]:
+def _labelled(tab: _FirstTab, wanted: Collection[str] | None) -> tuple[list[str], list[pa.MapArray]]:
     """The headers, and each row's cells by header. Only the sheet's end tells its width, and that it is not broken."""
+    rows = tab.rows()
     first_row = next(rows, [])
     given = {position: text for position, kind, text in itertools.batched(first_row, 3) if kind != "error"}
-    blocks, width = [], max(first_row[0::3], default=-1) + 1
+    blocks, headers = [], _column_names(given, max(first_row[0::3], default=-1) + 1)
+    if wanted is not None:
+        tab.skipped = {position for position, header in enumerate(headers) if header not in wanted}
     for chunk in itertools.batched(itertools.chain([[]], rows), _ROWS_PER_BATCH):
+        if (width := max(row[-3] + 1 if row else 0 for row in chunk)) > len(headers):
+            headers = _column_names(given, width)
+        if wanted is not None:
+            chunk = [_cells_under(wanted, headers, row) for row in chunk]
         flat = list(itertools.chain.from_iterable(chunk))
         positions, kinds, texts = flat[0::3], pa.array(flat[1::3], pa.string()), pa.array(flat[2::3], pa.string())
         offsets = pa.array([0, *itertools.accumulate(len(row) // 3 for row in chunk)], pa.int32())
         cells = pa.StructArray.from_arrays([kinds, texts], ["kind", "value"])
         blocks.append((offsets, pa.array(positions, pa.int16()), cells))
-        width = max(width, max(positions, default=-1) + 1)
-    headers = _column_names(given, width)
     keys = pa.array(headers, pa.string())
     return headers, [pa.MapArray.from_arrays(offsets, keys.take(at), cells) for offsets, at, cells in blocks]
 
 
+def _cells_under(wanted: Collection[str], headers: list[str], row: list) -> list:
+    return [field for cell in itertools.batched(row, 3) if headers[cell[0]] in wanted for field in cell]
+
+
 def _column_names(given: dict[int, str], width: int) -> list[str]:
     """A different header for each column: blanks become ``Unnamed: n`` and repeats ``x.1``, ``x.2``."""
     names: dict[str, None] = {}
@@ -92,9 +111,13 @@ def _column_names(given: dict[int, str], width: int) -> list[str]:
 
 
 class _FirstTab:
-    """The first worksheet of a workbook, with the shared strings and styles that its cells point to."""
+    """The first worksheet of a workbook, with the shared strings and styles that its cells point to.
+
+    Cells in the ``skipped`` positions are decoded only as far as it takes to tell that their row is not empty.
+    """
 
     def __init__(self, archive: ZipFile):
+        self.skipped: Collection[int] = ()
         self._archive = archive
         self._position_of = cache(_column_position)
         book_path = next(path for _, kind, path in self._links("") if kind == "officeDocument")
@@ -128,7 +151,8 @@ class _FirstTab:
     def _cells(self, row: Element) -> list:
         """Position, kind and text of each non-empty cell, in one flat list: this loop sets the speed of reading.
 
-        A formula needs no care, as its stored result is where a plain value would be.
+        A formula needs no care, as its stored result is where a plain value would be. A value that does not fit its
+        cell's type makes that cell an error, and does no harm to the others.
         """
         cells, position = [], -1
         for cell in row:
@@ -136,18 +160,23 @@ class _FirstTab:
             position = self._position_of(address.rstrip("0123456789")) if address else position + 1
             if position <= previous:
                 raise ValueError(f"cell {address} is out of order")
-            if storage == "inlineStr":
-                kind, text = "string", self._text(cell.find(self._inline))
-            elif not (value := cell.findtext(self._value)):
+            if position in self.skipped and cells:
                 continue
-            elif storage == "s":
-                kind, text = "string", self._strings[int(value)]
-            elif storage != "n":
-                kind, text = _rarer_cell(storage, value)
-            elif cell.get("s", "0") in self._date_styles:
-                kind, text = _serial_date(float(value), self._from_1904)
-            else:
-                kind, text = _number(value)
+            try:
+                if storage == "inlineStr":
+                    kind, text = "string", self._text(cell.find(self._inline))
+                elif not (value := cell.findtext(self._value)):
+                    continue
+                elif storage == "s":
+                    kind, text = "string", self._strings[int(value)]
+                elif storage != "n":
+                    kind, text = _rarer_cell(storage, value)
+                elif cell.get("s", "0") in self._date_styles:
+                    kind, text = _serial_date(float(value), self._from_1904)
+                else:
+                    kind, text = _number(value)
+            except (ValueError, IndexError):
+                kind, text = _ERROR if value.strip() else (None, None)
             if text:
                 cells += position, kind, text
         return cells
@@ -237,7 +266,9 @@ def _rarer_cell(storage: str, value: str) -> tuple[str, str]:
     if storage == "b":
         return "boolean", "true" if value in ("1", "true") else "false"
     if storage == "d":
-        return _timestamp(datetime.fromisoformat(value).replace(tzinfo=None), 0)
+        # A time alone gets the day that it would have as a number.
+        text = f"1899-12-31T{value.lstrip('T')}" if re.match(r"T?\d\d:", value) else value
+        return _timestamp(datetime.fromisoformat(text).replace(tzinfo=None), 0)
     return _ERROR
 
 

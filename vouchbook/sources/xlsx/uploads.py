@@ -1,40 +1,102 @@
-"""A folder of XLSX files as a table of uploads: ``workbook_id``, ``file_name``, ``uploaded_at`` and ``file_bytes``."""
+"""A folder of XLSX files as a table of uploads: ``workbook_id``, ``file_name``, ``uploaded_at`` and ``file_bytes``.
+
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, without a trace. People do
+upload such files, so their folders are listed and read by tasks instead.
+"""
 
 from __future__ import annotations
 
+import itertools
 import re
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchbook.sources.files import Location
+from vouchbook.sources.files import STAGING, Location
+from vouchbook.sources.publishing import REPLACED
+from vouchbook.sources.task_files import file_system
+from vouchbook.workspace import materialize
+
+LISTING_COLUMNS = ("file_name", "uploaded_at", "length")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
+_ENTRIES = "file_name string, uploaded_at timestamp_ntz, length bigint"
+_ARROW_ENTRY = pa.struct(zip(LISTING_COLUMNS, [pa.string(), pa.timestamp("us"), pa.int64()], strict=True))
+_ENTRIES_PER_BATCH = 10_000
+# Unpacking so many bytes of workbooks keeps a task busy for some minutes.
+_BYTES_PER_TASK = 64 * 2**20
 _SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
 
 
-def read_uploads(spark: SparkSession, folder: str, *, include_empty: bool = True) -> DataFrame:
-    """Every XLSX file below a folder, named by its path from there and identified by name, time and size.
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every XLSX file below a folder, named by its path from there.
+
+    A workbook's id follows from its name and content, so copying or touching a file does not make it a new upload.
+    """
+    return load_uploads(list_uploads(spark, folder), folder)
+
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``uploaded_at`` and ``length`` of the XLSX files that are below a folder now.
 
-    Spark's scan skips files of 0 bytes. With ``include_empty`` they are taken from its listing, to be reported too.
+    Each of the folder's subfolders is walked by its own task. Only the library's staging and ``_replaced`` are skipped.
     """
-    files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    uploads = _as_uploads(_evened_out(files), folder)
-    if not include_empty:
-        return uploads
-    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    as_empty = {"modificationTime": F.timestamp_seconds(F.lit(0)), "length": F.lit(0), "content": F.lit(b"")}
-    listed = _as_uploads(spark.createDataFrame(listing).withColumns(as_empty), folder)
-    return uploads.unionByName(listed.join(_as_uploads(files, folder), "file_name", "left_anti"))
+    uri = str(Location(spark, folder))
+
+    def walk(name: str, deep: bool) -> Iterator[tuple]:
+        system, root = file_system(uri)
+        for entry in system.get_file_info(FileSelector(f"{root}/{name}", allow_not_found=bool(name))):
+            path = name + entry.base_name
+            if entry.type == FileType.File and path.lower().endswith(".xlsx"):
+                yield path, entry.mtime_ns // 1000, entry.size
+            elif entry.type == FileType.Directory and not re.fullmatch(f"{REPLACED}|{STAGING}.*", entry.base_name):
+                yield from walk(f"{path}/", deep) if deep else [(f"{path}/", None, None)]
+
+    def open_folders(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        entries = (tuple(entry.values()) for batch in batches for entry in batch.to_pylist())
+        found = (inner for entry in entries for inner in (walk(entry[0], deep) if entry[2] is None else [entry]))
+        for some in itertools.batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _ARROW_ENTRY))
 
+    root = spark.range(0, 1, numPartitions=1).selectExpr("''", "CAST(NULL AS timestamp_ntz)", "bigint(NULL)")
+    top = root.toDF(*LISTING_COLUMNS).mapInArrow(partial(open_folders, deep=False), _ENTRIES)
+    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return materialize(shared_out.mapInArrow(partial(open_folders, deep=True), _ENTRIES))
 
-def stream_uploads(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """The same as a stream of the files that appear below a folder. Each path is delivered once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
-    return _as_uploads(reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder), folder)
+
+def load_uploads(listing: DataFrame, folder: str) -> DataFrame:
+    """The uploads for rows of ``list_uploads``. A file that has gone since is no upload."""
+    spark = listing.sparkSession
+    uri = str(Location(spark, folder))
+
+    def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(uri)
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                with suppress(FileNotFoundError), system.open_input_stream(f"{root}/{name}") as file:
+                    yield batch.slice(row, 1).append_column("file_bytes", pa.array([file.readall()], pa.binary()))
+
+    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total_bytes // _BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    files = listing.select(*LISTING_COLUMNS).repartition(tasks)
+    return _with_ids(files.mapInArrow(load, f"{_ENTRIES}, file_bytes binary"))
+
+
+def read_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks that the library itself wrote below a folder, none of which Spark's faster scan would pass over."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="part-*.xlsx", recursiveFileLookup=True)
+    root = re.sub(_SCHEME_AND_HOST, "", f"{Location(spark, folder)}/")
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
+    columns = {
+        "file_name": F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(root) + 1)),
+        "uploaded_at": F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch,
+        "file_bytes": F.col("content"),
+    }
+    return _with_ids(_evened_out(files).withColumns(columns))
 
 
 def _evened_out(files: DataFrame) -> DataFrame:
@@ -43,14 +105,6 @@ def _evened_out(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if files.rdd.getNumPartitions() < 2 * cores < len(files.inputFiles()) else files
 
 
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    root = re.sub(_SCHEME_AND_HOST, "", f"{Location(files.sparkSession, folder)}/")
-    path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
-    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
-    return files.select(
-        F.xxhash64(name, "modificationTime", "length").alias("workbook_id"),
-        name.alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def _with_ids(files: DataFrame) -> DataFrame:
+    workbook_id = F.xxhash64("file_name", "file_bytes").alias("workbook_id")
+    return files.select(workbook_id, "file_name", "uploaded_at", "file_bytes")

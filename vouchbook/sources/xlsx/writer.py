@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
-import uuid
-from collections.abc import Collection, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import sum_or_zero
 from vouchbook.sources.files import Location
+from vouchbook.sources.publishing import Publication, mark_as_output, publishing, require_replaceable
 from vouchbook.sources.xlsx import pack
 from vouchbook.sources.xlsx.cells import sheet_layout
+from vouchbook.sources.xlsx.uploads import list_uploads
+from vouchbook.workspace import materialize_measured
 
 cloudpickle.register_pickle_by_value(pack)
 
@@ -34,64 +35,89 @@ def write_workbooks(
     *,
     export_id: str | None = None,
     max_rows: int = DEFAULT_DATA_ROWS,
-    extra_headers: Sequence[str] = (),
-    subfolder_column: str | None = None,
-    subfolders: Collection[str] = ("",),
 ) -> None:
-    """Write rows as one-sheet workbooks, one or more per partition, with the column names as headers.
+    """Write rows as one-sheet workbooks to ``folder/EXPORT_ID``, with the column names as headers.
 
-    Tasks write to a staging folder, and only the files that successful attempts report are published, so a failed run
-    publishes nothing and a retried task doubles nothing. Running again under the same ``export_id`` replaces that
-    export's files; ``overwrite`` replaces those of all earlier exports. Replaced files are kept in ``_replaced``.
-
-    With ``subfolder_column``, each row goes to the subfolder that this column names, and the column is not written.
-    Each of ``subfolders`` (by default the folder itself) that gets no rows gets a workbook with only the headers.
+    The subfolder appears by one rename, so a failed run publishes nothing. ``append`` replaces only an export with the
+    same id, which by default is a digest of the rows: repeating a call never doubles them. ``overwrite`` replaces the
+    whole folder. What is replaced is kept in ``_replaced``.
     """
-    export_id = export_id or uuid.uuid4().hex
-    if mode not in ("append", "overwrite"):
-        raise ValueError(f"The mode must be 'append' or 'overwrite', not {mode!r}.")
+    with publishing() as publication:
+        StagedExport(publication, Location(rows.sparkSession, folder), mode, export_id).write(rows, max_rows)
+
+
+class StagedExport:
+    """One export of ``write_workbooks`` as part of a larger publication. All that lies in ``staged`` goes with it."""
+
+    def __init__(self, publication: Publication, folder: Location, mode: Mode, export_id: str | None):
+        if mode not in ("append", "overwrite"):
+            raise ValueError(f"The mode must be 'append' or 'overwrite', not {mode!r}.")
+        if export_id is not None and not re.fullmatch(r"[^\W_][\w-]*", export_id):
+            raise ValueError(f"An export id is a letter or digit followed by those, '_' or '-', not {export_id!r}.")
+        self._publication, self._folder, self._export_id = publication, folder, export_id
+        self._is_whole_folder = mode == "overwrite" or folder.is_vacant()
+        if self._is_whole_folder:
+            require_replaceable(folder)
+        self.staged = publication.scratch(folder.parent if self._is_whole_folder else folder) / "export"
+
+    def write(self, rows: DataFrame, max_rows: int = DEFAULT_DATA_ROWS) -> None:
+        digest = stage_workbooks(rows, self.staged, max_rows=max_rows)
+        name = self._export_id or f"export-{digest}"
+        if self._is_whole_folder:
+            whole = self.staged.parent / "folder"
+            mark_as_output(self.staged)
+            self.staged.move_to(whole / name)
+            self._publication.add(whole, self._folder)
+        else:
+            self._publication.add(self.staged, self._folder / name)
+
+
+def stage_workbooks(
+    rows: DataFrame, staged: Location, *, max_rows: int = DEFAULT_DATA_ROWS, extra_headers: Sequence[str] = ()
+) -> str:
+    """Write one or more workbooks per partition, or a header-only one, to a staged folder; return the rows' digest."""
     if not 0 < max_rows <= MAX_DATA_ROWS:
         raise ValueError(f"A sheet holds 1 to {MAX_DATA_ROWS} data rows, not {max_rows}.")
-    if not re.fullmatch(r"[\w-]+", export_id):
-        raise ValueError(f"An export id may hold only letters, digits, '_' and '-', not {export_id!r}.")
-
-    if subfolder_column:
-        headers, xml = sheet_layout(rows.drop(subfolder_column).schema, extra_headers)
-        rendered = rows.sortWithinPartitions(subfolder_column).select(F.col(subfolder_column).cast("string"), xml)
-    else:
-        headers, xml = sheet_layout(rows.schema, extra_headers)
-        rendered = rows.select(F.lit(""), xml)
-
-    target = Location(rows.sparkSession, folder)
-    is_new = not target.exists()
-    with (target.parent if is_new else target).staging() as staging:
-        attempts, finished = (staging / "attempts").make_folder(), staging / "finished"
-        packer = pack.Packer(str(attempts), export_id, headers, max_rows)
-        reports = rendered.toDF("subfolder", "xml").mapInArrow(packer.pack_partition, "part string")
-        parts = [part for (part,) in reports.collect()]
-        parts += map(packer.pack, set(subfolders) - set(map(posixpath.dirname, parts)))
-
-        # Once the folder has moved, an abandoned attempt that is still running can add nothing to it.
-        attempts.move_to(finished)
-        if is_new and len(_parts_in(finished, "*")) == len(parts):
-            finished.move_to(target)
-        else:
-            replaced = _parts_in(target, "*" if mode == "overwrite" else export_id)
-            archive = target / f"_replaced/{uuid.uuid4().hex}"
-            _move_all([*((part, target, archive) for part in replaced), *((part, finished, target) for part in parts)])
+    headers, xml = sheet_layout(rows.schema, extra_headers)
+    packer = pack.Packer(str(staged), headers, max_rows)
+    n_files, digest = _pack(rows.select(F.lit(""), xml), packer)
+    if not n_files:
+        packer.pack("")
+    return digest
 
 
-def _parts_in(folder: Location, export_pattern: str) -> list[str]:
-    """The workbooks that exports wrote to a folder and its subfolders. Other files are left alone."""
-    pattern = f"part-*.{export_pattern}.xlsx"
-    return folder.find(pattern) + folder.find(f"[!_]*/{pattern}")
+def stage_subfolders(rows: DataFrame, staged: Location, subfolders: DataFrame) -> None:
+    """Write workbooks to each subfolder that a one-column table names, of the rows that have its name in that column."""
+    (name,) = subfolders.columns
+    headers, xml = sheet_layout(rows.drop(name).schema)
+    packer = pack.Packer(str(staged), headers, DEFAULT_DATA_ROWS)
+    _pack(rows.sortWithinPartitions(name).select(name, xml), packer, subfolders)
 
 
-def _move_all(moves: Sequence[tuple[str, Location, Location]]) -> None:
-    """Move each part from one folder to another, or undo the moves made so far."""
-    with ExitStack() as undo:
-        for part, source, destination in moves:
-            before, after = source / part, destination / part
-            before.move_to(after)
-            undo.callback(after.move_to, before)
-        undo.pop_all()
+def stage_sheets(rows: DataFrame, staged: Location, subfolder: Column, xml: Column) -> None:
+    """Write exactly one workbook per subfolder. Its rows, the headers first, must be consecutive in one partition."""
+    _pack(rows.select(subfolder, xml), pack.Packer(str(staged), None, MAX_DATA_ROWS + 1, max_bytes=float("inf")))
+
+
+def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None = None) -> tuple[int, str]:
+    """Pack rows of subfolder and XML in tasks; return the number of files and a digest that ignores the rows' order.
+
+    Spark commits the list of files that successful attempts wrote. Any other file is from a failed attempt, and goes.
+    """
+    spark = rendered.sparkSession
+
+    def write(rows: DataFrame) -> tuple[DataFrame, dict]:
+        hashed = rows.toDF("subfolder", "xml").withColumn("hash", F.xxhash64(F.lit(str(packer.headers)), "xml"))
+        reports = hashed.mapInArrow(packer.pack_partition, "subfolder string, file_name string, hash bigint")
+        return materialize_measured(reports, files=F.count("*"), hash=sum_or_zero(F.col("hash").cast("decimal(38)")))
+
+    staged = Location(spark, packer.folder).make_folder()
+    written, totals = write(rendered)
+    if subfolders is not None:
+        bare = subfolders.toDF("subfolder").distinct().join(written, "subfolder", "left_anti")
+        headers_only, more = write(bare.withColumn("xml", F.lit(None).cast("string")))
+        written, totals["files"] = written.union(headers_only), totals["files"] + more["files"]
+    if staged.count_files("*.xlsx") != totals["files"]:
+        for stray in list_uploads(spark, str(staged)).join(written, "file_name", "left_anti").collect():
+            (staged / stray.file_name).discard()
+    return totals["files"], f"{int(totals['hash']) % pack.HASH_MODULUS:016x}"

@@ -11,20 +11,25 @@ from vouchbook.operators.normalize import dated_rows, malformed_rows, normalize
 from vouchbook.operators.versions import newer_versions
 from vouchbook.plans.store.changes import CHANGE_COLUMNS, VERSION, as_first_states
 from vouchbook.schema import ACTIVE, COUNT, CREATED, REFERRAL_ID, REFERRER, STATUS
-from vouchbook.sources.batches import Batch
+from vouchbook.sources.batches import BUCKET, Batch, Table, id_ranges
 from vouchbook.streaming.job import StreamingJob
 from vouchbook.workspace import materialize
 
 # A referral is late if it is entered more than this many days of 24 hours after its creation.
 LATE_AFTER_DAYS = 2
 
+_BY_REFERRER, _BY_DAY = Table("counts", [REFERRER]), Table("counts", ["created_day", STATUS])
+# These two are also read by each micro-batch, which opens only the partitions that it touches.
+_RECORDS = Table("records", [REFERRAL_ID], id_ranges(REFERRAL_ID))
+_LIVE_COUNTS = Table("counts", [REFERRER], f"pmod(xxhash64({REFERRER}), 16)")
+
 
 class ReferrerCounts(StreamingJob):
     """Every referrer's dated rows and latest creation time, from a stream of sheet rows."""
 
     def counts(self) -> DataFrame:
         """The counts as of the last micro-batch."""
-        return self._tables.read_current("counts", [REFERRER])
+        return self._tables.read(_BY_REFERRER)
 
     def quarantine(self) -> DataFrame:
         """The rows that were not counted because of a malformed date, with the reason."""
@@ -37,7 +42,7 @@ class ReferrerCounts(StreamingJob):
             .groupBy(REFERRER)
             .agg(F.count("*").alias(COUNT), F.max(CREATED).alias("last_created"))
         )
-        updates = self._to_tables(counts, lambda changed, batch: batch.upsert("counts", changed, [REFERRER]))
+        updates = self._to_tables(counts, lambda changed, batch: batch.write(_BY_REFERRER, changed))
         return {
             "counts": updates.outputMode("update"),
             "quarantine": self._to_files(malformed_rows(sheet), "quarantine"),
@@ -47,21 +52,19 @@ class ReferrerCounts(StreamingJob):
 class DailyStatusCounts(StreamingJob):
     """Rows and late rows per creation day and status, from a stream of sheet rows. A late row corrects its own day."""
 
-    _KEYS = ("created_day", STATUS)
-
     def counts(self) -> DataFrame:
         """The counts as of the last micro-batch."""
-        return self._tables.read_current("counts", self._KEYS)
+        return self._tables.read(_BY_DAY)
 
     def _writers(self, sheet: DataFrame) -> dict[str, DataStreamWriter]:
         is_late = F.col("entered_at") > F.col(CREATED) + days(LATE_AFTER_DAYS)
         counts = (
             dated_rows(sheet)
             .withColumn("created_day", day_of(CREATED))
-            .groupBy(*self._KEYS)
+            .groupBy(*_BY_DAY.keys)
             .agg(F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
         )
-        updates = self._to_tables(counts, lambda changed, batch: batch.upsert("counts", changed, self._KEYS))
+        updates = self._to_tables(counts, lambda changed, batch: batch.write(_BY_DAY, changed))
         return {"counts": updates.outputMode("update")}
 
 
@@ -74,25 +77,25 @@ class LiveRecordCounts(StreamingJob):
 
     def initialize(self, sheet: DataFrame) -> None:
         """Start from one record per referral of the sheet, unless the job has been started already."""
-        if not self._tables.has_table("records"):
+        if not self._tables.has_table(_RECORDS):
             with self._tables.new_batch("initial") as batch:
-                records = batch.upsert("records", _as_records(as_first_states(sheet)).distinct(), [REFERRAL_ID])
-                batch.upsert("counts", _total(_contributions(records, +1)), [REFERRER])
+                records = batch.write(_RECORDS, _as_records(as_first_states(sheet)).distinct())
+                batch.write(_LIVE_COUNTS, _total(_contributions(records, +1)))
 
     def counts(self) -> DataFrame:
         """The referrers who have live records as of the last micro-batch."""
-        return self._tables.read_current("counts", [REFERRER]).where(F.col(COUNT) > 0)
+        return self._tables.read(_LIVE_COUNTS).where(F.col(COUNT) > 0).drop(BUCKET)
 
     def _writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": self._to_tables(_as_records(changes), self._apply)}
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
-        touched = materialize(self._tables.read_current("records", [REFERRAL_ID], only=changes))
-        winners = batch.upsert("records", newer_versions(changes, touched, REFERRAL_ID, VERSION), [REFERRAL_ID])
+        touched = materialize(self._tables.read_keys(_RECORDS, changes))
+        winners = batch.write(_RECORDS, newer_versions(changes, touched, REFERRAL_ID, VERSION))
         replaced = touched.join(winners, REFERRAL_ID, "left_semi")
         differences = _contributions(winners, +1).union(_contributions(replaced, -1))
-        before = self._tables.read_current("counts", [REFERRER], only=differences)
-        batch.upsert("counts", _total(before.unionByName(differences)), [REFERRER])
+        before = self._tables.read_keys(_LIVE_COUNTS, differences).drop(BUCKET)
+        batch.write(_LIVE_COUNTS, _total(before.unionByName(differences)))
 
 
 def _as_records(states: DataFrame) -> DataFrame:

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vouchbook.functions.dates import day_of, days
+from vouchbook.functions.dates import days
 from vouchbook.operators.normalize import dated_rows, malformed_rows, normalize
 from vouchbook.operators.people import PERSON, referred_people, subscribed_people
-from vouchbook.operators.skew import lookup, spread
-from vouchbook.operators.versions import thin_copies
+from vouchbook.operators.skew import lookup, spread, tiled_join
+from vouchbook.operators.versions import drop_copies
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import CODE, CREATED, INSTALL_VALID, REFERRAL_ID, SHEET_COLUMNS, SUBSCRIPTION_ID, VALID
-from vouchbook.sources.batches import Batch
+from vouchbook.sources.batches import BUCKET, Batch, Table, id_ranges
 from vouchbook.streaming.job import StreamingJob
 from vouchbook.workspace import materialize
 
 # A subscription counts as a sign-up if it starts within so many days of 24 hours after a referral.
 SIGNUP_DAYS = 30
 
+_INSTALLS = Table("installs", partition_by=id_ranges(REFERRAL_ID))
+# Periods are as long as the window, so an event can only match in its own period and the two beside it.
+_EVENTS = Table("events", partition_by=f"floor(unix_date(date(at)) / {SIGNUP_DAYS})", partition_column="period")
+_SIGNUPS = Table("signups")
+
 
 class WorkbookFeed(StreamingJob):
     """Loads a stream of uploads into ``store``, whose load log keeps a replayed upload from being loaded twice."""
@@ -28,16 +33,29 @@ class WorkbookFeed(StreamingJob):
         super().__init__(spark, path)
         self.store = WorkbookStore(spark, f"{path}/tables")
 
+    def watch(self, folder: str, interval: str = "1 minute") -> StreamingQuery:
+        """Keep loading what appears or changes below a folder, until the returned query is stopped.
+
+        Spark's file stream would deliver each path only once. So the stream is a mere clock, and each tick compares the
+        whole folder with what the store has seen.
+        """
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.store.ingest_folder(folder))
+        return writer.trigger(processingTime=interval).start(checkpointLocation=f"{self._path}/checkpoints/clock")
+
     def _writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         return {"uploads": uploads.writeStream.foreachBatch(lambda arrived, _: self.store.ingest(spread(arrived)))}
 
 
 class ValidInstallFeed(StreamingJob):
-    """Each dated, validly installed referral exactly once, from a stream of sheet rows that may repeat at any time."""
+    """Each dated, validly installed referral exactly once, from a stream of sheet rows that may repeat at any time.
+
+    The feed itself is the record of what was emitted, and a micro-batch looks only at the ranges of ids that it has.
+    """
 
     def installs(self) -> DataFrame:
         """All that the feed has emitted."""
-        return self._from_files("installs")
+        return self._tables.read(_INSTALLS).drop(BUCKET)
 
     def quarantine(self) -> DataFrame:
         """The rows with a malformed date, with the reason."""
@@ -45,12 +63,18 @@ class ValidInstallFeed(StreamingJob):
 
     def _writers(self, sheet: DataFrame) -> dict[str, DataStreamWriter]:
         valid = normalize(sheet).where(F.col(CREATED).isNotNull() & (F.col(INSTALL_VALID) == VALID))
-        installs = thin_copies(valid.select(REFERRAL_ID, *SHEET_COLUMNS), REFERRAL_ID).dropDuplicates([REFERRAL_ID])
         return {
-            "installs": self._to_files(installs, "installs"),
+            "installs": self._to_tables(valid.select(REFERRAL_ID, *SHEET_COLUMNS), self._emit),
             "quarantine": self._to_files(malformed_rows(sheet), "quarantine"),
         }
 
+    def _emit(self, arrived: DataFrame, batch: Batch) -> None:
+        new = drop_copies(arrived, REFERRAL_ID)
+        if self._tables.has_table(_INSTALLS):
+            new = materialize(new)
+            new = new.join(self._tables.read(_INSTALLS, near=new), REFERRAL_ID, "left_anti")
+        batch.write(_INSTALLS, new)
+
 
 class SignupFeed(StreamingJob):
     """Each referral with each subscription that the same person started soon after, from a stream of either.
@@ -61,7 +85,7 @@ class SignupFeed(StreamingJob):
 
     def signups(self) -> DataFrame:
         """All matches so far."""
-        return self._tables.read("signups")
+        return self._tables.read(_SIGNUPS)
 
     def _writers(self, sheet: DataFrame, subscriptions: DataFrame) -> dict[str, DataStreamWriter]:
         referred = referred_people(dated_rows(sheet)).select(F.lit(True), REFERRAL_ID, PERSON, CREATED, CODE)
@@ -73,33 +97,31 @@ class SignupFeed(StreamingJob):
 
     def _match(self, events: DataFrame, batch: Batch) -> None:
         """A pair is emitted in the batch in which its second half arrives, and so only once."""
-        if not self._tables.has_table("events"):
-            new = batch.append("events", events.distinct())
-            batch.append("signups", _signups(new, new))
+        if not self._tables.has_table(_EVENTS):
+            new = batch.write(_EVENTS, events.distinct())
+            batch.write(_SIGNUPS, _signups(new, new))
             return
-        # Only the history of this batch's people is shuffled.
-        known = materialize(lookup(self._tables.read("events"), events.select(PERSON).distinct(), PERSON, "left_semi"))
-        new = batch.append("events", events.distinct().join(known, ["is_referral", "id"], "left_anti"))
-        batch.append("signups", _signups(new, known.unionByName(new)).union(_signups(known, new)))
+        # Only the periods around this batch are read, and only the history of its people is shuffled.
+        events = materialize(events.distinct())
+        around = F.explode(F.array(*(F.col("at") + days(step * SIGNUP_DAYS) for step in (-1, 0, 1))))
+        history = self._tables.read(_EVENTS, near=events.select(around.alias("at")))
+        known = materialize(lookup(history, events.select(PERSON).distinct(), PERSON, "left_semi"))
+        new = batch.write(_EVENTS, events.join(known, ["is_referral", "id"], "left_anti"))
+        batch.write(_SIGNUPS, _signups(new, known.unionByName(new)).union(_signups(known, new)))
 
 
 def _signups(referrals: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Join on the person and on a period as long as the window, so that events far apart in time never meet."""
-    created, started = F.col(CREATED), F.col("started_at")
-
-    def period(time: Column) -> Column:
-        return F.floor(F.unix_date(day_of(time)) / SIGNUP_DAYS)
-
+    """Join on the person and the period, so that events far apart in time never meet."""
+    created, started, period = F.col(CREATED), F.col("started_at"), F.col("period")
     referred = referrals.where("is_referral").withColumnsRenamed({"id": REFERRAL_ID, "at": CREATED})
     subscribed = subscriptions.where(~F.col("is_referral")).select(
         F.col("id").alias(SUBSCRIPTION_ID),
         PERSON,
         F.col("at").alias("started_at"),
-        F.explode(F.array(period(F.col("at")) - 1, period(F.col("at")))).alias("period"),
+        F.explode(F.array(period - 1, period)).alias("period"),
     )
     return (
-        referred.withColumn("period", period(created))
-        .join(subscribed, [PERSON, "period"])
+        tiled_join(referred, subscribed, [PERSON, "period"])
         .where(started.between(created, created + days(SIGNUP_DAYS)))
         .select(REFERRAL_ID, SUBSCRIPTION_ID, CODE, created, started)
     )

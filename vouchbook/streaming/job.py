@@ -67,7 +67,7 @@ class StreamingJob(ABC):
 
         def publish(rows: DataFrame, batch_id: int) -> None:
             name = f"stream-{batch_id}"
-            if name in self._tables.names():
+            if self._tables.has_batch(name):
                 # A replayed batch must still run, because only then does Spark save its state.
                 rows.write.format("noop").mode("append").save()
                 return
