@@ -18,7 +18,8 @@ def no_docs(spark):
 @pytest.fixture(scope="session")
 def corpus_dir(test_data, tmp_path_factory) -> str:
     """A thousand given documents with their labels and benchmark, and the odd texts without a source."""
-    tables = {name: pq.read_table(test_data / f"sf0.01/{name}.parquet") for name in ("documents", "labels", "benchmark")}
+    names = ("documents", "labels", "benchmark")
+    tables = {name: pq.read_table(test_data / f"sf0.01/{name}.parquet") for name in names}
     odd = [{"doc_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS * 2)]
     tables["documents"] = pa.concat_tables([tables["documents"], pa.Table.from_pylist(odd, tables["documents"].schema)])
     return write_tables(tmp_path_factory.mktemp("corpus"), **tables)

@@ -90,7 +90,8 @@ def test_subsequence_weights_match_the_recursive_definition():
     def best(query, span):
         if not query or not span:
             return 0
-        return max(best(query[1:], span), best(query, span[1:]), (query[0] == span[0]) * query[0] + best(query[1:], span[1:]))
+        both_first = (query[0] == span[0]) * query[0] + best(query[1:], span[1:])
+        return max(best(query[1:], span), best(query, span[1:]), both_first)
 
     words, spans = (np.random.default_rng(rows).integers(1, 6, (rows, 50)) for rows in (7, 12))
     expected = [best(tuple(query), tuple(span)) for query, span in zip(words.T, spans.T, strict=True)]

@@ -87,8 +87,9 @@ def test_large_groups_and_common_passages_are_settled_without_their_pairs(spark,
 
 
 def test_texts_without_words_stand_alone_and_an_id_is_one_document(spark):
-    rows = [(1, None), (2, None), (3, " "), (4, "É"), (5, "é"), (6, "one"), (9, "one"), (9, run(0, 7)), (8, run(0, 7))]
-    groups = near_duplicate_groups(frame(spark, [(*row, None) for row in [*rows, (None, "one")]], DOCUMENTS))
+    rows = [(1, None), (2, None), (3, " "), (4, "É"), (5, "é"), (None, "one")]
+    rows += [(6, "one"), (9, "one"), (9, run(0, 7)), (8, run(0, 7))]
+    groups = near_duplicate_groups(frame(spark, [(*row, None) for row in rows], DOCUMENTS))
     alone = [(number, size, number, True, 1) for number, size in [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 1)]]
     assert_same_rows(groups, [*alone, (8, 3, 6, False, 1), (9, 3, 6, False, 2)])
 

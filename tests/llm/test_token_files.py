@@ -59,7 +59,8 @@ def test_files_of_a_failed_attempt_do_not_count(spark, tmp_path, monkeypatch):
         return reports
 
     monkeypatch.setattr(token_files, "_write_shard", fail_after_writing)
-    docs, tokenizer = documents(spark, [prose(seed, 9) for seed in range(20)]), queries.tokenizer_path("byte_bpe_50k.json")
+    docs = documents(spark, [prose(seed, 9) for seed in range(20)])
+    tokenizer = queries.tokenizer_path("byte_bpe_50k.json")
     manifest = write_token_files(docs, str(tmp_path), tokenizer, end_id=0)
     assert len(list(tmp_path.glob("*.bin"))) == manifest.count() + 1
     assert sorted(row.doc_id for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(20))

@@ -69,9 +69,8 @@ def fit_language_model(
     they occur, and an empty table gives a model to which every token is the one unknown token.
     """
     texts = docs.select(whole_text().alias("text"))
-    counts = materialize(
-        map_batches(texts, _count_tokens, "token bigint, count bigint").groupBy("token").sum("count").toDF("token", "count")
-    )
+    partial_counts = map_batches(texts, _count_tokens, "token bigint, count bigint")
+    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     # Counts that sum to N take fewer than sqrt(2N) values.
     histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
     frequencies, sizes = (column.to_numpy() for column in histogram.columns)

@@ -110,7 +110,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repetitions, and whether the quality rules keep it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = ("base_failed", "kept", "depleted", "n_lines_removed", "n_words_removed")
-    return apply_quality_rules(_documents(spark, data_dir)).select("doc_id", *measures, *verdicts)
+    return apply_quality_rules(read_table(spark, data_dir, "documents")).select("doc_id", *measures, *verdicts)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,20 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir)).drop("n_rows")
 
 
+QUERIES = (
+    quality_verdicts,
+    quality_scores,
+    toxicity_scores,
+    fluency_scores,
+    secret_spans,
+    texts_without_boilerplate,
+    duplicate_groups,
+    benchmark_leaks,
+    piece_encoding,
+    token_file_index,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
