@@ -35,17 +35,18 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote or paraphrase an item of the data folder's ``benchmark``."""
-    return _unwrapped(find_leaks(_wrapped(docs), read_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")))
+    searched = find_leaks(_wrapped(spread(docs)), read_table(spark, sf_dir, "benchmark"))
+    return _unwrapped(searched.where(~F.col("contaminated")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's SentencePiece ``piece_ids`` and their number ``n_pieces``."""
-    encoded = encode_pieces(docs, load_piece_model(spark, tokenizer_path(PIECE_MODEL)))
+    encoded = encode_pieces(spread(docs), load_piece_model(spark, tokenizer_path(PIECE_MODEL)))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
 
@@ -67,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir), new_folder(spark, name))
+        docs = materialize(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
 
 
