@@ -81,6 +81,12 @@ def test_nothing_shows_before_the_end_and_a_repeat_doubles_nothing(spark, tmp_pa
     assert not list(tmp_path.rglob("_staging-*"))
 
 
+def test_the_quarantine_may_lie_inside_the_export(spark, tmp_path):
+    for mode in ("append", "append", "overwrite"):
+        export_referrals(sheet_of(spark, ROWS), VALID, f"{tmp_path}/out", mode, quarantine=f"{tmp_path}/out/held")
+        assert len(pq.read_table(tmp_path / "out/held")) == 2 and len(list(tmp_path.glob("out/*/*.xlsx"))) == 1
+
+
 def test_renames_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
     move_to, renames = Location.move_to, []
     write_workbooks(spark.range(0, 40, numPartitions=2), str(tmp_path / "out"), max_rows=1)

@@ -74,4 +74,5 @@ def test_folded_names(spark):
 
 def test_caseless_names_are_the_same_in_any_case(spark):
     names = ["Strauß Οδός", "STRAUSS ΟΔΟΣ", "STRAUẞ οδοσ"]
-    assert evaluate(spark, lambda name: fold_name(name, caseless=True), [*names, None]) == ["strauss οδοσ"] * 3 + [None]
+    folded = evaluate(spark, lambda name: fold_name(name, caseless=True), [*names, None])
+    assert folded == ["strauss οδοσ"] * 3 + [None]

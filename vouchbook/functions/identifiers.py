@@ -19,7 +19,8 @@ _STEPS_TO_PLAIN_DECIMAL = (
     """n -> aggregate(
         array_repeat(if(n.twos > 0, 2BD, 5BD), abs(n.twos)),
         named_struct(
-            'lead', CAST(overlay(n.whole, '.', 2, 0) AS decimal(31, 30)), 'power', length(n.whole) - 1 + least(n.twos, 0)),
+            'lead', CAST(overlay(n.whole, '.', 2, 0) AS decimal(31, 30)),
+            'power', length(n.whole) - 1 + least(n.twos, 0)),
         (so_far, factor) -> named_struct(
             'lead', CAST(so_far.lead * factor * if(so_far.lead * factor < 10, 1.0, 0.1) AS decimal(31, 30)),
             'power', so_far.power + int(so_far.lead * factor >= 10)),

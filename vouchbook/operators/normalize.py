@@ -125,12 +125,13 @@ def admit(table: DataFrame, *, quarantine: Quarantine = True, strict: bool = Fal
     sheet, spark = as_sheet(table), table.sparkSession
     malformed = for_quarantine(sheet)
     if quarantine is not False:
+        path = new_folder(spark, "quarantine") if quarantine in (True, None) else quarantine
         with publishing() as publication:
-            path = quarantine if isinstance(quarantine, (str, Location)) else new_folder(spark, "quarantine")
-            staged = publication.stage(Location(spark, path)) if isinstance(quarantine, str) else path
+            staged = path if isinstance(path, Location) else publication.stage(Location(spark, path))
             _, measures = materialize_measured(malformed, str(staged), count=F.count("*"))
         if measures["count"]:
-            _log.warning("%d rows with a malformed date were set aside in %s", measures["count"], path)
+            place = "this run's quarantine" if staged is path else path
+            _log.warning("%d rows with a malformed date were set aside in %s", measures["count"], place)
         strict = strict and measures["count"] > 0
     if strict:
         require_no_malformed(malformed)

@@ -50,7 +50,7 @@ def forecast_volume(sheet: DataFrame, start: date, horizon_days: int) -> DataFra
 
 
 def _daily_counts(sheet: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Referrals per ``day`` from ``start`` for each channel known before then; without gaps from the recent weeks on."""
+    """Referrals per ``day`` from ``start`` for each channel known before then; gapless from the recent weeks on."""
     day = F.col("day")
     rows = dated_rows(sheet).withColumn("day", days_between(F.lit(start), CREATED))
     gapless_from = F.greatest(F.min(day - F.pmod(day, 7)), F.lit(-7 * _RECENT_WEEKS)).alias("gapless_from")

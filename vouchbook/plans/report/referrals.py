@@ -51,7 +51,7 @@ def export_referrals(
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the detail rows under the workbook headers as ``write_workbooks`` does; return a lazy reading of the folder.
+    """Write the detail rows under the workbook headers as ``write_workbooks`` does; return the folder, lazily read.
 
     The quarantine is published with the files: in the export's own subfolder, unless another place is given.
     """

@@ -15,6 +15,7 @@ from vouchbook.sources.xlsx.cells import row_as_read
 from vouchbook.sources.xlsx.writer import stage_sheets
 
 _PREFIX = "workbook_"
+_PLAIN_KINDS = {"string": "text", "bigint": "number", "double": "number", "timestamp_ntz": "date"}
 
 
 def write_downloads(uploads: DataFrame, selection: Selection, output: str, *, strict: bool = False) -> None:
@@ -59,7 +60,7 @@ def read_downloads(spark: SparkSession, output: str) -> DataFrame:
         .select("workbook_id", "sheet_row", F.posexplode(F.transform("headers", cell)).alias("column_position", "cell"))
         .where(F.col("cell").isNotNull())
         .withColumns({"cell_kind": F.col("cell.kind"), "cell_text": F.col("cell.value")})
-        .replace({"string": "text", "bigint": "number", "double": "number", "timestamp_ntz": "date"}, subset="cell_kind")
+        .replace(_PLAIN_KINDS, subset="cell_kind")
         .drop("cell")
     )
 

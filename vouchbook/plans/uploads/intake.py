@@ -33,6 +33,6 @@ class Intake:
         return cls(Workbooks(table.where(is_first)), table.where(~is_first & F.col("is_usable")).drop(*FILE_COLUMNS))
 
     def admit(self, output: Location, strict: bool = False) -> DataFrame:
-        """The normalized rows. What is left out goes to the tables ``unusable_files`` and ``quarantine`` in a folder."""
+        """The normalized rows. What is left out goes to ``unusable_files`` and ``quarantine`` in a folder."""
         self.workbooks.unusable_files().write.parquet(str(output / "unusable_files"))
         return admit(self.rows, quarantine=output / "quarantine", strict=strict)

@@ -45,7 +45,7 @@ class Table:
 
 
 def id_ranges(column: str, width: int = 2**16, buckets: int = 1024) -> str:
-    """A partitioning that keeps neighbouring ids together, in a bounded number of partitions however sparse they are."""
+    """A partitioning that keeps neighbouring ids together, in a bounded number of partitions even if ids are sparse."""
     return f"pmod({column} div {width}, {buckets})"
 
 
@@ -160,7 +160,8 @@ class Batch:
         folder = self._staging / _part_folder(table, number)
         if table.partition_by:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows.hint("rebalance", table.partition_column).write.partitionBy(table.partition_column).parquet(str(folder))
+            column = table.partition_column
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(str(folder))
         else:
             rows.write.parquet(str(folder))
         return folder

@@ -19,23 +19,30 @@ class Publication:
     def __init__(self, cleanup: ExitStack):
         self._cleanup = cleanup
         self._moves: list[tuple[Location, Location]] = []
+        self._inner: list[Location] = []
 
     def stage(self, target: Location) -> Location:
-        """The place to write what is to become ``target``."""
-        require_replaceable(target)
+        """The place to write what is to become ``target``. What is staged first is published last."""
+        for outer_staged, outer in self._moves:
+            if str(target).startswith(f"{outer}/"):
+                self._inner.append(outer_staged / str(target).removeprefix(f"{outer}/"))
+                return self._inner[-1]
+        _require_replaceable(target)
         staged = self.scratch(target.parent) / target.name
-        self.add(staged, target)
+        self._moves.insert(0, (staged, target))
         return staged
 
     def scratch(self, parent: Location) -> Location:
         """A folder in ``parent`` that readers ignore and that goes away with the run."""
         return self._cleanup.enter_context(parent.staging())
 
-    def add(self, staged: Location, target: Location) -> None:
-        """Have a folder published as ``target``, after those added before it."""
+    def conclude_with(self, staged: Location, target: Location) -> None:
+        """Have a folder whose ``target`` was not known at first published after all others."""
         self._moves.append((staged, target))
 
     def _publish(self) -> None:
+        for folder in (*self._inner, *(staged for staged, _ in self._moves)):
+            mark_as_output(folder)
         with ExitStack() as undo:
 
             def move(source: Location, destination: Location) -> None:
@@ -43,9 +50,8 @@ class Publication:
                 undo.callback(destination.move_to, source)
 
             for staged, target in self._moves:
-                mark_as_output(staged)
                 if target.exists():
-                    require_replaceable(target)
+                    _require_replaceable(target)
                     move(target, target.parent / f"{REPLACED}/{target.name}-{uuid.uuid4().hex}")
                 move(staged, target)
             undo.pop_all()
@@ -69,7 +75,7 @@ def mark_as_output(folder: Location) -> None:
     (folder / _MARKER).write_text("")
 
 
-def require_replaceable(target: Location) -> None:
+def _require_replaceable(target: Location) -> None:
     """Only the library's own output is ever moved out of the way."""
     if not target.is_vacant() and not (target / _MARKER).exists():
         raise FileExistsError(f"{target} exists and is not the output of an earlier run.")

@@ -111,7 +111,8 @@ class Packer:
             raise ValueError(f"{subfolder!r} cannot be the name of a subfolder.")
         part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.xlsx")
         system, folder = file_system(self.folder)
-        content = _workbook(itertools.chain([_header_cells(self.headers)] if self.headers else [], rows), self.max_bytes)
+        first_rows = [_header_cells(self.headers)] if self.headers else []
+        content = _workbook(itertools.chain(first_rows, rows), self.max_bytes)
         # Not recursive: once the folder has been moved on, an abandoned attempt must fail rather than bring it back.
         system.create_dir(posixpath.join(folder, subfolder), recursive=False)
         with system.open_output_stream(f"{folder}/{part}") as file:

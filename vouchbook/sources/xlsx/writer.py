@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import sum_or_zero
 from vouchbook.sources.files import Location
-from vouchbook.sources.publishing import Publication, mark_as_output, publishing, require_replaceable
+from vouchbook.sources.publishing import Publication, mark_as_output, publishing
 from vouchbook.sources.xlsx import pack
 from vouchbook.sources.xlsx.cells import sheet_layout
 from vouchbook.sources.xlsx.uploads import list_uploads
@@ -56,20 +56,16 @@ class StagedExport:
             raise ValueError(f"An export id is a letter or digit followed by those, '_' or '-', not {export_id!r}.")
         self._publication, self._folder, self._export_id = publication, folder, export_id
         self._is_whole_folder = mode == "overwrite" or folder.is_vacant()
-        if self._is_whole_folder:
-            require_replaceable(folder)
-        self.staged = publication.scratch(folder.parent if self._is_whole_folder else folder) / "export"
+        self.staged = (publication.stage(folder) if self._is_whole_folder else publication.scratch(folder)) / "_export"
 
     def write(self, rows: DataFrame, max_rows: int = DEFAULT_DATA_ROWS) -> None:
         digest = stage_workbooks(rows, self.staged, max_rows=max_rows)
         name = self._export_id or f"export-{digest}"
         if self._is_whole_folder:
-            whole = self.staged.parent / "folder"
             mark_as_output(self.staged)
-            self.staged.move_to(whole / name)
-            self._publication.add(whole, self._folder)
+            self.staged.move_to(self.staged.parent / name)
         else:
-            self._publication.add(self.staged, self._folder / name)
+            self._publication.conclude_with(self.staged, self._folder / name)
 
 
 def stage_workbooks(
@@ -87,7 +83,7 @@ def stage_workbooks(
 
 
 def stage_subfolders(rows: DataFrame, staged: Location, subfolders: DataFrame) -> None:
-    """Write workbooks to each subfolder that a one-column table names, of the rows that have its name in that column."""
+    """Write workbooks to each subfolder that a one-column table names, of the rows with its name in that column."""
     (name,) = subfolders.columns
     headers, xml = sheet_layout(rows.drop(name).schema)
     packer = pack.Packer(str(staged), headers, DEFAULT_DATA_ROWS)
