@@ -55,9 +55,9 @@ def test_retrieval_finds_what_checking_every_window_finds(spark):
 
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(20)]
-    loose, shuffled = " ".join(question[:11]), " ".join(reversed(question))
+    loose, shuffled = " ".join(question[:6] + question[7:12]), " ".join(reversed(question))
     texts = [f"{loose}: Forty-Two", f"{loose} seven", f"{shuffled} forty two", " ".join(question[11:]) + " x"]
-    rows = [(7, " ".join(question), "forty two"), (8, "q9 q10 seven", None), (9, prose(5, 30), None)]
+    rows = [(7, " ".join(question), "forty two"), (8, "q10 q11 seven", None), (9, prose(5, 30), None)]
     items = frame(spark, rows * 2, "item_id bigint, text string, answer string")
     docs = documents(spark, [*texts, texts[3], prose(5, 30).upper(), *(prose(seed, 80) for seed in range(10, 40))])
     found = by_id(find_leaks(docs, items, block_bytes=150), "leaks")
@@ -67,6 +67,13 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     assert 0.4 < found[0][0].overlap < 0.6 and not any(found[6:])
 
 
+def test_an_excerpt_leaks_however_small_its_share(spark):
+    item = [f"q{number}" for number in range(40)]
+    docs = documents(spark, [f"{prose(n, 30)} {' '.join(item[5 : 5 + n])}" for n in (9, 10)])
+    short, (long,) = by_id(find_leaks(docs, benchmark(spark, [" ".join(item)]), LeakRule(min_cosine=0)), "leaks")
+    assert short == [] and long.overlap < 0.4
+
+
 def test_short_items_are_found_at_any_place_in_a_window(spark):
     items = [" ".join(f"item{number}word{place}" for place in range(6 + number % 7)) for number in range(20)]
     docs = documents(spark, [f"{prose(n, n)} {item} {prose(-n, 40)}" for n, item in enumerate(items, 10)])

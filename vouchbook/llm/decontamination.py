@@ -34,20 +34,18 @@ class LeakRule:
     A passage is a candidate from ``min_cosine`` on, or from less for a short item. Its *overlap* is the share of the
     item in the longest common subsequence of the item and the passage's surroundings, where rare words count for more.
     An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer
-    stands there word for word. An item without an answer has its last ``closing_words`` as one. Items of under
-    ``min_item_words`` words cannot be told from chance and match nothing.
+    stands there word for word. An item without an answer has its last ``closing_words`` as one. An excerpt of
+    ``min_excerpt_words`` words in a row is a leak whatever its overlap. Items of under ``min_item_words`` words cannot
+    be told from chance and match nothing.
     """
 
     min_cosine: float = 0.6
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     closing_words: int = 5
+    min_excerpt_words: int = 10
     min_item_words: int = 6
 
-    @property
-    def least_overlap(self) -> float:
-        return min(self.min_overlap, self.min_overlap_with_answer)
-
 
 def find_leaks(
     docs: DataFrame,
@@ -65,8 +63,8 @@ def find_leaks(
     blocks of about ``block_bytes`` of text, one pass each, so the corpus is never shuffled.
 
     Null and empty texts, on either side, match nothing. Repeated documents all stay, repeated items count once, and of
-    equally good places the first is named. No other column is read. An empty benchmark leaves every document clean, and
-    an empty corpus gives no rows.
+    equally good places the first is named. Other columns pass through unless an added one takes their name. An empty
+    benchmark leaves every document clean, and an empty corpus gives no rows.
     """
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text(), answer).toDF("item_id", "text", "answer")
@@ -119,13 +117,14 @@ class _ItemBlock:
             first, last = words.offsets[text], words.offsets[text + 1]
             begin = np.maximum(start - self._sizes[query], first)
             end = np.minimum(start + PASSAGE_WORDS + self._sizes[query], last)
-            overlaps = self._overlaps(hashes, begin, end, query)
-            for k in np.flatnonzero(overlaps >= self._rule.least_overlap):
+            overlaps, is_excerpt = self._align(hashes, begin, end, query)
+            is_leak = is_excerpt | (overlaps >= self._rule.min_overlap)
+            for k in np.flatnonzero(is_leak | (overlaps >= self._rule.min_overlap_with_answer)):
                 item = self._items[query[k]]
                 answer, known = self._answers[item], leaks[text[k]]
                 reach = min(end[k] + self._item_sizes[item] + len(answer), last[k])
                 answered = answer.tobytes() in hashes[begin[k] : reach].tobytes()
-                if answered or overlaps[k] >= self._rule.min_overlap:
+                if answered or is_leak[k]:
                     merit = (float(overlaps[k]), answered, int(first[k] - start[k]))
                     known[self._ids[item]] = max(merit, known.get(self._ids[item], merit))
         return [[[(item, *merit[:2], -merit[2]) for item, merit in known.items()] for known in leaks]]
@@ -146,15 +145,20 @@ class _ItemBlock:
                 row, query = np.divmod(close[skipped:][:_CANDIDATES_AT_ONCE], len(self._vectors))
                 yield text[some[row]], starts[some[row]], query
 
-    def _overlaps(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Each candidate's overlap, or 0 if its span lacks too many of the query's words in any order."""
-        starts, sizes = self._starts[query], self._sizes[query]
+    def _align(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, query: np.ndarray) -> Columns:
+        """Each candidate's overlap and whether it has an excerpt. Those that lack too many words are not aligned."""
+        rule, starts, sizes = self._rule, self._starts[query], self._sizes[query]
         words, weights = _columns(self._words, starts, sizes), _columns(self._weights, starts, sizes)
         spans, shares = _columns(hashes, begin, end - begin), weights / weights.sum(axis=0, dtype=np.float64)
-        present = sum(share * (spans == word).any(axis=0) for word, share in zip(words, shares, strict=True))
-        overlaps, possible = np.zeros(len(query)), present >= self._rule.least_overlap
+        present, longest, runs = 0, 0, np.zeros((len(spans) + 1, len(query)), np.uint8)
+        for word, share in zip(words, shares, strict=True):
+            runs[1:] = (runs[:-1] + 1) * (spans == word)
+            ending_here = runs.max(axis=0) * (share > 0)
+            present, longest = present + share * (ending_here > 0), np.maximum(longest, ending_here)
+        overlaps, is_excerpt = np.zeros(len(query)), longest >= rule.min_excerpt_words
+        possible = is_excerpt | (present >= min(rule.min_overlap, rule.min_overlap_with_answer))
         overlaps[possible] = common_subsequence_weights(words[:, possible], shares[:, possible], spans[:, possible])
-        return overlaps.round(4)
+        return overlaps.round(4), is_excerpt
 
 
 def _columns(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

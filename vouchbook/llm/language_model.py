@@ -91,8 +91,8 @@ def score_fluency(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     Gibberish has an unusually high perplexity, and repetitive junk an unusually low one.
 
     A token that the model never saw counts as one seen once. Long texts are scored whole. Texts without tokens, null
-    ones included, have a log-likelihood of 0 and no perplexity. Copies tie, repeated rows all stay, no other column is
-    read, and an empty table gives no rows.
+    ones included, have a log-likelihood of 0 and no perplexity. Copies tie, repeated rows all stay, other columns pass
+    through unless an added one takes their name, and an empty table gives no rows.
     """
     vocabulary, network = model.vocabulary, model.network
 

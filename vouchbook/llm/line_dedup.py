@@ -31,8 +31,8 @@ def remove_boilerplate(
     would lose its content, whereas document deduplication keeps one copy.
 
     Null and empty texts stay as they are, a text of nothing but boilerplate becomes empty, and long texts are read
-    whole. Null sites count as one site. Repeated rows all stay, with the same result. No other column is read, and an
-    empty table gives no rows.
+    whole. Null sites count as one site. Repeated rows all stay, with the same result. Other columns pass through unless
+    an added one takes their name, and an empty table gives no rows.
     """
     page = digest(whole_text())
     lines = hashed_lines(docs, page, site)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import unused_name
 from vouchbook.llm.columns import digest, whole_text, with_fields
+from vouchbook.llm.model_files import read_model_file
 from vouchbook.llm.piece_lattice import PieceLattice, boundary_states
 from vouchbook.llm.ragged import lists, offsets_of
 from vouchbook.llm.tasks import Columns, annotate, arrow_struct, map_batches, text_slices
 from vouchbook.operators.skew import lookup
-from vouchbook.sources.files import Location
 from vouchbook.workspace import materialize
 
 # A chunk is the characters from ``begin`` to ``end`` of ``text``, which has a margin on either side.
@@ -25,8 +25,8 @@ _SLICE_BYTES = 3 * 2**20
 
 
 def load_piece_model(spark: SparkSession, model_file: str) -> PieceLattice:
-    """Read a SentencePiece model from any file system that Spark can reach."""
-    return PieceLattice(Location(spark, model_file).read_bytes())
+    """Read a SentencePiece model from a local path or a URI."""
+    return PieceLattice(read_model_file(spark, model_file))
 
 
 def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16_384) -> DataFrame:
@@ -37,8 +37,8 @@ def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16
     every boundary, and then each chunk traces its own part of the path. For a document of one chunk the only matrix is
     1 by 1, so it is traced where it lies, without a shuffle.
 
-    Null and empty texts have no ids. Repeated rows all stay, and copies of a giant text are encoded once. No other
-    column is read, and an empty table gives no rows.
+    Null and empty texts have no ids. Repeated rows all stay, and copies of a giant text are encoded once. Other columns
+    pass through unless an added one takes their name, and an empty table gives no rows.
     """
     if chunk_chars < 2 * model.longest_piece:
         raise ValueError(f"A chunk must have at least {2 * model.longest_piece} characters, not {chunk_chars}.")

@@ -143,8 +143,8 @@ def fit_quality_model(
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of good quality, to each row of ``with_statistics``.
 
-    It depends on the text alone, so copies tie. Null, empty and very long texts are scored like any other, and an
-    empty table gives no rows.
+    It depends on the text alone, so copies tie. Null, empty and very long texts are scored like any other. Repeated
+    rows all stay, other columns pass through unless the added one takes their name, and an empty table gives no rows.
     """
 
     def score(statistics: pa.Array) -> Iterator[Columns]:

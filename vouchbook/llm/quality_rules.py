@@ -37,9 +37,9 @@ def apply_quality_rules(
     - ``kept``: neither of the two.
 
     Documents are distinct if their texts are, so repeated rows and exact copies never make their own lines frequent,
-    and all get the same verdict. A count at a limit passes. Null hosts form one host. Null and empty texts stay as
-    they are and fail for lack of words; long ones are measured whole. No other column is read, and an empty table
-    gives no rows.
+    and all get the same verdict. A count at a limit passes. Null hosts form one host. Null and empty texts stay as they
+    are and fail for lack of words; long ones are measured whole. Other columns pass through unless an added one takes
+    their name, and an empty table gives no rows.
     """
     page = digest(F.concat_ws(":", F.xxhash64(site_key(host)), whole_text()))
     lines = hashed_lines(docs, page, host)

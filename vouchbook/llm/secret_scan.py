@@ -93,8 +93,8 @@ def find_secrets(
     every token of ``min_length`` or more characters is a candidate: if no match covers it and some format explains it
     better than ordinary text by ``min_log_odds``, it is a secret of the kind ``inferred``.
 
-    Texts are scanned whole; null and empty ones have no secrets. Repeated rows all stay, no other column is read, and
-    an empty table gives no rows. Without any format, only the patterns apply.
+    Texts are scanned whole; null and empty ones have no secrets. Repeated rows all stay, other columns pass through
+    unless an added one takes their name, and an empty table gives no rows. Without any format, only the patterns apply.
     """
     candidate = f"{_TOKEN_CHARACTER}{{{min_length},}}"
 

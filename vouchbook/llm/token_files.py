@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 
 from vouchbook.functions.columns import sum_or_zero
 from vouchbook.llm.columns import whole_text
+from vouchbook.llm.model_files import read_model_file
 from vouchbook.llm.ragged import binaries, flat_bytes, offsets_of, slices_by_size
 from vouchbook.llm.tasks import Columns, map_batches, text_slices
 from vouchbook.sources.files import Location
@@ -59,7 +60,7 @@ def write_token_files(
     target = Location(spark, folder)
     if (target / "manifest").exists():
         raise FileExistsError(f"{target} already holds token files")
-    definition, uri = Location(spark, tokenizer_file).read_text(), str(target.make_folder())
+    definition, uri = read_model_file(spark, tokenizer_file).decode(), str(target.make_folder())
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     size = texts.agg(sum_or_zero(F.octet_length("text"))).first()[0]
     n_shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)

@@ -51,7 +51,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     worst one gives the score. Abuse therefore counts the same at the end of a book as in a short post; if windows tie,
     the first is named. A word enters as itself and as its character n-grams, so unseen inflections are recognised too.
 
-    Texts without words, null ones included, score 0 and have no worst word. Repeated rows all stay, no other column is
-    read, and an empty table gives no rows.
+    Texts without words, null ones included, score 0 and have no worst word. Repeated rows all stay, other columns pass
+    through unless an added one takes their name, and an empty table gives no rows.
     """
     return annotate(docs, model.score, "score double, n_windows bigint, worst_word bigint")
