@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 _SHORT_GROUP = 64
+_NUMBERS_IN_CACHE = 2**15
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -64,15 +65,18 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def sum_rows(table: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each group of row numbers, the sum of those rows of a table: a sparse matrix times a dense one.
 
-    Long groups are summed one by one. Short ones advance together, ordered so that those still going are adjacent.
+    Long groups are summed one by one. Short ones advance together, as many at a time as stay in the processor's cache,
+    and ordered so that those still going are adjacent.
     """
-    order = np.argsort(-counts, kind="stable")
-    starts, sizes = offsets_of(counts)[order], counts[order]
-    sums = np.zeros((len(counts), table.shape[1]), table.dtype)
-    n_long = np.count_nonzero(sizes > _SHORT_GROUP)
-    for group in range(n_long):
-        sums[group] = table.take(rows[starts[group] :][: sizes[group]], axis=0).sum(axis=0)
-    for place in range(sizes[n_long:].max(initial=0)):
-        going = slice(n_long, np.count_nonzero(sizes > place))
-        sums[going] += table.take(rows[starts[going] + place], axis=0)
-    return sums.take(np.argsort(order), axis=0)
+    sums, offsets = np.empty((len(counts), table.shape[1]), table.dtype), offsets_of(counts)
+    long, short = np.split(np.argsort(-counts, kind="stable"), [np.count_nonzero(counts > _SHORT_GROUP)])
+    at_once = _NUMBERS_IN_CACHE // max(table.shape[1], 1)
+    for group in long:
+        own = rows[offsets[group] : offsets[group + 1]]
+        sums[group] = sum(table.take(own[k : k + at_once], axis=0).sum(axis=0) for k in range(0, len(own), at_once))
+    for groups in np.split(short, range(at_once, len(short), at_once)):
+        starts, sizes, partial = offsets[groups], counts[groups], np.zeros((len(groups), table.shape[1]), table.dtype)
+        for place, going in enumerate(np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))):
+            partial[:going] += table.take(rows[starts[:going] + place], axis=0)
+        sums[groups] = partial
+    return sums
