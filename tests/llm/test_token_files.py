@@ -2,15 +2,18 @@
 
 import itertools
 import zlib
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from vouchbook.llm import queries, token_files
+from vouchbook.llm.token_encoder import TokenEncoder
 from vouchbook.llm.token_files import read_token_files, write_token_files
 
 
@@ -39,6 +42,20 @@ def test_query_reads_back_what_the_library_encodes(spark, corpus_dir, corpus_tex
     assert sorted(queries.token_file_index(spark, corpus_dir).collect()) == expected
 
 
+@pytest.mark.parametrize("variant", ["as given", "added word", "letter pairs"])
+def test_shortcuts_change_no_id(variant):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
+    if variant == "added word":
+        tokenizer.add_tokens(["stst"])
+    if variant == "letter pairs":
+        tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, normalizers.Replace("ts", "z")])
+    random, alphabets = Random(0), ["stST's.,!1 \n", "aé\u0301İΣßǅ-\xa0\x1f ", [*map(chr, range(0x600)), *" ." * 150]]
+    texts = ["".join(random.choices(alphabet, k=300)) for alphabet in alphabets * 30]
+    ids, counts = TokenEncoder(tokenizer.to_str(), 2).encode(pa.array(texts))
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 @pytest.mark.parametrize(("tokenizer", "end_id"), [(queries.WORD_TOKENIZER, 2), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_in_both_widths(odd_docs, tmp_path, tokenizer, end_id):
     folder = tmp_path / "my tokens"

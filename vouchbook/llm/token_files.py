@@ -19,18 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vouchbook.functions.columns import sum_or_zero
 from vouchbook.llm.columns import whole_text
 from vouchbook.llm.model_files import read_model_file
-from vouchbook.llm.ragged import binaries, flat_bytes, offsets_of, slices_by_size
+from vouchbook.llm.ragged import binaries, offsets_of, slices_by_size
 from vouchbook.llm.tasks import Columns, map_batches, text_slices
+from vouchbook.llm.token_encoder import TokenEncoder
 from vouchbook.sources.files import Location
 from vouchbook.sources.task_files import file_system
 from vouchbook.workspace import materialize
@@ -38,10 +37,6 @@ from vouchbook.workspace import materialize
 _SHARDS = "shard int, name string, id_bytes int, n_documents bigint, n_tokens bigint"
 _TEXT_BYTES_AT_ONCE = 5 * 2**20
 _TOKENS_AT_ONCE = 2**20
-_WORDS_PER_CALL = 32
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 64
-_MARK = "~"
-_SPACING_PROBE = "It's  a\ttest,\n of the\r\nspacing: 12 34 . x"
 
 
 def write_token_files(
@@ -91,60 +86,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(shards, read, "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary")
 
 
-class _Encoder:
-    """Texts to packed ids. A tokenizer that drops white space is asked for each distinct word only once."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._packed_mark = self._pack(_MARK)
-        drops_spaces = self._pack(_SPACING_PROBE) == b"".join(map(self._pack, _SPACING_PROBE.split()))
-        self._by_word = drops_spaces and bool(self._packed_mark)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and how many each text has."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            data, bounds = flat_bytes(self._word_ids(coded.dictionary).take(coded.indices))
-            bounds = bounds[words.offsets.to_numpy()]
-        else:
-            data, bounds = flat_bytes(pa.array(map(self._pack, texts.to_pylist()), pa.large_binary()))
-        bounds //= self.dtype.itemsize
-        return np.insert(data.view(self.dtype), bounds[1:], self._end_id), np.diff(bounds) + 1
-
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        for new in itertools.batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            for place, ids in zip(new, self._pack_words([words[place] for place in new]), strict=True):
-                packed[place] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(ids) <= _REMEMBERED_BYTES:
-                    self._known[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _pack_words(self, words: list[str]) -> list[bytes]:
-        """One call with marks between the words costs half as much as a call each, unless a word has the mark's ids."""
-        packed = self._pack(f" {_MARK} ".join(words)).split(self._packed_mark)
-        return packed if len(packed) == len(words) and self._is_aligned(packed) else list(map(self._pack, words))
-
-    def _is_aligned(self, packed: list[bytes]) -> bool:
-        return math.gcd(self.dtype.itemsize, *map(len, packed)) == self.dtype.itemsize
-
-    def _pack(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, self.dtype).tobytes()
-
-
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int) -> Iterator[Columns]:
     slices = text_slices(batches, _TEXT_BYTES_AT_ONCE)
     if (first := next(slices, None)) is None:
         return
-    encoder, shard = _Encoder(definition, end_id), TaskContext.get().partitionId()
+    encoder, shard = TokenEncoder(definition, end_id), TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
     system, path = file_system(f"{folder}/{name}")
     n_documents = n_tokens = 0
