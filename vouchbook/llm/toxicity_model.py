@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.random import Generator
 
 from vouchbook.llm.optimizer import Adam, Arrays, add_to_rows
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges, sum_rows
@@ -24,6 +25,8 @@ _FOLDS, _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_STEP = 10, 4, 100, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
 # Sightings in each class that a feature is assumed to have had before any is counted.
 _PRIOR_SIGHTINGS = 16
+# So many words are shown by their spelling alone in training, as words are that the model has never met.
+_WORD_DROPOUT = 0.2
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -112,16 +115,21 @@ class ToxicityModel:
         inputs, _ = self._inputs(reading, np.arange(len(reading.words)))
         return inputs[:, -2:].sum(axis=1)[reading.windows].max(axis=1)
 
-    def _learn(self, reading: _Reading, chosen: np.ndarray, labels: np.ndarray, optimizer: Adam, pace: float) -> None:
+    def _learn(
+        self, reading: _Reading, chosen: np.ndarray, labels: np.ndarray, optimizer: Adam, pace: float, random: Generator
+    ) -> None:
         windows = reading.windows[chosen].T
         words = np.unique(windows[windows >= 0])
-        rows = np.where(windows >= 0, np.searchsorted(words, windows), len(words))
+        rows = np.where(windows >= 0, np.searchsorted(words, windows), -1)
         inputs, grams = self._inputs(reading, words)
-        to_network, to_places = gradients(self.network, inputs[rows], windows >= 0, labels)
+        rows = _cropped(rows, inputs[:, -2:].sum(axis=1)[rows].argmax(axis=0), random)
+        is_known = random.random(len(inputs)) >= _WORD_DROPOUT
+        inputs[~is_known, :_EMBEDDING] = inputs[~is_known, -2] = 0
+        to_network, to_places = gradients(self.network, inputs[rows], rows >= 0, labels)
         optimizer.step(to_network, pace * _NETWORK_RATE)
         changes, counts = np.zeros_like(inputs), reading.gram_counts[words]
         add_to_rows(changes, rows, -pace * _EMBEDDING_RATE * to_places)
-        add_to_rows(self.embeddings, reading.words[words], changes[:-1, :_EMBEDDING])
+        add_to_rows(self.embeddings, reading.words[words], changes[:-1, :_EMBEDDING] * is_known[:-1, None])
         per_gram = changes[:-1, _EMBEDDING:-2] / counts[:, None].astype(np.float32)
         add_to_rows(self.embeddings, grams, np.repeat(per_gram, counts, axis=0))
 
@@ -152,7 +160,7 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel
             lessons.append((model, reading, worst, known[reading.window_counts > 0]))
         for model, reading, worst, known in itertools.islice(itertools.cycle(lessons), _STEPS_PER_ROUND):
             some = random.permutation(len(worst))[:_WINDOWS_PER_STEP]
-            model._learn(reading, worst[some], known[some], optimizer, 1 - stage / _ROUNDS)
+            model._learn(reading, worst[some], known[some], optimizer, 1 - stage / _ROUNDS, random)
     return ToxicityModel(network, embeddings, _evidence(total))
 
 
@@ -165,6 +173,14 @@ def _grams(split: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _buckets(mix(2 * split.read(starts, np.minimum(split.ends[word] - starts, widths)) + (skipped == 0))), counts
 
 
+def _cropped(windows: np.ndarray, kept: np.ndarray, random: Generator) -> np.ndarray:
+    """Shorten each column at random around one of its places, so that a word is learnt at every edge of a text too."""
+    before, after = random.choice([0, 0.3, 1], size=(2, len(kept)), p=[0.2, 0.2, 0.6])
+    first, last = kept - (before * kept).astype(int), kept + (after * (WINDOW_WORDS - 1 - kept)).astype(int)
+    places = first + np.arange(WINDOW_WORDS)[:, None]
+    return np.where(places <= last, np.take_along_axis(windows, np.minimum(places, last), axis=0), -1)
+
+
 def _deal(labels: np.ndarray) -> list[np.ndarray]:
     by_label = np.argsort(labels, kind="stable")
     return [by_label[fold::_FOLDS] for fold in range(_FOLDS)]
