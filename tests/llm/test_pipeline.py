@@ -33,7 +33,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(run):
     planted = [
         (200, "too short", "shop"),
         (201, "buy now " * 50, "shop"),
-        (202, prose(7, 100).upper(), "mirror"),
+        (202, prose(7, 100).replace("the ", "The  "), "mirror"),
         (203, prose(8, 100) + " with a postscript", "mirror"),
         (204, f"{prose(50, 70)} {ITEM} {prose(51, 70)}", "forum"),
     ]

@@ -101,10 +101,14 @@ class _ItemBlock:
         self._answers = [a if len(a) else text[-rule.closing_words :] for a, text in zip(stated, whole, strict=True)]
 
         parts = -(-words.counts // _MAX_QUERY_WORDS) * (words.counts >= rule.min_item_words)
-        self._items, part = owners(parts), positions_within(parts)
-        begin, end = (words.counts[self._items] * edge // parts[self._items] for edge in (part, part + 1))
-        self._starts, self._sizes = words.offsets[self._items] + begin, end - begin
-        self._vectors = unit_rows(space.embed(self._words[ranges(self._starts, self._sizes)], self._sizes))
+        item, part = owners(parts), positions_within(parts)
+        begin, end = (words.offsets[item] + words.counts[item] * edge // parts[item] for edge in (part, part + 1))
+        vectors = space.embed(self._words[ranges(begin, end - begin)], end - begin)
+        # A part of an item with an answer is asked for twice: alone, and together with that answer.
+        answered = np.flatnonzero(answers.counts[item])
+        with_answers = vectors[answered] + space.embed(answers.hashes(), answers.counts)[item[answered]]
+        self._vectors, asked = unit_rows(np.vstack([vectors, with_answers])), np.append(np.arange(len(item)), answered)
+        self._items, self._starts, self._sizes = item[asked], begin[asked], (end - begin)[asked]
         # Even a quotation of a short query fills only a share of a window. Its cosine is about that share's root.
         self._min_cosines = np.minimum(rule.min_cosine, self._sizes / PASSAGE_WORDS).astype(np.float32)
 
