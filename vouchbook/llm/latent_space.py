@@ -39,15 +39,17 @@ def fit_latent_space(tables: Sequence[DataFrame], *, rank: int = 128, seed: int
     """The leading singular directions of the unit TF-IDF vectors of all passages of the tables' ``text``.
 
     Each table weighs the same whatever its size, so that a small benchmark keeps directions of its own beside a huge
-    corpus. One pass counts the terms. A second multiplies a random matrix by the passages' Gram matrix, and the
-    singular vectors follow from that product alone (the Nyström method; Tropp and others, 2017).
+    corpus. One pass counts the terms. A second multiplies the passages' Gram matrix by a random one with a single sign
+    in each row, and the singular vectors follow from that product alone (the Nyström method; Tropp and others, 2017).
     """
     texts = [table.select(whole_text().alias("text")) for table in tables]
     counts = [sum_over_partitions(table, _passage_counts, _TERMS + 1) for table in texts]
     *with_term, passages = sum(counts)
     # Squared, or the function words of a language would make all its passages look alike in so few dimensions.
     idf = np.log((passages + 2) / np.add(with_term, 1)).astype(np.float32)[:, None] ** 2
-    probe = np.random.default_rng(seed).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
+    random = np.random.default_rng(seed)
+    probe = np.zeros((_TERMS, rank + _OVERSAMPLING), np.float32)
+    probe[np.arange(_TERMS), random.permutation(_TERMS) % probe.shape[1]] = random.choice([-1, 1], _TERMS)
     image = idf * sum(_gram_product(t, idf * probe) / max(n[-1], 1) for t, n in zip(texts, counts, strict=True))
 
     strengths, axes = np.linalg.eigh(probe.T @ image)
@@ -90,11 +92,15 @@ def _passage_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _gram_product(texts: DataFrame, weighted_probe: np.ndarray) -> np.ndarray:
+    width, columns, values = weighted_probe.shape[1], np.abs(weighted_probe).argmax(axis=1), weighted_probe.sum(axis=1)
+
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for terms, sizes, passages, frequencies in _postings(batches):
-            projected = sum_rows(weighted_probe, terms, sizes)
-            # A random projection keeps lengths in proportion, so it also tells how to scale each passage.
-            projected /= np.maximum(np.vecdot(projected, projected), _NEGLIGIBLE)[:, None]
+            passage, signed = owners(sizes), values.take(terms)
+            cells = np.bincount(passage * width + columns.take(terms), signed, len(sizes) * width)
+            projected = cells.astype(np.float32).reshape(-1, width)
+            # The projection keeps a passage's squared length, unless terms cancel; its words' squares are a floor.
+            projected /= np.maximum(np.vecdot(projected, projected), np.bincount(passage, signed**2))[:, None]
             yield sum_rows(projected, passages, frequencies)
 
     return sum_over_partitions(texts, products, weighted_probe.shape, np.float32).astype(np.float64)
