@@ -29,7 +29,8 @@ _CHARACTER_GROUPS = {
     "line_breaks": "\n",
 }
 _GROUP_OF_BYTE = np.array(
-    [sum(k for k, group in enumerate(_CHARACTER_GROUPS.values(), 1) if chr(byte) in group) for byte in range(256)]
+    [sum(k for k, group in enumerate(_CHARACTER_GROUPS.values(), 1) if chr(byte) in group) for byte in range(256)],
+    np.uint8,
 )
 STATISTICS = (
     *_CHARACTER_GROUPS,
@@ -169,7 +170,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` for each text. Shares are given as square roots, which spreads out the small ones."""
     data, bounds = flat_bytes(texts)
     sizes, groups = np.diff(bounds), len(_CHARACTER_GROUPS) + 1
-    characters = np.bincount(owners(sizes) * groups + _GROUP_OF_BYTE[data], minlength=len(texts) * groups)
+    marked = np.flatnonzero(_GROUP_OF_BYTE[data])
+    text_of_mark = owners(np.diff(np.searchsorted(marked, bounds)))
+    characters = np.bincount(text_of_mark * groups + _GROUP_OF_BYTE[data[marked]], minlength=len(texts) * groups)
     words = spaced_words(texts)
     hashes, text_of_word, n_words = words.hashes(), owners(words.counts), np.maximum(words.counts, 1)
     echoes = np.zeros(len(hashes), bool)
