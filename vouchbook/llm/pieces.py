@@ -21,6 +21,7 @@ from vouchbook.workspace import materialize
 
 # A chunk is the characters from ``begin`` to ``end`` of ``text``, which has a margin on either side.
 _CHUNKS = "page binary, chunk int, text string, begin int, end int"
+_IDS, _DECODED = "piece_ids array<int>", "decoded string"
 _SLICE_BYTES = 3 * 2**20
 
 
@@ -29,7 +30,9 @@ def load_piece_model(spark: SparkSession, model_file: str) -> PieceLattice:
     return PieceLattice(read_model_file(spark, model_file))
 
 
-def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16_384) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16_384, decode: bool = False
+) -> DataFrame:
     """Add ``piece_ids``: the very ids that the SentencePiece library gives for the whole text.
 
     A document of two or more chunks is encoded by a max-plus scan. Each chunk, in whichever task, yields a matrix of
@@ -37,6 +40,8 @@ def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16
     every boundary, and then each chunk traces its own part of the path. For a document of one chunk the only matrix is
     1 by 1, so it is traced where it lies, without a shuffle.
 
+    ``decode`` gives what ``decode_pieces`` would add afterwards, without a second Python worker in every task.
+
     Null and empty texts have no ids. Repeated rows all stay, and copies of a giant text are encoded once. Other columns
     pass through unless an added one takes their name, and an empty table gives no rows.
     """
@@ -44,7 +49,8 @@ def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16
         raise ValueError(f"A chunk must have at least {2 * model.longest_piece} characters, not {chunk_chars}.")
 
     def trace(texts: pa.Array) -> Columns:
-        return [lists(*model.best_paths(model.normalise(texts)))]
+        paths = model.best_paths(model.normalise(texts))
+        return [lists(*paths), model.decode(*paths)] if decode else [lists(*paths)]
 
     docs = docs.drop("piece_ids")
     is_giant = F.octet_length(whole_text()) >= 2 * chunk_chars
@@ -52,8 +58,9 @@ def encode_pieces(docs: DataFrame, model: PieceLattice, *, chunk_chars: int = 16
     giants = docs.where(is_giant).withColumn(key, digest(F.col("text")))
     chunks = materialize(_cut(giants.select(F.col(key).alias("page"), "text"), model, chunk_chars))
     scanned = _trace_chunks(chunks.join(_overhangs(chunks, model), ["page", "chunk"]), model).toDF(key, "piece_ids")
-    ordinary = annotate(docs.where(~is_giant), trace, "piece_ids array<int>", _SLICE_BYTES)
-    return ordinary.union(lookup(giants, scanned, key, "inner").drop(key))
+    giants = lookup(giants, scanned, key, "inner").drop(key)
+    ordinary = annotate(docs.where(~is_giant), trace, f"{_IDS}, {_DECODED}" if decode else _IDS, _SLICE_BYTES)
+    return ordinary.union(decode_pieces(giants, model) if decode else giants)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceLattice) -> DataFrame:
@@ -67,7 +74,7 @@ def decode_pieces(encoded: DataFrame, model: PieceLattice) -> DataFrame:
         counts = ids.value_lengths().fill_null(0).to_numpy()
         yield [model.decode(ids.flatten().fill_null(-1).to_numpy(), offsets_of(counts))]
 
-    return with_fields(encoded, arrow_struct(encoded.sparkSession, F.col("piece_ids"), decode, "decoded string"))
+    return with_fields(encoded, arrow_struct(encoded.sparkSession, F.col("piece_ids"), decode, _DECODED))
 
 
 def _cut(giants: DataFrame, model: PieceLattice, chunk_chars: int) -> DataFrame:

@@ -12,7 +12,7 @@ from vouchbook.llm.labels import held_out
 from vouchbook.llm.language_model import fit_language_model, score_fluency
 from vouchbook.llm.line_dedup import remove_boilerplate
 from vouchbook.llm.near_duplicates import near_duplicate_groups
-from vouchbook.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from vouchbook.llm.pieces import encode_pieces, load_piece_model
 from vouchbook.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
 from vouchbook.llm.quality_rules import apply_quality_rules
 from vouchbook.llm.secret_scan import INFERRED, PATTERNS, find_secrets, learn_formats, patterned_credentials
@@ -85,7 +85,7 @@ def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
     model = load_piece_model(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     docs = _documents(spark, data_dir).withColumn("checksum", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decode=True).select(
         "doc_id",
         F.size("piece_ids").cast("bigint").alias("n_pieces"),
         "piece_ids",
