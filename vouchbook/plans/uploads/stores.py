@@ -32,11 +32,12 @@ class WorkbookStore:
         Only files whose name, time or size has not been seen are opened. If their content turns out to be known under
         that name, they add nothing.
         """
-        listing = list_uploads(self._spark, folder)
-        if self._folder.has_table(_SEEN_FILES):
-            listing = materialize(listing.join(self._folder.read(_SEEN_FILES), list(LISTING_COLUMNS), "left_anti"))
-            if listing.isEmpty():
-                return
+        listing, is_started = list_uploads(self._spark, folder), self._folder.has_table(_SEEN_FILES)
+        if is_started:
+            listing = listing.join(self._folder.read(_SEEN_FILES), list(LISTING_COLUMNS), "left_anti")
+        listing = materialize(listing)
+        if is_started and listing.isEmpty():
+            return
         self.ingest(load_uploads(listing, folder))
         with self._folder.new_batch("listing") as batch:
             batch.write(_SEEN_FILES, listing)

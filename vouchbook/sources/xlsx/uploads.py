@@ -37,11 +37,11 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
     A workbook's id follows from its name and content, so copying or touching a file does not make it a new upload.
     """
-    return load_uploads(list_uploads(spark, folder), folder)
+    return load_uploads(materialize(list_uploads(spark, folder)), folder)
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``uploaded_at`` and ``length`` of the XLSX files that are below a folder now.
+    """The ``file_name``, ``uploaded_at`` and ``length`` of the XLSX files below a folder, whenever it is evaluated.
 
     Each of the folder's subfolders is walked by its own task. Only the library's staging and ``_replaced`` are skipped.
     """
@@ -65,11 +65,11 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
     root = spark.range(0, 1, numPartitions=1).selectExpr("''", "CAST(NULL AS timestamp_ntz)", "bigint(NULL)")
     top = root.toDF(*LISTING_COLUMNS).mapInArrow(partial(open_folders, deep=False), _ENTRIES)
     shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return materialize(shared_out.mapInArrow(partial(open_folders, deep=True), _ENTRIES))
+    return shared_out.mapInArrow(partial(open_folders, deep=True), _ENTRIES)
 
 
 def load_uploads(listing: DataFrame, folder: str) -> DataFrame:
-    """The uploads for rows of ``list_uploads``. A file that has gone since is no upload."""
+    """The uploads for stored rows of ``list_uploads``. A file that has gone since is no upload."""
     spark = listing.sparkSession
     uri = str(Location(spark, folder))
 
