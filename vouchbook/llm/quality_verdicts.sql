@@ -2,9 +2,10 @@ WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS first_word,
-        unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS run
-    FROM texts
+    SELECT doc_id, place AS first_word,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    QUALIFY place <= n - 7
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT first_word + later) AS n
