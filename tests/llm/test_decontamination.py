@@ -53,6 +53,19 @@ def test_retrieval_finds_what_checking_every_window_finds(spark):
     assert len(retrieved) >= 0.97 * len(exhaustive)
 
 
+def test_the_cosine_hides_no_excerpt_and_no_paraphrase(spark):
+    items = [prose(seed, 30 + seed % 35).split() for seed in range(120)]
+    excerpts = [item[n % 15 :][: 10 + n % 4] for n, item in enumerate(items[:60])]
+    without_middle = [item[:9] + item[-9:] for item in items[60:90]]
+    reworded = [[word if place % 4 else "thing" for place, word in enumerate(item)] for item in items[90:]]
+    quotes = map(" ".join, excerpts + without_middle + reworded)
+    docs = documents(spark, [f"{prose(1_000 + n, n)} {quote} {prose(2_000 + n, 40)}" for n, quote in enumerate(quotes)])
+    table = benchmark(spark, map(" ".join, items))
+    found, ungated = (by_id(find_leaks(docs, table, rule), "leaks") for rule in (LeakRule(), LeakRule(min_cosine=-2)))
+    assert [[leak.item_id for leak in leaks] for leaks in found[:60]] == [[n] for n in range(60)]
+    assert any(found[60:90]) and any(found[90:]) and found == ungated
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(20)]
     loose, shuffled = " ".join(question[:6] + question[7:12]), " ".join(reversed(question))

@@ -45,6 +45,13 @@ def test_frequent_lines_go_per_host_and_may_deplete_a_document(spark):
     assert [(row.text, row.kept) for row in rows[1::2]] == [(text, True) for text in second_host]
 
 
+def test_a_template_gets_the_same_verdict_on_a_small_host_and_a_large_one(spark):
+    templated = [f"{numbered(100, 35)}\n{prose(seed, 5)}" for seed in range(5)]
+    for n_others in (10, 3_000):
+        judged = apply_quality_rules(documents(spark, [*templated, *(f"page {n}" for n in range(n_others))]))
+        assert judged.where("doc_id < 5").select(*VERDICTS).collect() == [(1, 35, False, True, False)] * 5
+
+
 def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     texts = [f"{'rare' if seed < 5 else 'common'}\n{prose(seed, 30)}" for seed in range(20)]
     judged = apply_quality_rules(documents(spark, texts), max_line_share=0.25)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from vouchbook.llm.columns import whole_text
 from vouchbook.llm.latent_space import PASSAGE_WORDS, LatentSpace, cut, fit_latent_space, terms_of, unit_rows
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges
 from vouchbook.llm.tasks import Columns, annotate
+from vouchbook.llm.word_index import index_runs, index_words, run_hashes
 from vouchbook.llm.words import plain_words
 from vouchbook.workspace import materialize
 
@@ -31,7 +33,8 @@ _CANDIDATES_AT_ONCE = 512
 class LeakRule:
     """When a passage gives an item away.
 
-    A passage is a candidate from ``min_cosine`` on, or from less for a short item. Its *overlap* is the share of the
+    A passage is a candidate from ``min_cosine`` on, or from less for a short item, and at any cosine if it has enough
+    of the item's words to meet a condition below. The cosine thus hides no leak. The *overlap* is the share of the
     item in the longest common subsequence of the item and the passage's surroundings, where rare words count for more.
     An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer
     stands there word for word. An item without an answer has its last ``closing_words`` as one. An excerpt of
@@ -112,6 +115,12 @@ class _ItemBlock:
         # Even a quotation of a short query fills only a share of a window. Its cosine is about that share's root.
         self._min_cosines = np.minimum(rule.min_cosine, self._sizes / PASSAGE_WORDS).astype(np.float32)
 
+        # A cosine says little about an excerpt or a free paraphrase, so the parts are also indexed by their words.
+        sizes, least = end - begin, min(rule.min_overlap, rule.min_overlap_with_answer)
+        own = ranges(begin, sizes)
+        self._by_words = index_words(self._words[own], self._weights[own], sizes, least, PASSAGE_WORDS + 2 * sizes)
+        self._by_runs = index_runs(self._words[own], sizes, rule.min_excerpt_words)
+
     def search(self, texts: pa.Array) -> Columns:
         """The leaks in each text."""
         words = plain_words(texts)
@@ -134,20 +143,38 @@ class _ItemBlock:
         return [[[(item, *merit[:2], -merit[2]) for item, merit in known.items()] for known in leaks]]
 
     def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text and first word of each window that is close to a query, and that query; some at a time.
-
-        A window's vector is the sum of two neighbouring strides, so each word is embedded only once.
-        """
+        """The text and first word of each window that may leak a query, and that query; some at a time."""
         sizes, text = cut(counts, _STRIDE)
-        strides, starts = self._space.embed(hashes, np.append(sizes, 0)), offsets_of(sizes)
         continues, opens = np.diff(text, append=-1) == 0, np.diff(text, prepend=-1) != 0
         windows = np.flatnonzero(continues | opens)
-        for some in np.array_split(windows, len(windows) * len(self._vectors) // _COSINES_AT_ONCE + 1):
-            vectors = unit_rows(strides[some] + strides[np.where(continues[some], some + 1, -1)])
-            close = np.flatnonzero(vectors @ self._vectors.T >= self._min_cosines)
-            for skipped in range(0, len(close), _CANDIDATES_AT_ONCE):
-                row, query = np.divmod(close[skipped:][:_CANDIDATES_AT_ONCE], len(self._vectors))
-                yield text[some[row]], starts[some[row]], query
+        text, starts = text[windows], offsets_of(sizes)[windows]
+        for window, query in chain(self._close(hashes, sizes, windows, continues), self._sharing_words(hashes, starts)):
+            for skipped in range(0, len(window), _CANDIDATES_AT_ONCE):
+                some = slice(skipped, skipped + _CANDIDATES_AT_ONCE)
+                yield text[window[some]], starts[window[some]], query[some]
+
+    def _close(
+        self, hashes: np.ndarray, sizes: np.ndarray, windows: np.ndarray, continues: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The windows and queries that are close in the latent space.
+
+        A window's vector is the sum of two neighbouring strides, so each word is embedded only once.
+        """
+        strides = self._space.embed(hashes, np.append(sizes, 0))
+        following = np.where(continues[windows], windows + 1, -1)
+        for some in np.array_split(np.arange(len(windows)), len(windows) * len(self._vectors) // _COSINES_AT_ONCE + 1):
+            vectors = unit_rows(strides[windows[some]] + strides[following[some]])
+            row, query = np.divmod(np.flatnonzero(vectors @ self._vectors.T >= self._min_cosines), len(self._vectors))
+            yield some[row], query
+
+    def _sharing_words(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The windows whose surroundings may have an excerpt of a query or enough of its weight, and those queries."""
+        runs = run_hashes(hashes, self._rule.min_excerpt_words)
+        for place, query in chain(self._by_words.places(hashes), self._by_runs.places(runs)):
+            first = np.searchsorted(starts, place - self._sizes[query] - PASSAGE_WORDS, "right")
+            counts = np.searchsorted(starts, place + self._sizes[query], "right") - first
+            pairs = ranges(first, counts) * len(self._sizes) + np.repeat(query, counts)
+            yield np.divmod(np.unique(pairs), len(self._sizes))
 
     def _align(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, query: np.ndarray) -> Columns:
         """Each candidate's overlap and whether it has an excerpt. Those that lack too many words are not aligned."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ def remove_boilerplate(
     """Take every line found on ``min_sites`` or more sites out of ``text``; add ``n_lines_removed, n_words_removed``.
 
     Case and spacing do not tell lines apart. The other lines, blank ones included, keep their order and spelling. With
-    ``copies_count_once``, a whole text that is mirrored counts for just one of its sites: erasing it from all of them
-    would lose its content, whereas document deduplication keeps one copy.
+    ``copies_count_once``, the line must also be in ``min_sites`` or more distinct texts: erasing a mirrored text from
+    all its sites would lose its content, whereas document deduplication keeps one copy.
 
     Null and empty texts stay as they are, a text of nothing but boilerplate becomes empty, and long texts are read
     whole. Null sites count as one site. Repeated rows all stay, with the same result. Other columns pass through unless
@@ -36,26 +37,28 @@ def remove_boilerplate(
     """
     page = digest(whole_text())
     lines = hashed_lines(docs, page, site)
-    sightings = lines.groupBy("line", "page").agg(F.min("site").alias("site")) if copies_count_once else lines
-    boilerplate = widespread_lines(sightings, min_sites, sketch_bits)
+    boilerplate = widespread_lines(lines, min_sites, sketch_bits, ("site", "page") if copies_count_once else ("site",))
     return remove_lines(docs, page, lookup(lines, boilerplate, "line", "inner"))
 
 
-def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
-    """Each ``line`` that the ``(line, site)`` rows show on at least ``min_sites`` sites.
+def widespread_lines(
+    sightings: DataFrame, min_sites: int, sketch_bits: int = 10, counted: Sequence[str] = ("site",)
+) -> DataFrame:
+    """Each ``line`` whose rows have at least ``min_sites`` distinct values in every one of the ``counted`` columns.
 
-    Every task sums up a line's sites in a HyperLogLog sketch of at most ``2 ** sketch_bits`` registers, and the
-    aggregation merges them, so the commonest line costs one small row per task. Only lines whose estimate is near the
-    threshold, and which therefore have few sites, are counted again exactly.
+    Every task sums up a line's values in HyperLogLog sketches of at most ``2 ** sketch_bits`` registers, and the
+    aggregation merges them, so the commonest line costs one small row per task. Only lines whose lowest estimate is
+    near the threshold are counted again exactly.
     """
     margin = 1 + _DOUBT * 1.04 / math.sqrt(2**sketch_bits)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
-    plausible = materialize(sightings.groupBy("line").agg(estimate).where(F.col("sites") >= int(min_sites / margin)))
-    is_certain = F.col("sites") > min_sites * margin
+    estimate = F.array_min(F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)) for name in counted)))
+    estimates = sightings.groupBy("line").agg(estimate.alias("spread"))
+    plausible = materialize(estimates.where(F.col("spread") >= int(min_sites / margin)))
+    is_certain = F.col("spread") > min_sites * margin
     confirmed = (
         lookup(sightings, plausible.where(~is_certain), "line", "inner")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(F.array_min(F.array(*map(F.count_distinct, counted))).alias("spread"))
+        .where(F.col("spread") >= min_sites)
     )
     return plausible.where(is_certain).unionByName(confirmed).select("line")

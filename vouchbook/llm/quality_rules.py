@@ -24,7 +24,7 @@ def apply_quality_rules(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_line_documents: int = 4,
-    max_line_share: float = 0.002,
+    max_line_share: float | None = None,
     min_remaining_percent: int = 30,
 ) -> DataFrame:
     """Take each host's frequent lines out of ``text`` and judge every document. No Python runs on the executors.
@@ -33,7 +33,8 @@ def apply_quality_rules(
 
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated windows.
     - ``depleted``: under ``min_remaining_percent`` of the words remain. A line goes if it is in more than
-      ``max_line_documents`` of its host's distinct documents and also in more than ``max_line_share`` of them.
+      ``max_line_documents`` of its host's distinct documents, whatever the host's size. Only if ``max_line_share`` is
+      given must it also be in more than that share of them, which lets unrelated documents change a verdict.
     - ``kept``: neither of the two.
 
     Documents are distinct if their texts are, so repeated rows and exact copies never make their own lines frequent,
@@ -73,10 +74,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return with_fields(docs, computed_once(let(F.regexp_extract_all(text, F.lit(WORD), 0), measures)))
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float | None) -> DataFrame:
     """Spark counts distinct pages in two steps, the first keyed by page, so a giant host is spread over all tasks."""
     pages = F.count_distinct("page")
     common = lines.groupBy("site", "line").agg(pages.alias("documents")).where(F.col("documents") > max_documents)
+    if max_share is None:
+        return common.select("site", "line")
     hosts = lines.groupBy("site").agg(pages.alias("host_documents"))
     frequent = lookup(common, hosts, "site", "inner").where(F.col("documents") > max_share * F.col("host_documents"))
     return frequent.select("site", "line")

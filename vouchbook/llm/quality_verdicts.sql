@@ -18,8 +18,7 @@ lines AS (
     WHERE len(line) > 0
 ),
 judged_lines AS (
-    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, line)
-        > greatest(4, 0.002 * count(DISTINCT page) OVER (PARTITION BY source)) AS is_frequent
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, line) > 4 AS is_frequent
     FROM lines
 ),
 line_counts AS (

@@ -1,0 +1,73 @@
+"""Inverted indexes that find every place where a text has enough of a query's words to be worth aligning."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from vouchbook.llm.ragged import offsets_of, owners, ranges, slices_by_size
+from vouchbook.llm.words import mix
+
+_HITS_AT_ONCE = 2**18
+_SLOTS_PER_KEY = 16
+_ROUNDING = 1e-4
+
+
+class KeyIndex:
+    """Hashes with a share each, in order of their queries. A query needs so much of them within its reach."""
+
+    def __init__(self, keys: np.ndarray, shares: np.ndarray, query: np.ndarray, needs: np.ndarray, reach: np.ndarray):
+        self._shares, self._query, self._needs, self._reach = shares, query, needs - _ROUNDING, reach
+        self._distinct, self._key = np.unique(keys, return_inverse=True)
+        self._offsets = offsets_of(np.bincount(query))
+        self._taken = np.zeros(2 ** (_SLOTS_PER_KEY * len(self._distinct)).bit_length(), bool)
+        self._taken[self._slots(self._distinct)] = True
+
+    def places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each place of a key from which on its query may get what it needs, and that query; some queries at a time."""
+        maybe = np.flatnonzero(self._taken.take(self._slots(hashes)))
+        maybe = maybe[np.argsort(hashes[maybe])]
+        first, last = (np.searchsorted(hashes[maybe], self._distinct, side)[self._key] for side in ("left", "right"))
+        hits, spacing = last - first, len(hashes) + self._reach.max(initial=0)
+        for some in slices_by_size(np.bincount(self._query, hits), _HITS_AT_ONCE):
+            own = slice(self._offsets[some.start], self._offsets[some.stop])
+            entry = own.start + owners(hits[own])
+            marks = self._query[entry] * spacing + maybe[ranges(first[own], hits[own])]
+            order = np.argsort(marks)
+            marks, entry = marks[order], entry[order]
+            query, totals = self._query[entry], np.append(0, np.cumsum(self._shares[entry]))
+            enough = totals[np.searchsorted(marks, marks + self._reach[query])] - totals[:-1] >= self._needs[query]
+            yield marks[enough] % spacing, query[enough]
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._taken) - 1)
+
+
+def index_words(words: np.ndarray, weights: np.ndarray, sizes: np.ndarray, share: float, reach: np.ndarray) -> KeyIndex:
+    """For queries of so many words, laid end to end: the index that finds a share of one's weight.
+
+    The lightest words, up to a quarter of that share, would hit everywhere. They are taken to be present instead.
+    """
+    query = owners(sizes)
+    order = np.lexsort((weights, query))
+    shares = weights[order] / np.bincount(query, weights)[query]
+    # The shares of each query add up to 1, so those of all earlier queries add up to its number.
+    heavy = np.cumsum(shares) - query > share / 4
+    needs = share - np.bincount(query, shares * ~heavy)
+    return KeyIndex(words[order][heavy], shares[heavy], query[heavy], needs, reach)
+
+
+def index_runs(words: np.ndarray, sizes: np.ndarray, width: int) -> KeyIndex:
+    """For queries of so many words, laid end to end: the index that finds any of their ``run_hashes``."""
+    counts, one = np.maximum(sizes - width + 1, 0), np.ones_like(sizes)
+    runs = run_hashes(words, width)[ranges(offsets_of(sizes)[:-1], counts)]
+    return KeyIndex(runs, np.ones(len(runs)), owners(counts), one, one)
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` word hashes from each place on."""
+    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for place in range(width):
+        runs = mix(runs + words[place : place + len(runs)])
+    return runs
