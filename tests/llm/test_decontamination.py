@@ -87,6 +87,21 @@ def test_an_excerpt_leaks_however_small_its_share(spark):
     assert short == [] and long.overlap < 0.4
 
 
+def test_an_excerpt_leaks_from_any_place_in_a_long_item(spark):
+    item = [f"q{number}" for number in range(150)]
+    docs = documents(spark, [f"{prose(n, 30)} {' '.join(item[n : n + 10])} {prose(-n, 30)}" for n in range(142)])
+    assert leaked_items(find_leaks(docs, benchmark(spark, [" ".join(item)]))) == [[0]] * 141 + [[]]
+
+
+def test_an_item_can_be_long_enough_by_its_answer_or_its_characters(spark):
+    answer, unspaced = prose(1, 12), "北の港にある古い灯台を建てたのは誰ですか"
+    rows = [(0, "Who built it?", answer), (1, f"{unspaced}。", None), (2, "灯台", None), (3, "Who built", "it")]
+    texts = [f"{prose(2, 30)} Who built it? {answer}", f"Who built it? {prose(3, 30)}", f"a b さて{unspaced}と聞く"]
+    items = frame(spark, rows, "item_id bigint, text string, answer string")
+    found = find_leaks(documents(spark, [*texts, unspaced, None]), items)
+    assert leaked_items(found) == [[0], [], [1], [1], []]
+
+
 def test_short_items_are_found_at_any_place_in_a_window(spark):
     items = [" ".join(f"item{number}word{place}" for place in range(6 + number % 7)) for number in range(20)]
     docs = documents(spark, [f"{prose(n, n)} {item} {prose(-n, 40)}" for n, item in enumerate(items, 10)])

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from vouchbook.llm.latent_space import PASSAGE_WORDS, LatentSpace, cut, fit_late
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges
 from vouchbook.llm.tasks import Columns, annotate
 from vouchbook.llm.word_index import index_runs, index_words, run_hashes
-from vouchbook.llm.words import plain_words
+from vouchbook.llm.words import Words, plain_words
 from vouchbook.workspace import materialize
 
 _LEAKS = "array<struct<item_id bigint, overlap double, answer_found boolean, near_word bigint>>"
@@ -27,6 +28,8 @@ _MAX_QUERY_WORDS = 2 * PASSAGE_WORDS
 _SLICE_BYTES = 2**18
 _COSINES_AT_ONCE = 2**21
 _CANDIDATES_AT_ONCE = 512
+# About a word's worth of characters in the scripts that are written without spaces.
+_UNSPACED_WORD = r"[\p{Han}\p{Hiragana}\p{Katakana}]{2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]{4}"
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,11 @@ class LeakRule:
     item in the longest common subsequence of the item and the passage's surroundings, where rare words count for more.
     An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer
     stands there word for word. An item without an answer has its last ``closing_words`` as one. An excerpt of
-    ``min_excerpt_words`` words in a row is a leak whatever its overlap. Items of under ``min_item_words`` words cannot
-    be told from chance and match nothing.
+    ``min_excerpt_words`` words in a row is a leak whatever its overlap.
+
+    A text of under ``min_item_words`` words cannot be told from chance, so it is searched for together with its
+    answer, and matches nothing if both are still too short. Where they are long enough only by their characters, in a
+    script without spaces, any copy of those characters is a leak.
     """
 
     min_cosine: float = 0.6
@@ -62,8 +68,8 @@ def find_leaks(
 
     The benchmark has an integer ``item_id``, ``text`` and optionally ``answer``. Every 32-word window of every whole
     text, at a stride of 16, is compared with every item in a latent space of both tables; case and punctuation are
-    ignored. Items of over 64 words are searched in parts, any of which can leak. The items travel to the documents in
-    blocks of about ``block_bytes`` of text, one pass each, so the corpus is never shuffled.
+    ignored. Items of over 64 words are searched in overlapping parts, any of which can leak. The items travel to the
+    documents in blocks of about ``block_bytes`` of text, one pass each, so the corpus is never shuffled.
 
     Null and empty texts, on either side, match nothing. Repeated documents all stay, repeated items count once, and of
     equally good places the first is named. Other columns pass through unless an added one takes their name. An empty
@@ -96,7 +102,10 @@ class _ItemBlock:
     """Some of the benchmark, cut into queries and embedded, ready to be searched for inside a task."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
-        words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
+        question, answer = (items[name].combine_chunks().cast(pa.string()) for name in ("text", "answer"))
+        is_short = _lengths_in_words(question) < rule.min_item_words
+        sought = pc.if_else(is_short, pc.binary_join_element_wise(question, answer, " "), question)
+        words, answers = plain_words(sought), plain_words(answer)
         self._space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
         self._words, self._item_sizes = words.hashes(), words.counts
         self._weights = space.idf[terms_of(self._words)]
@@ -104,8 +113,14 @@ class _ItemBlock:
         self._answers = [a if len(a) else text[-rule.closing_words :] for a, text in zip(stated, whole, strict=True)]
 
         parts = -(-words.counts // _MAX_QUERY_WORDS) * (words.counts >= rule.min_item_words)
+        unspaced = np.flatnonzero((parts == 0) & (_lengths_in_words(sought) >= max(rule.min_item_words, 1)))
+        self._unspaced = [(self._ids[k], _letters(words, k), _letters(answers, k)) for k in unspaced]
+
+        # Neighbouring parts share so many words that every excerpt lies whole in one of them.
         item, part = owners(parts), positions_within(parts)
-        begin, end = (words.offsets[item] + words.counts[item] * edge // parts[item] for edge in (part, part + 1))
+        shared = np.minimum(rule.min_excerpt_words - 1, words.counts)
+        first, rest = words.offsets[item], (words.counts - shared)[item]
+        begin, end = first + rest * part // parts[item], first + rest * (part + 1) // parts[item] + shared[item]
         vectors = space.embed(self._words[ranges(begin, end - begin)], end - begin)
         # A part of an item with an answer is asked for twice: alone, and together with that answer.
         answered = np.flatnonzero(answers.counts[item])
@@ -140,8 +155,20 @@ class _ItemBlock:
                 if answered or is_leak[k]:
                     merit = (float(overlaps[k]), answered, int(first[k] - start[k]))
                     known[self._ids[item]] = max(merit, known.get(self._ids[item], merit))
+        for text, item_id, merit in self._unspaced_copies(words):
+            leaks[text][item_id] = max(merit, leaks[text].get(item_id, merit))
         return [[[(item, *merit[:2], -merit[2]) for item, merit in known.items()] for known in leaks]]
 
+    def _unspaced_copies(self, words: Words) -> Iterator[tuple[int, int, tuple]]:
+        """Items without spaces run into the characters around them, so they are found as characters, not as words."""
+        for text in range(len(words.counts)) if self._unspaced else ():
+            letters, own = _letters(words, text), slice(*words.offsets[text : text + 2])
+            for item_id, sought, answer in self._unspaced:
+                if (place := letters.find(sought)) >= 0:
+                    word = np.searchsorted(np.cumsum(words.ends[own] - words.starts[own]), place, "right")
+                    answered = answer in letters[place : place + 2 * len(sought) + len(answer)]
+                    yield text, item_id, (1.0, answered, -int(word))
+
     def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The text and first word of each window that may leak a query, and that query; some at a time."""
         sizes, text = cut(counts, _STRIDE)
@@ -192,6 +219,16 @@ class _ItemBlock:
         return overlaps.round(4), is_excerpt
 
 
+def _lengths_in_words(texts: pa.Array) -> np.ndarray:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED_WORD, " x ")).counts
+
+
+def _letters(words: Words, text: int) -> bytes:
+    """The words of one text with nothing between them."""
+    own = slice(*words.offsets[text : text + 2])
+    return words.data[ranges(words.starts[own], words.ends[own] - words.starts[own])].tobytes()
+
+
 def _columns(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Stretches of an array as the columns of a matrix, filled up with zeros."""
     place = np.arange(sizes.max())[:, None]
