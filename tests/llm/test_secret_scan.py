@@ -78,6 +78,19 @@ def test_unlabelled_credentials_are_found_by_their_format(spark):
     ]
 
 
+def test_credentials_as_short_as_the_learnt_ones_are_scored(spark):
+    known = [f"password={made_up(seed, string.digits, 4 + seed % 10, 'ZK')}" for seed in range(200)]
+    fresh = [made_up(1_000, string.digits, length - 2, "ZK") for length in (6, 10, 15)]
+    docs = documents(spark, [f"{word} {prose(seed, 10_000)}" for seed, word in enumerate(fresh)])
+    formats = learn_formats(patterned_credentials(documents(spark, known)), docs)
+    assert [[secret[:4] for secret in secrets] for secrets in by_id(find_secrets(docs, formats), "secrets")] == [
+        [], [("inferred", 0, 10, "assign")], [("inferred", 0, 15, "assign")],
+    ]
+    # The shortest is scored as well, but its six characters are too little evidence for the default log-odds.
+    (shortest,), *_ = by_id(find_secrets(docs, formats, min_log_odds=0), "secrets")
+    assert shortest[:4] == ("inferred", 0, 6, "assign") and shortest.log_odds < 12
+
+
 def test_odd_rows_without_any_credential(odd_docs, no_docs):
     formats = learn_formats(patterned_credentials(odd_docs), odd_docs)
     assert not any(secrets for (secrets,) in results_by_text(find_secrets(odd_docs, formats), "secrets").values())

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ PATTERNS = {
 }
 INFERRED = "inferred"
 
+# Tokens of this length are scored even if every known credential is longer.
+_LONG_TOKEN = 16
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _IN_TOKEN = np.array([re.fullmatch(_TOKEN_CHARACTER, chr(byte)) is not None for byte in range(256)])
 _SECRETS = "secrets array<struct<kind string, start bigint, end bigint, format string, log_odds double>>"
@@ -42,10 +45,14 @@ class _Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential, and for ordinary tokens the log-probability of a byte after a byte."""
+    """An automaton for each kind of credential, and for ordinary tokens the log-probability of a byte after a byte.
+
+    Tokens are worth scoring from ``min_length`` characters on.
+    """
 
     automata: dict[str, Automaton]
     ordinary: np.ndarray
+    min_length: int = _LONG_TOKEN
 
     def likeliest(self, value: str) -> tuple[str | None, float | None]:
         """The format that explains a value best, and how much better than ordinary text does, in nats."""
@@ -79,32 +86,35 @@ def learn_formats(
     usable = credentials.where(F.col("kind").isNotNull() & F.length("value").between(1, max_example_length))
     ranked = usable.select("kind", "value").distinct().withColumn("place", place)
     examples = ranked.where(F.col("place") <= examples_per_kind).groupBy("kind").agg(F.collect_list("value"))
-    automata = {kind: infer_automaton(values) for kind, values in examples.collect()}
-    return SecretFormats(automata, _ordinary_tokens(docs))
+    by_kind = examples.collect()
+    automata = {kind: infer_automaton(values) for kind, values in by_kind}
+    shortest = min([_LONG_TOKEN, *(len(value) for _, values in by_kind for value in values)])
+    return SecretFormats(automata, _ordinary_tokens(docs), shortest)
 
 
 def find_secrets(
-    docs: DataFrame, formats: SecretFormats, *, min_length: int = 16, min_log_odds: float = 12.0
+    docs: DataFrame, formats: SecretFormats, *, min_length: int | None = None, min_log_odds: float = 12.0
 ) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end``, likeliest ``format`` and ``log_odds``.
 
     Positions count code points from 0, the end excluded. Secrets are ordered by start, then by kind as in
     ``PATTERNS``. Every match of a pattern is a secret, leftmost first and without overlap within its kind. Besides,
     every token of ``min_length`` or more characters is a candidate: if no match covers it and some format explains it
-    better than ordinary text by ``min_log_odds``, it is a secret of the kind ``inferred``.
+    better than ordinary text by ``min_log_odds``, it is a secret of the kind ``inferred``. By default
+    ``min_length`` is the length of the shortest example that was learnt, or 16 if all are longer.
 
     Texts are scanned whole; null and empty ones have no secrets. Repeated rows all stay, other columns pass through
     unless an added one takes their name, and an empty table gives no rows. Without any format, only the patterns apply.
     """
-    candidate = f"{_TOKEN_CHARACTER}{{{min_length},}}"
+    candidate = f"{_TOKEN_CHARACTER}{{{min_length or formats.min_length},}}"
 
     def describe(texts: pa.Array) -> Columns:
         secrets: list[list[_Secret]] = [[] for _ in texts]
         for row, kind, match in _pattern_matches(texts):
             secrets[row].append(_Secret(kind, *match.span(), *formats.likeliest(match[1])))
-        likely = defaultdict(list)
+        likely, likeliest = defaultdict(list), cache(formats.likeliest)
         for row, match in _matches(texts, candidate):
-            name, log_odds = formats.likeliest(match[0])
+            name, log_odds = likeliest(match[0])
             if name is not None and log_odds >= min_log_odds:
                 likely[row].append(_Secret(INFERRED, *match.span(), name, log_odds))
         for row, inferred in likely.items():
