@@ -1,4 +1,4 @@
-"""The corpus operators as standing queries over a data folder's ``documents``, ``labels`` and ``benchmark``."""
+"""Standing corpus queries over a data folder's ``documents``, ``pages``, ``labels`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -11,17 +11,22 @@ from vouchbook.llm.decontamination import find_leaks
 from vouchbook.llm.labels import held_out
 from vouchbook.llm.language_model import fit_language_model, score_fluency
 from vouchbook.llm.line_dedup import remove_boilerplate
+from vouchbook.llm.merkle_proofs import proof_digest, verify_rows
+from vouchbook.llm.merkle_tree import build_manifest
 from vouchbook.llm.near_duplicates import near_duplicate_groups
 from vouchbook.llm.pieces import encode_pieces, load_piece_model
 from vouchbook.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
 from vouchbook.llm.quality_rules import apply_quality_rules
 from vouchbook.llm.secret_scan import INFERRED, PATTERNS, find_secrets, learn_formats, patterned_credentials
+from vouchbook.llm.token_alignment import align_tokens, count_links, load_tokenizer_pair, score_links
 from vouchbook.llm.token_files import read_token_files, write_token_files
 from vouchbook.llm.toxicity import fit_toxicity_model, score_toxicity
+from vouchbook.llm.url_filter import filter_urls, rule_table
 from vouchbook.operators.skew import spread
 from vouchbook.sources.tables import read_table
 from vouchbook.workspace import materialize, new_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -118,6 +123,33 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir)).drop("n_rows")
 
 
+def manifest_proofs(spark: SparkSession, data_dir: str, presented: DataFrame | None = None) -> DataFrame:
+    """Build the corpus's Merkle manifest, and prove each document, or each row of a presented copy, against it."""
+    docs = read_table(spark, data_dir, "documents")
+    proven = verify_rows(docs if presented is None else presented, build_manifest(docs))
+    proof_sha256 = proof_digest("proof").alias("proof_sha256")
+    return proven.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest rule that fits its URL, or else by its aliases."""
+    rules = rule_table(spark, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    judged = filter_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_by")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    pair = load_tokenizer_pair(spark, *(tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)))
+    aligned = align_tokens(_documents(spark, data_dir), pair, ["groups", "links"])
+    sizes = ("n_a", "n_b", "n_groups")
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = materialize(aligned.select("doc_id", *sizes, "links", groups_sha256))
+    n_links = F.size("links").cast("bigint").alias("n_links")
+    scored = score_links(stored.select("*", n_links), count_links(stored, pair))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 QUERIES = (
     quality_verdicts,
     quality_scores,
@@ -129,6 +161,9 @@ QUERIES = (
     benchmark_leaks,
     piece_encoding,
     token_file_index,
+    tokenizer_alignment,
+    url_verdicts,
+    manifest_proofs,
 )
 
 
