@@ -65,6 +65,7 @@ def test_rank(table, tmp_path, capsys):
 
 def test_an_export_can_be_ingested(table, tmp_path):
     assert run("export", table, tmp_path / "export", "--install", "si") == 0
+    assert run("ledger", tmp_path / "export") == 0
     assert run("ingest", tmp_path / "export", tmp_path / "store") == 0
     (log,) = tmp_path.glob("store/*/*=load_log")
     assert values(log, "n_stored") == [4]

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import MALFORMED_ROWS, REQUEST_SCHEMA, SHEET_ROWS, frame, sheet_of
 from tests.support.workbooks import REQUIRED, UPLOAD_SCHEMA, read_naively, workbook
 from vouchbook import Selection, export_referrals, run_report, write_workbooks
+from vouchbook.plans.report.exports import ExportFolder
 from vouchbook.plans.report.saved import saved_exports
 from vouchbook.plans.uploads.downloads import write_downloads
 from vouchbook.plans.uploads.report import export_detail
@@ -38,6 +40,10 @@ JOBS = {
 }
 
 
+def delivery(spark, good_rows, bad_ids):
+    return sheet_of(spark, [*good_rows, *((number, *MALFORMED_ROWS[number % 2][1:]) for number in bad_ids)])
+
+
 def visible_files(root: Path) -> list[Path]:
     files = []
     for folder, subfolders, names in root.walk():
@@ -56,7 +62,7 @@ def test_nothing_shows_before_the_end_and_a_repeat_doubles_nothing(spark, tmp_pa
         seen_meanwhile.append(visible_files(tmp_path))
 
     def fail_at_the_last_rename(source, target):
-        if "_staging-" in str(source) and "_staging-" not in str(target) and "quarantine" not in target.name:
+        if "_staging-" in str(source) and "_staging-" not in str(target) and "quarantine" not in str(target):
             raise OSError("made-up failure")
         move_to(source, target)
 
@@ -77,7 +83,7 @@ def test_nothing_shows_before_the_end_and_a_repeat_doubles_nothing(spark, tmp_pa
     files = visible_files(tmp_path)
     sheets = [read_naively(path.read_bytes()) for path in files if path.suffix == ".xlsx"]
     assert sorted(cells["referral_id"][1] for sheet in sheets for cells in sheet.rows.values()) == ["1", "4", "6", "9"]
-    assert sum(len(pq.read_table(path)) for path in files if "quarantine" in path.parent.name) == len(MALFORMED_ROWS)
+    assert sum(len(pq.read_table(path)) for path in files if "quarantine" in str(path)) == len(MALFORMED_ROWS)
     assert not list(tmp_path.rglob("_staging-*"))
 
 
@@ -87,6 +93,41 @@ def test_the_quarantine_may_lie_inside_the_export(spark, tmp_path):
         assert len(pq.read_table(tmp_path / "out/held")) == 2 and len(list(tmp_path.glob("out/*/*.xlsx"))) == 1
 
 
+@pytest.mark.parametrize("place", [None, "held", "out/held"])
+def test_every_append_keeps_its_rejected_rows_and_a_retry_doubles_none(spark, tmp_path, place):
+    """The two deliveries differ only in their malformed rows."""
+    out, quarantine = str(tmp_path / "out"), place and str(tmp_path / place)
+    for bad_ids in (range(20, 25), range(30, 33), range(30, 33), range(24, 19, -1)):
+        exported = export_referrals(delivery(spark, SHEET_ROWS, bad_ids), VALID, out, quarantine=quarantine)
+    exports = ExportFolder(spark, out, quarantine)
+    assert column(exported, "referral_id") == [1, 1, 4, 4, 6, 6, 9, 9]
+    assert column(exports.quarantine(), "referral_id") == [*range(20, 25), *range(30, 33)]
+    assert not place or spark.read.parquet(quarantine).count() == 8
+
+    exports.write(delivery(spark, SHEET_ROWS, [40]), VALID, "overwrite", export_id="007")
+    assert_same_rows(exports.quarantine().select("export_id", "referral_id"), [("007", 40)])
+
+
+def test_a_corrected_export_replaces_only_its_own_quarantine(spark, tmp_path):
+    exports = ExportFolder(spark, str(tmp_path / "out"), str(tmp_path / "held"))
+    for name, bad_ids in [("año-1", [20]), ("año-2", [30, 31]), ("año-2", [])]:
+        exports.write(delivery(spark, SHEET_ROWS[:1], bad_ids), VALID, export_id=name)
+    first = datetime(2023, 1, 1)
+    assert_same_rows(exports.ledger(), [("año-1", 1, 1, 1, first, first, True), ("año-2", 1, 1, 0, first, first, True)])
+
+
+def test_the_ledger_shows_damaged_and_half_published_exports(spark, tmp_path):
+    exports = ExportFolder(spark, str(tmp_path / "out"), str(tmp_path / "held"))
+    names = ["damaged", "killed", "stripped", "whole"]
+    for name in names:
+        exports.write(delivery(spark, SHEET_ROWS, [20]), VALID, export_id=name)
+    next(tmp_path.glob("out/damaged/*.xlsx")).write_text("corrupted on purpose")
+    (tmp_path / "out/killed").rename(tmp_path / "never published")
+    next(tmp_path.glob("held/export_id=stripped/*.parquet")).unlink()
+    expected = zip(names, [0, 0, 4, 4], [1, 1, 0, 1], [False, False, False, True])
+    assert_same_rows(exports.ledger().select("export_id", "n_exported", "n_quarantined", "is_intact"), expected)
+
+
 def test_renames_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
     move_to, renames = Location.move_to, []
     write_workbooks(spark.range(0, 40, numPartitions=2), str(tmp_path / "out"), max_rows=1)

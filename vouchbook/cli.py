@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from vouchbook.catalog import QUERIES
 from vouchbook.operators.filters import Selection
 from vouchbook.operators.normalize import MalformedDateError
+from vouchbook.plans.report.exports import ExportFolder
 from vouchbook.plans.report.referrals import export_referrals, top_referrers
 from vouchbook.plans.uploads.downloads import write_downloads
 from vouchbook.plans.uploads.report import run_report
@@ -20,6 +21,7 @@ from vouchbook.schema import MissingColumnsError
 from vouchbook.sources.files import Location
 from vouchbook.sources.publishing import publishing
 from vouchbook.sources.xlsx import read_uploads
+from vouchbook.workspace import materialize
 
 MISSING = "<missing>"
 
@@ -69,6 +71,13 @@ def _export(arguments: Namespace) -> None:
     )
 
 
+def _ledger(arguments: Namespace) -> str | None:
+    ledger = materialize(ExportFolder(_spark(), arguments.exports, arguments.quarantine).ledger())
+    ledger.orderBy("is_intact", "export_id").show(truncate=60)
+    n_damaged = ledger.where("NOT is_intact").count()
+    return f"{n_damaged} of the exports no longer hold what was written" if n_damaged else None
+
+
 def _ingest(arguments: Namespace) -> None:
     store = WorkbookStore(_spark(), arguments.store)
     store.ingest_folder(arguments.workbooks)
@@ -140,9 +149,14 @@ def _parser() -> ArgumentParser:
     export.add_argument("output", help="folder for the XLSX files")
     export.add_argument("--mode", choices=["append", "overwrite"], default="append")
     export.add_argument("--export-id", help="a name under which running again replaces this export's files")
-    export.add_argument("--quarantine", help="folder for rows with malformed dates; by default inside the export")
+    export.add_argument("--quarantine", help="folder that gathers every export's rows with malformed dates")
     export.set_defaults(run=_export)
 
+    ledger = commands.add_parser("ledger", help="check that a folder of exports still holds all that was written")
+    ledger.add_argument("exports", help="folder that 'export' has written to")
+    ledger.add_argument("--quarantine", help="the folder that was given to 'export', if any")
+    ledger.set_defaults(run=_ledger)
+
     ingest = commands.add_parser("ingest", help="load the new files of a folder of XLSX files into a store")
     ingest.add_argument("workbooks", help="folder of XLSX files")
     ingest.add_argument("store", help="folder of the store")

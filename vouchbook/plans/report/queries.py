@@ -9,11 +9,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vouchbook.functions.dates import midnight
 from vouchbook.operators import filters, normalize, profiling, ranking
 from vouchbook.operators.filters import Selection
 from vouchbook.operators.skew import spread
 from vouchbook.plans.report import facets, referrals, saved
+from vouchbook.plans.report.exports import EXPORT_ID, ExportFolder
 from vouchbook.schema import (
     CODE,
     COUNT,
@@ -30,6 +33,7 @@ from vouchbook.sources.tables import read_table
 from vouchbook.workspace import new_folder
 
 FIRST_HALF_OF_2023 = (date(2023, 1, 1), date(2023, 6, 30))
+VALID_INSTALLATIONS = Selection(date(2022, 1, 1), date(2023, 12, 31), installs=["si"])
 
 
 def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +55,18 @@ def referral_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid installations of 2022 and 2023 as XLSX, and return what the files hold."""
-    selection = Selection(date(2022, 1, 1), date(2023, 12, 31), installs=["si"])
-    return referrals.export_referrals(spread(_sheet(spark, data_dir)), selection, new_folder(spark, "export"))
+    return referrals.export_referrals(spread(_sheet(spark, data_dir)), VALID_INSTALLATIONS, new_folder(spark, "export"))
+
+
+def xlsx_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two deliveries to one XLSX folder, and return the rows that either has rejected, with the reason."""
+    rejected = _appended_exports(spark, data_dir).quarantine()
+    return rejected.select(EXPORT_ID, REFERRAL_ID, *DATE_COLUMNS, normalize.REASON)
+
+
+def xlsx_export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two deliveries to one XLSX folder, and reconcile each one's files and quarantine with its receipt."""
+    return _appended_exports(spark, data_dir).ledger().drop("n_files")
 
 
 def saved_report_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,5 +196,14 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "referrals")
 
 
+def _appended_exports(spark: SparkSession, data_dir: str) -> ExportFolder:
+    """The valid installations entered before July 2023, then the rest, which are offered twice as after a stop."""
+    sheet, is_early = _sheet(spark, data_dir), F.col("entered_at") < midnight(date(2023, 7, 1))
+    exports = ExportFolder(spark, new_folder(spark, "exports"), quarantine=new_folder(spark, "quarantine"))
+    for name, is_in in [("until-2023-06", is_early), ("from-2023-07", ~is_early), ("from-2023-07", ~is_early)]:
+        exports.write(spread(sheet.where(is_in)), VALID_INSTALLATIONS, export_id=name)
+    return exports
+
+
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.admit(_sheet(spark, data_dir), quarantine=False)

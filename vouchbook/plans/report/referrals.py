@@ -14,11 +14,9 @@ from vouchbook.functions.dates import midnight
 from vouchbook.operators.filters import Selection, filter_date_range, select_referrals
 from vouchbook.operators.normalize import Quarantine, admit, dated_rows
 from vouchbook.operators.ranking import count_by, rank_referrers
-from vouchbook.schema import CREATED, as_sheet, with_workbook_headers
-from vouchbook.sources.files import Location
-from vouchbook.sources.publishing import publishing
-from vouchbook.sources.xlsx import read_export
-from vouchbook.sources.xlsx.writer import Mode, StagedExport
+from vouchbook.plans.report.exports import ExportFolder
+from vouchbook.schema import CREATED
+from vouchbook.sources.publishing import Mode
 
 
 def referral_detail(
@@ -51,17 +49,12 @@ def export_referrals(
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the detail rows under the workbook headers as ``write_workbooks`` does; return the folder, lazily read.
+    """Add the detail rows to a folder of exports as ``ExportFolder.write`` does; return the whole folder, lazily read.
 
-    The quarantine is published with the files: in the export's own subfolder, unless another place is given.
+    Each export's rejected rows are published with its files: in its own subfolder, or under its id in ``quarantine``.
     """
-    spark = sheet.sparkSession
-    with publishing() as publication:
-        export = StagedExport(publication, Location(spark, folder), mode, export_id)
-        set_aside = publication.stage(Location(spark, quarantine)) if quarantine else export.staged / "quarantine"
-        detail = with_workbook_headers(select_referrals(admit(sheet, quarantine=set_aside, strict=strict), selection))
-        export.write(detail)
-    return as_sheet(read_export(spark, folder).table(detail.schema))
+    exports = ExportFolder(sheet.sparkSession, folder, quarantine)
+    return exports.referrals(exports.write(sheet, selection, mode, export_id=export_id, strict=strict))
 
 
 def whole_days(sheet: DataFrame, start: date, end: date) -> DataFrame:

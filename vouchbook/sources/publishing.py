@@ -3,53 +3,77 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from typing import Literal, NamedTuple
 
 from vouchbook.sources.files import Location
 
 REPLACED = "_replaced"
 
+Mode = Literal["append", "overwrite"]
+
 _MARKER = "_published"
 
 
+class StagedPart(NamedTuple):
+    """Where to write a subfolder, and a function to be called with its name once it is complete."""
+
+    staged: Location
+    name: Callable[[str], None]
+
+
 class Publication:
-    """The staged output folders of one run."""
+    """The staged output folders of one run. What is staged first is published last."""
 
     def __init__(self, cleanup: ExitStack):
         self._cleanup = cleanup
-        self._moves: list[tuple[Location, Location]] = []
+        self._targets: dict[Location, Location | None] = {}
         self._inner: list[Location] = []
 
     def stage(self, target: Location) -> Location:
-        """The place to write what is to become ``target``. What is staged first is published last."""
-        for outer_staged, outer in self._moves:
-            if str(target).startswith(f"{outer}/"):
+        """The place to write what is to become ``target``."""
+        for outer_staged, outer in self._targets.items():
+            if outer and str(target).startswith(f"{outer}/"):
                 self._inner.append(outer_staged / str(target).removeprefix(f"{outer}/"))
                 return self._inner[-1]
         _require_replaceable(target)
-        staged = self.scratch(target.parent) / target.name
-        self._moves.insert(0, (staged, target))
+        staged = self._scratch(target.parent) / target.name
+        self._targets[staged] = target
         return staged
 
-    def scratch(self, parent: Location) -> Location:
+    def stage_part(self, folder: Location, mode: Mode) -> StagedPart:
+        """A subfolder that joins the others of a folder, or with ``overwrite`` takes the place of them all."""
+        if mode not in ("append", "overwrite"):
+            raise ValueError(f"The mode must be 'append' or 'overwrite', not {mode!r}.")
+        is_whole_folder = mode == "overwrite" or folder.is_vacant()
+        staged = (self.stage(folder) if is_whole_folder else self._scratch(folder)) / "-unnamed"
+        if not is_whole_folder:
+            self._targets[staged] = None
+
+        def name(subfolder: str) -> None:
+            if is_whole_folder:
+                _mark_as_output(staged)
+                staged.move_to(staged.parent / subfolder)
+            else:
+                self._targets[staged] = folder / subfolder
+
+        return StagedPart(staged, name)
+
+    def _scratch(self, parent: Location) -> Location:
         """A folder in ``parent`` that readers ignore and that goes away with the run."""
         return self._cleanup.enter_context(parent.staging())
 
-    def conclude_with(self, staged: Location, target: Location) -> None:
-        """Have a folder whose ``target`` was not known at first published after all others."""
-        self._moves.append((staged, target))
-
     def _publish(self) -> None:
-        for folder in (*self._inner, *(staged for staged, _ in self._moves)):
-            mark_as_output(folder)
+        for folder in (*self._inner, *self._targets):
+            _mark_as_output(folder)
         with ExitStack() as undo:
 
             def move(source: Location, destination: Location) -> None:
                 source.move_to(destination)
                 undo.callback(destination.move_to, source)
 
-            for staged, target in self._moves:
+            for staged, target in reversed(self._targets.items()):
                 if target.exists():
                     _require_replaceable(target)
                     move(target, target.parent / f"{REPLACED}/{target.name}-{uuid.uuid4().hex}")
@@ -70,7 +94,7 @@ def publishing() -> Iterator[Publication]:
         publication._publish()
 
 
-def mark_as_output(folder: Location) -> None:
+def _mark_as_output(folder: Location) -> None:
     """Let later runs know that they may replace a folder."""
     (folder / _MARKER).write_text("")
 

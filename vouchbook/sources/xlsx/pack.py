@@ -88,7 +88,7 @@ class Packer:
     def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write rows of ``subfolder``, ``xml`` and ``hash`` as workbooks, never mixing subfolders.
 
-        A null in place of XML only opens a file. Each file is reported with the sum of its rows' hashes.
+        A null in place of XML only opens a file. Each file is reported with the number and the sum of its hashes.
         """
 
         def taken(rows: Iterable[tuple], hashes: list[int]) -> Iterator[str]:
@@ -102,8 +102,8 @@ class Packer:
             for number, first in enumerate(group):
                 sheet = taken(itertools.chain([first], group), hashes := [])
                 name = self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)
-                report = {"subfolder": subfolder, "file_name": name, "hash": sum(hashes) % HASH_MODULUS}
-                yield pa.RecordBatch.from_pylist([report])
+                content = {"size": len(hashes), "hash": sum(hashes) % HASH_MODULUS}
+                yield pa.RecordBatch.from_pylist([{"subfolder": subfolder, "file_name": name} | content])
 
     def pack(self, subfolder: str, rows: Iterable[str] = (), partition: int = 0, number: int = 0) -> str:
         """Write one workbook and return its path from the folder."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from typing import Literal
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import sum_or_zero
 from vouchbook.sources.files import Location
-from vouchbook.sources.publishing import Publication, mark_as_output, publishing
+from vouchbook.sources.publishing import Mode, publishing
 from vouchbook.sources.xlsx import pack
 from vouchbook.sources.xlsx.cells import sheet_layout
 from vouchbook.sources.xlsx.uploads import list_uploads
@@ -25,7 +25,13 @@ MAX_DATA_ROWS = 1_048_575
 # Files of this size open quickly, and a workbook can only be read in one piece.
 DEFAULT_DATA_ROWS = 100_000
 
-Mode = Literal["append", "overwrite"]
+
+class Written(NamedTuple):
+    """What went into some workbooks. The digest of the rows ignores their order."""
+
+    n_files: int
+    n_rows: int
+    digest: int
 
 
 def write_workbooks(
@@ -42,44 +48,35 @@ def write_workbooks(
     same id, which by default is a digest of the rows: repeating a call never doubles them. ``overwrite`` replaces the
     whole folder. What is replaced is kept in ``_replaced``.
     """
+    require_export_id(export_id)
     with publishing() as publication:
-        StagedExport(publication, Location(rows.sparkSession, folder), mode, export_id).write(rows, max_rows)
+        export = publication.stage_part(Location(rows.sparkSession, folder), mode)
+        written = stage_workbooks(rows, export.staged, max_rows=max_rows)
+        export.name(export_id or default_export_id(written.digest))
 
 
-class StagedExport:
-    """One export of ``write_workbooks`` as part of a larger publication. All that lies in ``staged`` goes with it."""
+def require_export_id(export_id: str | None) -> None:
+    """Refuse an id that could not be the name of a visible subfolder."""
+    if export_id is not None and not re.fullmatch(r"[^\W_][\w-]*", export_id):
+        raise ValueError(f"An export id is a letter or digit followed by those, '_' or '-', not {export_id!r}.")
 
-    def __init__(self, publication: Publication, folder: Location, mode: Mode, export_id: str | None):
-        if mode not in ("append", "overwrite"):
-            raise ValueError(f"The mode must be 'append' or 'overwrite', not {mode!r}.")
-        if export_id is not None and not re.fullmatch(r"[^\W_][\w-]*", export_id):
-            raise ValueError(f"An export id is a letter or digit followed by those, '_' or '-', not {export_id!r}.")
-        self._publication, self._folder, self._export_id = publication, folder, export_id
-        self._is_whole_folder = mode == "overwrite" or folder.is_vacant()
-        self.staged = (publication.stage(folder) if self._is_whole_folder else publication.scratch(folder)) / "_export"
 
-    def write(self, rows: DataFrame, max_rows: int = DEFAULT_DATA_ROWS) -> None:
-        digest = stage_workbooks(rows, self.staged, max_rows=max_rows)
-        name = self._export_id or f"export-{digest}"
-        if self._is_whole_folder:
-            mark_as_output(self.staged)
-            self.staged.move_to(self.staged.parent / name)
-        else:
-            self._publication.conclude_with(self.staged, self._folder / name)
+def default_export_id(digest: int) -> str:
+    return f"export-{digest % pack.HASH_MODULUS:016x}"
 
 
 def stage_workbooks(
     rows: DataFrame, staged: Location, *, max_rows: int = DEFAULT_DATA_ROWS, extra_headers: Sequence[str] = ()
-) -> str:
-    """Write one or more workbooks per partition, or a header-only one, to a staged folder; return the rows' digest."""
+) -> Written:
+    """Write one or more workbooks per partition, or a header-only one, to a staged folder."""
     if not 0 < max_rows <= MAX_DATA_ROWS:
         raise ValueError(f"A sheet holds 1 to {MAX_DATA_ROWS} data rows, not {max_rows}.")
     headers, xml = sheet_layout(rows.schema, extra_headers)
     packer = pack.Packer(str(staged), headers, max_rows)
-    n_files, digest = _pack(rows.select(F.lit(""), xml), packer)
-    if not n_files:
+    written = _pack(rows.select(F.lit(""), xml), packer)
+    if not written.n_files:
         packer.pack("")
-    return digest
+    return written._replace(n_files=max(written.n_files, 1))
 
 
 def stage_subfolders(rows: DataFrame, staged: Location, subfolders: DataFrame) -> None:
@@ -95,8 +92,8 @@ def stage_sheets(rows: DataFrame, staged: Location, subfolder: Column, xml: Colu
     _pack(rows.select(subfolder, xml), pack.Packer(str(staged), None, MAX_DATA_ROWS + 1, max_bytes=float("inf")))
 
 
-def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None = None) -> tuple[int, str]:
-    """Pack rows of subfolder and XML in tasks; return the number of files and a digest that ignores the rows' order.
+def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None = None) -> Written:
+    """Pack rows of subfolder and XML in tasks.
 
     Spark commits the list of files that successful attempts wrote. Any other file is from a failed attempt, and goes.
     """
@@ -104,8 +101,9 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
 
     def write(rows: DataFrame) -> tuple[DataFrame, dict]:
         hashed = rows.toDF("subfolder", "xml").withColumn("hash", F.xxhash64(F.lit(str(packer.headers)), "xml"))
-        reports = hashed.mapInArrow(packer.pack_partition, "subfolder string, file_name string, hash bigint")
-        return materialize_measured(reports, files=F.count("*"), hash=sum_or_zero(F.col("hash").cast("decimal(38)")))
+        reports = hashed.mapInArrow(packer.pack_partition, "subfolder string, file_name string, size long, hash long")
+        sums = {name: sum_or_zero(F.col(name).cast("decimal(38)")) for name in ("size", "hash")}
+        return materialize_measured(reports, files=F.count("*"), **sums)
 
     staged = Location(spark, packer.folder).make_folder()
     written, totals = write(rendered)
@@ -114,6 +112,6 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
         headers_only, more = write(bare.withColumn("xml", F.lit(None).cast("string")))
         written, totals["files"] = written.union(headers_only), totals["files"] + more["files"]
     if staged.count_files("*.xlsx") != totals["files"]:
-        for stray in list_uploads(spark, str(staged)).join(written, "file_name", "left_anti").collect():
+        for stray in list_uploads(spark, str(staged)).join(written, "file_name", "left_anti").toLocalIterator():
             (staged / stray.file_name).discard()
-    return totals["files"], f"{int(totals['hash']) % pack.HASH_MODULUS:016x}"
+    return Written(totals["files"], int(totals["size"]), int(totals["hash"]))
