@@ -1,18 +1,22 @@
 """The benchmark items here, with their answers, are made up for the tests."""
 
 import re
+from dataclasses import replace
 from functools import cache
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, results_by_text
 from tests.support.sheets import frame
 from vouchbook.llm import queries
-from vouchbook.llm.decontamination import LeakRule, common_subsequence_weights, find_leaks
+from vouchbook.llm.decontamination import common_subsequence_weights, find_leaks
 from vouchbook.llm.latent_space import fit_latent_space, terms_of, unit_rows
+from vouchbook.llm.passage_search import ClusteredVectors
 from vouchbook.llm.ragged import owners
 from vouchbook.llm.words import plain_words
 
@@ -25,6 +29,39 @@ def leaked_items(found):
     return [[leak.item_id for leak in leaks] for leaks in by_id(found, "leaks")]
 
 
+def plain_leaks(texts, items, space):
+    """All pairs of a text and an item that meet the default rule, by comparing their words without any vectors."""
+
+    def runs(words, length):
+        return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
+
+    def overlap(item, weights, text):
+        best = [0.0] * (len(text) + 1)
+        for word, weight in zip(item, weights):
+            before, best = best, [0.0]
+            for place, other in enumerate(text):
+                best.append(max(best[-1], before[place + 1], before[place] + weight * (word == other)))
+        return best[-1] / sum(weights)
+
+    found = set()
+    for item_id, item in enumerate(items):
+        weights, item = space.idf[terms_of(plain_words(pa.array([item])).hashes())].tolist(), item.split()
+        for doc_id, text in enumerate(map(str.split, texts)):
+            known = set(text)
+            has_enough = sum(weight for word, weight in zip(item, weights) if word in known) >= 0.4 * sum(weights)
+            least = 0.4 if has_enough and tuple(item[-5:]) in runs(text, 5) else 0.6
+            if runs(item, 10) & runs(text, 10) or has_enough and overlap(item, weights, text) >= least:
+                found.add((doc_id, item_id))
+    return found
+
+
+def retrieved_and_plain_leaks(spark, texts, items):
+    docs, table = documents(spark, texts), benchmark(spark, items)
+    space = fit_latent_space([docs, table])
+    found = leaked_items(find_leaks(docs, table, space=space))
+    return {(doc, item) for doc, own in enumerate(found) for item in own}, plain_leaks(texts, items, space)
+
+
 def test_query_flags_exactly_the_documents_that_quote_an_item(spark, corpus_dir, corpus_texts):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
@@ -35,7 +72,7 @@ def test_query_flags_exactly_the_documents_that_quote_an_item(spark, corpus_dir,
     assert leaked_items(queries.benchmark_leaks(spark, corpus_dir)) == expected
 
 
-def test_retrieval_finds_what_checking_every_window_finds(spark):
+def test_retrieval_finds_the_paraphrases_that_comparing_all_pairs_finds(spark):
     random = Random(1)
     items = [prose(seed, random.randint(15, 90)) for seed in range(200)]
 
@@ -43,12 +80,7 @@ def test_retrieval_finds_what_checking_every_window_finds(spark):
         return " ".join(random.choice([word] * 10 + ["", f"{word} indeed", "thing"]) for word in item.split())
 
     texts = [f"{prose(1_000 + n, n % 40)} {paraphrase(items[n])} {prose(2_000 + n, 20)}" for n in range(100)]
-    docs = documents(spark, [*texts, *(prose(3_000 + n, 100) for n in range(30))])
-    retrieved, exhaustive = (
-        {(doc, item) for doc, found in enumerate(leaked_items(find_leaks(docs, table, rule))) for item in found}
-        for table in [benchmark(spark, items)]
-        for rule in (LeakRule(), LeakRule(min_cosine=-2))
-    )
+    retrieved, exhaustive = retrieved_and_plain_leaks(spark, texts + [prose(3_000 + n, 100) for n in range(30)], items)
     assert len(exhaustive) >= 95 and retrieved <= exhaustive <= {(n, n) for n in range(100)}
     assert len(retrieved) >= 0.97 * len(exhaustive)
 
@@ -59,11 +91,32 @@ def test_the_cosine_hides_no_excerpt_and_no_paraphrase(spark):
     without_middle = [item[:9] + item[-9:] for item in items[60:90]]
     reworded = [[word if place % 4 else "thing" for place, word in enumerate(item)] for item in items[90:]]
     quotes = map(" ".join, excerpts + without_middle + reworded)
-    docs = documents(spark, [f"{prose(1_000 + n, n)} {quote} {prose(2_000 + n, 40)}" for n, quote in enumerate(quotes)])
-    table = benchmark(spark, map(" ".join, items))
-    found, ungated = (by_id(find_leaks(docs, table, rule), "leaks") for rule in (LeakRule(), LeakRule(min_cosine=-2)))
-    assert [[leak.item_id for leak in leaks] for leaks in found[:60]] == [[n] for n in range(60)]
-    assert any(found[60:90]) and any(found[90:]) and found == ungated
+    texts = [f"{prose(1_000 + n, n)} {quote} {prose(2_000 + n, 40)}" for n, quote in enumerate(quotes)]
+    retrieved, exhaustive = retrieved_and_plain_leaks(spark, texts, list(map(" ".join, items)))
+    assert {(n, n) for n in range(60)} < retrieved == exhaustive and len(exhaustive) > 95
+
+
+def test_without_the_singular_vectors_nothing_is_found(spark):
+    docs, table = documents(spark, [prose(1, 30), prose(1, 10)]), benchmark(spark, [prose(1, 30)])
+    space = fit_latent_space([docs, table])
+    assert leaked_items(find_leaks(docs, table, space=space)) == [[0], [0]]
+    assert leaked_items(find_leaks(docs, table, space=replace(space, term_vectors=0 * space.term_vectors))) == [[], []]
+
+
+def test_probing_one_cluster_finds_every_equal_vector():
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(3_000, 8)).astype(np.float32))
+    found = ClusteredVectors(vectors, np.arange(3_000)).close_pairs(3 * vectors, 0.9995)
+    pairs = {pair for rows, labels in found for pair in zip(rows.tolist(), labels.tolist())}
+    assert pairs == set(map(tuple, np.argwhere(vectors @ vectors.T > 0.9995).tolist()))
+
+
+def test_a_benchmark_in_many_blocks_gives_the_same_leaks_and_stores_no_text(spark, monkeypatch):
+    items = [prose(seed, 30) for seed in range(12)]
+    docs, table = documents(spark, [*items[:4], " ".join(items), prose(99, 50), None] * 2), benchmark(spark, items)
+    expected, stored, write = by_id(find_leaks(docs, table), "leaks"), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (stored.append(self._df), write(self, path)))
+    assert by_id(find_leaks(docs, table, block_bytes=800), "leaks") == expected and len(expected[4]) == 12
+    assert len(stored) > 3 and not any("text" in rows.columns for rows in stored[1:])
 
 
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
@@ -83,7 +136,7 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
 def test_an_excerpt_leaks_however_small_its_share(spark):
     item = [f"q{number}" for number in range(40)]
     docs = documents(spark, [f"{prose(n, 30)} {' '.join(item[5 : 5 + n])}" for n in (9, 10)])
-    short, (long,) = by_id(find_leaks(docs, benchmark(spark, [" ".join(item)]), LeakRule(min_cosine=0)), "leaks")
+    short, (long,) = by_id(find_leaks(docs, benchmark(spark, [" ".join(item)])), "leaks")
     assert short == [] and long.overlap < 0.4
 
 
@@ -102,12 +155,20 @@ def test_an_item_can_be_long_enough_by_its_answer_or_its_characters(spark):
     assert leaked_items(found) == [[0], [], [1], [1], []]
 
 
-def test_short_items_are_found_at_any_place_in_a_window(spark):
-    items = [" ".join(f"item{number}word{place}" for place in range(6 + number % 7)) for number in range(20)]
+@pytest.mark.parametrize("sizes", [range(6, 13), range(3, 6)])
+def test_short_items_are_found_at_any_place_in_a_window(spark, sizes):
+    items = [" ".join(f"item{n}word{place}" for place in range(sizes[n % len(sizes)])) for n in range(20)]
     docs = documents(spark, [f"{prose(n, n)} {item} {prose(-n, 40)}" for n, item in enumerate(items, 10)])
     assert leaked_items(find_leaks(docs, benchmark(spark, items))) == [[number] for number in range(20)]
 
 
+def test_rarity_and_not_length_decides_what_is_chance(spark, caplog):
+    items = ["canary26b5c67b86e9a1f04d3c8e7a5", "the bakeli of monura seti", "the of and to the of"]
+    docs = documents(spark, [f"{prose(n, 3_000)} {item} {prose(-n, 40)}" for n, item in enumerate(items, 1)])
+    assert leaked_items(find_leaks(docs, benchmark(spark, items))) == [[0], [1], []]
+    assert "too common to be told from chance: [2]" in caplog.text
+
+
 def test_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     random = Random(2)
     texts = [" ".join(f"t{topic % 6}w{random.randrange(12)}" for _ in range(32)) for topic in range(120)]

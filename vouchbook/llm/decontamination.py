@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import sum_or_zero, unused_name
-from vouchbook.llm.columns import whole_text
-from vouchbook.llm.latent_space import PASSAGE_WORDS, LatentSpace, cut, fit_latent_space, terms_of, unit_rows
+from vouchbook.llm.columns import digest, whole_text
+from vouchbook.llm.latent_space import LatentSpace, fit_latent_space, terms_of
+from vouchbook.llm.passage_search import CELL_WORDS, PassageSearch
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges
+from vouchbook.llm.selection import attach
 from vouchbook.llm.tasks import Columns, annotate
-from vouchbook.llm.word_index import index_runs, index_words, run_hashes
 from vouchbook.llm.words import Words, plain_words
-from vouchbook.workspace import materialize
+from vouchbook.workspace import materialize_measured, new_folder
 
 _LEAKS = "array<struct<item_id bigint, overlap double, answer_found boolean, near_word bigint>>"
-_STRIDE = PASSAGE_WORDS // 2
-_MAX_QUERY_WORDS = 2 * PASSAGE_WORDS
-_SLICE_BYTES = 2**18
-_COSINES_AT_ONCE = 2**21
-_CANDIDATES_AT_ONCE = 512
-# About a word's worth of characters in the scripts that are written without spaces.
-_UNSPACED_WORD = r"[\p{Han}\p{Hiragana}\p{Katakana}]{2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]{4}"
+_LEAK_BYTES = 48
+_MAX_PART_WORDS = 64
+_SLICE_BYTES = 2**20
+_CANDIDATES_AT_ONCE = 256
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a passage gives an item away.
 
-    A passage is a candidate from ``min_cosine`` on, or from less for a short item, and at any cosine if it has enough
-    of the item's words to meet a condition below. The cosine thus hides no leak. The *overlap* is the share of the
-    item in the longest common subsequence of the item and the passage's surroundings, where rare words count for more.
-    An overlap of ``min_overlap`` is a leak. For a freer paraphrase ``min_overlap_with_answer`` is enough, if the answer
-    stands there word for word. An item without an answer has its last ``closing_words`` as one. An excerpt of
-    ``min_excerpt_words`` words in a row is a leak whatever its overlap.
+    A window is a candidate if its cosine with an item exceeds ``min_cosine``, or if it nearly coincides with a snippet
+    of the item; see ``passage_search``. Its surroundings are then compared with the item word by word:
+
+    - An excerpt of ``min_excerpt_words`` words in a row is a leak, and so is the whole of a shorter item. In a script
+      without spaces, a character is half a word.
+    - The *overlap* is the item's share in the longest common subsequence, where rare words count for more. An overlap
+      of ``min_overlap`` is a leak. ``min_overlap_with_answer`` is enough if the answer stands there word for word; an
+      item without an answer has its last ``closing_words`` as one.
 
-    A text of under ``min_item_words`` words cannot be told from chance, so it is searched for together with its
-    answer, and matches nothing if both are still too short. Where they are long enough only by their characters, in a
-    script without spaces, any copy of those characters is a leak.
+    No item is too short to be searched for, but a match is put down to chance if its words have under ``min_surprise``
+    nats by their frequency in the corpus; the default is one chance in 200 billion. A question that is commoner than
+    that is taken together with its answer. Items that even then could never leak are named in a warning.
     """
 
     min_cosine: float = 0.6
@@ -53,7 +55,7 @@ class LeakRule:
     min_overlap_with_answer: float = 0.4
     closing_words: int = 5
     min_excerpt_words: int = 10
-    min_item_words: int = 6
+    min_surprise: float = 26.0
 
 
 def find_leaks(
@@ -61,15 +63,15 @@ def find_leaks(
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
     *,
-    rank: int = 128,
-    block_bytes: int = 8 * 2**20,
+    space: LatentSpace | None = None,
+    block_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each leaked ``item_id`` with its best ``overlap``, and where that is.
 
-    The benchmark has an integer ``item_id``, ``text`` and optionally ``answer``. Every 32-word window of every whole
-    text, at a stride of 16, is compared with every item in a latent space of both tables; case and punctuation are
-    ignored. Items of over 64 words are searched in overlapping parts, any of which can leak. The items travel to the
-    documents in blocks of about ``block_bytes`` of text, one pass each, so the corpus is never shuffled.
+    The benchmark has an integer ``item_id``, ``text`` and optionally ``answer``. All windows of every whole text are
+    searched in a latent ``space``, by default one that is fitted to both tables; case and punctuation are ignored.
+    Items of over 64 words are searched in overlapping parts, any of which can leak. The items travel to the documents
+    in blocks of about ``block_bytes`` of text, one pass each, and between passes only the leaks are stored.
 
     Null and empty texts, on either side, match nothing. Repeated documents all stay, repeated items count once, and of
     equally good places the first is named. Other columns pass through unless an added one takes their name. An empty
@@ -77,16 +79,29 @@ def find_leaks(
     """
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text(), answer).toDF("item_id", "text", "answer")
-    items = materialize(items.distinct())
-    space = fit_latent_space([docs, items], rank=rank)
-    size = items.agg(sum_or_zero(F.octet_length("text") + F.octet_length("answer"))).first()[0]
-    n_blocks, found = max(math.ceil(size / block_bytes), 1), []
-    for number in range(n_blocks):
+    size = sum_or_zero(F.octet_length("text") + F.octet_length("answer"))
+    items, measured = materialize_measured(items.distinct(), size=size)
+    space = space or fit_latent_space([docs, items])
+    n_blocks = max(math.ceil(measured["size"] / block_bytes), 1)
+    latest, earlier = unused_name(docs, "leaks"), unused_name(docs, "earlier")
+
+    def searched(rows: DataFrame, number: int) -> DataFrame:
         block = _ItemBlock(items.where(F.pmod(F.xxhash64("item_id"), n_blocks) == number).toArrow(), space, rule)
-        found.append(unused_name(docs, "leaks"))
-        docs = annotate(materialize(docs) if number else docs, block.search, f"{found[-1]} {_LEAKS}", _SLICE_BYTES)
-    leaks = F.sort_array(F.concat(*found))
-    return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks}).drop(*found)
+        if block.too_common:
+            _log.warning("The words of these items are too common to be told from chance: %s", block.too_common)
+        return annotate(rows, block.search, f"{latest} {_LEAKS}", _SLICE_BYTES)
+
+    leaks = F.col(latest)
+    if n_blocks > 1:
+        folder, page = new_folder(docs.sparkSession, "leaks"), digest(whole_text())
+        for number in range(1, n_blocks):
+            found = searched(docs.select("text"), number).select("text", F.explode(latest).alias("leak"))
+            found.select(page.alias("page"), "leak").write.parquet(f"{folder}/block={number}")
+        by_page = docs.sparkSession.read.parquet(folder).groupBy("page").agg(F.collect_set("leak").alias(earlier))
+        docs = attach(docs, page, by_page, _LEAK_BYTES * F.size(earlier))
+        leaks = F.coalesce(F.concat(latest, earlier), leaks)
+    added = {"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(leaks)}
+    return searched(docs, 0).withColumns(added).drop(latest, earlier)
 
 
 def common_subsequence_weights(queries: np.ndarray, weights: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -99,134 +114,103 @@ def common_subsequence_weights(queries: np.ndarray, weights: np.ndarray, spans:
 
 
 class _ItemBlock:
-    """Some of the benchmark, cut into queries and embedded, ready to be searched for inside a task."""
+    """Some of the benchmark, cut into parts and embedded, ready to be searched for inside a task."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
         question, answer = (items[name].combine_chunks().cast(pa.string()) for name in ("text", "answer"))
-        is_short = _lengths_in_words(question) < rule.min_item_words
-        sought = pc.if_else(is_short, pc.binary_join_element_wise(question, answer, " "), question)
-        words, answers = plain_words(sought), plain_words(answer)
-        self._space, self._rule, self._ids = space, rule, items["item_id"].to_pylist()
-        self._words, self._item_sizes = words.hashes(), words.counts
-        self._weights = space.idf[terms_of(self._words)]
-        stated, whole = np.split(answers.hashes(), answers.offsets[1:-1]), np.split(self._words, words.offsets[1:-1])
+        is_common = space.surprise_of(plain_words(question)) < rule.min_surprise
+        words = plain_words(pc.if_else(is_common, pc.binary_join_element_wise(question, answer, " "), question))
+        hashes, answers = words.hashes(), plain_words(answer)
+        self._rule, self._ids, self._item_sizes = rule, items["item_id"].to_pylist(), words.counts
+        self._surprise = space.surprise_of(words)
+        can_leak = self._surprise >= rule.min_surprise
+        self.too_common = [self._ids[item] for item in np.flatnonzero(~can_leak & (words.counts > 0))]
+        stated, whole = np.split(answers.hashes(), answers.offsets[1:-1]), np.split(hashes, words.offsets[1:-1])
         self._answers = [a if len(a) else text[-rule.closing_words :] for a, text in zip(stated, whole, strict=True)]
 
-        parts = -(-words.counts // _MAX_QUERY_WORDS) * (words.counts >= rule.min_item_words)
-        unspaced = np.flatnonzero((parts == 0) & (_lengths_in_words(sought) >= max(rule.min_item_words, 1)))
-        self._unspaced = [(self._ids[k], _letters(words, k), _letters(answers, k)) for k in unspaced]
+        self._items, places, self._sizes = _parts(words, can_leak, shared=2 * rule.min_excerpt_words - 1)
+        self._words, self._starts = hashes[places], offsets_of(self._sizes)[:-1]
+        self._weights = space.idf[terms_of(self._words)]
+        # Lengths of runs are counted in half words.
+        self._halves = 2 - words.are_unspaced()[places].astype(np.int16)
+        part_halves = np.diff(offsets_of(self._halves)[offsets_of(self._sizes)])
+        self._excerpt_halves = np.minimum(part_halves, 2 * rule.min_excerpt_words)
 
-        # Neighbouring parts share so many words that every excerpt lies whole in one of them.
-        item, part = owners(parts), positions_within(parts)
-        shared = np.minimum(rule.min_excerpt_words - 1, words.counts)
-        first, rest = words.offsets[item], (words.counts - shared)[item]
-        begin, end = first + rest * part // parts[item], first + rest * (part + 1) // parts[item] + shared[item]
-        vectors = space.embed(self._words[ranges(begin, end - begin)], end - begin)
         # A part of an item with an answer is asked for twice: alone, and together with that answer.
-        answered = np.flatnonzero(answers.counts[item])
-        with_answers = vectors[answered] + space.embed(answers.hashes(), answers.counts)[item[answered]]
-        self._vectors, asked = unit_rows(np.vstack([vectors, with_answers])), np.append(np.arange(len(item)), answered)
-        self._items, self._starts, self._sizes = item[asked], begin[asked], (end - begin)[asked]
-        # Even a quotation of a short query fills only a share of a window. Its cosine is about that share's root.
-        self._min_cosines = np.minimum(rule.min_cosine, self._sizes / PASSAGE_WORDS).astype(np.float32)
-
-        # A cosine says little about an excerpt or a free paraphrase, so the parts are also indexed by their words.
-        sizes, least = end - begin, min(rule.min_overlap, rule.min_overlap_with_answer)
-        own = ranges(begin, sizes)
-        self._by_words = index_words(self._words[own], self._weights[own], sizes, least, PASSAGE_WORDS + 2 * sizes)
-        self._by_runs = index_runs(self._words[own], sizes, rule.min_excerpt_words)
+        gists, answered = space.embed(self._words, self._sizes), np.flatnonzero(answers.counts[self._items])
+        with_answers = gists[answered] + space.embed(answers.hashes(), answers.counts)[self._items[answered]]
+        self._search = PassageSearch(
+            space,
+            terms_of(self._words),
+            self._sizes,
+            np.minimum(self._sizes, rule.min_excerpt_words),
+            np.vstack([gists, with_answers]),
+            np.append(np.arange(len(gists)), answered),
+            rule.min_cosine,
+        )
 
     def search(self, texts: pa.Array) -> Columns:
         """The leaks in each text."""
         words = plain_words(texts)
         hashes = words.hashes()
-        leaks: list[dict] = [{} for _ in texts]
-        for text, start, query in self._candidates(hashes, words.counts):
-            first, last = words.offsets[text], words.offsets[text + 1]
-            begin = np.maximum(start - self._sizes[query], first)
-            end = np.minimum(start + PASSAGE_WORDS + self._sizes[query], last)
-            overlaps, is_excerpt = self._align(hashes, begin, end, query)
-            is_leak = is_excerpt | (overlaps >= self._rule.min_overlap)
-            for k in np.flatnonzero(is_leak | (overlaps >= self._rule.min_overlap_with_answer)):
-                item = self._items[query[k]]
-                answer, known = self._answers[item], leaks[text[k]]
-                reach = min(end[k] + self._item_sizes[item] + len(answer), last[k])
-                answered = answer.tobytes() in hashes[begin[k] : reach].tobytes()
-                if answered or is_leak[k]:
-                    merit = (float(overlaps[k]), answered, int(first[k] - start[k]))
-                    known[self._ids[item]] = max(merit, known.get(self._ids[item], merit))
-        for text, item_id, merit in self._unspaced_copies(words):
-            leaks[text][item_id] = max(merit, leaks[text].get(item_id, merit))
+        leaks: list[dict] = [{} for _ in range(len(texts))]
+        for text, place, part in self._search.candidates(terms_of(hashes), words.counts):
+            by_size = np.argsort(self._sizes[part])
+            for some in (by_size[k : k + _CANDIDATES_AT_ONCE] for k in range(0, len(part), _CANDIDATES_AT_ONCE)):
+                for row, item_id, merit in self._confirmed(words, hashes, text[some], place[some], part[some]):
+                    leaks[row][item_id] = max(merit, leaks[row].get(item_id, merit))
         return [[[(item, *merit[:2], -merit[2]) for item, merit in known.items()] for known in leaks]]
 
-    def _unspaced_copies(self, words: Words) -> Iterator[tuple[int, int, tuple]]:
-        """Items without spaces run into the characters around them, so they are found as characters, not as words."""
-        for text in range(len(words.counts)) if self._unspaced else ():
-            letters, own = _letters(words, text), slice(*words.offsets[text : text + 2])
-            for item_id, sought, answer in self._unspaced:
-                if (place := letters.find(sought)) >= 0:
-                    word = np.searchsorted(np.cumsum(words.ends[own] - words.starts[own]), place, "right")
-                    answered = answer in letters[place : place + 2 * len(sought) + len(answer)]
-                    yield text, item_id, (1.0, answered, -int(word))
-
-    def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text and first word of each window that may leak a query, and that query; some at a time."""
-        sizes, text = cut(counts, _STRIDE)
-        continues, opens = np.diff(text, append=-1) == 0, np.diff(text, prepend=-1) != 0
-        windows = np.flatnonzero(continues | opens)
-        text, starts = text[windows], offsets_of(sizes)[windows]
-        for window, query in chain(self._close(hashes, sizes, windows, continues), self._sharing_words(hashes, starts)):
-            for skipped in range(0, len(window), _CANDIDATES_AT_ONCE):
-                some = slice(skipped, skipped + _CANDIDATES_AT_ONCE)
-                yield text[window[some]], starts[window[some]], query[some]
-
-    def _close(
-        self, hashes: np.ndarray, sizes: np.ndarray, windows: np.ndarray, continues: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """The windows and queries that are close in the latent space.
-
-        A window's vector is the sum of two neighbouring strides, so each word is embedded only once.
+    def _confirmed(
+        self, words: Words, hashes: np.ndarray, text: np.ndarray, place: np.ndarray, part: np.ndarray
+    ) -> Iterator[tuple[int, int, tuple]]:
+        """The text and item of each candidate that is a leak, and its overlap, answer and place in order of merit."""
+        rule, first, last = self._rule, words.offsets[text], words.offsets[text + 1]
+        begin = np.maximum(first + place - self._sizes[part], first)
+        end = np.minimum(first + place + 2 * CELL_WORDS + self._sizes[part], last)
+        overlaps, is_excerpt, run_ends = self._align(_columns(hashes, begin, end - begin), part)
+        is_telling = overlaps * self._surprise[self._items[part]] >= rule.min_surprise
+        is_leak = is_excerpt | is_telling & (overlaps >= rule.min_overlap)
+        for k in np.flatnonzero(is_leak | is_telling & (overlaps >= rule.min_overlap_with_answer)):
+            item = self._items[part[k]]
+            answer = self._answers[item]
+            reach = min(end[k] + self._item_sizes[item] + len(answer), last[k])
+            answered = answer.tobytes() in hashes[begin[k] : reach].tobytes()
+            if answered or is_leak[k]:
+                yield text[k], self._ids[item], (float(overlaps[k]), answered, int(first[k] - begin[k] - run_ends[k]))
+
+    def _align(self, spans: np.ndarray, part: np.ndarray) -> Columns:
+        """Each span's overlap with its part, whether it has an excerpt, and the last word of their longest common run.
+
+        Spans that lack too many of the words to leak are not aligned.
         """
-        strides = self._space.embed(hashes, np.append(sizes, 0))
-        following = np.where(continues[windows], windows + 1, -1)
-        for some in np.array_split(np.arange(len(windows)), len(windows) * len(self._vectors) // _COSINES_AT_ONCE + 1):
-            vectors = unit_rows(strides[windows[some]] + strides[following[some]])
-            row, query = np.divmod(np.flatnonzero(vectors @ self._vectors.T >= self._min_cosines), len(self._vectors))
-            yield some[row], query
-
-    def _sharing_words(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The windows whose surroundings may have an excerpt of a query or enough of its weight, and those queries."""
-        runs = run_hashes(hashes, self._rule.min_excerpt_words)
-        for place, query in chain(self._by_words.places(hashes), self._by_runs.places(runs)):
-            first = np.searchsorted(starts, place - self._sizes[query] - PASSAGE_WORDS, "right")
-            counts = np.searchsorted(starts, place + self._sizes[query], "right") - first
-            pairs = ranges(first, counts) * len(self._sizes) + np.repeat(query, counts)
-            yield np.divmod(np.unique(pairs), len(self._sizes))
-
-    def _align(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, query: np.ndarray) -> Columns:
-        """Each candidate's overlap and whether it has an excerpt. Those that lack too many words are not aligned."""
-        rule, starts, sizes = self._rule, self._starts[query], self._sizes[query]
-        words, weights = _columns(self._words, starts, sizes), _columns(self._weights, starts, sizes)
-        spans, shares = _columns(hashes, begin, end - begin), weights / weights.sum(axis=0, dtype=np.float64)
-        present, longest, runs = 0, 0, np.zeros((len(spans) + 1, len(query)), np.uint8)
-        for word, share in zip(words, shares, strict=True):
-            runs[1:] = (runs[:-1] + 1) * (spans == word)
-            ending_here = runs.max(axis=0) * (share > 0)
-            present, longest = present + share * (ending_here > 0), np.maximum(longest, ending_here)
-        overlaps, is_excerpt = np.zeros(len(query)), longest >= rule.min_excerpt_words
+        rule, starts, sizes = self._rule, self._starts[part], self._sizes[part]
+        words, weights, halves = (_columns(own, starts, sizes) for own in (self._words, self._weights, self._halves))
+        shares, present = weights / weights.sum(axis=0, dtype=np.float64), 0
+        runs, longest = np.zeros((2, len(spans) + 1, len(part)), np.int16)
+        for word, share, length in zip(words, shares, halves, strict=True):
+            is_equal = spans == word
+            runs[1:] = (runs[:-1] + length) * is_equal
+            np.maximum(longest, runs, out=longest)
+            present += share * is_equal.any(axis=0)
+        overlaps, is_excerpt = np.zeros(len(part)), longest.max(axis=0) >= self._excerpt_halves[part]
         possible = is_excerpt | (present >= min(rule.min_overlap, rule.min_overlap_with_answer))
-        overlaps[possible] = common_subsequence_weights(words[:, possible], shares[:, possible], spans[:, possible])
-        return overlaps.round(4), is_excerpt
-
+        if possible.any():
+            overlaps[possible] = common_subsequence_weights(words[:, possible], shares[:, possible], spans[:, possible])
+        return overlaps.round(4), is_excerpt, longest.argmax(axis=0) - 1
 
-def _lengths_in_words(texts: pa.Array) -> np.ndarray:
-    return plain_words(pc.replace_substring_regex(texts, _UNSPACED_WORD, " x ")).counts
 
+def _parts(words: Words, wanted: np.ndarray, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item of each part, the numbers of all parts' words, and how many each has.
 
-def _letters(words: Words, text: int) -> bytes:
-    """The words of one text with nothing between them."""
-    own = slice(*words.offsets[text : text + 2])
-    return words.data[ranges(words.starts[own], words.ends[own] - words.starts[own])].tobytes()
+    Neighbouring parts share so many words that every excerpt lies whole in one of them.
+    """
+    counts = -(-words.counts // _MAX_PART_WORDS) * wanted
+    item, part = owners(counts), positions_within(counts)
+    overlap = np.minimum(shared, words.counts[item])
+    first, rest = words.offsets[item], words.counts[item] - overlap
+    begin, end = first + rest * part // counts[item], first + rest * (part + 1) // counts[item] + overlap
+    return item, ranges(begin, end - begin), end - begin
 
 
 def _columns(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vouchbook.llm.columns import whole_text
-from vouchbook.llm.ragged import owners, positions_within, sum_rows
+from vouchbook.llm.ragged import offsets_of, owners, positions_within, sum_rows
 from vouchbook.llm.tasks import sum_over_partitions, text_slices
-from vouchbook.llm.words import plain_words
+from vouchbook.llm.words import Words, plain_words
 
 PASSAGE_WORDS = 32
 
@@ -25,15 +25,24 @@ _NEGLIGIBLE = 1e-6
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's squared inverse passage frequency, and its row of the right singular vectors times that weight."""
+    """Each term's squared inverse passage frequency, its row of the right singular vectors times that weight, and its
+    surprise: minus the logarithm of its share of all words.
+    """
 
     idf: np.ndarray
     term_vectors: np.ndarray
+    surprise: np.ndarray
 
     def embed(self, word_hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The projected TF-IDF vectors of consecutive passages with so many words each."""
         return sum_rows(self.term_vectors, terms_of(word_hashes), counts)
 
+    def surprise_of(self, words: Words) -> np.ndarray:
+        """The nats in each text. Rare words share their terms, so a word has at least one per character."""
+        characters = offsets_of(words.data & 0xC0 != 0x80)
+        each = np.maximum(self.surprise[terms_of(words.hashes())], characters[words.ends] - characters[words.starts])
+        return np.bincount(owners(words.counts), each, len(words.counts))
+
 
 def fit_latent_space(tables: Sequence[DataFrame], *, rank: int = 128, seed: int = 0) -> LatentSpace:
     """The leading singular directions of the unit TF-IDF vectors of all passages of the tables' ``text``.
@@ -43,19 +52,20 @@ def fit_latent_space(tables: Sequence[DataFrame], *, rank: int = 128, seed: int
     in each row, and the singular vectors follow from that product alone (the Nyström method; Tropp and others, 2017).
     """
     texts = [table.select(whole_text().alias("text")) for table in tables]
-    counts = [sum_over_partitions(table, _passage_counts, _TERMS + 1) for table in texts]
-    *with_term, passages = sum(counts)
+    counts = [sum_over_partitions(table, _term_counts, (2, _TERMS + 1)) for table in texts]
+    (*with_term, passages), (*occurrences, words) = sum(counts)
     # Squared, or the function words of a language would make all its passages look alike in so few dimensions.
     idf = np.log((passages + 2) / np.add(with_term, 1)).astype(np.float32)[:, None] ** 2
     random = np.random.default_rng(seed)
     probe = np.zeros((_TERMS, rank + _OVERSAMPLING), np.float32)
     probe[np.arange(_TERMS), random.permutation(_TERMS) % probe.shape[1]] = random.choice([-1, 1], _TERMS)
-    image = idf * sum(_gram_product(t, idf * probe) / max(n[-1], 1) for t, n in zip(texts, counts, strict=True))
+    image = idf * sum(_gram_product(t, idf * probe) / max(n[0, -1], 1) for t, n in zip(texts, counts, strict=True))
 
     strengths, axes = np.linalg.eigh(probe.T @ image)
     real = strengths > _NEGLIGIBLE * strengths[-1]
     directions = np.linalg.svd(image @ axes[:, real] / np.sqrt(strengths[real]), full_matrices=False).U[:, :rank]
-    return LatentSpace(idf.ravel(), np.ascontiguousarray(idf * directions, np.float32))
+    surprise = np.log((words + _TERMS) / np.add(occurrences, 1))
+    return LatentSpace(idf.ravel(), np.ascontiguousarray(idf * directions, np.float32), surprise)
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -72,7 +82,7 @@ def cut(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, or left at 0."""
-    return vectors / np.sqrt(np.maximum(np.vecdot(vectors, vectors), _NEGLIGIBLE))[:, None]
+    return vectors / np.sqrt(np.maximum(np.vecdot(vectors, vectors), np.finfo(np.float32).tiny))[:, None]
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,12 +93,13 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
         yield terms, sizes, owners(sizes)[np.argsort(terms, kind="stable")], np.bincount(terms, minlength=_TERMS)
 
 
-def _passage_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The number of passages with each term, followed by the number of passages."""
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The passages with each term and all passages, above the occurrences of each term and all words."""
     for _, sizes, passages, frequencies in _postings(batches):
         terms = owners(frequencies)
         again = (passages[1:] == passages[:-1]) & (terms[1:] == terms[:-1])
-        yield np.append(frequencies - np.bincount(terms[1:][again], minlength=_TERMS), len(sizes))
+        with_term = frequencies - np.bincount(terms[1:][again], minlength=_TERMS)
+        yield np.vstack([np.append(with_term, len(sizes)), np.append(frequencies, len(terms))])
 
 
 def _gram_product(texts: DataFrame, weighted_probe: np.ndarray) -> np.ndarray:

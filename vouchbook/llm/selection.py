@@ -1,16 +1,18 @@
-"""Fetching documents by id without moving the texts of all the others, where that is possible."""
+"""Joining documents to small tables without moving their texts, where that is possible."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.functions.columns import unused_name
+from vouchbook.functions.columns import sum_or_zero, unused_name
+from vouchbook.operators.skew import lookup
 from vouchbook.workspace import materialize_measured
 
 BROADCAST_IDS_SETTING = "spark.vouchbook.broadcastIds"
 
 _DEFAULT_BROADCAST_IDS = 4_000_000
+_ID_BYTES, _ROW_BYTES = 8, 64
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -20,6 +22,21 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     by default; beyond it both sides are shuffled.
     """
     key = unused_name(docs, "id")
-    ids, measured = materialize_measured(ids.toDF(key), count=F.count("*"))
-    limit = int(docs.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(_DEFAULT_BROADCAST_IDS)))
-    return docs.join(F.broadcast(ids) if measured["count"] <= limit else ids, F.col("doc_id") == F.col(key), how)
+    return docs.join(broadcast_if_small(ids.toDF(key), F.lit(_ID_BYTES)), F.col("doc_id") == F.col(key), how)
+
+
+def attach(docs: DataFrame, key: Column, table: DataFrame, value_bytes: Column) -> DataFrame:
+    """Add the further columns of the one row of a table whose first column equals a document's key, or nulls.
+
+    The table is measured first, and broadcast only if it takes no more room than the ids of ``join_ids`` may.
+    """
+    name = unused_name(docs, "key")
+    table = broadcast_if_small(table.withColumnRenamed(table.columns[0], name), _ROW_BYTES + value_bytes)
+    return lookup(docs.withColumn(name, key), table, name).drop(name)
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Store the rows for a join, and have them broadcast if their measured size is within the limit."""
+    table, measured = materialize_measured(rows, size=sum_or_zero(row_bytes))
+    limit = _ID_BYTES * int(rows.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(_DEFAULT_BROADCAST_IDS)))
+    return F.broadcast(table) if measured["size"] <= limit else table

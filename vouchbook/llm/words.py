@@ -20,6 +20,8 @@ def _byte_kinds(punctuation: int) -> bytes:
 
 _KINDS = {punctuation: _byte_kinds(punctuation) for punctuation in (_GAP, _LETTER, _MARK)}
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# From and to which code point the scripts without spaces lie: Thai to Myanmar, Khmer, the kana, and Han.
+_UNSPACED = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000)
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -54,6 +56,10 @@ class Words:
         np.add.at(hashes, word, parts)
         return mix(hashes)
 
+    def are_unspaced(self) -> np.ndarray:
+        """Whether each word is in a script that is written without spaces."""
+        return _is_unspaced(self.data, self.starts)
+
     def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each start, as a number."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
@@ -66,7 +72,7 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case."""
+    """The runs of letters and digits, in lower case. In a script without spaces, each character is a word."""
     return _split(pc.utf8_lower(texts), punctuation=_GAP)
 
 
@@ -108,11 +114,21 @@ def _split(texts: pa.Array, punctuation: int) -> Words:
     edges = np.ones(len(raw) + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=edges[1:-1])
     edges[bounds] = True
+    if punctuation == _GAP:
+        wide = np.flatnonzero(data >= 0xE0)
+        single = wide[_is_unspaced(data, wide)]
+        edges[single] = edges[single + 3] = True
     inside = kinds != _GAP
     starts = np.flatnonzero(edges[:-1] & inside)
     return Words(data, starts, np.flatnonzero(edges[1:] & inside) + 1, np.searchsorted(starts, bounds))
 
 
+def _is_unspaced(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    lead, second, third = (data[places + skipped].astype(np.int32) for skipped in range(3))
+    code_points = (lead & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    return (lead >> 4 == 0xE) & (np.searchsorted(_UNSPACED, code_points, "right") % 2 == 1)
+
+
 def _wide_punctuation(data: np.ndarray) -> np.ndarray:
     """The bytes of U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F: spaces, quotes, dashes and stops."""
     two = np.flatnonzero(data == 0xC2)
