@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers. The insults are made up for the tests."""
 
+import re
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, results_by_text, write_tables
 from tests.llm.slopes import assert_gradient
 from tests.support.sheets import frame
-from vouchbook.llm import queries, recurrent, toxicity
+from vouchbook.llm import quality_classifier, queries, recurrent, toxicity
 from vouchbook.llm.quality_classifier import (
     STATISTICS,
     FourierFeatures,
@@ -83,6 +84,26 @@ def test_summed_normal_equations_give_the_ridge_solution(spark):
     np.testing.assert_allclose(model.weights, expected, atol=1e-8)
 
 
+def test_final_scores_match_refitting_without_each_row_and_a_plain_isotonic_fit(spark):
+    texts = [prose(seed, 10 + 3 * seed) + " BUY" * (seed % 7) for seed in range(40)]
+    labels = np.array([(seed % 7 < 4) ^ (seed % 9 == 0) for seed in range(40)], int)
+    described = with_statistics(documents(spark, texts).repartition(3))
+    model = fit_quality_model(described, labels_of(spark, labels.tolist()), n_features=32)
+    points, targets = model.features(text_statistics(pa.array(texts))), labels - labels.mean()
+
+    def fitted(rows):
+        return np.linalg.lstsq(np.vstack([points[rows], 0.1**0.5 * np.eye(32)]), np.pad(targets[rows], (0, 32)))[0]
+
+    left_out = np.array([points[row] @ fitted(np.arange(40) != row) for row in range(40)])
+    steps = np.floor((left_out + 2) / quality_classifier._SCORE_STEP)
+    ends = np.unique(steps)
+    means = {(a, b): labels[(a <= steps) & (steps <= b)].mean() for a in ends for b in ends[ends >= a]}
+    levels = np.array([max(min(means[a, b] for b in ends[ends >= s]) for a in ends[ends <= s]) for s in steps])
+    curve = [(left_out[levels == level].mean(), level) for level in np.unique(levels)]
+    expected = np.interp(points @ fitted(slice(None)), *np.transpose(curve))
+    assert len(curve) > 2 and by_id(score_quality(described, model), "score") == pytest.approx(expected, abs=1e-6)
+
+
 def test_calibration_pools_neighbours_that_are_out_of_order():
     steps = np.array([[1, 0.0, 0], [1, 1.0, 1], [3, 6.0, 1], [4, 12.0, 0], [2, 8.0, 2]])
     assert [values.tolist() for values in isotonic_curve(steps)] == [[0, 19 / 8, 4], [0, 0.25, 1]]
@@ -105,22 +126,49 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs, labels, scores):
     assert score_quality(with_statistics(no_docs), model).collect() == []
 
 
-def test_recurrent_gradients_match_finite_differences():
+@pytest.mark.parametrize("labels", [[0, 1, 1, 0], [0, 1]])
+def test_recurrent_gradients_match_finite_differences(labels):
     random = np.random.default_rng(0)
     network = {name: random.normal(size=values.shape) for name, values in recurrent.new_network(random, 3, 2).items()}
-    inputs, labels = random.normal(size=(5, 4, 3)), np.array([0, 1, 1, 0])
+    inputs, labels = random.normal(size=(5, 4, 3)), np.array(labels)
     present = np.arange(5)[:, None] < np.array([5, 1, 3, 5])
 
     def loss():
-        logits = recurrent.window_logits(network, inputs, present)
+        logits = np.log(np.exp(recurrent.window_logits(network, inputs, present)).reshape(-1, len(labels)).mean(axis=0))
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    to_network, to_inputs = recurrent.gradients(network, inputs, present, labels)
+    _, to_network, to_inputs = recurrent.gradients(network, inputs, present, labels)
     assert_gradient(loss, inputs, to_inputs)
     for name, values in network.items():
         assert_gradient(loss, values, to_network[name])
 
 
+def test_a_plain_recurrent_loop_over_every_window_gives_the_same_scores(spark, insult_model):
+    network, units = insult_model.network, insult_model.network["state"].shape[-1]
+
+    def states(way, inputs):
+        state = np.zeros(units)
+        for vector in inputs:
+            seen = np.split(network["input"][way] @ vector + network["bias"][way, :, 0], 3)
+            recalled = np.split(network["state"][way] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            yield state
+
+    def logit(words):
+        inputs = list(map(insult_model.word_input, words))
+        inputs += [0 * inputs[0]] * (32 - len(words))
+        both = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])[: len(words)]
+        return np.average(both @ network["output"], weights=np.exp(both @ network["attention"])) + network["offset"][0]
+
+    texts = [f"{prose(n, 9 * n)} {'Grobnax!' * (n % 2)} {prose(-n, 1 + 3 * n)}" for n in range(12)]
+    for text, row in zip(texts, sorted(score_toxicity(documents(spark, texts), insult_model).collect()), strict=True):
+        words = re.findall(r"\w+", text.lower())
+        logits = [logit(words[start : start + 32]) for start in range(0, max(len(words) - 8, 1), 24)]
+        assert np.log(row.score / (1 - row.score)) == pytest.approx(max(logits), abs=1e-3)
+        assert row.n_windows == len(logits) and logits[row.worst_word // 24] == pytest.approx(max(logits), abs=1e-3)
+
+
 def test_one_unseen_inflection_is_found_anywhere_in_a_long_text(spark, insult_model):
     long = ODD_TEXTS[-1]
     texts = [long, f"GROBNAXING! {long}", f"{long} grobnaxers", *(f"{prose(0, n)} grobnax" for n in range(1, 60))]

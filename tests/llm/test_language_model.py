@@ -4,14 +4,17 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, results_by_text
 from tests.llm.slopes import assert_gradient
-from vouchbook.llm import queries
+from vouchbook.llm import language_model, queries
 from vouchbook.llm.language_model import fit_language_model, score_fluency
 from vouchbook.llm.optimizer import add_to_rows
+from vouchbook.llm.token_tree import TokenTree
 from vouchbook.llm.window_network import WindowNetwork
+from vouchbook.llm.words import words_and_marks
 
 
 def sentences(seed, count):
@@ -36,34 +39,95 @@ def test_an_untrained_model_gives_the_exact_frequencies_of_head_and_tail(spark):
     counts = Counter(" ".join(texts).split())
     assert len(model.vocabulary.tokens) <= 12 and len(model.vocabulary.tokens) + model.tail.count() == len(counts)
     texts.append("w1 unseen")
-    expected = [sum(math.log(max(counts[word], 1) / 1_601) for word in text.split()) for text in texts]
+    total = 1_600 + len(model.vocabulary.id_counts) - model.vocabulary.n_own
+    expected = [sum(math.log(max(counts[word], 1) / total) for word in text.split()) for text in texts]
     assert by_id(score_fluency(documents(spark, texts), model), "log_likelihood") == pytest.approx(expected)
 
 
+def test_context_tells_apart_the_words_of_one_class(spark):
+    model = fit_language_model(documents(spark, [sentences(seed, 1_000) for seed in range(30)]), n_classes=1)
+    assert len(model.network.tree.class_counts) == 1
+    texts = [f". subject{subject} verb{verb} ." for subject in range(6) for verb in range(6)]
+    scores = np.reshape(by_id(score_fluency(documents(spark, texts), model), "log_likelihood"), (6, 6))
+    assert scores.argmax(axis=0).tolist() == scores.argmax(axis=1).tolist() == list(range(6))
+
+
+def test_any_partitioning_learns_the_same_and_far_more_than_frequencies(spark, test_data, monkeypatch):
+    monkeypatch.setattr(language_model, "_FIRST_SHARD_TOKENS", 2**16)
+    docs = spark.read.parquet(str(test_data / "sf0.01/documents.parquet"))
+    training, held_out = docs.where("doc_id % 10 > 0"), docs.where("doc_id % 10 = 0")
+    one, many = (fit_language_model(training.repartition(parts)) for parts in (1, 64))
+    np.testing.assert_array_equal(one.network.flat(), many.network.flat())
+    trained, untrained = (
+        np.median(by_id(score_fluency(held_out, model), "perplexity"))
+        for model in (many, fit_language_model(training, epochs=0))
+    )
+    assert trained < 0.7 * untrained
+
+
+def test_a_token_by_token_loop_gives_the_scores_of_a_trained_model(spark):
+    random = Random(1)
+    texts = [f"{sentences(n, 40)} w{int(random.paretovariate(0.4))} {sentences(-n, 2)}" for n in range(150)]
+    model = fit_language_model(documents(spark, texts), head_tokens=20, n_classes=4)
+    weights, vocabulary, classes = model.network.parameters, model.vocabulary, model.network.tree.classes.tolist()
+    counts, ranks = Counter(" ".join(texts).split()), {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    assert np.abs(weights["forks"]).max() > 0.5 and model.tail.where("count > 1").count()
+
+    def id_of(word):
+        token = int(words_and_marks(pa.array([word])).hashes().view(np.int64)[0])
+        return ranks.get(token, len(ranks) + token % (len(classes) - len(ranks)))
+
+    def log_probability(word, neighbours):
+        context = [weights["embeddings"][id_of(other) if other else -1] for other in neighbours]
+        hidden = np.maximum(weights["hidden"] @ np.concatenate(context) + weights["hidden_bias"][:, 0], 0)
+        odds, own = np.exp(weights["output"] @ hidden + weights["output_bias"][:, 0].astype(float)), id_of(word)
+        probability, first = odds[classes[own]] / odds.sum(), classes.index(classes[own])
+        node = classes.count(classes[own]) + own - first
+        while node > 1:
+            fork = first + node // 2
+            rightwards = weights["forks"][fork] @ np.tanh(weights["cue"] @ hidden) + model.network.fork_biases[fork]
+            probability, node = probability / (1 + math.exp(-rightwards if node % 2 else rightwards)), node // 2
+        return math.log(probability * max(counts[word], 1) / vocabulary.id_counts[own])
+
+    def total(text):
+        words = [None, None, *text.split(), None, None]
+        return sum(log_probability(w, words[n - 2 : n] + words[n + 1 : n + 3]) for n, w in enumerate(words) if w)
+
+    scored = [*texts[:30], "verb1 unseen . subject2", "."]
+    found = by_id(score_fluency(documents(spark, scored), model), "log_likelihood")
+    assert found == pytest.approx(list(map(total, scored)), rel=1e-4)
+
+
+def test_training_blocks_hold_every_token_once_however_the_batches_fall(monkeypatch):
+    monkeypatch.setattr(language_model, "_SHUFFLED_TOKENS", 64)
+    stream = np.array([999, 999, *range(500)], np.uint16)
+    batches = (pa.record_batch({"ids": [part.tobytes()]}) for part in np.split(stream, [3, 70, 400]))
+    runs = np.vstack(list(language_model._runs_in_blocks(batches, 999)))
+    np.testing.assert_array_equal(runs, language_model._runs(stream, 999))
+    assert [token for token in runs[:, 2:-2].ravel() if token != 999] == list(range(500))
+
+
 @pytest.fixture
 def network():
-    shape = WindowNetwork.untrained(5, np.ones(3), seed=0).parameters
+    untrained = WindowNetwork.untrained(TokenTree.of(np.array([9, 3, 2, 2, 1, 1, 1]), 3), seed=0)
     random = np.random.default_rng(0)
-    return WindowNetwork({name: 0.3 * random.normal(size=values.shape) for name, values in shape.items()})
+    parameters = {name: 0.3 * random.normal(size=values.shape) for name, values in untrained.parameters.items()}
+    return WindowNetwork(untrained.tree, untrained.fork_biases, parameters)
 
 
 def test_a_token_is_hidden_from_its_own_prediction(network):
-    runs = np.array([[1, 2, middle, 3, 4] for middle in range(3)])
-    by_class = [network.log_probabilities(runs, np.full((3, 1), target)).ravel() for target in range(3)]
-    np.testing.assert_allclose(np.ptp(by_class, axis=1), 0, atol=1e-12)
-    np.testing.assert_allclose(np.exp(by_class).sum(axis=0), 1)
+    """Only if all seven see the same context can their probabilities add up to one."""
+    runs = np.array([[1, 2, middle, 3, 4] for middle in range(7)])
+    assert np.exp(network.log_probabilities(runs)).sum() == pytest.approx(1, abs=1e-12)
 
 
 def test_gradients_match_finite_differences(network):
-    runs, targets = np.random.default_rng(1).integers(5, size=(2, 7)), np.array([[0, 2, -1], [1, 1, 0]])
-
-    def loss():
-        return -network.log_probabilities(runs, targets).sum() / 5
-
-    gradients, to_places = network.gradients(runs, targets)
-    add_to_rows(gradients.setdefault("embeddings", np.zeros_like(network.parameters["embeddings"])), runs, to_places)
+    runs = np.random.default_rng(1).integers(8, size=(3, 9))
+    gradients, by_row = network.gradients(runs)
+    for name, (rows, changes) in by_row.items():
+        add_to_rows(gradients.setdefault(name, np.zeros_like(network.parameters[name])), rows, changes)
     for name, values in network.parameters.items():
-        assert_gradient(loss, values, gradients[name])
+        assert_gradient(lambda: -network.log_probabilities(runs).sum(), values, gradients[name])
 
 
 def test_query_scores_every_document_and_finds_repetitive_junk_too_predictable(spark, corpus_dir, corpus_texts):
@@ -74,10 +138,10 @@ def test_query_scores_every_document_and_finds_repetitive_junk_too_predictable(s
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
-    model = fit_language_model(odd_docs, merges=1)
+    model = fit_language_model(odd_docs)
     found = results_by_text(score_fluency(odd_docs, model), "n_tokens", "log_likelihood", "perplexity")
     assert found[None] == found[""] == found[ODD_TEXTS[2]] == (0, 0, None)
     assert found[ODD_TEXTS[-1]][0] == 25_000 and all(math.isfinite(total) for _, total, _ in found.values())
     assert score_fluency(no_docs, model).collect() == []
-    ignorant = fit_language_model(no_docs, merges=1)
+    ignorant = fit_language_model(no_docs)
     assert by_id(score_fluency(documents(spark, ["any words"]), ignorant), "perplexity") == [1]

@@ -1,17 +1,16 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from the tokens on both sides.
 
-The probability of a token is that of its frequency class, from the network, times its share of that class, from the
-counts of the whole corpus. The vocabulary is never cut off. Its head travels to the tasks, and its tail, which forms
-the last class and grows with the corpus, stays a table that rare tokens are joined to.
+The network predicts a token's id. Only among the rare tokens that share an id do the counts of the corpus decide.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -19,28 +18,20 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import unused_name
 from vouchbook.llm.columns import digest, whole_text, with_fields
-from vouchbook.llm.optimizer import Adam
-from vouchbook.llm.ragged import lists, owners, ranges
-from vouchbook.llm.tasks import Columns, annotate, map_batches, sum_over_partitions, text_slices
-from vouchbook.llm.window_network import REACH, WindowNetwork
-from vouchbook.llm.words import mix, words_and_marks
+from vouchbook.llm.ragged import binaries, flat_bytes, lists, offsets_of, owners, ranges
+from vouchbook.llm.tasks import Columns, annotate, sum_over_partitions
+from vouchbook.llm.token_tree import TokenTree
+from vouchbook.llm.vocabulary import Vocabulary, count_vocabulary
+from vouchbook.llm.window_network import REACH, Trainer, WindowNetwork
+from vouchbook.llm.words import words_and_marks
 from vouchbook.operators.skew import lookup
-from vouchbook.workspace import materialize
+from vouchbook.workspace import materialize, new_folder
 
-# Input 0 lies beyond a text's ends. The commonest tokens have inputs of their own, and the rest share one per opening.
-_OWN_INPUTS, _SHARED_INPUTS, _OPENING_BYTES = 4095, 4096, 3
-_RUN_TOKENS, _RUNS_PER_STEP = 16, 128
-_COUNTS_IN_MEMORY = 2**20
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the commonest tokens, with each one's class and log-share of it. Entry -1 is for all the others."""
-
-    tokens: pd.Index
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_counts: np.ndarray
+_RUN_TOKENS, _RUNS_AT_ONCE = 16, 256
+_FIRST_SHARDS, _FIRST_SHARD_TOKENS = 3, 2**18
+# A shard takes at least about so many steps, unless they would have fewer runs than this.
+_LEAST_STEPS, _LEAST_RUNS = 256, 8
+_SHUFFLED_TOKENS = 2**20
 
 
 @dataclass(frozen=True)
@@ -52,37 +43,33 @@ class MaskedLanguageModel:
     network: WindowNetwork
 
 
+class _Lot(NamedTuple):
+    first_token: int
+    n_tokens: int
+    n_shards: int
+
+
 def fit_language_model(
-    docs: DataFrame,
-    *,
-    head_tokens: int = 2**18,
-    n_classes: int = 32,
-    merges: int = 3,
-    epochs: int = 1,
-    seed: int = 0,
+    docs: DataFrame, *, head_tokens: int = 2**18, n_classes: int = 32, epochs: int = 1, seed: int = 0
 ) -> MaskedLanguageModel:
     """Count and train on every token of every text. Tokens are runs of letters and digits, or of punctuation.
 
-    Each epoch deals the documents into ``merges`` lots. For each lot, every task trains a copy of the network on its
-    share, and the copies are averaged by the tokens they saw. The weights therefore depend a little on how the input
-    is partitioned. At most ``head_tokens`` tokens are collected. Null texts are empty, repeated rows count as often as
-    they occur, and an empty table gives a model to which every token is the one unknown token.
+    A hash of each text, and of its ``doc_id`` if there is one, deals it to a *lot* and to a *shard* of that. For each
+    lot in turn, one task per shard trains a copy of the network, and the copies are averaged. Every lot has twice the
+    shards of the last, each twice as large, so both the parallelism and the number of successive steps grow with the
+    corpus. None of this depends on how the input is partitioned or ordered, and so neither does the model.
+
+    At most ``head_tokens`` tokens are collected. Null texts are empty, repeated rows count as often as they occur, and
+    an empty table gives a model to which every token is the one unknown token.
     """
-    texts = docs.select(whole_text().alias("text"))
-    partial_counts = map_batches(texts, _count_tokens, "token bigint, count bigint")
-    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    # Counts that sum to N take fewer than sqrt(2N) values.
-    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
-    frequencies, sizes = (column.to_numpy() for column in histogram.columns)
-    in_tail = np.cumsum(sizes) > head_tokens
-    is_rare = F.col("count") <= int(frequencies[in_tail].max(initial=0))
-    vocabulary = _vocabulary(counts.where(~is_rare).toArrow(), frequencies[in_tail] @ sizes[in_tail], n_classes)
-
-    network = WindowNetwork.untrained(1 + _OWN_INPUTS + _SHARED_INPUTS, vocabulary.class_counts, seed)
-    for lot in range(epochs * merges):
-        share = texts.where(F.pmod(F.xxhash64("text"), merges) == lot % merges)
-        network = _train(share, vocabulary, network, 1 - lot / (epochs * merges), seed + lot)
-    return MaskedLanguageModel(vocabulary, counts.where(is_rare), network)
+    vocabulary, tail = count_vocabulary(docs, head_tokens)
+    network = WindowNetwork.untrained(TokenTree.of(vocabulary.id_counts, n_classes), seed)
+    if epochs:
+        lots = list(_lots(int(vocabulary.id_counts.sum())))
+        encoded = _stored_by_lot(docs, vocabulary, lots, seed)
+        for number, lot in list(enumerate(lots)) * epochs:
+            network = _train(encoded.where(F.col("lot") == number), lot, vocabulary.id_counts, network, seed)
+    return MaskedLanguageModel(vocabulary, tail, network)
 
 
 def score_fluency(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
@@ -95,15 +82,17 @@ def score_fluency(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     through unless an added one takes their name, and an empty table gives no rows.
     """
     vocabulary, network = model.vocabulary, model.network
+    log_counts, log_id_counts = np.log(np.append(vocabulary.counts, 1)), np.log(vocabulary.id_counts)
 
     def describe(texts: pa.Array) -> Columns:
-        stream = _Stream(texts, vocabulary)
-        steps = [slice(start, start + _RUNS_PER_STEP) for start in range(0, len(stream.runs), _RUNS_PER_STEP)]
-        of_class = np.concatenate([network.log_probabilities(stream.runs[s], stream.targets[s]) for s in steps])
-        of_token = of_class.ravel()[stream.places] + vocabulary.log_shares[stream.ranks]
-        rare = np.flatnonzero(stream.ranks < 0)
-        totals = np.bincount(owners(stream.counts), of_token, len(texts))
-        return stream.counts, totals, lists(stream.hashes[rare], np.searchsorted(rare, stream.offsets))
+        tokens = words_and_marks(texts)
+        hashes = tokens.hashes().view(np.int64)
+        ids, ranks = vocabulary.look_up(hashes)
+        runs = _runs(_with_gaps(ids, tokens.counts, network.gap), network.gap)
+        steps = np.array_split(runs, len(runs) // _RUNS_AT_ONCE + 1)
+        of_token = np.concatenate(list(map(network.log_probabilities, steps))) + log_counts[ranks] - log_id_counts[ids]
+        rare, totals = np.flatnonzero(ranks < 0), np.bincount(owners(tokens.counts), of_token, len(texts))
+        return tokens.counts, totals, lists(hashes[rare], np.searchsorted(rare, tokens.offsets))
 
     page = digest(whole_text())
     pages = docs.select(page.alias("page"), "text")
@@ -122,70 +111,72 @@ def score_fluency(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     return with_fields(lookup(docs.withColumn(key, page), scores, key, "inner"), F.col(name)).drop(key, name)
 
 
-class _Stream:
-    """Texts laid end to end with gaps that keep their contexts apart, and cut into the network's runs."""
+def _lots(n_tokens: int) -> Iterator[_Lot]:
+    """The last lot takes all that is left, as soon as that would be less than another of its size."""
+    dealt, n_shards, shard_tokens = 0, _FIRST_SHARDS, _FIRST_SHARD_TOKENS
+    while n_tokens - dealt >= 2 * n_shards * shard_tokens:
+        yield _Lot(dealt, n_shards * shard_tokens, n_shards)
+        dealt, n_shards, shard_tokens = dealt + n_shards * shard_tokens, 2 * n_shards, 2 * shard_tokens
+    yield _Lot(dealt, n_tokens - dealt, min(n_shards, math.ceil((n_tokens - dealt) / _FIRST_SHARD_TOKENS)))
+
+
+def _stored_by_lot(docs: DataFrame, vocabulary: Vocabulary, lots: list[_Lot], seed: int) -> DataFrame:
+    """Each text's ``ticket`` and its ``ids`` after a gap, in a folder per ``lot``, so that no lot reads the corpus."""
 
-    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
+    def encode(texts: pa.Array) -> Columns:
         tokens = words_and_marks(texts)
-        self.counts, self.offsets, self.hashes = tokens.counts, tokens.offsets, tokens.hashes().view(np.int64)
-        self.ranks = vocabulary.tokens.get_indexer(self.hashes)
-        self.places = ranges(self.offsets[:-1] + REACH * np.arange(len(texts)), self.counts)
-
-        own = self.ranks + 1
-        shared = np.flatnonzero((own == 0) | (own > _OWN_INPUTS))
-        openings = tokens.read(tokens.starts[shared], np.minimum(tokens.lengths[shared], _OPENING_BYTES))
-        own[shared] = 1 + _OWN_INPUTS + mix(openings) % _SHARED_INPUTS
-        length = ((len(own) + REACH * len(texts)) // _RUN_TOKENS + 1) * _RUN_TOKENS
-        inputs, targets = np.zeros(length + 2 * REACH, np.int64), np.full(length, -1)
-        inputs[REACH + self.places], targets[self.places] = own, vocabulary.classes[self.ranks]
-        self.runs = sliding_window_view(inputs, _RUN_TOKENS + 2 * REACH)[::_RUN_TOKENS]
-        self.targets = targets.reshape(-1, _RUN_TOKENS)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial counts, merged within the task as far as a bounded table allows."""
-
-    def merged(parts: list[pa.StructArray]) -> Columns:
-        table = pa.Table.from_struct_array(pa.chunked_array(parts))
-        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals["values"].combine_chunks(), totals["counts_sum"].combine_chunks()
-
-    pending = []
-    for batch in text_slices(batches):
-        pending.append(pa.array(words_and_marks(batch["text"]).hashes().view(np.int64)).value_counts())
-        if sum(map(len, pending)) >= _COUNTS_IN_MEMORY:
-            yield merged(pending)
-            pending = []
-    if pending:
-        yield merged(pending)
-
-
-def _vocabulary(head: pa.Table, tail_count: int, n_classes: int) -> Vocabulary:
-    """Each class takes an equal share of the occurrences that are left, so the commonest tokens are alone in theirs."""
-    head = head.sort_by([("count", "descending"), ("token", "ascending")])
-    counts = head["count"].to_numpy()
-    classes = np.zeros(len(counts) + 1, np.int64)
-    first = 0
-    for remaining in range(n_classes - 1, 0, -1):
-        if first < len(counts):
-            so_far = np.cumsum(counts[first:])
-            first += max(np.searchsorted(so_far, so_far[-1] // remaining, side="right"), 1)
-            classes[first:] += 1
-    class_counts = np.bincount(classes, np.append(counts, tail_count + 1))
-    log_shares = np.log(np.append(counts, 1) / class_counts[classes])
-    return Vocabulary(pd.Index(head["token"].to_numpy()), classes, log_shares, class_counts)
-
-
-def _train(texts: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, pace: float, seed: int) -> WindowNetwork:
+        ids, _ = vocabulary.look_up(tokens.hashes().view(np.int64))
+        stream = _with_gaps(ids, tokens.counts, len(vocabulary.id_counts))
+        return [binaries(stream, offsets_of(tokens.counts + REACH))]
+
+    ticket = F.xxhash64(F.lit(seed), *(name for name in ("text", "doc_id") if name in docs.columns))
+    place = (F.col("ticket") / 2.0**64 + 0.5) * sum(lot.n_tokens for lot in lots)
+    number = sum(((place >= lot.first_token).cast("int") for lot in lots[1:]), F.lit(0))
+    encoded = annotate(docs.select("text", ticket.alias("ticket")), encode, "ids binary")
+    encoded, folder = encoded.select("ticket", "ids", number.alias("lot")), new_folder(docs.sparkSession, "token-ids")
+    encoded.write.partitionBy("lot").parquet(folder)
+    return docs.sparkSession.read.schema(encoded.schema).parquet(folder)
+
+
+def _train(encoded: DataFrame, lot: _Lot, id_counts: np.ndarray, start: WindowNetwork, seed: int) -> WindowNetwork:
+    shard_tokens = lot.n_tokens / lot.n_shards
+    step_runs = int(np.clip(shard_tokens / _RUN_TOKENS / _LEAST_STEPS, _LEAST_RUNS, _RUNS_AT_ONCE))
+
     def weighted_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        network, random, seen = start.with_flat(start.flat()), np.random.default_rng(seed), 0
-        optimizer = Adam(network.parameters)
-        for batch in text_slices(batches):
-            stream = _Stream(batch["text"], vocabulary)
-            seen += len(stream.places)
-            for some in np.array_split(random.permutation(len(stream.runs)), -(-len(stream.runs) // _RUNS_PER_STEP)):
-                network.learn(stream.runs[some], stream.targets[some], optimizer, pace)
-        yield seen * np.append(network.flat(), 1.0)
-
-    total = sum_over_partitions(texts, weighted_copy, len(start.flat()) + 1)
+        network, random, progress = start.with_flat(start.flat()), np.random.default_rng(seed), 0.0
+        trainer = Trainer(network, id_counts, step_runs * _RUN_TOKENS)
+        for runs in _runs_in_blocks(batches, network.gap):
+            for some in np.array_split(random.permutation(len(runs)), -(-len(runs) // step_runs)):
+                trainer.learn(runs[some], pace=max(1 - progress, 0.1))
+                progress += len(some) * _RUN_TOKENS / shard_tokens
+        yield progress * np.append(network.flat(), np.float32(1))
+
+    shard = F.pmod("ticket", F.lit(lot.n_shards)).cast("int")
+    shards = encoded.repartitionById(lot.n_shards, shard).sortWithinPartitions("ticket").select("ids")
+    total = sum_over_partitions(shards, weighted_copy, len(start.flat()) + 1, np.float32)
     return start.with_flat(total[:-1] / total[-1]) if total[-1] else start
+
+
+def _with_gaps(ids: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
+    """Texts end to end, each after a gap that keeps the contexts apart."""
+    stream = np.full(len(ids) + REACH * len(counts), gap, np.uint16)
+    stream[ranges(offsets_of(counts + REACH)[:-1] + REACH, counts)] = ids
+    return stream
+
+
+def _runs(stream: np.ndarray, gap: int) -> np.ndarray:
+    """Overlapping rows that predict each place of a stream after its first ``REACH``."""
+    padded = np.pad(stream, (0, -len(stream) % _RUN_TOKENS + 2 * REACH), constant_values=gap)
+    return sliding_window_view(padded.astype(np.int64), _RUN_TOKENS + 2 * REACH)[::_RUN_TOKENS]
+
+
+def _runs_in_blocks(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[np.ndarray]:
+    """A shard's runs in blocks of a fixed size, whatever batches Spark delivers them in."""
+    stream = np.empty(0, np.uint16)
+    for batch in batches:
+        stream = np.append(stream, flat_bytes(batch["ids"])[0].view(np.uint16))
+        while len(stream) >= _SHUFFLED_TOKENS + 2 * REACH:
+            yield _runs(stream[: _SHUFFLED_TOKENS + 2 * REACH], gap)[: _SHUFFLED_TOKENS // _RUN_TOKENS]
+            stream = stream[_SHUFFLED_TOKENS:]
+    if len(stream):
+        yield _runs(stream, gap)

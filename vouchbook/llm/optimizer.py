@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 Arrays = dict[str, np.ndarray]
 
@@ -25,10 +26,43 @@ class Adam:
             self._parameters[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
 
 
+class SparseAdagrad:
+    """Updates the rows of a table that starts as zeros, by adaptive dual averaging (Duchi, Hazan and Singer, 2011).
+
+    A row stays zero until the sum of its gradients exceeds ``sparsity`` times the root of their summed squares. That
+    root is how far gradients of random sign would get, so rows that only chance pushes on memorise nothing. Gradients
+    much smaller than ``inertia`` move a row only slowly.
+    """
+
+    def __init__(self, table: np.ndarray, rate: float, sparsity: float, inertia: float):
+        self._table, self._rate, self._sparsity = table, rate, sparsity
+        self._sums, self._squares = np.zeros_like(table), np.full(len(table), inertia**2, table.dtype)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        places, rows = pd.factorize(rows)
+        sums = np.zeros((len(rows), self._table.shape[1]), self._table.dtype)
+        add_to_rows(sums, places, gradients)
+        self._squares[rows] += np.einsum("ij,ij->i", sums, sums)
+        self._sums[rows] = sums = sums + self._sums.take(rows, axis=0)
+        lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
+        excess = np.maximum(lengths / np.sqrt(self._squares[rows]) - self._sparsity, 0)
+        self._table[rows] = sums * (-self._rate * excess / np.maximum(lengths, 1e-20))[:, None]
+
+
 def add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Add each change to its row of an embedding table, however often a row occurs."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), changes.ravel())
+    """Add each change to its row of a table, however often a row occurs.
+
+    NumPy takes as long to scatter a complex number as a real one, so an even number of columns goes in pairs.
+    """
+    paired, rows = np.result_type(table, np.complex64), rows.ravel()
+    changes = np.ascontiguousarray(changes, table.dtype).reshape(len(rows), table.shape[1])
+    for column, own in zip(table.view(paired).T, changes.view(paired).T, strict=True):
+        np.add.at(column, rows, own)
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def initial_weights(random: np.random.Generator, *shape: int) -> np.ndarray:

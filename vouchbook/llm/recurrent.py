@@ -5,9 +5,11 @@ Inputs have the shape (time, window, feature). Inside, windows run along the las
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-from vouchbook.llm.optimizer import Arrays, initial_weights
+from vouchbook.llm.optimizer import Arrays, initial_weights, sigmoid
 
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -32,13 +34,19 @@ def window_logits(network: Arrays, inputs: np.ndarray, present: np.ndarray) -> n
 
 def gradients(
     network: Arrays, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
-) -> tuple[Arrays, np.ndarray]:
-    """The gradients of the mean logistic loss with respect to the parameters and to the inputs."""
+) -> tuple[np.ndarray, Arrays, np.ndarray]:
+    """The windows' logits, and the gradients of the mean logistic loss with respect to the parameters and the inputs.
+
+    With fewer labels than windows, those are dealt in turn into one bag per label, whose odds are their mean odds.
+    """
     tapes: tuple[list, list] = ([], [])
     runs = [_run(network, way, inputs[order], tapes[way])[order] for way, order in enumerate(_DIRECTIONS)]
     states = np.concatenate(runs, axis=1)
     attention, votes, pooled = _attend(network, states, present)
-    error = (sigmoid(pooled + network["offset"]) - labels.astype(inputs.dtype)) / len(labels)
+    logits = (pooled + network["offset"]).reshape(-1, len(labels))
+    totals = np.logaddexp.reduce(logits)
+    bag_errors = (sigmoid(totals - math.log(len(logits))) - labels.astype(inputs.dtype)) / len(labels)
+    error = (np.exp(logits - totals) * bag_errors).ravel()
     to_votes = attention * error
     to_energies = to_votes * (votes - pooled)
     found = {
@@ -52,12 +60,7 @@ def gradients(
         _unwind(network, way, inputs[order], tapes[way], half[order], found)[order]
         for way, (order, half) in enumerate(zip(_DIRECTIONS, np.split(to_states, 2, axis=1), strict=True))
     )
-    return found, to_inputs
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    return logits.ravel(), found, to_inputs
 
 
 def _run(network: Arrays, way: int, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:

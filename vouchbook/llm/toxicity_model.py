@@ -10,9 +10,9 @@ import pandas as pd
 import pyarrow as pa
 from numpy.random import Generator
 
-from vouchbook.llm.optimizer import Adam, Arrays, add_to_rows
+from vouchbook.llm.optimizer import Adam, Arrays, SparseAdagrad, add_to_rows, sigmoid
 from vouchbook.llm.ragged import offsets_of, owners, positions_within, ranges, sum_rows
-from vouchbook.llm.recurrent import gradients, new_network, sigmoid, window_logits
+from vouchbook.llm.recurrent import gradients, new_network, window_logits
 from vouchbook.llm.words import Words, mix, plain_words
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
@@ -20,25 +20,23 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 _BUCKETS = 2**18
 # A word's n-grams are the four bytes from each of its positions, and two longer beginnings that stand for its stem.
 _GRAM_BYTES, _STEM_BYTES = 4, (6, 7)
-_EMBEDDING, _UNITS = 7, 8
-_FOLDS, _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_STEP = 10, 4, 100, 96
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
-# Sightings in each class that a feature is assumed to have had before any is counted.
-_PRIOR_SIGHTINGS = 16
+_EMBEDDING, _UNITS = 8, 12
+_STEPS, _TEXTS_PER_CLASS, _WINDOWS_PER_TEXT = 400, 24, 4
+_NETWORK_RATE, _EMBEDDING_RATE, _SPARSITY, _INERTIA = 0.01, 0.5, 3.0, 1e-3
 # So many words are shown by their spelling alone in training, as words are that the model has never met.
-_WORD_DROPOUT = 0.2
-_WINDOWS_AT_ONCE = 1024
+_WORD_DROPOUT = 0.3
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class _Reading:
-    """Texts as windows of word numbers, padded with -1. A word's features are itself, then its character n-grams."""
+    """Texts as windows of word numbers, padded with -1. A word's features are itself and its character n-grams."""
 
     windows: np.ndarray
     window_counts: np.ndarray
     words: np.ndarray
     grams: np.ndarray
-    gram_counts: np.ndarray
+    gram_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Reading:
@@ -53,18 +51,10 @@ class _Reading:
         windows = np.where(places < split.offsets[text + 1, None], numbers.take(places, mode="clip"), -1)
         return cls(windows.astype(np.int32), counts, _buckets(hashes), *_grams(split, example))
 
-    def sightings(self, labels: np.ndarray) -> np.ndarray:
-        """For each class and feature, between how many different neighbours it stands, so that copies add nothing."""
-        counts = np.zeros((2, _BUCKETS), np.float32)
-        for label, row in enumerate(counts):
-            windows = self.windows[np.repeat(labels == label, self.window_counts)]
-            padded = np.pad(windows + 1, ((0, 0), (1, 1))).astype(np.uint64)
-            contexts = mix(padded[:, :-2] << 32 | padded[:, 2:]) + padded[:, 1:-1]
-            fresh = ~pd.Index(contexts.ravel()).duplicated() & (windows.ravel() >= 0)
-            seen = np.bincount(windows.ravel()[fresh], minlength=len(self.words))
-            row += np.bincount(self.words, seen, _BUCKETS)
-            row += np.bincount(self.grams, np.repeat(seen, self.gram_counts), _BUCKETS)
-        return counts
+    def features(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embedding rows of some words, those of all their n-grams, and how many n-grams each word has."""
+        counts = self.gram_offsets[words + 1] - self.gram_offsets[words]
+        return self.words[words], _BUCKETS + self.grams[ranges(self.gram_offsets[words], counts)], counts
 
     def strongest(self, values: np.ndarray) -> np.ndarray:
         """The window with the highest value in each text that has words."""
@@ -74,103 +64,98 @@ class _Reading:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, and for each hashed word or n-gram an embedding and its log-ratio of toxic to clean sightings."""
+    """The network, and its only inputs: a learnt embedding for each hashed word, followed by one for each n-gram."""
 
     network: Arrays
     embeddings: np.ndarray
-    evidence: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """For each text, the probability of its worst window, the number of windows, and that window's first word."""
         reading = _Reading.of(texts)
-        logits = self._logits(reading)
+        inputs = self._inputs(*reading.features(np.arange(len(reading.words))))
+        logits = np.empty(len(reading.windows), np.float32)
+        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
+            some = slice(start, start + _WINDOWS_AT_ONCE)
+            windows = np.ascontiguousarray(reading.windows[some].T)
+            logits[some] = window_logits(self.network, inputs.take(windows, axis=0), windows >= 0)
         worst, has_words = reading.strongest(logits), reading.window_counts > 0
         scores, places = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[has_words] = sigmoid(logits[worst].astype(np.float64))
         places[has_words] = WINDOW_STRIDE * positions_within(reading.window_counts)[worst]
         return scores, reading.window_counts, pa.array(places, mask=~has_words)
 
-    def _inputs(self, reading: _Reading, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A row of inputs for each of some words, and a last one for padding; and the words' n-grams."""
-        own, counts = reading.words[words], reading.gram_counts[words]
-        grams = reading.grams[ranges(offsets_of(reading.gram_counts)[words], counts)]
-        inputs = np.zeros((len(words) + 1, 2 * _EMBEDDING + 2), np.float32)
-        inputs[:-1, :_EMBEDDING] = self.embeddings[own]
-        inputs[:-1, _EMBEDDING:-2] = sum_rows(self.embeddings, grams, counts) / counts[:, None]
-        inputs[:-1, -2] = self.evidence[own]
-        inputs[:-1, -1] = np.maximum.reduceat(self.evidence[grams], offsets_of(counts)[:-1])
-        return inputs, grams
-
-    def _logits(self, reading: _Reading) -> np.ndarray:
-        inputs, _ = self._inputs(reading, np.arange(len(reading.words)))
-        logits = np.empty(len(reading.windows), np.float32)
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            windows = np.ascontiguousarray(reading.windows[some].T)
-            logits[some] = window_logits(self.network, inputs.take(windows, axis=0), windows >= 0)
-        return logits
+    def word_input(self, word: str) -> np.ndarray:
+        """What the network sees of a word: its own embedding beside the mean of its n-grams'."""
+        return self._inputs(*_Reading.of(pa.array([word])).features(np.arange(1)))[0]
 
-    def _suspicion(self, reading: _Reading) -> np.ndarray:
-        """The strongest evidence in each window, which stands in for the network until that has learnt something."""
-        inputs, _ = self._inputs(reading, np.arange(len(reading.words)))
-        return inputs[:, -2:].sum(axis=1)[reading.windows].max(axis=1)
-
-    def _learn(
-        self, reading: _Reading, chosen: np.ndarray, labels: np.ndarray, optimizer: Adam, pace: float, random: Generator
-    ) -> None:
-        windows = reading.windows[chosen].T
-        words = np.unique(windows[windows >= 0])
-        rows = np.where(windows >= 0, np.searchsorted(words, windows), -1)
-        inputs, grams = self._inputs(reading, words)
-        rows = _cropped(rows, inputs[:, -2:].sum(axis=1)[rows].argmax(axis=0), random)
-        is_known = random.random(len(inputs)) >= _WORD_DROPOUT
-        inputs[~is_known, :_EMBEDDING] = inputs[~is_known, -2] = 0
-        to_network, to_places = gradients(self.network, inputs[rows], rows >= 0, labels)
-        optimizer.step(to_network, pace * _NETWORK_RATE)
-        changes, counts = np.zeros_like(inputs), reading.gram_counts[words]
-        add_to_rows(changes, rows, -pace * _EMBEDDING_RATE * to_places)
-        add_to_rows(self.embeddings, reading.words[words], changes[:-1, :_EMBEDDING] * is_known[:-1, None])
-        per_gram = changes[:-1, _EMBEDDING:-2] / counts[:, None].astype(np.float32)
-        add_to_rows(self.embeddings, grams, np.repeat(per_gram, counts, axis=0))
+    def _inputs(self, words: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
+        """A row for each word, and a last one of zeros for padding."""
+        inputs = np.zeros((len(words) + 1, 2 * _EMBEDDING), np.float32)
+        inputs[:-1, :_EMBEDDING] = self.embeddings.take(words, axis=0)
+        inputs[:-1, _EMBEDDING:] = sum_rows(self.embeddings, grams, gram_counts) / gram_counts[:, None]
+        return inputs
 
 
 def train_model(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
-    """Alternate between picking each text's worst window and teaching the network to give it the text's label.
+    """Learn network and embeddings together by back-propagation, from bags of windows that carry their text's label.
 
-    The texts are dealt into folds, and each fold is read with evidence counted on the others. The network thus learns
-    how far evidence can be trusted on texts that did not contribute to it.
+    A toxic text is mostly harmless words. Its bag has the window that scored worst so far and some at random, and is as
+    toxic as the worst of them, so training searches out the abuse, and in clean texts what is most easily taken for it.
     """
-    random = np.random.default_rng(seed)
-    network = new_network(random, 2 * _EMBEDDING + 2, _UNITS)
-    embeddings = np.zeros((_BUCKETS, _EMBEDDING), np.float32)
-    folds = [(_Reading.of(texts.take(rows)), labels[rows]) for rows in _deal(labels)]
-    folds = [(reading, known) for reading, known in folds if len(reading.windows)]
-    if not folds or labels.min() == labels.max():
-        network["output"][:], network["offset"][:] = 0, np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-        return ToxicityModel(network, embeddings, np.zeros(_BUCKETS, np.float32))
-
-    sightings = [reading.sightings(known) for reading, known in folds]
-    total = sum(sightings)
-    models = [ToxicityModel(network, embeddings, _evidence(total - own)) for own in sightings]
-    optimizer = Adam(network)
-    for stage in range(_ROUNDS):
-        lessons = []
-        for model, (reading, known) in zip(models, folds, strict=True):
-            worst = reading.strongest(model._logits(reading) if stage else model._suspicion(reading))
-            lessons.append((model, reading, worst, known[reading.window_counts > 0]))
-        for model, reading, worst, known in itertools.islice(itertools.cycle(lessons), _STEPS_PER_ROUND):
-            some = random.permutation(len(worst))[:_WINDOWS_PER_STEP]
-            model._learn(reading, worst[some], known[some], optimizer, 1 - stage / _ROUNDS, random)
-    return ToxicityModel(network, embeddings, _evidence(total))
+    random, reading = np.random.default_rng(seed), _Reading.of(texts)
+    model = ToxicityModel(new_network(random, 2 * _EMBEDDING, _UNITS), np.zeros((2 * _BUCKETS, _EMBEDDING), np.float32))
+    classes = [np.flatnonzero((labels == label) & (reading.window_counts > 0)) for label in (0, 1)]
+    if not all(map(len, classes)):
+        model.network["output"][:] = 0
+        model.network["offset"][:] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
+        return model
+
+    trainer, first_windows = _Trainer(model, reading, random), offsets_of(reading.window_counts)
+    worst = first_windows.copy()
+    for step in range(_STEPS):
+        chosen = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
+        bags = random.integers(first_windows[chosen], first_windows[chosen + 1], (_WINDOWS_PER_TEXT, len(chosen)))
+        bags[0] = worst[chosen]
+        logits = trainer.learn(bags.ravel(), labels[chosen], pace=1 - step / _STEPS)
+        worst[chosen] = bags[logits.reshape(bags.shape).argmax(axis=0), np.arange(len(chosen))]
+    return model
+
+
+class _Trainer:
+    def __init__(self, model: ToxicityModel, reading: _Reading, random: Generator):
+        self._model, self._reading, self._random = model, reading, random
+        self._network_optimizer = Adam(model.network)
+        self._embedding_optimizer = SparseAdagrad(model.embeddings, _EMBEDDING_RATE, _SPARSITY, _INERTIA)
+
+    def learn(self, chosen: np.ndarray, labels: np.ndarray, pace: float) -> np.ndarray:
+        """Take one step on some windows, and return their logits."""
+        windows = self._reading.windows[chosen].T
+        rows = np.full(windows.shape, -1)
+        rows[windows >= 0], words = pd.factorize(windows[windows >= 0])
+        own, grams, counts = self._reading.features(words)
+        inputs = self._model._inputs(own, grams, counts)
+        rows = _cropped(rows, np.vecdot(inputs, inputs)[rows].argmax(axis=0), self._random)
+        is_known = self._random.random(len(words)) >= _WORD_DROPOUT
+        inputs[:-1, :_EMBEDDING] *= is_known[:, None]
+
+        logits, to_network, to_places = gradients(self._model.network, inputs.take(rows, axis=0), rows >= 0, labels)
+        self._network_optimizer.step(to_network, pace * _NETWORK_RATE)
+        to_inputs = np.zeros_like(inputs)
+        add_to_rows(to_inputs, rows, to_places)
+        to_words, to_spellings = np.hsplit(to_inputs[:-1], 2)
+        to_grams = np.repeat(to_spellings / counts[:, None].astype(np.float32), counts, axis=0)
+        self._embedding_optimizer.step(np.append(own[is_known], grams), np.vstack([to_words[is_known], to_grams]))
+        return logits
 
 
 def _grams(split: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of some words, and how many each has."""
+    """The hashed n-grams of some words, and the offsets of each word's."""
     counts = split.lengths[words] + len(_STEM_BYTES)
     word, place = np.repeat(words, counts), positions_within(counts)
     skipped = np.maximum(place - len(_STEM_BYTES), 0)
     starts, widths = split.starts[word] + skipped, np.take([*_STEM_BYTES, _GRAM_BYTES], place, mode="clip")
-    return _buckets(mix(2 * split.read(starts, np.minimum(split.ends[word] - starts, widths)) + (skipped == 0))), counts
+    hashes = mix(2 * split.read(starts, np.minimum(split.ends[word] - starts, widths)) + (skipped == 0))
+    return _buckets(hashes), offsets_of(counts)
 
 
 def _cropped(windows: np.ndarray, kept: np.ndarray, random: Generator) -> np.ndarray:
@@ -181,17 +166,5 @@ def _cropped(windows: np.ndarray, kept: np.ndarray, random: Generator) -> np.nda
     return np.where(places <= last, np.take_along_axis(windows, np.minimum(places, last), axis=0), -1)
 
 
-def _deal(labels: np.ndarray) -> list[np.ndarray]:
-    by_label = np.argsort(labels, kind="stable")
-    return [by_label[fold::_FOLDS] for fold in range(_FOLDS)]
-
-
-def _evidence(sightings: np.ndarray) -> np.ndarray:
-    """Both classes are scaled to the size of the whole. A word cannot make up for abuse, so there is no negative."""
-    sizes = sightings.sum(axis=1, keepdims=True) + 1
-    clean, toxic = sightings * (sizes.sum() / sizes) + _PRIOR_SIGHTINGS
-    return np.maximum(np.log(toxic / clean), 0)
-
-
 def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (_BUCKETS - 1)).astype(np.int32)

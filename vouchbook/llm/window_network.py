@@ -1,43 +1,59 @@
-"""A feed-forward network that predicts the class of a masked token from the tokens on both sides of it."""
+"""A feed-forward network that predicts a masked token from the tokens on both sides of it.
+
+The hidden layer gives a softmax over the classes of a ``TokenTree`` and a short *cue*. Every fork of the tree has a
+vector of its own, whose product with the cue decides the turn there, so the context bears on each step to the token.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from vouchbook.llm.optimizer import Adam, Arrays, add_to_rows, initial_weights
+from vouchbook.llm.optimizer import Adam, Arrays, add_to_rows, initial_weights, sigmoid
+from vouchbook.llm.ragged import owners
+from vouchbook.llm.token_tree import TokenTree
 
 # Tokens seen on each side.
 REACH = 2
 
 _SHIFTS = [shift for shift in range(2 * REACH + 1) if shift != REACH]
-_EMBEDDING, _UNITS = 8, 32
-_NETWORK_RATE, _EMBEDDING_RATE = 0.005, 4.0
+_EMBEDDING, _UNITS, _CUE = 8, 32, 4
+_NETWORK_RATE = 0.01
+# A table's row moves so far for each use, and in one step at most as far as it would for so many uses.
+_ROW_RATE, _USES_PER_STEP = 0.15, 16
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Works on *runs*: rows of input numbers, of which all but ``REACH`` at either end are predicted.
+    """Works on *runs*: rows of ids, of which all but ``REACH`` at either end are predicted.
 
-    Targets are classes, or -1 where there is nothing to predict. A token is never among its own inputs.
+    The id after the last token's stands for the gap between texts, and is not predicted. A token is never among its
+    own inputs. ``fork_biases`` are the log-odds of turning right when the context says nothing.
     """
 
+    tree: TokenTree
+    fork_biases: np.ndarray
     parameters: Arrays
 
     @classmethod
-    def untrained(cls, n_inputs: int, class_counts: np.ndarray, seed: int) -> WindowNetwork:
-        """A network that ignores the context and predicts the classes by their frequency."""
-        random = np.random.default_rng(seed)
-        return cls(
-            {
-                "embeddings": 0.3 * initial_weights(random, n_inputs, _EMBEDDING),
-                "hidden": initial_weights(random, _UNITS, len(_SHIFTS) * _EMBEDDING),
-                "hidden_bias": np.full((_UNITS, 1), 0.1, np.float32),
-                "output": np.zeros((len(class_counts), _UNITS), np.float32),
-                "output_bias": np.log(class_counts / class_counts.sum()).astype(np.float32)[:, None],
-            }
-        )
+    def untrained(cls, tree: TokenTree, seed: int) -> WindowNetwork:
+        """A network that ignores the context and predicts the tokens by their frequency."""
+        random, (left, right) = np.random.default_rng(seed), np.maximum(tree.turn_counts, 1).T
+        parameters = {
+            "embeddings": 0.1 * initial_weights(random, len(tree.classes) + 1, _EMBEDDING),
+            "hidden": initial_weights(random, _UNITS, len(_SHIFTS) * _EMBEDDING),
+            "hidden_bias": np.full((_UNITS, 1), 0.1, np.float32),
+            "output": np.zeros((len(tree.class_counts), _UNITS), np.float32),
+            "output_bias": np.log(tree.class_counts / tree.class_counts.sum()).astype(np.float32)[:, None],
+            "cue": initial_weights(random, _CUE, _UNITS),
+            "forks": np.zeros((len(left), _CUE), np.float32),
+        }
+        return cls(tree, np.log(right / left).astype(np.float32), parameters)
+
+    @property
+    def gap(self) -> int:
+        return len(self.tree.classes)
 
     def flat(self) -> np.ndarray:
         """All parameters in one vector."""
@@ -47,48 +63,77 @@ class WindowNetwork:
         """A separate network of the same shape with other parameters."""
         parts = np.split(flat, np.cumsum([values.size for values in self.parameters.values()])[:-1])
         shaped = zip(self.parameters.items(), parts, strict=True)
-        return WindowNetwork({name: part.reshape(old.shape).astype(old.dtype) for (name, old), part in shaped})
-
-    def log_probabilities(self, runs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target; 0 where there is none."""
-        *_, logits = self._forward(runs)
-        chosen = logits[targets.ravel(), np.arange(targets.size)] - np.log(np.exp(logits).sum(axis=0))
-        return chosen.reshape(targets.shape) * (targets >= 0)
-
-    def gradients(self, runs: np.ndarray, targets: np.ndarray) -> tuple[Arrays, np.ndarray]:
-        """The gradients of the mean cross-entropy: of the dense layers, and of the embedding at each place."""
-        contexts, hidden, logits = self._forward(runs)
+        return replace(self, parameters={name: new.reshape(old.shape).astype(old.dtype) for (name, old), new in shaped})
+
+    def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
+        """The log-probability of each predicted token, in order."""
+        _, ids, _, _, logits, cues = self._forward(runs)
+        of_class = logits[self.tree.classes.take(ids), np.arange(len(ids))] - np.log(np.exp(logits).sum(axis=0))
+        forks, goes_right, depths = self.tree.paths(ids)
+        against = self._fork_logits(forks, cues.repeat(depths, axis=0))[0] * (1 - 2 * goes_right)
+        losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        return of_class - np.bincount(owners(depths), losses, len(ids))
+
+    def gradients(self, runs: np.ndarray) -> tuple[Arrays, dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """The gradients of the summed cross-entropy: of the dense layers, and of each use of a table's row."""
+        inputs, ids, contexts, hidden, logits, cues = self._forward(runs)
         errors = np.exp(logits, out=logits)
-        weights = (targets.ravel() >= 0) / np.float32(max(np.count_nonzero(targets >= 0), 1))
-        errors *= weights / errors.sum(axis=0)
-        errors[targets.ravel(), np.arange(targets.size)] -= weights
-        to_hidden = self.parameters["output"].T @ errors * (hidden > 0)
+        errors /= errors.sum(axis=0)
+        errors[self.tree.classes.take(ids), np.arange(len(ids))] -= 1
+
+        forks, goes_right, depths = self.tree.paths(ids)
+        to_forks = cues.repeat(depths, axis=0)
+        fork_logits, vectors = self._fork_logits(forks, to_forks)
+        fork_errors = (sigmoid(fork_logits) - goes_right).repeat(_CUE).reshape(-1, _CUE)
+        to_forks *= fork_errors
+        vectors *= fork_errors
+        to_cues = np.zeros_like(cues)
+        add_to_rows(to_cues, owners(depths), vectors)
+        to_cues *= 1 - cues**2
+
+        to_hidden = (self.parameters["output"].T @ errors + self.parameters["cue"].T @ to_cues.T) * (hidden > 0)
         dense = {
             "output": errors @ hidden.T,
             "output_bias": errors.sum(axis=1, keepdims=True),
-            "hidden": to_hidden @ contexts.T,
+            "cue": (hidden @ to_cues).T,
+            "hidden": to_hidden @ contexts,
             "hidden_bias": to_hidden.sum(axis=1, keepdims=True),
         }
-        to_contexts = (self.parameters["hidden"].T @ to_hidden).reshape(len(_SHIFTS), _EMBEDDING, *targets.shape)
-        to_places = np.zeros((_EMBEDDING, *runs.shape), contexts.dtype)
-        for shift, part in zip(_SHIFTS, to_contexts, strict=True):
-            to_places[:, :, shift : shift + targets.shape[1]] += part
-        return dense, np.moveaxis(to_places, 0, -1)
-
-    def learn(self, runs: np.ndarray, targets: np.ndarray, optimizer: Adam, pace: float) -> None:
-        """Take one step of gradient descent, in place."""
-        dense, to_places = self.gradients(runs, targets)
-        optimizer.step(dense, pace * _NETWORK_RATE)
-        add_to_rows(self.parameters["embeddings"], runs, -pace * _EMBEDDING_RATE * to_places)
-
-    def _forward(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, hidden layer and logits, each with one column per predicted place."""
-        embedded = np.ascontiguousarray(np.moveaxis(self.parameters["embeddings"].take(runs, axis=0), -1, 0))
-        width = runs.shape[1] - 2 * REACH
-        contexts = np.concatenate([embedded[:, :, shift : shift + width] for shift in _SHIFTS])
-        contexts = contexts.reshape(len(contexts), -1)
-        hidden = np.maximum(self.parameters["hidden"] @ contexts + self.parameters["hidden_bias"], 0)
+        to_inputs = (to_hidden.T @ self.parameters["hidden"]).reshape(-1, _EMBEDDING)
+        return dense, {"embeddings": (inputs.ravel(), to_inputs), "forks": (forks, to_forks)}
+
+    def _forward(self, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the predicted tokens: their neighbours, ids, contexts, hidden layer, class logits and cues."""
+        is_predicted = runs != self.gap
+        is_predicted[:, :REACH] = is_predicted[:, -REACH:] = False
+        places, runs = np.flatnonzero(is_predicted), runs.ravel()
+        inputs = np.stack([runs.take(places + shift - REACH) for shift in _SHIFTS], axis=1)
+        contexts = self.parameters["embeddings"].take(inputs, axis=0).reshape(-1, len(_SHIFTS) * _EMBEDDING)
+        hidden = self.parameters["hidden"] @ contexts.T
+        np.maximum(hidden + self.parameters["hidden_bias"], 0, out=hidden)
         logits = self.parameters["output"] @ hidden
         logits += self.parameters["output_bias"]
         logits -= logits.max(axis=0)
-        return contexts, hidden, logits
+        return inputs, runs.take(places), contexts, hidden, logits, np.tanh(hidden.T @ self.parameters["cue"].T)
+
+    def _fork_logits(self, forks: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors = self.parameters["forks"].take(forks, axis=0)
+        return (vectors * cues) @ np.ones(_CUE, cues.dtype) + self.fork_biases.take(forks), vectors
+
+
+class Trainer:
+    """Gradient descent on a network, in place, in steps of about so many tokens."""
+
+    def __init__(self, network: WindowNetwork, counts: np.ndarray, step_tokens: int):
+        self._network, self._optimizer = network, Adam(network.parameters)
+        as_input, passing = 2 * REACH * np.append(counts, counts.max()), network.tree.turn_counts.sum(axis=1)
+        uses = {"embeddings": as_input, "forks": passing}
+        crowding = {name: own * step_tokens / counts.sum() / _USES_PER_STEP for name, own in uses.items()}
+        self._row_rates = {name: (_ROW_RATE / (1 + own)).astype(np.float32) for name, own in crowding.items()}
+
+    def learn(self, runs: np.ndarray, pace: float) -> None:
+        dense, by_row = self._network.gradients(runs)
+        self._optimizer.step(dense, pace * _NETWORK_RATE)
+        for name, (rows, gradients) in by_row.items():
+            gradients *= (-pace * self._row_rates[name].take(rows)).repeat(gradients.shape[1]).reshape(gradients.shape)
+            add_to_rows(self._network.parameters[name], rows, gradients)
