@@ -6,15 +6,18 @@ import re
 import string
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, results_by_text, write_tables
 from tests.support.sheets import frame
-from vouchbook.llm import queries
-from vouchbook.llm.automata import infer_automaton
+from vouchbook.llm import queries, secret_scan
+from vouchbook.llm.automata import END, infer_automaton
 from vouchbook.llm.secret_scan import find_secrets, learn_formats, patterned_credentials
 
 HEX, UPPER = "0123456789abcdef", string.ascii_uppercase + string.digits
+MIXED = string.ascii_letters + string.digits
+CREDENTIALS = "kind string, value string"
 PLAIN_PATTERNS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -51,9 +54,9 @@ def test_query_reports_every_pattern_match_by_code_point(spark, tmp_path):
 
 def test_merging_keeps_a_fixed_prefix_and_generalises_the_random_part():
     automaton = infer_automaton(made_up(seed, HEX, 20, "zk_") for seed in range(300))
-    assert len(automaton.moves) <= 6
-    assert [list(moves) for moves in automaton.moves[:3]] == [["z"], ["k"], ["_"]]
-    assert all(sum(math.exp(cost) for _, cost in moves.values()) == pytest.approx(1) for moves in automaton.moves)
+    assert len(automaton.costs) <= 6
+    assert [bytes(np.flatnonzero(costs > -12).tolist()) for costs in automaton.costs[:3]] == [b"z", b"k", b"_"]
+    assert np.exp(automaton.costs).sum(axis=1, where=automaton.costs > -12) == pytest.approx(1)
     unseen = made_up(999, HEX, 20)
     assert automaton.log_likelihood("zk_" + unseen) == pytest.approx(-20 * math.log(16), abs=6)
     assert automaton.log_likelihood("kz_" + unseen) < -100
@@ -84,11 +87,57 @@ def test_credentials_as_short_as_the_learnt_ones_are_scored(spark):
     docs = documents(spark, [f"{word} {prose(seed, 10_000)}" for seed, word in enumerate(fresh)])
     formats = learn_formats(patterned_credentials(documents(spark, known)), docs)
     assert [[secret[:4] for secret in secrets] for secrets in by_id(find_secrets(docs, formats), "secrets")] == [
-        [], [("inferred", 0, 10, "assign")], [("inferred", 0, 15, "assign")],
+        [("inferred", 0, 6, "assign")], [("inferred", 0, 10, "assign")], [("inferred", 0, 15, "assign")],
     ]
-    # The shortest is scored as well, but its six characters are too little evidence for the default log-odds.
-    (shortest,), *_ = by_id(find_secrets(docs, formats, min_log_odds=0), "secrets")
-    assert shortest[:4] == ("inferred", 0, 6, "assign") and shortest.log_odds < 12
+
+
+def test_dotted_padded_and_long_formats_are_found_and_a_lost_kind_is_named(spark, caplog):
+    forms = {
+        "dotted": lambda seed: ".".join(["zq", made_up(seed, MIXED, 9), made_up(seed + 5_000, MIXED, 12)]),
+        "padded": lambda seed: made_up(seed, MIXED, 30, "$7$") + "==",
+        "long": lambda seed: made_up(seed, UPPER, 400, "LONGKEY"),
+    }
+    known = [(kind, form(seed)) for kind, form in forms.items() for seed in range(300)] + [("giant", "x" * 300_000)]
+    fresh = [(kind, form(seed)) for kind, form in forms.items() for seed in range(1_000, 1_020)]
+    docs = documents(spark, [f"Año... id={key}. {prose(seed, 500)}" for seed, (_, key) in enumerate(fresh)])
+    found = by_id(find_secrets(docs, learn_formats(frame(spark, known, CREDENTIALS), docs)), "secrets")
+    expected = [[("inferred", 10, 10 + len(key), kind)] for kind, key in fresh]
+    assert [[secret[:4] for secret in secrets] for secrets in found] == expected
+    assert "No format is learnt for 'giant'" in caplog.text
+
+
+def test_inferred_spans_match_scoring_every_token_by_itself(spark):
+    def walked(automaton, token):
+        state, total = 0, 0.0
+        for symbol in (*token.encode(), END):
+            state, total = automaton.targets[state, symbol], total + automaton.costs[state, symbol]
+        return total
+
+    random = Random(3)
+    known = [("key", f"{'#' * (n % 2)}K{made_up(n, HEX, n % 9)}.{n % 7}{'=' * (n % 3)}") for n in range(900)]
+    parts = [*"#.= \nñ\N{GLOWING STAR}", "K", "K", "3", "f0", ".5", " the ", "z" * 70_000]
+    texts = ["".join(random.choices(parts, [*[500] * 13, 1], k=random.randrange(60))) for _ in range(600)]
+    formats = learn_formats(frame(spark, known, CREDENTIALS), documents(spark, [prose(0, 5_000)]))
+    expected = [
+        [
+            ("inferred", *token.span(), "key", pytest.approx(log_odds))
+            for token in re.finditer(r"#*[0-9A-Za-z]+(\.+[0-9A-Za-z]+)*=*", text)
+            if (log_odds := walked(formats.automata["key"], token[0]) - walked(formats.ordinary, token[0])) >= 12
+        ]
+        for text in texts
+    ]
+    assert by_id(find_secrets(documents(spark, texts), formats), "secrets") == expected
+    assert sum(map(len, expected)) > 100 and min(end - start for own in expected for _, start, end, *_ in own) < 4
+
+
+def test_the_examples_are_bounded_and_the_same_in_any_partitions(spark, no_docs, monkeypatch):
+    monkeypatch.setattr(secret_scan, "infer_automaton", list)
+    known = frame(spark, [(f"{n % 2}", made_up(n, HEX, 10 + n % 2 * 90)) for n in range(2_000)], CREDENTIALS)
+    one, many = (
+        learn_formats(known.repartition(parts), no_docs, examples_per_kind=50, bytes_per_kind=2_000).automata
+        for parts in (1, 7)
+    )
+    assert one == many and [len(values) for values in one.values()] == [50, 20]
 
 
 def test_odd_rows_without_any_credential(odd_docs, no_docs):

@@ -6,34 +6,58 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
+
+# Symbols are bytes, and this one more for the end of a string.
+END = 256
 
-_END = ""
 # The probability that a state leaves to each symbol it never saw is this, divided by the number of its visits.
 _UNSEEN = 0.001
+# For fewer strings than this, a step over arrays costs more than plain loops do.
+_WORTH_AN_ARRAY = 32
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, the next state and log-probability of each symbol, and the log-probability of any other."""
-
-    moves: list[dict[str, tuple[int, float]]]
-    unseen: list[float]
+    """Two tables with a row per state and a column per symbol: the next state and the log-probability. 0 is first."""
+
+    targets: np.ndarray
+    costs: np.ndarray
+
+    def log_likelihoods(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Score stretches of bytes, which must come longest first. All advance together, one byte per step."""
+        targets, costs = self._flat_tables
+        rows, totals = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        together = lengths[_WORTH_AN_ARRAY] if len(lengths) > _WORTH_AN_ARRAY else 0
+        for place, going in enumerate(np.searchsorted(-lengths, -np.arange(together))):
+            cells = rows[:going] + data[place:].take(starts[:going])
+            totals[:going] += costs.take(cells)
+            rows[:going] = targets.take(cells)
+        for string in np.flatnonzero(lengths[:_WORTH_AN_ARRAY] > together):
+            row, total = rows.item(string), totals.item(string)
+            for byte in data[starts[string] + together : starts[string] + lengths[string]].tobytes():
+                row, total = targets.item(row + byte), total + costs.item(row + byte)
+            rows[string], totals[string] = row, total
+        return totals + costs.take(rows + END)
 
     def log_likelihood(self, value: str) -> float:
-        """An unexpected character costs a penalty and leaves the state as it is."""
-        state, total = 0, 0.0
-        for symbol in (*value, _END):
-            state, cost = self.moves[state].get(symbol) or (state, self.unseen[state])
-            total += cost
-        return total
+        data = np.frombuffer(value.encode(), np.uint8)
+        return self.log_likelihoods(data, np.array([0]), np.array([len(data)])).item()
+
+    @cached_property
+    def _flat_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tables in one dimension, with each state named by the start of its row."""
+        return self.targets.ravel() * (END + 1), self.costs.ravel()
 
 
 @dataclass(eq=False)
 class _State:
-    counts: Counter[str] = field(default_factory=Counter)
-    children: dict[str, _State] = field(default_factory=dict)
+    counts: Counter[int] = field(default_factory=Counter)
+    children: dict[int, _State] = field(default_factory=dict)
 
-    def log_probability(self, symbol: str | None) -> float:
+    def log_probability(self, symbol: int) -> float:
         return math.log((self.counts[symbol] or _UNSEEN) / max(self.counts.total(), 1))
 
 
@@ -41,7 +65,8 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
     """Build the examples' prefix tree, then merge the states whose futures a Hoeffding test cannot tell apart.
 
     States are settled from the root outwards, best-attested first. Of several compatible states, the one that explains
-    the newcomer's symbols best takes it in. Fixed prefixes thus stay chains, and random parts become loops.
+    the newcomer's symbols best takes it in. Fixed prefixes thus stay chains, and random parts become loops. In the
+    result, an unexpected byte costs a penalty and leaves the state as it is.
     """
     settled = [_prefix_tree(examples)]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
@@ -55,25 +80,23 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
         else:
             settled.append(state)
     number = {state: place for place, state in enumerate(settled)}
-    moves = [
-        {symbol: (number[state.children.get(symbol, state)], state.log_probability(symbol)) for symbol in state.counts}
-        for state in settled
-    ]
-    return Automaton(moves, [state.log_probability(None) for state in settled])
+    symbols = range(END + 1)
+    targets = [[number[state.children.get(symbol, state)] for symbol in symbols] for state in settled]
+    return Automaton(np.array(targets), np.array([list(map(state.log_probability, symbols)) for state in settled]))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in sorted(examples):
         state = root
-        for symbol in example:
+        for symbol in example.encode():
             state.counts[symbol] += 1
             state = state.children.setdefault(symbol, _State())
-        state.counts[_END] += 1
+        state.counts[END] += 1
     return root
 
 
-def _frontier(settled: list[_State]) -> list[tuple[_State, str]]:
+def _frontier(settled: list[_State]) -> list[tuple[_State, int]]:
     known = set(settled)
     return [(state, symbol) for state in settled for symbol, child in state.children.items() if child not in known]
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.llm.automata import Automaton, infer_automaton
+from vouchbook.llm.automata import END, Automaton, infer_automaton
 from vouchbook.llm.columns import whole_text
 from vouchbook.llm.ragged import flat_bytes
 from vouchbook.llm.tasks import Columns, annotate, map_batches, sum_over_partitions, text_slices
+from vouchbook.llm.token_shapes import TokenShape
+from vouchbook.operators.skew import lookup
+from vouchbook.workspace import materialize
 
 # Each kind's pattern, whose group is the credential itself, and the least length of that group.
 PATTERNS = {
@@ -28,11 +32,11 @@ PATTERNS = {
 }
 INFERRED = "inferred"
 
-# Tokens of this length are scored even if every known credential is longer.
-_LONG_TOKEN = 16
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_IN_TOKEN = np.array([re.fullmatch(_TOKEN_CHARACTER, chr(byte)) is not None for byte in range(256)])
 _SECRETS = "secrets array<struct<kind string, start bigint, end bigint, format string, log_odds double>>"
+# The tokens of this much text stay in the processor's cache through all steps of an automaton.
+_SLICE_BYTES = 2**18
+
+_log = logging.getLogger(__name__)
 
 
 class _Secret(NamedTuple):
@@ -45,22 +49,20 @@ class _Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential, and for ordinary tokens the log-probability of a byte after a byte.
-
-    Tokens are worth scoring from ``min_length`` characters on.
-    """
+    """For each kind of credential an automaton and the shape of its tokens, and an automaton of ordinary tokens."""
 
     automata: dict[str, Automaton]
-    ordinary: np.ndarray
-    min_length: int = _LONG_TOKEN
+    shapes: dict[str, TokenShape]
+    ordinary: Automaton
 
-    def likeliest(self, value: str) -> tuple[str | None, float | None]:
-        """The format that explains a value best, and how much better than ordinary text does, in nats."""
-        if not self.automata:
-            return None, None
-        likelihood, name = max((automaton.log_likelihood(value), name) for name, automaton in self.automata.items())
-        codes = np.frombuffer(b"\0" + value.encode() + b"\0", np.uint8)
-        return name, likelihood - self.ordinary[codes[:-1], codes[1:]].sum()
+    def log_odds(self, kinds: Iterable[str], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A row per kind: by how many nats it explains each stretch of bytes better than ordinary text does."""
+        lengths = ends - starts
+        order = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")[::-1]
+        stretches = (data, starts[order], lengths[order])
+        usual, places = self.ordinary.log_likelihoods(*stretches), np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return np.array([(self.automata[kind].log_likelihoods(*stretches) - usual)[places] for kind in kinds])
 
 
 def patterned_credentials(docs: DataFrame) -> DataFrame:
@@ -75,83 +77,123 @@ def patterned_credentials(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    credentials: DataFrame, docs: DataFrame, *, examples_per_kind: int = 1000, max_example_length: int = 256
+    credentials: DataFrame, docs: DataFrame, *, examples_per_kind: int = 1000, bytes_per_kind: int = 2**18
 ) -> SecretFormats:
     """Infer a format from the ``value`` column for each ``kind``, and the look of ordinary tokens from all documents.
 
-    Each automaton is fitted to at most ``examples_per_kind`` distinct values of up to ``max_example_length``
-    characters, chosen by hash. Nulls and empty values are ignored, and a repeated value counts once.
+    Each format is fitted to whole distinct values of any length, taken in the order of their hashes until there are
+    ``examples_per_kind`` of them or ``bytes_per_kind`` in all. A kind with no value that fits is named in a warning.
+    Nulls and empty values are ignored, and a repeated value counts once.
     """
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    usable = credentials.where(F.col("kind").isNotNull() & F.length("value").between(1, max_example_length))
-    ranked = usable.select("kind", "value").distinct().withColumn("place", place)
-    examples = ranked.where(F.col("place") <= examples_per_kind).groupBy("kind").agg(F.collect_list("value"))
-    by_kind = examples.collect()
-    automata = {kind: infer_automaton(values) for kind, values in by_kind}
-    shortest = min([_LONG_TOKEN, *(len(value) for _, values in by_kind for value in values)])
-    return SecretFormats(automata, _ordinary_tokens(docs), shortest)
-
-
-def find_secrets(
-    docs: DataFrame, formats: SecretFormats, *, min_length: int | None = None, min_log_odds: float = 12.0
-) -> DataFrame:
+    examples = _examples(credentials, examples_per_kind, bytes_per_kind)
+    shapes = {kind: TokenShape.of(values) for kind, values in examples.items()}
+    ordinary = _ordinary_tokens(docs, frozenset().union(*(shape.alphabet for shape in shapes.values())))
+    return SecretFormats({kind: infer_automaton(values) for kind, values in examples.items()}, shapes, ordinary)
+
+
+def find_secrets(docs: DataFrame, formats: SecretFormats, *, min_log_odds: float = 12.0) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end``, likeliest ``format`` and ``log_odds``.
 
     Positions count code points from 0, the end excluded. Secrets are ordered by start, then by kind as in
     ``PATTERNS``. Every match of a pattern is a secret, leftmost first and without overlap within its kind. Besides,
-    every token of ``min_length`` or more characters is a candidate: if no match covers it and some format explains it
-    better than ordinary text by ``min_log_odds``, it is a secret of the kind ``inferred``. By default
-    ``min_length`` is the length of the shortest example that was learnt, or 16 if all are longer.
+    each format scores every token of its shape, however short or long. One that it explains better than ordinary text
+    by ``min_log_odds`` is a secret of the kind ``inferred``, unless matches or likelier tokens cover it. Of formats
+    that tie, the first by name is given.
 
     Texts are scanned whole; null and empty ones have no secrets. Repeated rows all stay, other columns pass through
     unless an added one takes their name, and an empty table gives no rows. Without any format, only the patterns apply.
     """
-    candidate = f"{_TOKEN_CHARACTER}{{{min_length or formats.min_length},}}"
 
     def describe(texts: pa.Array) -> Columns:
-        secrets: list[list[_Secret]] = [[] for _ in texts]
-        for row, kind, match in _pattern_matches(texts):
-            secrets[row].append(_Secret(kind, *match.span(), *formats.likeliest(match[1])))
-        likely, likeliest = defaultdict(list), cache(formats.likeliest)
-        for row, match in _matches(texts, candidate):
-            name, log_odds = likeliest(match[0])
-            if name is not None and log_odds >= min_log_odds:
-                likely[row].append(_Secret(INFERRED, *match.span(), name, log_odds))
+        secrets: list[list[_Secret]] = [[] for _ in range(len(texts))]
+        for row, secret in _matched(texts, formats):
+            secrets[row].append(secret)
+        likely = defaultdict(list)
+        for row, secret in _likely(texts, formats, min_log_odds):
+            likely[row].append(secret)
         for row, inferred in likely.items():
-            secrets[row] += _uncovered(inferred, secrets[row])
+            secrets[row] += list(_uncovered(inferred, secrets[row]))
         return [[sorted(found, key=lambda secret: secret.start) for found in secrets]]
 
-    return annotate(docs, describe, _SECRETS)
+    return annotate(docs, describe, _SECRETS, _SLICE_BYTES)
 
 
 def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
-    for kind, (pattern, least) in PATTERNS.items():
-        yield from ((row, kind, match) for row, match in _matches(texts, pattern) if len(match[1]) >= least)
-
-
-def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Arrow's linear-time matcher picks the texts that have a match, so that Python reads only those."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-        yield from ((row, match) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-
-
-def _uncovered(inferred: list[_Secret], known: list[_Secret]) -> list[_Secret]:
-    covered = np.zeros(inferred[-1].end, bool)
+    for kind, (pattern, least) in PATTERNS.items():
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
+            yield from ((row, kind, match) for match in matches if len(match[1]) >= least)
+
+
+def _matched(texts: pa.Array, formats: SecretFormats) -> Iterator[tuple[int, _Secret]]:
+    matches, names = list(_pattern_matches(texts)), list(formats.automata)
+    data, bounds = flat_bytes(pa.array([match[1] for *_, match in matches], pa.string()))
+    log_odds = formats.log_odds(names, data, bounds[:-1], bounds[1:]).reshape(len(names), len(matches))
+    for (row, kind, match), own in zip(matches, log_odds.T, strict=True):
+        likeliest = (names[own.argmax()], own.max()) if names else (None, None)
+        yield row, _Secret(kind, *match.span(), *likeliest)
+
+
+def _likely(texts: pa.Array, formats: SecretFormats, min_log_odds: float) -> Iterator[tuple[int, _Secret]]:
+    data, bounds = flat_bytes(texts)
+    continuing = np.flatnonzero(data & 0xC0 == 0x80)
+    for shape in set(formats.shapes.values()):
+        names = [name for name, own in formats.shapes.items() if own == shape]
+        starts, ends = shape.tokens(data, bounds)
+        log_odds = formats.log_odds(names, data, starts, ends)
+        for name, token in np.argwhere(log_odds >= min_log_odds):
+            row = np.searchsorted(bounds, starts[token], "right") - 1
+            in_bytes = np.array([bounds[row], starts[token], ends[token]])
+            origin, start, end = in_bytes - np.searchsorted(continuing, in_bytes)
+            yield row, _Secret(INFERRED, start - origin, end - origin, names[name], log_odds[name, token])
+
+
+def _uncovered(inferred: list[_Secret], known: list[_Secret]) -> Iterator[_Secret]:
+    covered = np.zeros(max(secret.end for secret in inferred), bool)
     for secret in known:
         covered[secret.start : secret.end] = True
-    return [secret for secret in inferred if not covered[secret.start : secret.end].all()]
-
-
-def _ordinary_tokens(docs: DataFrame) -> np.ndarray:
-    """Count all pairs of neighbouring bytes. Byte 0 stands for anything that is no part of a token."""
-    symbols = np.where(_IN_TOKEN, np.arange(256), 0).astype(np.uint16)
+    for secret in sorted(inferred, key=lambda secret: (-secret.log_odds, secret.format)):
+        if not covered[secret.start : secret.end].all():
+            covered[secret.start : secret.end] = True
+            yield secret
+
+
+def _examples(credentials: DataFrame, max_examples: int, max_bytes: int) -> dict[str, list[str]]:
+    """A kind's totals say which hashes are low enough for twice the wanted values. No task ever holds a whole kind."""
+    size = F.octet_length("value")
+    ticket = (F.xxhash64("value") / 2.0**64 + 0.5).alias("ticket")
+    usable = credentials.where(F.col("kind").isNotNull() & (size > 0))
+    values = materialize(usable.select("kind", F.when(size <= max_bytes, F.col("value")).alias("value")).distinct())
+    share = 2 * F.least(F.try_divide(F.lit(max_examples), F.count("value")), max_bytes / F.sum(size))
+    bars = values.groupBy("kind").agg(F.greatest(share, F.min(F.when(size > 0, ticket))).alias("bar"))
+    drawn = defaultdict(list)
+    lowest = lookup(values, bars, "kind", "inner").where(size.isNull() | (ticket <= F.col("bar")))
+    for kind, _, value in sorted(lowest.select("kind", ticket, "value").collect(), key=lambda row: row[:2]):
+        drawn[kind] += [value] if value else []
+    examples = {}
+    for kind, own in drawn.items():
+        totals = accumulate(len(value.encode()) for value in own[:max_examples])
+        if fitting := sum(total <= max_bytes for total in totals):
+            examples[kind] = own[:fitting]
+        else:
+            _log.warning("No format is learnt for %r: each of its values has over %d bytes.", kind, max_bytes)
+    return examples
+
+
+def _ordinary_tokens(docs: DataFrame, alphabet: frozenset[int]) -> Automaton:
+    """An automaton whose state is the last byte, from all pairs of neighbours. Byte 0 stands for all outside tokens."""
+    symbols = np.array([byte * (byte in alphabet) for byte in range(END)], np.uint16)
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
             data, bounds = flat_bytes(batch["text"])
             codes = np.insert(symbols.take(data), bounds, 0)
-            yield np.bincount(codes[:-1] * 256 + codes[1:], minlength=256**2).reshape(256, 256)
+            yield np.bincount(codes[:-1] * END + codes[1:], minlength=END**2).reshape(END, END)
 
-    counts = sum_over_partitions(docs.select(whole_text().alias("text")), pair_counts, (256, 256)) + 0.1
+    counts = sum_over_partitions(docs.select(whole_text().alias("text")), pair_counts, (END, END))
+    # A token is part of the corpus that it is held against, and must not vouch for its own pairs.
+    counts = np.maximum(counts - 1, 0) + 0.1
     counts[0, 0] = 0.1
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    costs = np.log(counts / counts.sum(axis=1, keepdims=True))
+    return Automaton(np.tile(np.arange(END + 1) % END, (END, 1)), np.hstack([costs, costs[:, :1]]))
