@@ -2,6 +2,9 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. Every stage but the last
 returns the columns that it was given. Its result is stored as Parquet, so a failure costs one stage at most.
+
+Every stage reads long texts whole, gives no rows for an empty table, and passes further columns through whatever their
+names, except for the two that the last one adds. A stage that changes a text brings ``n_chars`` up to date.
 """
 
 from __future__ import annotations
@@ -12,10 +15,9 @@ from pyspark.sql import functions as F
 from vouchbook.functions.columns import column_named
 from vouchbook.llm.decontamination import find_leaks
 from vouchbook.llm.line_dedup import remove_boilerplate
-from vouchbook.llm.lines import WORD
 from vouchbook.llm.near_duplicates import drop_near_duplicates
 from vouchbook.llm.pieces import encode_pieces, load_piece_model
-from vouchbook.llm.quality_rules import apply_quality_rules
+from vouchbook.llm.quality_rules import MIN_WORDS, apply_quality_rules
 from vouchbook.llm.queries import PIECE_MODEL, tokenizer_path
 from vouchbook.operators.skew import spread
 from vouchbook.sources.tables import read_table
@@ -23,29 +25,49 @@ from vouchbook.workspace import materialize, new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's template lines, and drop the documents that are too short, repetitive or depleted."""
-    return _unwrapped(apply_quality_rules(_wrapped(docs)).where("kept"))
+    """Remove each source's template lines, and drop the documents that are too short, repetitive or depleted.
+
+    The least length also holds after the removal. Of near copies, whose lines all look like a template, one stays
+    whole. Null and empty texts go, null sources count as one, a count at a limit passes, and repeated rows fare alike.
+    """
+    judged = apply_quality_rules(_wrapped(docs), keep_one_copy=True)
+    return _unwrapped(judged.where(F.col("kept") & (F.col("n_words") - F.col("n_words_removed") >= MIN_WORDS)))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that had nothing else."""
-    cleaned = remove_boilerplate(_wrapped(docs))
-    return _unwrapped(cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD)))
+    """Remove the lines that ten or more sources share, and drop the documents that this leaves too short.
+
+    Of near copies on many sources, one stays whole. A text that loses nothing stays even if it is null, empty or short.
+    Null sources count as one, and repeated rows fare alike.
+    """
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    cleaned = remove_boilerplate(_wrapped(docs), keep_one_copy=True)
+    return _unwrapped(cleaned.where((F.col("n_lines_removed") == 0) | is_long_enough))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of rows that share that id, one with the longest text stays. Null and empty texts, and rows without an id, are never
+    taken for copies of another document.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or paraphrase an item of the data folder's ``benchmark``."""
+    """Drop the documents that quote or paraphrase an item of the data folder's ``benchmark``.
+
+    Null and empty texts stay, an overlap at the limit is a leak, and repeated rows fare alike.
+    """
     searched = find_leaks(_wrapped(spread(docs)), read_table(spark, sf_dir, "benchmark"))
     return _unwrapped(searched.where(~F.col("contaminated")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``piece_ids`` and their number ``n_pieces``."""
+    """Add each document's SentencePiece ``piece_ids`` and their number ``n_pieces``, in place of any such columns.
+
+    Null and empty texts have no pieces. Merges that tie go as in the SentencePiece library. Repeated rows all stay.
+    """
     encoded = encode_pieces(spread(docs), load_piece_model(spark, tokenizer_path(PIECE_MODEL)))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
@@ -81,5 +103,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def _unwrapped(docs: DataFrame) -> DataFrame:
     """The original columns again, with the present text and its length."""
     row = docs.schema["row"].dataType
-    present = {"text": F.col("text"), "n_chars": F.length("text")}
-    return docs.select(*(present.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in row))
+    present = {field.name: F.col("row")[field.name] for field in row} | {"text": F.col("text")}
+    if "n_chars" in present and "n_lines_removed" in docs.columns:
+        present["n_chars"] = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(present["n_chars"])
+    return docs.select(*(present[field.name].cast(field.dataType).alias(field.name) for field in row))

@@ -1,17 +1,22 @@
-"""The five stages on a corpus with one planted case for each."""
+"""The five stages, in a chain on a corpus with planted cases, and each alone on odd rows."""
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_ROWS, prose, write_tables
+from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_ROWS, documents, prose, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.sheets import frame
 from vouchbook.llm import queries
 
 EXTRAS = dict.fromkeys(set(CLASHING) - {"piece_ids"}, "mine")
 ITEM = prose(900, 25)
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+def article(number):
+    return "\n".join(prose(1_000 * number + line, 50) for line in range(8))
 
 
 @pytest.fixture
@@ -43,5 +48,45 @@ def test_each_stage_takes_effect_and_clean_documents_stay(run):
     assert_same_rows(run(decorated + planted + ODD_ROWS), expected)
 
 
+def test_one_whole_article_survives_its_near_copies(run):
+    """Five copies share a host, and ten are on ten sites. Each has a footer of its own."""
+    local, mirrored = article(1), article(2)
+    rows = [(n, f"{local}\nvisitor {n}", "host") for n in range(5)] + [(5, f"{local}\n{local}", "host")]
+    rows += [(n, f"{mirrored}\nvisitor {n}", f"site {n}") for n in range(10, 20)]
+    rows += [(n, f"{prose(n, 15)}\nsix words of the shop template", "shop") for n in range(20, 26)]
+    assert sorted(row.text.rpartition("\nvisitor")[0] for row in run(rows)) == sorted([local, mirrored])
+
+
+@pytest.mark.parametrize(("stage", "sites"), [("quality_rules", 1), ("line_dedup", 12)])
+def test_a_large_shared_template_costs_no_article_its_last_copy(spark, stage, sites):
+    stories = [prose(1, 30), prose(2, 30)]
+    texts = [f"{article(3)}\n{story}\nvisitor {n}" for story in stories for n in range(12)]
+    kept = STAGES[stage](spark, documents(spark, texts, sites), "").collect()
+    assert sorted(row.text.split("\n")[-2] for row in kept) == sorted(stories)
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_each_stage_alone_on_odd_rows_and_on_none(spark, odd_docs, tmp_path, stage):
+    data_dir = write_tables(tmp_path, benchmark=frame(spark, [(0, prose(-3, 40))], "item_id bigint, text string"))
+    docs = odd_docs.withColumns(dict.fromkeys(["n_pieces", "contaminated", "n_lines_removed"], F.lit("mine")))
+    expected = {
+        "quality_rules": [row for row in ODD_ROWS if len((row[1] or "").split()) >= 20],
+        "near_dedup": set(ODD_ROWS) - {(2**63 - 1, prose(-2, 40), "site 1")},
+        "decontamination": [row for row in ODD_ROWS if row[0] != 77],
+    }
+    result, added = STAGES[stage](spark, docs, data_dir), ("piece_ids", "n_pieces") * (stage == "sentencepiece")
+    assert sorted(result.columns) == sorted(docs.columns) and result.drop(*added).dtypes == docs.drop(*added).dtypes
+    rows = result.collect()
+    assert_same_rows([(row.doc_id, row.text, row.source) for row in rows], expected.get(stage, ODD_ROWS))
+    assert {row[name] for row in rows for name in docs.columns[3:] if name not in added} == {"mine"}
+    assert not added or all(row.n_pieces == len(row.piece_ids) and bool(row.n_pieces) == bool(row.text) for row in rows)
+    assert STAGES[stage](spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_of_different_rows_with_one_id_the_longest_stays(spark):
+    rows = [(1, prose(1, 30), "a"), (1, prose(1, 31), "c"), (1, prose(1, 31), "b"), (1, None, "a")]
+    assert STAGES["near_dedup"](spark, frame(spark, rows, DOCUMENTS), "").collect() == [rows[2]]
+
+
 def test_no_rows(run):
     assert run([]) == []

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.llm.columns import digest, whole_text
-from vouchbook.llm.lines import hashed_lines, remove_lines
+from vouchbook.llm.lines import hashed_lines, remove_lines, sparing_one_copy
+from vouchbook.llm.quality_rules import MIN_REMAINING_PERCENT, MIN_WORDS
 from vouchbook.operators.skew import lookup
 from vouchbook.workspace import materialize
 
@@ -24,12 +25,14 @@ def remove_boilerplate(
     min_sites: int = 10,
     sketch_bits: int = 10,
     copies_count_once: bool = True,
+    keep_one_copy: bool = False,
 ) -> DataFrame:
     """Take every line found on ``min_sites`` or more sites out of ``text``; add ``n_lines_removed, n_words_removed``.
 
     Case and spacing do not tell lines apart. The other lines, blank ones included, keep their order and spelling. With
     ``copies_count_once``, the line must also be in ``min_sites`` or more distinct texts: erasing a mirrored text from
-    all its sites would lose its content, whereas document deduplication keeps one copy.
+    all its sites would lose its content, whereas document deduplication keeps one copy. ``keep_one_copy`` protects
+    a text that is mirrored with small changes too, by leaving one of its documents whole; see ``sparing_one_copy``.
 
     Null and empty texts stay as they are, a text of nothing but boilerplate becomes empty, and long texts are read
     whole. Null sites count as one site. Repeated rows all stay, with the same result. Other columns pass through unless
@@ -38,7 +41,10 @@ def remove_boilerplate(
     page = digest(whole_text())
     lines = hashed_lines(docs, page, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits, ("site", "page") if copies_count_once else ("site",))
-    return remove_lines(docs, page, lookup(lines, boilerplate, "line", "inner"))
+    unwanted = lookup(lines, boilerplate, "line", "inner")
+    if keep_one_copy:
+        unwanted = sparing_one_copy(lines, unwanted, MIN_WORDS, MIN_REMAINING_PERCENT)
+    return remove_lines(docs, page, unwanted)
 
 
 def widespread_lines(

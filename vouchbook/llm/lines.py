@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import column_named, computed_once, unused_name
 from vouchbook.llm.columns import let
+from vouchbook.llm.selection import attach
 from vouchbook.operators.skew import lookup
 from vouchbook.workspace import materialize
 
@@ -35,16 +36,49 @@ def hashed_lines(docs: DataFrame, page: Column, site: str) -> DataFrame:
     )
 
 
+def sparing_one_copy(lines: DataFrame, unwanted: DataFrame, min_words: int, min_remaining_percent: int) -> DataFrame:
+    """The unwanted ones of all ``hashed_lines``, except on the pages that must stay whole for their content to survive.
+
+    Near copies make their own lines frequent, and stripping them would erase an article everywhere. A page is *hollow*
+    if it would be left with under ``min_words`` words or under ``min_remaining_percent`` of them. Each line that hollow
+    pages lose is claimed by the one with the most such content, then the fewest other words, then the smallest key.
+    A page stays whole if its claims come to ``min_words`` words or half of its own, so a shared footer saves none.
+    """
+    words, lost = F.col("words"), F.col("lost")
+    # Exact copies are one page, each of whose lines is listed once per copy.
+    unwanted = materialize(unwanted.groupBy("page", "line_number", "line", "n_words").agg(F.count("*").alias("copies")))
+    distinct_words = F.aggregate(F.collect_set(F.struct("line", "n_words"))["n_words"], F.lit(0), lambda a, b: a + b)
+    losses = unwanted.groupBy("page").agg(
+        F.sum("n_words").alias("lost"), distinct_words.alias("content"), F.max("copies").alias("copies")
+    )
+    hollow = (
+        losses.join(lines.groupBy("page").agg(F.sum("n_words").alias("words")), "page")
+        .withColumn("words", words / F.col("copies"))
+        .where(words >= min_words)
+        .where((words - lost < min_words) | (100 * (words - lost) < min_remaining_percent * words))
+    )
+    spared = (
+        lookup(unwanted, hollow.select("page", "content", "words"), "page", "inner")
+        .groupBy("line")
+        .agg(F.min(F.struct(-F.col("content"), "words", "page", "n_words")).alias("claim"))
+        .groupBy("claim.page", "claim.words")
+        .agg(F.sum("claim.n_words").alias("claimed"))
+        .where(F.col("claimed") >= F.least(F.lit(min_words), words / 2))
+    )
+    return unwanted.join(spared, "page", "left_anti")
+
+
 def remove_lines(docs: DataFrame, page: Column, unwanted: DataFrame) -> DataFrame:
     """Take some rows of ``hashed_lines`` out of the texts, and add ``n_lines_removed`` and ``n_words_removed``.
 
-    Texts are not taken apart for this: each is joined to the list of its unwanted line numbers.
+    Texts are not taken apart for this: each is joined to the list of its unwanted line numbers. They are not
+    shuffled either, unless those lists are too large to broadcast.
     """
-    key, loss = unused_name(docs, "page"), unused_name(docs, "loss")
+    loss = unused_name(docs, "loss")
     losses = (
         unwanted.select("page", "line_number", "n_words")
         .distinct()
-        .groupBy(F.col("page").alias(key))
+        .groupBy("page")
         .agg(F.struct(F.collect_list("line_number").alias("lines"), F.sum("n_words").alias("words")).alias(loss))
     )
     numbers = F.col(loss)["lines"]
@@ -58,4 +92,4 @@ def remove_lines(docs: DataFrame, page: Column, unwanted: DataFrame) -> DataFram
         "n_lines_removed": F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"),
         "n_words_removed": F.coalesce(F.col(loss)["words"], F.lit(0)),
     }
-    return lookup(docs.withColumn(key, page), losses, key).withColumns(outcome).drop(key, loss)
+    return attach(docs, page, losses, 4 * F.size(numbers)).withColumns(outcome).drop(loss)

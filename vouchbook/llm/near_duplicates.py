@@ -18,9 +18,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import unused_name
 from vouchbook.llm.columns import whole_text
 from vouchbook.llm.minhash import SKETCH, Resemblance
 from vouchbook.llm.ragged import lists
@@ -71,12 +72,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Keep one row of each group of ``near_duplicate_groups``, with its smallest id. Rows without an id all stay."""
+    """Keep one row of each group of ``near_duplicate_groups``, with its smallest id. Rows without an id all stay.
+
+    Of different rows with that id, the one with the longest text stays, and then the first as JSON text.
+    """
     groups = materialize(near_duplicate_groups(docs, resemblance))
     is_repeated = F.col("n_rows") > 1
     single = join_ids(docs, groups.where(~F.col("kept") | is_repeated).select("doc_id"), "anti")
     repeated = join_ids(docs, groups.where(F.col("kept") & is_repeated).select("doc_id"), "semi")
-    return single.union(repeated.dropDuplicates(["doc_id"]))
+    order, place = (F.octet_length("text").desc(), F.to_json(F.struct("*"))), unused_name(docs, "place")
+    placed = repeated.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
+    return single.union(placed.where(F.col(place) == 1).drop(place))
 
 
 def _links(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_shingles: int) -> DataFrame:

@@ -42,8 +42,9 @@ def encode_pieces(
 
     ``decode`` gives what ``decode_pieces`` would add afterwards, without a second Python worker in every task.
 
-    Null and empty texts have no ids. Repeated rows all stay, and copies of a giant text are encoded once. Other columns
-    pass through unless an added one takes their name, and an empty table gives no rows.
+    Null and empty texts have no ids. Where merges tie, as in a run of one character, the library's choice of the
+    leftmost holds. Repeated rows all stay, and copies of a giant text are encoded once. Other columns pass through
+    unless an added one takes their name, and an empty table gives no rows.
     """
     if chunk_chars < 2 * model.longest_piece:
         raise ValueError(f"A chunk must have at least {2 * model.longest_piece} characters, not {chunk_chars}.")

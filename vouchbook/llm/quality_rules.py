@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import computed_once
 from vouchbook.llm.columns import digest, let, whole_text, with_fields
-from vouchbook.llm.lines import WORD, hashed_lines, remove_lines, site_key
+from vouchbook.llm.lines import WORD, hashed_lines, remove_lines, site_key, sparing_one_copy
 from vouchbook.operators.skew import lookup
 
+MIN_WORDS, MIN_REMAINING_PERCENT = 20, 30
+
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_DOUBLINGS = 3
 _WINDOW_WORDS = 2**_WINDOW_DOUBLINGS
@@ -21,11 +23,12 @@ def apply_quality_rules(
     docs: DataFrame,
     *,
     host: str = "source",
-    min_words: int = 20,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 30,
     max_line_documents: int = 4,
     max_line_share: float | None = None,
-    min_remaining_percent: int = 30,
+    min_remaining_percent: int = MIN_REMAINING_PERCENT,
+    keep_one_copy: bool = False,
 ) -> DataFrame:
     """Take each host's frequent lines out of ``text`` and judge every document. No Python runs on the executors.
 
@@ -37,6 +40,9 @@ def apply_quality_rules(
       given must it also be in more than that share of them, which lets unrelated documents change a verdict.
     - ``kept``: neither of the two.
 
+    With ``keep_one_copy``, one of the documents that are little but the same frequent lines keeps them, and so is not
+    depleted; see ``sparing_one_copy``.
+
     Documents are distinct if their texts are, so repeated rows and exact copies never make their own lines frequent,
     and all get the same verdict. A count at a limit passes. Null hosts form one host. Null and empty texts stay as they
     are and fail for lack of words; long ones are measured whole. Other columns pass through unless an added one takes
@@ -45,7 +51,10 @@ def apply_quality_rules(
     page = digest(F.concat_ws(":", F.xxhash64(site_key(host)), whole_text()))
     lines = hashed_lines(docs, page, host)
     frequent = _frequent_lines(lines, max_line_documents, max_line_share)
-    cleaned = remove_lines(measure_texts(docs), page, lookup(lines, frequent, ["site", "line"], "inner"))
+    unwanted = lookup(lines, frequent, ["site", "line"], "inner")
+    if keep_one_copy:
+        unwanted = sparing_one_copy(lines, unwanted, min_words, min_remaining_percent)
+    cleaned = remove_lines(measure_texts(docs), page, unwanted)
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     depleted = 100 * (words - F.col("n_words_removed")) < min_remaining_percent * words
