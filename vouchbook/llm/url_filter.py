@@ -69,7 +69,9 @@ def filter_urls(
         "alias_group": decision["alias_group"],
         "blocked_by": inherited,
     }
-    return lookup(pages, decisions.select(url, F.struct("*").alias(name)), "url").withColumns(added).drop(name)
+    # Not a ``lookup``, which would read the HTML to scatter null URLs. Spark can split a hot URL here as well.
+    decided = pages.join(decisions.select(F.struct("*").alias(name)), url == decision["url"], "left")
+    return decided.withColumns(added).drop(name)
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
