@@ -2,4 +2,4 @@
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.quality")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.layouts", "tests.support.quality")

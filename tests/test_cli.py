@@ -69,6 +69,8 @@ def test_an_export_can_be_ingested(table, tmp_path):
     assert run("ingest", tmp_path / "export", tmp_path / "store") == 0
     (log,) = tmp_path.glob("store/*/*=load_log")
     assert values(log, "n_stored") == [4]
+    assert run("compact", tmp_path / "store", "--rows-per-file", 1) == 0
+    assert len(list(tmp_path.glob("store/*compaction*/*=referrals/*/*.parquet"))) == 4
     assert run("downloads", tmp_path / "export", tmp_path / "out", "--end", "2023-01-31") == 0
     assert [len(read_naively(path.read_bytes()).rows) for path in tmp_path.glob("out/downloads/*/*.xlsx")] == [2]
 

@@ -2,37 +2,71 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, column
+from tests.support.layouts import assert_compacted
 from tests.support.sheets import CHANGE_SCHEMA, MALFORMED_ROWS, SHEET_ROWS, change, frame, sheet_of
 from vouchbook import MissingColumnsError, Selection, referral_detail
 from vouchbook.plans.audit.credit import duplicate_groups, kept_records
 from vouchbook.plans.store.changes import RecordStore
 from vouchbook.plans.store.deliveries import DeliveryStore
 from vouchbook.plans.store.lookups import refresh_lookups
+from vouchbook.plans.store.queries import referral_store_compact
 from vouchbook.schema import CREATED, PHONE, REFERRER
 from vouchbook.sources import batches
+from vouchbook.sources.files import Location
 from vouchbook.sources.tables import read_tables
 
 
-def test_busy_partitions_are_merged_alone_and_keep_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MERGE_AT", 2)
-    keyed, log = batches.Table("keyed", ["key"], "key div 10"), batches.Table("log")
-    folder, expected, history = batches.BatchFolder(spark, str(tmp_path)), {}, []
-    for number, keys in enumerate([[1, 2, 11, None], [1], [1, None], [3], [2, None], [1], [4]]):
-        rows = [(key, number) for key in keys]
-        with folder.new_batch(f"batch-{number}") as batch:
-            for table in (keyed, log):
-                batch.write(table, frame(spark, rows, "key int, n int").coalesce(1))
-        expected, history = expected | dict(rows), history + rows
-        assert_same_rows(folder.read(keyed).drop(batches.BUCKET), expected.items())
-    assert_same_rows(folder.read(log), history)
-    assert len({path.rpartition("/")[0] for path in folder.read(log).inputFiles()}) <= 4
-    assert len(list(tmp_path.rglob("stored_bucket=1"))) == 1
-    assert_same_rows(folder.read_keys(keyed, frame(spark, [(None,), (25,)], "key int")), [(None, 4, None)])
-    assert [folder.has_batch(f"batch-{number}") for number in range(8)] == [True] * 7 + [False]
+def test_batches_are_plain_partitioned_parquet_and_never_overtake_each_other(spark, tmp_path):
+    table, folder = batches.Table("log", "key div 10"), batches.BatchFolder(spark, str(tmp_path))
+    for name, keys in {"first": [1, 11, None], "nothing": [], "2023-07": [1]}.items():
+        with folder.new_batch(name) as batch:
+            batch.write(table, frame(spark, [(key,) for key in keys], "key int"))
+    with pytest.raises(OSError, match="Another job"), folder.new_batch("slow") as slow, folder.new_batch("fast"):
+        slow.replace(table, frame(spark, [], "key int"))
+
+    assert folder.batch_names() == ["first", "nothing", "2023-07", "fast"]
+    assert_same_rows(folder.read(table), [(1, 0), (1, 0), (11, 1), (None, None)])
+    assert column(spark.read.parquet(str(tmp_path)), "key") == [None, 1, 1, 11]
+
+
+def test_compaction_changes_no_row_and_survives_stops_and_repeats(spark, tmp_path, monkeypatch):
+    busy_january = [(100 + number % 5, *SHEET_ROWS[0][1:]) for number in range(20)]
+    store = DeliveryStore(spark, str(tmp_path))
+    for name in "abc":
+        store.load(name, sheet_of(spark, SHEET_ROWS + MALFORMED_ROWS + busy_january))
+    stored, held = store.referrals().collect(), store.quarantine().collect()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "move_to", lambda *_: 1 / 0)
+        store.compact(20)
+    assert_same_rows(store.referrals(), stored)
+
+    months = {row.created_month: row for row in store.compact(20).collect()}
+    january = months.pop(date(2023, 1, 1))
+    assert january[1:4] == (75, 75, 3) and 4 <= january.n_files_after <= 7 and january.max_file_rows <= 20
+    assert sorted(row[1:] for row in months.values()) == [(3, 3, 3, 1, 3), (6, 6, 3, 1, 6), (12, 12, 3, 1, 12)]
+
+    files = store.referrals().inputFiles()
+    store.load("b", sheet_of(spark))
+    store.compact(20)
+    assert sorted(store.referrals().inputFiles()) == sorted(files) and len(store.quarantine().inputFiles()) == 1
+    assert_same_rows(store.referrals(), stored)
+    assert_same_rows(store.quarantine(), held)
+
+    store.load("d", sheet_of(spark))
+    for file in tmp_path.glob("**/created_month=2023-0[12]-01/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    march = referral_detail(store.referrals(), Selection(date(2023, 3, 1), date(2023, 3, 31)))
+    assert column(march, "referral_id") == [11] * 4 + [12] * 4
+
+
+def test_the_compaction_query_accounts_for_every_month(spark, awkward_dir):
+    assert_compacted(referral_store_compact(spark, awkward_dir), awkward_dir)
 
 
 def test_deliveries_load_once_and_are_read_by_month(spark, tmp_path):
@@ -94,6 +128,11 @@ def test_late_repeated_and_failed_merges_change_nothing(spark, tmp_path):
         store.merge(failing)
     assert_same_rows(current(), expected)
 
+    store.compact()
+    assert sum(len(pq.read_table(file)) for file in tmp_path.glob("*compaction*/**/*.parquet")) == 5
+    store.merge(frame(spark, older, CHANGE_SCHEMA))
+    assert_same_rows(current(), expected)
+
 
 def test_a_merge_opens_no_range_that_it_does_not_touch(spark, tmp_path):
     store = RecordStore(spark, str(tmp_path), ids_per_range=4)

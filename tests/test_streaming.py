@@ -27,7 +27,7 @@ from vouchbook.streaming.feeds import SignupFeed, ValidInstallFeed, WorkbookFeed
 def run_in_two_parts(spark, awkward_dir, tmp_path, monkeypatch):
     """Deliver each shuffled table in halves, the second of them dated a year back, as a restored file would be.
 
-    The first run stops after publishing, before Spark records the batch.
+    The first run stops after publishing, before Spark records the batch. The tables are then compacted.
     """
     move_to = Location.move_to
 
@@ -48,6 +48,7 @@ def run_in_two_parts(spark, awkward_dir, tmp_path, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
             patch.setattr(Location, "move_to", publish_and_stop)
             job.catch_up(*deliver(names, 0))
+        job.compact()
         job.catch_up(*deliver(names, 1))
 
     return run

@@ -138,7 +138,9 @@ def test_refresh_keeps_the_newest_usable_version(spark, tmp_path):
     for _ in range(2):
         store.refresh("second", second)
 
-    stored = store.referrals().groupBy("file_name", "workbook_id").count()
-    assert_same_rows(stored, [("a.xlsx", 0, 3), ("b.xlsx", 11, 1), ("d.xlsx", 3, 3)])
+    for _ in ("as refreshed", "compacted"):
+        stored = store.referrals().groupBy("file_name", "workbook_id").count()
+        assert_same_rows(stored, [("a.xlsx", 0, 3), ("b.xlsx", 11, 1), ("d.xlsx", 3, 3)])
+        store.compact()
     assert column(store.unusable_files(), "workbook_id") == [13]
     assert column(store.quarantine(), "workbook_id") == [11, 11]

@@ -18,6 +18,7 @@ from vouchbook.plans.uploads.downloads import write_downloads
 from vouchbook.plans.uploads.report import run_report
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import MissingColumnsError
+from vouchbook.sources.compaction import ROWS_PER_FILE
 from vouchbook.sources.files import Location
 from vouchbook.sources.publishing import publishing
 from vouchbook.sources.xlsx import read_uploads
@@ -84,6 +85,10 @@ def _ingest(arguments: Namespace) -> None:
     store.load_log().groupBy("outcome").count().show()
 
 
+def _compact(arguments: Namespace) -> None:
+    WorkbookStore(_spark(), arguments.store).compact(arguments.rows_per_file).orderBy("created_month").show()
+
+
 def _query(arguments: Namespace) -> None:
     result = QUERIES[arguments.name](_spark(), arguments.data_dir)
     if arguments.output:
@@ -162,6 +167,11 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("store", help="folder of the store")
     ingest.set_defaults(run=_ingest)
 
+    compact = commands.add_parser("compact", help="rewrite a store of workbooks or deliveries in few files per month")
+    compact.add_argument("store", help="folder of the store")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="the most rows that a file may hold")
+    compact.set_defaults(run=_compact)
+
     query = commands.add_parser("query", help="run a standing query on a data folder")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="folder of Parquet tables")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version.
+def latest_versions(rows: DataFrame, key: str | list[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest version. A null version is older than any other.
 
     Spark applies the limit within each task before the shuffle, so a much edited key does not end up in one task.
     """
@@ -23,7 +23,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's latest arrival, unless the key's one stored row is as new. A null version is older than any other."""
-    known = stored.select(key, F.struct(*version).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
-    return latest_versions(arrivals, key, version).join(known, key, "left").where(is_newer).drop("_stored")
+    """Each key's latest arrival, unless any stored row of the key is as new."""
+    known = stored.select(F.col(key).alias("_key"), F.struct(*version).alias("_version"))
+    is_outdated = (F.col(key) == F.col("_key")) & (F.struct(*version) <= F.col("_version"))
+    return latest_versions(arrivals, key, version).join(known, is_outdated, "left_anti")

@@ -17,9 +17,10 @@ from vouchbook.functions.dates import midnight
 from vouchbook.operators.normalize import ids_to_string, parse_dates
 from vouchbook.operators.ranking import count_by, leaders
 from vouchbook.operators.timelines import Timelines, following, previous, sum_before
-from vouchbook.operators.versions import drop_copies, newer_versions
+from vouchbook.operators.versions import drop_copies, latest_versions, newer_versions
 from vouchbook.schema import ACTIVE, REFERRAL_ID, REFERRER, SHEET_COLUMNS, STATUS, as_sheet
 from vouchbook.sources.batches import BatchFolder, Table, id_ranges
+from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 
 VERSION = ("changed_at", "change_id")
 CHANGE_COLUMNS = (REFERRAL_ID, *VERSION, "is_deleted")
@@ -40,13 +41,14 @@ class RecordStore:
     """One current, normalized row per referral.
 
     Records are partitioned in ranges of ``ids_per_range`` ids, which must stay the same for the life of a store. A
-    merge reads only the ranges that it touches and writes only the records that it changes. Deleted records stay as
-    markers, so that an older edit that arrives late cannot revive them.
+    merge reads only the ranges that it touches and writes only the records that it changes. The versions that they
+    supersede stay in the files until ``compact``. Deleted records stay for good as markers, so that an older edit that
+    arrives late cannot revive them.
     """
 
     def __init__(self, spark: SparkSession, path: str, ids_per_range: int = 2**16):
         self._folder = BatchFolder(spark, path)
-        self._records = Table("records", [REFERRAL_ID], id_ranges(REFERRAL_ID, ids_per_range))
+        self._records = Table("records", id_ranges(REFERRAL_ID, ids_per_range))
 
     def initialize(self, sheet: DataFrame) -> None:
         """Store each referral of the sheet once, unless the store has been started already."""
@@ -56,15 +58,24 @@ class RecordStore:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. Merging a change again therefore has no effect."""
-        stored = self._folder.read_keys(self._records, changes)
         with self._folder.new_batch("changes") as batch:
-            batch.write(self._records, newer_versions(_normalized(changes), stored, REFERRAL_ID, VERSION))
+            # Any change beats the sheet, so only earlier changes can stand in its way.
+            is_rival = F.col("change_id").isNotNull() & self._records.is_near(changes)
+            edited = self._folder.read(self._records).where(is_rival)
+            batch.write(self._records, newer_versions(_normalized(changes), edited, REFERRAL_ID, VERSION))
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the store in few files, without the superseded versions."""
+        compact(self._folder, current={self._records: self._current}, rows_per_file=rows_per_file)
 
     def referrals(self) -> DataFrame:
         """The live records, each with the ``last_change_id`` that shaped it. A malformed date is null."""
-        live = self._folder.read(self._records).where(~F.col("is_deleted"))
+        live = self._current().where(~F.col("is_deleted"))
         return live.select(REFERRAL_ID, *SHEET_COLUMNS, F.col("change_id").alias("last_change_id"))
 
+    def _current(self) -> DataFrame:
+        return latest_versions(self._folder.read(self._records), REFERRAL_ID, VERSION)
+
 
 def status_history(sheet: DataFrame, changes: DataFrame) -> DataFrame:
     """Each referral's periods of one subscription status, numbered from 1.

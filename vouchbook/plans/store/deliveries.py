@@ -9,6 +9,7 @@ from vouchbook.operators.filters import MONTH_OF
 from vouchbook.operators.normalize import REASON, for_quarantine, malformed_rows, normalize, repair_dates
 from vouchbook.schema import CREATED, INSTALLED, REFERRAL_ID, as_sheet
 from vouchbook.sources.batches import BatchFolder, Table
+from vouchbook.sources.compaction import ROWS_PER_FILE, compact, file_layout
 
 MONTH = "created_month"
 REFERRALS = Table("referrals", partition_by=f"trunc(date({CREATED}), 'month')", partition_column=MONTH)
@@ -20,6 +21,16 @@ def stored_referrals(folder: BatchFolder) -> DataFrame:
     return folder.read(REFERRALS).withMetadata(MONTH, {MONTH_OF: CREATED})
 
 
+def compact_referrals(folder: BatchFolder, rows_per_file: int, *further_tables: Table) -> DataFrame:
+    """Compact a folder's referrals and quarantine, changing no row; return each month's sizes before and after."""
+    before = file_layout(folder.read(REFERRALS), MONTH).toDF("_month", "n_rows_before", "n_files_before", "_largest")
+    compact(folder, REFERRALS, QUARANTINE, *further_tables, rows_per_file=rows_per_file)
+    after = file_layout(folder.read(REFERRALS), MONTH).toDF(MONTH, "n_rows_after", "n_files_after", "max_file_rows")
+    sizes = ("n_rows_before", "n_rows_after", "n_files_before", "n_files_after", "max_file_rows")
+    months = after.join(before, F.col(MONTH).eqNullSafe(F.col("_month")), "full")
+    return months.select(F.coalesce(MONTH, "_month").alias(MONTH), *sizes).fillna(0)
+
+
 class DeliveryStore:
     """Every row of every delivery of the sheet, either stored or quarantined."""
 
@@ -29,7 +40,7 @@ class DeliveryStore:
     def load(self, delivery_name: str, table: DataFrame) -> None:
         """Add a delivery, unless one of this name was loaded before. Late rows are added to their creation month."""
         sheet, name = as_sheet(table), f"delivery-{delivery_name}"
-        if self._folder.has_batch(name):
+        if name in self._folder.batch_names():
             return
         with self._folder.new_batch(name) as batch:
             batch.write(REFERRALS, normalize(sheet))
@@ -49,6 +60,10 @@ class DeliveryStore:
             batch.write(REFERRALS, restored)
             batch.replace(QUARANTINE, beyond_repair)
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+        """Rewrite each month in as few files as hold it; see ``compact_referrals``. Loaded deliveries stay known."""
+        return compact_referrals(self._folder, rows_per_file)
+
     def referrals(self) -> DataFrame:
         """All stored rows with their ``created_month``, which is null for undated ones."""
         return stored_referrals(self._folder)

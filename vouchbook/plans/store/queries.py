@@ -34,6 +34,14 @@ def referral_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.monthly_summary()
 
 
+def referral_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sheet in four deliveries, compact the store, and return each month's rows and files before and after."""
+    store = DeliveryStore(spark, new_folder(spark, "deliveries"))
+    for name, delivery in in_arrival_batches(read_table(spark, data_dir, "referrals"), REFERRAL_ID, 4).items():
+        store.load(name, delivery)
+    return store.compact(rows_per_file=1_000_000)
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sheet, restore the quarantined rows whose dates can be repaired, and say what became of each referral.
 

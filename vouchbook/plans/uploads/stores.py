@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from vouchbook.operators.normalize import for_quarantine, normalize
 from vouchbook.operators.versions import latest_versions, newer_versions
-from vouchbook.plans.store.deliveries import QUARANTINE, REFERRALS, stored_referrals
+from vouchbook.plans.store.deliveries import QUARANTINE, REFERRALS, compact_referrals, stored_referrals
 from vouchbook.plans.uploads.intake import Intake
 from vouchbook.schema import CREATED
 from vouchbook.sources.batches import BatchFolder, Table
+from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 from vouchbook.sources.xlsx.uploads import LISTING_COLUMNS, list_uploads, load_uploads
 from vouchbook.workspace import materialize, run_together
 
 _VERSION = ("uploaded_at", "workbook_id")
 _LOAD_LOG, _SEEN_FILES, _UNUSABLE_FILES = Table("load_log"), Table("seen_files"), Table("unusable_files")
-_SHEETS, _VERSIONS = Table("sheets", ["file_name"]), Table("versions", ["file_name"])
+_SHEETS, _VERSIONS = Table("sheets"), Table("versions")
 
 
 class WorkbookStore:
@@ -58,6 +59,10 @@ class WorkbookStore:
             )
             batch.write(_LOAD_LOG, _load_log(intake.workbooks.files(), stored, quarantined))
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+        """Rewrite rows, quarantine and logs in few files; see ``compact_referrals``."""
+        return compact_referrals(self._folder, rows_per_file, _LOAD_LOG, _SEEN_FILES)
+
     def referrals(self) -> DataFrame:
         """The normalized rows, each with its workbook, sheet row, cells under further headers and ``created_month``."""
         return stored_referrals(self._folder)
@@ -74,7 +79,7 @@ class WorkbookStore:
 class LatestWorkbookStore:
     """The rows of each file name's newest usable upload, whatever order the uploads arrive in.
 
-    A file's rows are stored together with its row 1, which replaces the earlier ones even when the sheet has no data.
+    The rows of a replaced version no longer count from the moment of the refresh, and leave the files with ``compact``.
     A refresh reads only the small table of versions, never the stored rows.
     """
 
@@ -83,21 +88,24 @@ class LatestWorkbookStore:
 
     def refresh(self, batch_name: str, uploads: DataFrame) -> None:
         """Replace the rows of every file of which the batch has a newer version. A known batch is skipped."""
-        if self._folder.has_batch(batch_name):
+        if batch_name in self._folder.batch_names():
             return
         intake = Intake.of(uploads)
         offered = intake.workbooks.usable().files().select("file_name", *_VERSION)
         with self._folder.new_batch(batch_name) as batch:
             winners = batch.write(_VERSIONS, self._winners(offered))
-            content = normalize(intake.rows).join(winners, "workbook_id", "left_semi")
-            first_rows = winners.withColumn("sheet_row", F.lit(1))
-            batch.write(_SHEETS, content.unionByName(first_rows, allowMissingColumns=True))
+            batch.write(_SHEETS, normalize(intake.rows).join(winners, "workbook_id", "left_semi"))
             batch.write(QUARANTINE, for_quarantine(intake.rows))
             batch.write(_UNUSABLE_FILES, intake.workbooks.unusable_files())
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the store in few files, without the replaced versions."""
+        current = {_SHEETS: self.referrals, _VERSIONS: self._current_versions}
+        compact(self._folder, QUARANTINE, _UNUSABLE_FILES, current=current, rows_per_file=rows_per_file)
+
     def referrals(self) -> DataFrame:
         """The normalized rows of the current versions."""
-        return self._folder.read(_SHEETS).where(F.col("sheet_row") > 1)
+        return self._folder.read(_SHEETS).join(self._current_versions(), "workbook_id", "left_semi")
 
     def quarantine(self) -> DataFrame:
         """The rows with a malformed date in any version, with the reason."""
@@ -107,10 +115,13 @@ class LatestWorkbookStore:
         """The uploads that replaced nothing because they do not open or lack required headers."""
         return self._folder.read(_UNUSABLE_FILES)
 
+    def _current_versions(self) -> DataFrame:
+        return latest_versions(self._folder.read(_VERSIONS), "file_name", _VERSION)
+
     def _winners(self, offered: DataFrame) -> DataFrame:
         if not self._folder.has_table(_VERSIONS):
             return latest_versions(offered, "file_name", _VERSION)
-        return newer_versions(offered, self._folder.read_keys(_VERSIONS, offered), "file_name", _VERSION)
+        return newer_versions(offered, self._folder.read(_VERSIONS), "file_name", _VERSION)
 
 
 def _load_log(files: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -1,48 +1,46 @@
-"""Parquet tables that change by whole batches.
+"""Plain partitioned Parquet tables that grow by whole batches.
 
-A batch writes its part of every table in a staging folder and is published by one rename, as ``stored_batch=NUMBER``.
-Readers therefore see all of a batch or none of it, and a stopped job leaves the tables as they were. Each batch says
-which parts make up each partition from then on, so nobody has to list the history. One job at a time may write.
+A batch writes its part of every table in a staging folder and is published by one rename, as
+``stored_batch=NUMBER-NAME/stored_table=TABLE/...``. Readers therefore see all of a batch or none of it, and a stopped
+job leaves the tables as they were. Spark discovers and prunes the partitions. One job at a time may write.
 """
 
 from __future__ import annotations
 
-import bisect
-import copy
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchbook.functions.columns import all_of, column_named
 from vouchbook.sources.files import Location
 
-# So many parts of one generation in a partition are merged into one of the next. After n batches, a partition has at
-# most MERGE_AT * log(n) parts, and each row has been rewritten log(n) times.
-MERGE_AT = 8
-BUCKET = "stored_bucket"
+BATCH, BUCKET = "stored_batch", "stored_bucket"
 
-_PART, _STATE_FILE, _NULL_FOLDER = "stored_part", "_state.json", "__HIVE_DEFAULT_PARTITION__"
+# A table's folder has its schema under one of these names, which says whether the earlier batches' rows still count.
+_ADDED, _WHOLE = "_added.json", "_whole.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is appended to or, if it has ``keys``, in which later rows replace the earlier ones of their key.
-
-    ``partition_by`` is SQL for a number or a date, which is added as ``partition_column``; keys must determine it.
-    """
+    """``partition_by`` is SQL for a number or a date, which is added to the rows as ``partition_column``."""
 
     name: str
-    keys: Sequence[str] = ()
     partition_by: str | None = None
     partition_column: str = BUCKET
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_column, F.expr(self.partition_by)) if self.partition_by else rows
+
+    def is_near(self, rows: DataFrame) -> Column:
+        """A filter for the non-null partitions in which some rows would lie, so that Spark opens no others."""
+        wanted = rows.select(F.collect_set(F.expr(self.partition_by))).scalar()
+        return F.array_contains(wanted, F.col(self.partition_column))
+
 
 def id_ranges(column: str, width: int = 2**16, buckets: int = 1024) -> str:
     """A partitioning that keeps neighbouring ids together, in a bounded number of partitions even if ids are sparse."""
@@ -56,126 +54,62 @@ class BatchFolder:
         self._spark = spark
         self._root = Location(spark, path)
 
-    def has_table(self, table: Table) -> bool:
-        return table.name in self._state()["tables"]
+    def batch_names(self) -> list[str]:
+        """The names of the published batches, oldest first."""
+        return [folder.partition("-")[2] for folder in self._root.find(f"{BATCH}=*")]
 
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name was published."""
-        return name == self._state()["name"] or (self._root / f"_names/{name}").exists()
+    def has_table(self, table: Table) -> bool:
+        return bool(self._schema_files(table))
 
     @contextmanager
     def new_batch(self, name: str) -> Iterator[Batch]:
         """Collect writes, at most one per table, and publish them together unless the block fails."""
         if not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', not {name!r}.")
-        state = self._state()
-        if state["name"]:
-            (self._root / f"_names/{state['name']}").make_folder()
-        state |= {"number": state["number"] + 1, "name": name}
+        earlier = self.batch_names()
         with self._root.staging() as staging:
-            yield Batch(self, staging / "batch", state)
-            (staging / f"batch/{_STATE_FILE}").write_text(json.dumps(state))
-            (staging / "batch").move_to(self._batch(state["number"]))
-
-    def read(self, table: Table, *, near: DataFrame | None = None) -> DataFrame:
-        """A table as it is now; with ``near``, only the partitions in which those rows would lie."""
-        if not (stored := self._state()["tables"].get(table.name)):
+            yield Batch(staged := (staging / "batch").make_folder())
+            if self.batch_names() != earlier:
+                raise OSError(f"Another job has written to {self._root} meanwhile.")
+            staged.move_to(self._root / f"{BATCH}={len(earlier) + 1:010d}-{name}")
+
+    def read(self, table: Table, *, with_batch: bool = False) -> DataFrame:
+        """All rows since the table was last written whole; optionally with ``stored_batch``, which sorts by age."""
+        if not (files := self._schema_files(table)):
             raise FileNotFoundError(f"No batch has written the table {table.name!r} in {self._root}")
-        if stored.pop("partition_by") != table.partition_by:
+        stored = json.loads((self._root / files[-1]).read_text())
+        if stored["partition_by"] != table.partition_by:
             raise ValueError(f"The table {table.name!r} in {self._root} is not partitioned by {table.partition_by}")
-        if near is not None and table.partition_by:
-            values = near.selectExpr(f"coalesce(string({table.partition_by}), '{_NULL_FOLDER}')").distinct().collect()
-            wanted = {f"{table.partition_column}={value}" for (value,) in values}
-            stored["parts"] = {partition: parts for partition, parts in stored["parts"].items() if partition in wanted}
-        return self._rows(table, **stored)
-
-    def read_keys(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What a keyed table holds for the keys of some rows, without opening other partitions."""
-        return _match(self.read(table, near=rows), rows, table.keys, "left_semi")
-
-    def _batch(self, number: int) -> Location:
-        return self._root / f"stored_batch={number}"
-
-    def _state(self) -> dict:
-        """The last batch's state. Batches are numbered without gaps, so a binary search finds it."""
-        beyond = 1
-        while self._batch(beyond).exists():
-            beyond *= 2
-        last = bisect.bisect(range(1, beyond), False, key=lambda number: not self._batch(number).exists())
-        first_state = {"number": 0, "name": None, "tables": {}}
-        return json.loads((self._batch(last) / _STATE_FILE).read_text()) if last else first_state
-
-    def _rows(self, table: Table, schema: dict, parts: dict[str, list]) -> DataFrame:
-        """Only the later parts of a keyed partition are ranked. Its first, by far the largest, is merely filtered."""
-        fields = StructType.fromJson(schema)
-
-        def scan(which: slice) -> DataFrame:
-            paths = [
-                f"{self._root}/stored_batch={number // 2}/{_part_folder(table, number)}/{partition}"
-                for partition, own in parts.items()
-                for number, _ in own[which]
-            ]
-            reader = self._spark.read.schema(copy.deepcopy(fields).add(_PART, "long"))
-            rows = reader.option("basePath", str(self._root)).parquet(*paths)
-            return rows.select(*map(column_named, fields.names), _PART)
-
-        if not table.keys or all(len(own) == 1 for own in parts.values()):
-            return scan(slice(None)).drop(_PART)
-        changes = scan(slice(1, None))
-        age = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc(_PART)))
-        newest = changes.withColumn(_PART, age).where(F.col(_PART) == 1)
-        return _match(scan(slice(1)), changes, table.keys, "left_anti").union(newest).drop(_PART)
+        first = max((place for place, file in enumerate(files) if file.endswith(_WHOLE)), default=0)
+        folders = (f"{self._root}/{file.rpartition('/')[0]}" for file in files[first:])
+        schema = StructType.fromJson(stored["schema"]).add(BATCH, "string")
+        rows = self._spark.read.schema(schema).option("basePath", str(self._root)).parquet(*folders)
+        return rows.drop("stored_table", *([] if with_batch else [BATCH]))
+
+    def _schema_files(self, table: Table) -> list[str]:
+        return self._root.find(f"{BATCH}=*/stored_table={table.name}/{{{_ADDED},{_WHOLE}}}")
 
 
 class Batch:
     """The writes of one batch, invisible until it is published."""
 
-    def __init__(self, folder: BatchFolder, staging: Location, state: dict):
-        self._folder, self._staging, self._number, self._tables = folder, staging, state["number"], state["tables"]
+    def __init__(self, staged: Location):
+        self._staged = staged
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written, for further writes of the batch to build on."""
-        stored = self._tables.setdefault(table.name, {"parts": {}, "partition_by": table.partition_by})
-        parts = stored["parts"] = defaultdict(list, stored["parts"])
-        due = {partition: own[-MERGE_AT:] for partition, own in parts.items() if _is_due(own)}
-        if due:
-            self._write_part(table, self._folder._rows(table, stored["schema"], due), 2 * self._number)
-            for partition, ((_, generation), *_) in due.items():
-                parts[partition][-MERGE_AT:] = [(2 * self._number, generation + 1)]
-
-        if table.partition_by:
-            rows = rows.withColumn(table.partition_column, F.expr(table.partition_by))
-        folder = self._write_part(table, rows, 2 * self._number + 1)
-        for partition in folder.find(f"{table.partition_column}=*") if table.partition_by else [""]:
-            parts[partition].append((2 * self._number + 1, 0))
-        stored["schema"] = rows.schema.jsonValue()
-        return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table."""
-        self._tables.pop(table.name, None)
-        return self.write(table, rows)
-
-    def _write_part(self, table: Table, rows: DataFrame, number: int) -> Location:
-        folder = self._staging / _part_folder(table, number)
         if table.partition_by:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            column = table.partition_column
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(str(folder))
-        else:
-            rows.write.parquet(str(folder))
-        return folder
-
-
-def _part_folder(table: Table, number: int) -> str:
-    """Batch n holds part 2n, which merges older ones, and part 2n + 1 with its own rows."""
-    return f"stored_table={table.name}/{_PART}={number}"
-
-
-def _is_due(parts: list) -> bool:
-    return len(parts) >= MERGE_AT and len({generation for _, generation in parts[-MERGE_AT:]}) == 1
-
-
-def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    return rows.join(other_keys, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), how)
+            rows = table.partitioned(rows).hint("rebalance", table.partition_column)
+        return self._save(table, rows, _ADDED)
+
+    def replace(self, table: Table, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Make these rows the whole table, written from the tasks that they are in."""
+        return self._save(table, table.partitioned(rows), _WHOLE, maxRecordsPerFile=rows_per_file)
+
+    def _save(self, table: Table, rows: DataFrame, schema_file: str, **options: int) -> DataFrame:
+        folder = self._staged / f"stored_table={table.name}"
+        rows.write.options(**options).parquet(str(folder), partitionBy=table.partition_by and table.partition_column)
+        description = {"schema": rows.schema.jsonValue(), "partition_by": table.partition_by}
+        (folder / schema_file).write_text(json.dumps(description))
+        return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -1,4 +1,4 @@
-"""Stored counts that follow a stream. Each micro-batch writes only the counts that it changes."""
+"""Stored counts that follow a stream. Each micro-batch adds the counts that it changes, and the newest ones hold."""
 
 from __future__ import annotations
 
@@ -8,20 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vouchbook.functions.dates import day_of, days
 from vouchbook.operators.normalize import dated_rows, malformed_rows, normalize
-from vouchbook.operators.versions import newer_versions
+from vouchbook.operators.versions import latest_versions, newer_versions
 from vouchbook.plans.store.changes import CHANGE_COLUMNS, VERSION, as_first_states
 from vouchbook.schema import ACTIVE, COUNT, CREATED, REFERRAL_ID, REFERRER, STATUS
-from vouchbook.sources.batches import BUCKET, Batch, Table, id_ranges
+from vouchbook.sources.batches import BATCH, BUCKET, Batch, Table, id_ranges
+from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 from vouchbook.streaming.job import StreamingJob
 from vouchbook.workspace import materialize
 
 # A referral is late if it is entered more than this many days of 24 hours after its creation.
 LATE_AFTER_DAYS = 2
 
-_BY_REFERRER, _BY_DAY = Table("counts", [REFERRER]), Table("counts", ["created_day", STATUS])
+_COUNTS = Table("counts")
 # These two are also read by each micro-batch, which opens only the partitions that it touches.
-_RECORDS = Table("records", [REFERRAL_ID], id_ranges(REFERRAL_ID))
-_LIVE_COUNTS = Table("counts", [REFERRER], f"pmod(xxhash64({REFERRER}), 16)")
+_RECORDS = Table("records", id_ranges(REFERRAL_ID))
+_LIVE_COUNTS = Table("counts", f"pmod(xxhash64({REFERRER}), 16)")
+_DAY_AND_STATUS = ["created_day", STATUS]
 
 
 class ReferrerCounts(StreamingJob):
@@ -29,7 +31,10 @@ class ReferrerCounts(StreamingJob):
 
     def counts(self) -> DataFrame:
         """The counts as of the last micro-batch."""
-        return self._tables.read(_BY_REFERRER)
+        return _newest(self._tables.read(_COUNTS, with_batch=True), REFERRER)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        compact(self._tables, current={_COUNTS: self.counts}, rows_per_file=rows_per_file)
 
     def quarantine(self) -> DataFrame:
         """The rows that were not counted because of a malformed date, with the reason."""
@@ -42,7 +47,7 @@ class ReferrerCounts(StreamingJob):
             .groupBy(REFERRER)
             .agg(F.count("*").alias(COUNT), F.max(CREATED).alias("last_created"))
         )
-        updates = self._to_tables(counts, lambda changed, batch: batch.write(_BY_REFERRER, changed))
+        updates = self._to_tables(counts, lambda changed, batch: batch.write(_COUNTS, changed))
         return {
             "counts": updates.outputMode("update"),
             "quarantine": self._to_files(malformed_rows(sheet), "quarantine"),
@@ -54,17 +59,20 @@ class DailyStatusCounts(StreamingJob):
 
     def counts(self) -> DataFrame:
         """The counts as of the last micro-batch."""
-        return self._tables.read(_BY_DAY)
+        return _newest(self._tables.read(_COUNTS, with_batch=True), _DAY_AND_STATUS)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        compact(self._tables, current={_COUNTS: self.counts}, rows_per_file=rows_per_file)
 
     def _writers(self, sheet: DataFrame) -> dict[str, DataStreamWriter]:
         is_late = F.col("entered_at") > F.col(CREATED) + days(LATE_AFTER_DAYS)
         counts = (
             dated_rows(sheet)
             .withColumn("created_day", day_of(CREATED))
-            .groupBy(*_BY_DAY.keys)
+            .groupBy(*_DAY_AND_STATUS)
             .agg(F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
         )
-        updates = self._to_tables(counts, lambda changed, batch: batch.write(_BY_DAY, changed))
+        updates = self._to_tables(counts, lambda changed, batch: batch.write(_COUNTS, changed))
         return {"counts": updates.outputMode("update")}
 
 
@@ -84,19 +92,33 @@ class LiveRecordCounts(StreamingJob):
 
     def counts(self) -> DataFrame:
         """The referrers who have live records as of the last micro-batch."""
-        return self._tables.read(_LIVE_COUNTS).where(F.col(COUNT) > 0).drop(BUCKET)
+        return _newest(self._tables.read(_LIVE_COUNTS, with_batch=True), REFERRER).where(F.col(COUNT) > 0)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        def records() -> DataFrame:
+            return latest_versions(self._tables.read(_RECORDS), REFERRAL_ID, VERSION)
+
+        compact(self._tables, current={_RECORDS: records, _LIVE_COUNTS: self.counts}, rows_per_file=rows_per_file)
 
     def _writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": self._to_tables(_as_records(changes), self._apply)}
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
-        touched = materialize(self._tables.read_keys(_RECORDS, changes))
+        touched = materialize(self._stored_for(_RECORDS, changes, REFERRAL_ID))
         winners = batch.write(_RECORDS, newer_versions(changes, touched, REFERRAL_ID, VERSION))
         replaced = touched.join(winners, REFERRAL_ID, "left_semi")
         differences = _contributions(winners, +1).union(_contributions(replaced, -1))
-        before = self._tables.read_keys(_LIVE_COUNTS, differences).drop(BUCKET)
+        before = self._stored_for(_LIVE_COUNTS, differences, REFERRER)
         batch.write(_LIVE_COUNTS, _total(before.unionByName(differences)))
 
+    def _stored_for(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        near = self._tables.read(table, with_batch=True).where(table.is_near(rows))
+        return _newest(near.join(rows.select(key).distinct(), key, "left_semi"), key)
+
+
+def _newest(stored: DataFrame, key: str | list[str]) -> DataFrame:
+    return latest_versions(stored, key, [BATCH]).drop(BATCH, BUCKET)
+
 
 def _as_records(states: DataFrame) -> DataFrame:
     return states.select(*CHANGE_COLUMNS, REFERRER, F.col(STATUS).eqNullSafe(ACTIVE).alias("is_active"))

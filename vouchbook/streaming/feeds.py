@@ -14,6 +14,7 @@ from vouchbook.operators.versions import drop_copies
 from vouchbook.plans.uploads.stores import WorkbookStore
 from vouchbook.schema import CODE, CREATED, INSTALL_VALID, REFERRAL_ID, SHEET_COLUMNS, SUBSCRIPTION_ID, VALID
 from vouchbook.sources.batches import BUCKET, Batch, Table, id_ranges
+from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 from vouchbook.streaming.job import StreamingJob
 from vouchbook.workspace import materialize
 
@@ -43,6 +44,9 @@ class WorkbookFeed(StreamingJob):
         writer = ticks.writeStream.foreachBatch(lambda *_: self.store.ingest_folder(folder))
         return writer.trigger(processingTime=interval).start(checkpointLocation=f"{self._path}/checkpoints/clock")
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        self.store.compact(rows_per_file)
+
     def _writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         return {"uploads": uploads.writeStream.foreachBatch(lambda arrived, _: self.store.ingest(spread(arrived)))}
 
@@ -61,6 +65,9 @@ class ValidInstallFeed(StreamingJob):
         """The rows with a malformed date, with the reason."""
         return self._from_files("quarantine")
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        compact(self._tables, _INSTALLS, rows_per_file=rows_per_file)
+
     def _writers(self, sheet: DataFrame) -> dict[str, DataStreamWriter]:
         valid = normalize(sheet).where(F.col(CREATED).isNotNull() & (F.col(INSTALL_VALID) == VALID))
         return {
@@ -72,7 +79,7 @@ class ValidInstallFeed(StreamingJob):
         new = drop_copies(arrived, REFERRAL_ID)
         if self._tables.has_table(_INSTALLS):
             new = materialize(new)
-            new = new.join(self._tables.read(_INSTALLS, near=new), REFERRAL_ID, "left_anti")
+            new = new.join(self._tables.read(_INSTALLS).where(_INSTALLS.is_near(new)), REFERRAL_ID, "left_anti")
         batch.write(_INSTALLS, new)
 
 
@@ -87,6 +94,9 @@ class SignupFeed(StreamingJob):
         """All matches so far."""
         return self._tables.read(_SIGNUPS)
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        compact(self._tables, _EVENTS, _SIGNUPS, rows_per_file=rows_per_file)
+
     def _writers(self, sheet: DataFrame, subscriptions: DataFrame) -> dict[str, DataStreamWriter]:
         referred = referred_people(dated_rows(sheet)).select(F.lit(True), REFERRAL_ID, PERSON, CREATED, CODE)
         subscribed = subscribed_people(subscriptions.dropna(subset="started_at")).select(
@@ -104,7 +114,7 @@ class SignupFeed(StreamingJob):
         # Only the periods around this batch are read, and only the history of its people is shuffled.
         events = materialize(events.distinct())
         around = F.explode(F.array(*(F.col("at") + days(step * SIGNUP_DAYS) for step in (-1, 0, 1))))
-        history = self._tables.read(_EVENTS, near=events.select(around.alias("at")))
+        history = self._tables.read(_EVENTS).where(_EVENTS.is_near(events.select(around.alias("at"))))
         known = materialize(lookup(history, events.select(PERSON).distinct(), PERSON, "left_semi"))
         new = batch.write(_EVENTS, events.join(known, ["is_referral", "id"], "left_anti"))
         batch.write(_SIGNUPS, _signups(new, known.unionByName(new)).union(_signups(known, new)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vouchbook.sources.batches import Batch, BatchFolder
+from vouchbook.sources.compaction import ROWS_PER_FILE
 from vouchbook.workspace import is_local
 
 # State never expires here, so it is kept in RocksDB rather than on the heap, and a batch saves only its changes.
@@ -42,6 +43,10 @@ class StreamingJob(ABC):
             running.pop_all()
             return queries
 
+    @abstractmethod
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite what the micro-batches have stored in few files. Run it now and then, while the job is stopped."""
+
     @abstractmethod
     def _writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, each under the name of its checkpoint."""
@@ -67,7 +72,7 @@ class StreamingJob(ABC):
 
         def publish(rows: DataFrame, batch_id: int) -> None:
             name = f"stream-{batch_id}"
-            if self._tables.has_batch(name):
+            if name in self._tables.batch_names():
                 # A replayed batch must still run, because only then does Spark save its state.
                 rows.write.format("noop").mode("append").save()
                 return
