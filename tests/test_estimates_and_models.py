@@ -1,6 +1,6 @@
 """Sketches stay within their error bounds, and models beat simple baselines on referrals they have not seen."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +64,14 @@ def test_the_forecast_learns_from_history_of_any_age(spark):
     assert max(forecast.collect(), key=lambda row: row.n_forecast).forecast_day.weekday() == date(2019, 2, 9).weekday()
 
 
+def test_weeks_without_referrals_count_as_zero_however_long_ago(spark):
+    """A channel had one busy week, lay idle for months, and has now been as busy for eight weeks: it is growing."""
+    start = date(2023, 10, 1)
+    busy_days = [start - timedelta(days=back) for back in (*range(1, 57), *range(204, 211))]
+    rows = [(number, "Ana", str(day), *SHEET_ROWS[0][3:]) for number, day in enumerate(busy_days)]
+    assert sum(column(forecast_volume(small_sheet(spark, rows), start, 7), "n_forecast")) > 8
+
+
 @pytest.mark.parametrize(("cut_off", "probability", "days"), [(date(2020, 1, 1), 0.5, 0), (date(2023, 1, 2), 1, 9)])
 def test_models_answer_even_with_nothing_to_learn_from(spark, cut_off, probability, days):
     sites = frame(spark, [], "site_id bigint, city string, state_stepper string")

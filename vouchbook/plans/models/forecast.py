@@ -50,18 +50,18 @@ def forecast_volume(sheet: DataFrame, start: date, horizon_days: int) -> DataFra
 
 
 def _daily_counts(sheet: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Referrals per ``day`` from ``start`` for each channel known before then; gapless from the recent weeks on."""
+    """Referrals per ``day`` from ``start`` for each channel known before then; gapless from its first week on."""
     day = F.col("day")
     rows = dated_rows(sheet).withColumn("day", days_between(F.lit(start), CREATED))
-    gapless_from = F.greatest(F.min(day - F.pmod(day, 7)), F.lit(-7 * _RECENT_WEEKS)).alias("gapless_from")
-    every_day = F.array_union(F.map_keys("counts"), F.sequence("gapless_from", F.lit(horizon_days - 1)))
+    counted = F.collect_list(F.struct(day, F.col("count").alias("n_actual"))).alias("counted")
+    empty_days = F.array_except(F.sequence("first_day", F.lit(horizon_days - 1)), "counted.day")
+    zeros = F.transform(empty_days, lambda empty: F.struct(empty.alias("day"), F.lit(0).alias("n_actual")))
     return (
         each_referral_once(rows.where(F.col(CHANNEL).isNotNull() & (day < horizon_days)), CHANNEL, day)
         .groupBy(CHANNEL, day)
         .count()
         .groupBy(CHANNEL)
-        .agg(gapless_from, F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("counts"))
-        .where(F.col("gapless_from") < 0)
-        .withColumn("day", F.explode(every_day))
-        .select(CHANNEL, day, F.zeroifnull(F.col("counts")[day]).alias("n_actual"))
+        .agg(F.min(day - F.pmod(day, 7)).alias("first_day"), counted)
+        .where(F.col("first_day") < 0)
+        .select(CHANNEL, F.inline(F.concat("counted", zeros)))
     )
