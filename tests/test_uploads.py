@@ -106,6 +106,25 @@ def test_a_touched_file_is_not_loaded_again_and_the_store_is_read_by_month(spark
     assert top_referrers(store.referrals(), january).collect() == [("Ana", 3, 1), ("Beto", 1, 2)]
 
 
+def test_a_file_that_returns_to_an_earlier_content_is_loaded_again_but_never_twice(spark, tmp_path, monkeypatch):
+    def deliver(n_rows):
+        (inbox / "a.xlsx").write_bytes(books[n_rows])
+        os.utime(inbox / "a.xlsx", (n_rows, n_rows))
+        store.ingest_folder(str(inbox))
+
+    (inbox := tmp_path / "inbox").mkdir()
+    books = {n_rows: referral_book(SHEET_ROWS[:n_rows]) for n_rows in (1, 2)}
+    store, ingest = stores.WorkbookStore(spark, str(tmp_path / "store")), stores.WorkbookStore.ingest
+    deliver(1)
+    deliver(2)
+    store.compact()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(stores.WorkbookStore, "ingest", lambda *arguments: ingest(*arguments) or 1 / 0)
+        deliver(1)
+    deliver(1)
+    assert column(store.load_log(), "n_stored") == [1, 1, 2]
+
+
 def test_ingest_resumes_and_loads_no_file_twice(spark, tmp_path, monkeypatch):
     first = (1, "a.xlsx", 1, referral_book(SHEET_ROWS[:2] + MALFORMED_ROWS))
     later = [(2, "b.xlsx", 2, referral_book(SHEET_ROWS[2:3])), (3, "c.xlsx", 3, b"not a workbook")]

@@ -9,7 +9,7 @@ from vouchbook.operators.filters import MONTH_OF
 from vouchbook.operators.normalize import REASON, for_quarantine, malformed_rows, normalize, repair_dates
 from vouchbook.schema import CREATED, INSTALLED, REFERRAL_ID, as_sheet
 from vouchbook.sources.batches import BatchFolder, Table
-from vouchbook.sources.compaction import ROWS_PER_FILE, compact, file_layout
+from vouchbook.sources.compaction import ROWS_PER_FILE, Queries, compact, file_layout
 
 MONTH = "created_month"
 REFERRALS = Table("referrals", partition_by=f"trunc(date({CREATED}), 'month')", partition_column=MONTH)
@@ -21,10 +21,10 @@ def stored_referrals(folder: BatchFolder) -> DataFrame:
     return folder.read(REFERRALS).withMetadata(MONTH, {MONTH_OF: CREATED})
 
 
-def compact_referrals(folder: BatchFolder, rows_per_file: int, *further_tables: Table) -> DataFrame:
+def compact_referrals(folder: BatchFolder, rows_per_file: int, further_tables: Queries | None = None) -> DataFrame:
     """Compact a folder's referrals and quarantine, changing no row; return each month's sizes before and after."""
     before = file_layout(folder.read(REFERRALS), MONTH).toDF("_month", "n_rows_before", "n_files_before", "_largest")
-    compact(folder, REFERRALS, QUARANTINE, *further_tables, rows_per_file=rows_per_file)
+    compact(folder, REFERRALS, QUARANTINE, current=further_tables, rows_per_file=rows_per_file)
     after = file_layout(folder.read(REFERRALS), MONTH).toDF(MONTH, "n_rows_after", "n_files_after", "max_file_rows")
     sizes = ("n_rows_before", "n_rows_after", "n_files_before", "n_files_after", "max_file_rows")
     months = after.join(before, F.col(MONTH).eqNullSafe(F.col("_month")), "full")

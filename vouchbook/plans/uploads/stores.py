@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import all_of
 from vouchbook.operators.normalize import for_quarantine, normalize
 from vouchbook.operators.versions import latest_versions, newer_versions
 from vouchbook.plans.store.deliveries import QUARANTINE, REFERRALS, compact_referrals, stored_referrals
 from vouchbook.plans.uploads.intake import Intake
 from vouchbook.schema import CREATED
-from vouchbook.sources.batches import BatchFolder, Table
+from vouchbook.sources.batches import BATCH, BatchFolder, Table
 from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 from vouchbook.sources.xlsx.uploads import LISTING_COLUMNS, list_uploads, load_uploads
-from vouchbook.workspace import materialize, run_together
+from vouchbook.workspace import checkpoint, materialize, run_together
 
-_VERSION = ("uploaded_at", "workbook_id")
+_VERSION, _IDS = ("uploaded_at", "workbook_id"), ("content_id", "workbook_id")
 _LOAD_LOG, _SEEN_FILES, _UNUSABLE_FILES = Table("load_log"), Table("seen_files"), Table("unusable_files")
 _SHEETS, _VERSIONS = Table("sheets"), Table("versions")
 
@@ -30,18 +31,26 @@ class WorkbookStore:
     def ingest_folder(self, folder: str) -> None:
         """Load what is new below a folder, however it is named or dated, and new versions of known files.
 
-        Only files whose name, time or size has not been seen are opened. If their content turns out to be known under
-        that name, they add nothing.
+        Only files whose name, time or size is not as it was last seen are opened. If the content turns out to be the
+        same as then, they add nothing. A file that returns to an earlier content is a re-upload like any other.
         """
-        listing, is_started = list_uploads(self._spark, folder), self._folder.has_table(_SEEN_FILES)
-        if is_started:
-            listing = listing.join(self._folder.read(_SEEN_FILES), list(LISTING_COLUMNS), "left_anti")
-        listing = materialize(listing)
+        listing = list_uploads(self._spark, folder)
+        if is_started := self._folder.has_table(_SEEN_FILES):
+            seen = self._last_seen().select("file_name", F.struct("*").alias("last"))
+            is_unchanged = all_of(F.col(name).eqNullSafe(F.col("last")[name]) for name in LISTING_COLUMNS)
+            listing = listing.join(seen, "file_name", "left").where(~is_unchanged)
+        last = {f"last_{name}": (F.col("last")[name] if is_started else F.lit(None)).cast("bigint") for name in _IDS}
+        listing = materialize(listing.withColumns(last).drop("last"))
         if is_started and listing.isEmpty():
             return
-        self.ingest(load_uploads(listing, folder))
+        # A version's id follows from its content and the version before it, so a resumed run arrives at the same one.
+        is_known = F.col("content_id") == F.col("last_content_id")
+        version_id = F.when(is_known, F.col("last_workbook_id")).otherwise(F.xxhash64("content_id", "last_workbook_id"))
+        uploads = load_uploads(listing, folder).withColumnRenamed("workbook_id", "content_id")
+        # Read once and for all, because a file may change while it is being loaded.
+        self.ingest(uploads := checkpoint(uploads.withColumn("workbook_id", version_id)))
         with self._folder.new_batch("listing") as batch:
-            batch.write(_SEEN_FILES, listing)
+            batch.write(_SEEN_FILES, uploads.select(*LISTING_COLUMNS, *_IDS))
 
     def ingest(self, uploads: DataFrame) -> None:
         """Load the uploads that are not in the log yet. Rows, quarantine and log change together or not at all."""
@@ -61,7 +70,7 @@ class WorkbookStore:
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Rewrite rows, quarantine and logs in few files; see ``compact_referrals``."""
-        return compact_referrals(self._folder, rows_per_file, _LOAD_LOG, _SEEN_FILES)
+        return compact_referrals(self._folder, rows_per_file, {_LOAD_LOG: self.load_log, _SEEN_FILES: self._last_seen})
 
     def referrals(self) -> DataFrame:
         """The normalized rows, each with its workbook, sheet row, cells under further headers and ``created_month``."""
@@ -75,6 +84,9 @@ class WorkbookStore:
         """One row per upload: its ``outcome``, why it was not usable, or how many of its rows went where."""
         return self._folder.read(_LOAD_LOG)
 
+    def _last_seen(self) -> DataFrame:
+        return latest_versions(self._folder.read(_SEEN_FILES, with_batch=True), "file_name", [BATCH]).drop(BATCH)
+
 
 class LatestWorkbookStore:
     """The rows of each file name's newest usable upload, whatever order the uploads arrive in.

@@ -14,12 +14,11 @@ from vouchbook.sources.batches import BatchFolder, Table
 
 ROWS_PER_FILE = 1_000_000
 
+Queries = Mapping[Table, Callable[[], DataFrame]]
+
 
 def compact(
-    folder: BatchFolder,
-    *tables: Table,
-    current: Mapping[Table, Callable[[], DataFrame]] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    folder: BatchFolder, *tables: Table, current: Queries | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Rewrite those of the tables that exist. Each keeps all rows, or those that its query in ``current`` gives.
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from vouchbook.sources.files import STAGING, Location
 from vouchbook.sources.publishing import REPLACED
@@ -24,6 +25,7 @@ from vouchbook.workspace import materialize
 
 LISTING_COLUMNS = ("file_name", "uploaded_at", "length")
 
+_UPLOAD_COLUMNS = ("workbook_id", "file_name", "uploaded_at", "file_bytes")
 _ENTRIES = "file_name string, uploaded_at timestamp_ntz, length bigint"
 _ARROW_ENTRY = pa.struct(zip(LISTING_COLUMNS, [pa.string(), pa.timestamp("us"), pa.int64()], strict=True))
 _ENTRIES_PER_BATCH = 10_000
@@ -37,7 +39,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
     A workbook's id follows from its name and content, so copying or touching a file does not make it a new upload.
     """
-    return load_uploads(materialize(list_uploads(spark, folder)), folder)
+    return load_uploads(materialize(list_uploads(spark, folder)), folder).select(*_UPLOAD_COLUMNS)
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +71,7 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_uploads(listing: DataFrame, folder: str) -> DataFrame:
-    """The uploads for stored rows of ``list_uploads``. A file that has gone since is no upload."""
+    """The uploads for stored rows of ``list_uploads``, with all their columns. A file that has gone is no upload."""
     spark = listing.sparkSession
     uri = str(Location(spark, folder))
 
@@ -82,8 +84,8 @@ def load_uploads(listing: DataFrame, folder: str) -> DataFrame:
 
     total_bytes = listing.agg(F.sum("length")).first()[0] or 0
     tasks = max(total_bytes // _BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-    files = listing.select(*LISTING_COLUMNS).repartition(tasks)
-    return _with_ids(files.mapInArrow(load, f"{_ENTRIES}, file_bytes binary"))
+    schema = StructType([*listing.schema]).add("file_bytes", BinaryType())
+    return _with_ids(listing.repartition(tasks).mapInArrow(load, schema))
 
 
 def read_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def read_written(spark: SparkSession, folder: str) -> DataFrame:
         "uploaded_at": F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch,
         "file_bytes": F.col("content"),
     }
-    return _with_ids(_evened_out(files).withColumns(columns))
+    return _with_ids(_evened_out(files).withColumns(columns)).select(*_UPLOAD_COLUMNS)
 
 
 def _evened_out(files: DataFrame) -> DataFrame:
@@ -106,5 +108,4 @@ def _evened_out(files: DataFrame) -> DataFrame:
 
 
 def _with_ids(files: DataFrame) -> DataFrame:
-    workbook_id = F.xxhash64("file_name", "file_bytes").alias("workbook_id")
-    return files.select(workbook_id, "file_name", "uploaded_at", "file_bytes")
+    return files.withColumn("workbook_id", F.xxhash64("file_name", "file_bytes"))
