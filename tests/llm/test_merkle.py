@@ -12,8 +12,10 @@ from tests.support.sheets import frame
 from vouchbook.llm import queries
 from vouchbook.llm.merkle_proofs import proof_digest, verify_rows
 from vouchbook.llm.merkle_tree import LEAF_COLUMNS, Manifest, build_manifest
+from vouchbook.llm.selection import BROADCAST_IDS_SETTING
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
+NO_BROADCASTS = {BROADCAST_IDS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 SHORT = {"columns": ("doc_id", "text"), "group_by": "source"}
 
 
@@ -52,12 +54,13 @@ def expected_proofs(rows, changed=lambda row: row):
 
 
 def digested(proven):
-    return proven.withColumn("proof", proof_digest("proof"))
+    return proven.withColumn("proof", proof_digest("proof")).drop("sides")
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("levels_per_link", [1, 2, 6])
-def test_proofs_match_plain_trees_and_expose_changed_rows(spark, levels_per_link):
+@pytest.mark.parametrize(("levels_per_link", "may_broadcast"), [(1, True), (2, False), (6, True)])
+def test_proofs_match_plain_trees_and_expose_changed_rows(spark, configure, levels_per_link, may_broadcast):
+    configure({} if may_broadcast else NO_BROADCASTS)
     sizes = {None: 3, "": 1, "en": 17, "Z": 2, "\N{FULLWIDTH TILDE}": 8, "\N{GLOWING STAR}": 5}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     rows = [((7 * n) % 41 - 9, [None, "", "é"][n % 3], lang, n or None, f"tëxt {n}") for n, lang in enumerate(langs)]
@@ -71,11 +74,21 @@ def test_proofs_match_plain_trees_and_expose_changed_rows(spark, levels_per_link
     assert "UnionLoop" in proven._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_query_proves_a_whole_corpus(spark, test_data):
+def test_the_query_proves_a_whole_corpus_through_the_lanes_of_busy_nodes(spark, configure, test_data):
+    configure(NO_BROADCASTS)
     rows = spark.read.parquet(str(test_data / "sf0.1/documents.parquet")).select(*LEAF_COLUMNS).collect()
     assert_same_rows(queries.manifest_proofs(spark, str(test_data / "sf0.1")), expected_proofs(rows))
 
 
+def test_a_proof_can_be_checked_without_the_manifest(spark):
+    docs = documents(spark, "abcdefg", sites=3)
+    for row in verify_rows(docs, build_manifest(docs, **SHORT)).collect():
+        folded, siblings = row.leaf, iter(row.proof)
+        for side in row.sides:
+            folded = hashed(next(siblings) if side == "L" else "", folded, next(siblings) if side == "R" else "")
+        assert folded == row.root
+
+
 def test_a_lone_row_is_its_own_root(spark):
     rows = [(1, "a", "en", 0, "")]
     docs = frame(spark, rows, SCHEMA)
@@ -97,4 +110,4 @@ def test_odd_rows_verify_against_a_stored_manifest_and_strangers_do_not(spark, o
 def test_no_rows(spark, no_docs):
     manifest = build_manifest(no_docs, **SHORT)
     assert manifest.root is None and verify_rows(no_docs, manifest).collect() == []
-    assert_same_rows(verify_rows(documents(spark, ["x"]), manifest), [(0, None, None, None, None, None, False)])
+    assert_same_rows(verify_rows(documents(spark, ["x"]), manifest), [(0, *[None] * 6, False)])

@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.llm.merkle_tree import Manifest, as_hex, leaf_hash, node_id
+from vouchbook.llm.selection import broadcast_if_small
 from vouchbook.operators.skew import lookup
 
 _ROW_LIMIT_SETTING = "spark.sql.cteRecursionRowLimit"
+_NODE_BYTES, _LEVEL_BYTES = 256, 64
 
 # All leaves pass through the few nodes near the root. Each node is therefore repeated in lanes, one for every
 # thousand leaves below it, and a leaf keeps to the lane that its ticket names.
 _LANES = "least({} div 1024 + 1, 65536)"
-_FOLD = """aggregate({}, {}, (below, sibling) ->
+# Every step shuffles the proofs so far, so they travel as bare bytes.
+_SIBLINGS = "aggregate(path, X'', (packed, sibling) -> packed || coalesce(sibling.left, sibling.right, X''))"
+_SIDES = "array_join(transform(path, sibling -> nvl2(sibling.left, 'L', nvl2(sibling.right, 'R', '-'))), '')"
+_FOLD = """aggregate(path, {}, (below, sibling) ->
     unhex(sha2(lower(concat_ws('', hex(sibling.left), hex(below), hex(sibling.right))), 256)))"""
 _CLIMB = f"""
-WITH RECURSIVE climb (doc_id, ticket, leaf, subroot, proof, folded, next_node, next_leaves) AS (
-    SELECT doc_id, ticket, hash, if(is_subroot, hash, NULL), path, {_FOLD.format("path", "claimed")},
-        onward, parent_leaves
+WITH RECURSIVE climb (doc_id, ticket, leaf, subroot, proof, sides, folded, next_node, next_leaves) AS (
+    SELECT doc_id, ticket, hash, if(is_subroot, hash, NULL), {_SIBLINGS}, {_SIDES},
+        {_FOLD.format("claimed")}, onward, parent_leaves
     FROM {{starts}}
     UNION ALL
-    SELECT climb.doc_id, ticket, leaf, if(is_subroot, hash, subroot), concat(proof, path),
-        {_FOLD.format("path", "folded")}, onward, parent_leaves
+    SELECT doc_id, ticket, leaf, if(is_subroot, hash, subroot), proof || {_SIBLINGS}, sides || {_SIDES},
+        {_FOLD.format("folded")}, onward, parent_leaves
     FROM climb JOIN {{lanes}} ON node = next_node AND lane = pmod(ticket, {_LANES.format("next_leaves")})
     WHERE next_node IS NOT NULL
 )
@@ -33,8 +38,9 @@ SELECT * FROM climb WHERE next_node IS NULL
 def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """For each row: its ``doc_id``, the manifest's ``leaf``, ``subroot``, ``root`` and ``proof`` for it, and a verdict.
 
-    The proof has the siblings from the leaf up to the root, one entry per level. ``folded_root`` is what the row as it
-    is now gives with them, and ``verified`` says whether that is the root.
+    The proof lists the siblings from the leaf up to the root. ``sides`` has a letter for each level: ``L`` or ``R``
+    for where the sibling stands, or ``-`` if there is none. ``folded_root`` is what the row as it is now gives with
+    these siblings, and ``verified`` says whether that is the root.
 
     A row is held against the first leaf that equals it, or else the first with its id, so repeated rows and rows that
     share an id or have none all verify. A row with neither has no leaf, proof or folded root and is not verified, as
@@ -49,6 +55,7 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     nodes = manifest.nodes.withColumn("onward", F.when(F.col("parent") != root_node, F.col("parent")))
     is_leaf = F.col("node.level") == 0
     lanes = nodes.where(~is_leaf).withColumn("lane", F.explode(F.expr(f"sequence(0, {_LANES.format('n_leaves')} - 1)")))
+    lanes = broadcast_if_small(lanes.drop("doc_id"), _NODE_BYTES + _LEVEL_BYTES * F.size("path"))
     climbed = spark.sql(_CLIMB, starts=_starts(rows, nodes.where(is_leaf), manifest), lanes=lanes)
 
     root = F.lit(manifest.root).cast("string")
@@ -57,7 +64,8 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
         as_hex("leaf").alias("leaf"),
         as_hex("subroot").alias("subroot"),
         root.alias("root"),
-        "proof",
+        F.regexp_extract_all(as_hex("proof"), F.lit(".{64}"), 0).alias("proof"),
+        "sides",
         as_hex("folded").alias("folded_root"),
         F.coalesce(as_hex("folded") == root, F.lit(False)).alias("verified"),
     )
@@ -65,8 +73,7 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
 
 def proof_digest(proof: Column | str) -> Column:
     """The SHA-256 of a proof's siblings as hexadecimal text, from the leaf upwards."""
-    siblings = F.transform(proof, lambda level: F.hex(F.coalesce(level["left"], level["right"])))
-    return F.sha2(F.lower(F.array_join(siblings, "")), 256)
+    return F.sha2(F.array_join(proof, ""), 256)
 
 
 def _starts(rows: DataFrame, leaves: DataFrame, manifest: Manifest) -> DataFrame:

@@ -80,7 +80,7 @@ def build_manifest(
         staged = publication.stage(Location(spark, folder))
         parts = (str(staged / f"nodes-{number}") for number in count())
 
-        placed, widest = _numbered(leaves.toDF("group", "doc_id", "hash"), "doc_id", "hash")
+        placed, widest = _numbered(materialize(leaves.toDF("group", "doc_id", "hash")), "doc_id", "hash")
         as_leaf = {"node": node_id("tree", F.lit(0), "position"), "n_leaves": F.lit(1).cast("bigint")}
         subroots = _grow(placed.withColumns(as_leaf | {"is_subroot": F.lit(False)}), widest, levels_per_link, parts)
 
