@@ -27,7 +27,8 @@ _LEAKS = "array<struct<item_id bigint, overlap double, answer_found boolean, nea
 _LEAK_BYTES = 48
 _MAX_PART_WORDS = 64
 _SLICE_BYTES = 2**20
-_CANDIDATES_AT_ONCE = 256
+_SCREENED_AT_ONCE, _ALIGNED_AT_ONCE = 2048, 256
+_SLOTS_PER_PART = 1024
 
 _log = logging.getLogger(__name__)
 
@@ -135,6 +136,9 @@ class _ItemBlock:
         self._halves = 2 - words.are_unspaced()[places].astype(np.int16)
         part_halves = np.diff(offsets_of(self._halves)[offsets_of(self._sizes)])
         self._excerpt_halves = np.minimum(part_halves, 2 * rule.min_excerpt_words)
+        self._idf, self._part_weights = space.idf, np.bincount(owners(self._sizes), self._weights)
+        self._may_have = np.zeros((len(self._sizes), _SLOTS_PER_PART), bool)
+        self._may_have[owners(self._sizes), terms_of(self._words) % _SLOTS_PER_PART] = True
 
         # A part of an item with an answer is asked for twice: alone, and together with that answer.
         gists, answered = space.embed(self._words, self._sizes), np.flatnonzero(answers.counts[self._items])
@@ -154,20 +158,33 @@ class _ItemBlock:
         words = plain_words(texts)
         hashes = words.hashes()
         leaks: list[dict] = [{} for _ in range(len(texts))]
-        for text, place, part in self._search.candidates(terms_of(hashes), words.counts):
-            by_size = np.argsort(self._sizes[part])
-            for some in (by_size[k : k + _CANDIDATES_AT_ONCE] for k in range(0, len(part), _CANDIDATES_AT_ONCE)):
-                for row, item_id, merit in self._confirmed(words, hashes, text[some], place[some], part[some]):
+        for text, place, part in self._search.candidates(terms := terms_of(hashes), words.counts):
+            first, reach = words.offsets[text], self._sizes[part]
+            begin = np.maximum(first + place - reach, first)
+            end = np.minimum(first + place + 2 * CELL_WORDS + reach, words.offsets[text + 1])
+            lots = _in_lots(np.argsort(reach), _SCREENED_AT_ONCE)
+            hopeful = np.concatenate([some[self._may_leak(terms, begin[some], end[some], part[some])] for some in lots])
+            for some in filter(len, _in_lots(hopeful, _ALIGNED_AT_ONCE)):
+                for row, item_id, merit in self._confirmed(words, hashes, *(a[some] for a in (text, begin, end, part))):
                     leaks[row][item_id] = max(merit, leaks[row].get(item_id, merit))
         return [[[(item, *merit[:2], -merit[2]) for item, merit in known.items()] for known in leaks]]
 
+    def _may_leak(self, terms: np.ndarray, begin: np.ndarray, end: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Whether each span could have an excerpt or enough overlap in any order. This errs only towards yes."""
+        span, own = owners(end - begin), terms.take(ranges(begin, end - begin))
+        shared = np.flatnonzero(self._may_have.take(part.take(span) * _SLOTS_PER_PART + own % _SLOTS_PER_PART))
+        span = span.take(shared)
+        shares = np.bincount(span, self._idf.take(own.take(shared)), len(part)) / self._part_weights[part]
+        may_leak = shares.round(4) >= min(self._rule.min_overlap, self._rule.min_overlap_with_answer)
+        further = np.minimum(self._sizes[part], self._rule.min_excerpt_words).take(span) - 1
+        may_leak[span[shared.take(np.arange(len(shared)) + further, mode="clip") - shared == further]] = True
+        return may_leak
+
     def _confirmed(
-        self, words: Words, hashes: np.ndarray, text: np.ndarray, place: np.ndarray, part: np.ndarray
+        self, words: Words, hashes: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray, part: np.ndarray
     ) -> Iterator[tuple[int, int, tuple]]:
         """The text and item of each candidate that is a leak, and its overlap, answer and place in order of merit."""
         rule, first, last = self._rule, words.offsets[text], words.offsets[text + 1]
-        begin = np.maximum(first + place - self._sizes[part], first)
-        end = np.minimum(first + place + 2 * CELL_WORDS + self._sizes[part], last)
         overlaps, is_excerpt, run_ends = self._align(_columns(hashes, begin, end - begin), part)
         is_telling = overlaps * self._surprise[self._items[part]] >= rule.min_surprise
         is_leak = is_excerpt | is_telling & (overlaps >= rule.min_overlap)
@@ -180,24 +197,15 @@ class _ItemBlock:
                 yield text[k], self._ids[item], (float(overlaps[k]), answered, int(first[k] - begin[k] - run_ends[k]))
 
     def _align(self, spans: np.ndarray, part: np.ndarray) -> Columns:
-        """Each span's overlap with its part, whether it has an excerpt, and the last word of their longest common run.
-
-        Spans that lack too many of the words to leak are not aligned.
-        """
-        rule, starts, sizes = self._rule, self._starts[part], self._sizes[part]
+        """Each span's overlap with its part, whether it has an excerpt, and where their longest common run ends."""
+        starts, sizes = self._starts[part], self._sizes[part]
         words, weights, halves = (_columns(own, starts, sizes) for own in (self._words, self._weights, self._halves))
-        shares, present = weights / weights.sum(axis=0, dtype=np.float64), 0
+        overlaps = common_subsequence_weights(words, weights / weights.sum(axis=0, dtype=np.float64), spans)
         runs, longest = np.zeros((2, len(spans) + 1, len(part)), np.int16)
-        for word, share, length in zip(words, shares, halves, strict=True):
-            is_equal = spans == word
-            runs[1:] = (runs[:-1] + length) * is_equal
+        for word, length in zip(words, halves, strict=True):
+            runs[1:] = (runs[:-1] + length) * (spans == word)
             np.maximum(longest, runs, out=longest)
-            present += share * is_equal.any(axis=0)
-        overlaps, is_excerpt = np.zeros(len(part)), longest.max(axis=0) >= self._excerpt_halves[part]
-        possible = is_excerpt | (present >= min(rule.min_overlap, rule.min_overlap_with_answer))
-        if possible.any():
-            overlaps[possible] = common_subsequence_weights(words[:, possible], shares[:, possible], spans[:, possible])
-        return overlaps.round(4), is_excerpt, longest.argmax(axis=0) - 1
+        return overlaps.round(4), longest.max(axis=0) >= self._excerpt_halves[part], longest.argmax(axis=0) - 1
 
 
 def _parts(words: Words, wanted: np.ndarray, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,6 +221,10 @@ def _parts(words: Words, wanted: np.ndarray, shared: int) -> tuple[np.ndarray, n
     return item, ranges(begin, end - begin), end - begin
 
 
+def _in_lots(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(values, len(values) // size + 1)
+
+
 def _columns(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Stretches of an array as the columns of a matrix, filled up with zeros."""
     place = np.arange(sizes.max())[:, None]
