@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vouchbook.functions.columns import all_of
 from vouchbook.functions.dates import day_of, day_start
 from vouchbook.operators.normalize import Quarantine, admit
-from vouchbook.operators.ranking import with_place_within
+from vouchbook.operators.ranking import count_by, with_place_within
 from vouchbook.schema import (
     COUNT,
     CREATED,
@@ -29,7 +29,7 @@ from vouchbook.sources.files import Location
 from vouchbook.sources.publishing import publishing
 from vouchbook.sources.xlsx import read_export
 from vouchbook.sources.xlsx.writer import stage_subfolders
-from vouchbook.workspace import materialize
+from vouchbook.workspace import materialize, run_together
 
 REQUEST_ID = "request_id"
 
@@ -37,21 +37,12 @@ _LIST_OF_FACET = {STATUS: "statuses", INSTALL_VALID: "installs", SITE_STATE: "si
 
 
 def saved_rankings(sheet: DataFrame, requests: DataFrame, *, quarantine: Quarantine = True) -> DataFrame:
-    """The referrer ranking of every request. ``quarantine`` is that of ``admit``.
-
-    Rows are counted before they meet the requests, by all that a request can tell apart. Of the time, that is the day
-    and whether it is past midnight.
-    """
-    coarse_time = F.least(CREATED, day_start(CREATED) + F.expr("INTERVAL 1 MICROSECOND")).alias(CREATED)
-    tallies = materialize(admit(sheet, quarantine=quarantine).groupBy(REFERRER, *FACETS, coarse_time).count())
-    named = match_requests(tallies, requests).where(F.col(REFERRER).isNotNull())
-    counts = named.groupBy(REQUEST_ID, REFERRER).agg(F.sum("count").alias(COUNT))
-    chosen = (
-        counts.join(requests.select(REQUEST_ID, F.sort_array("cuentas").alias("cuentas")), REQUEST_ID)
-        .where(_is_chosen(F.col(COUNT), F.col("cuentas")))
-        .drop("cuentas")
+    """The referrer ranking of every request. ``quarantine`` is that of ``admit``."""
+    referrals = admit(sheet, quarantine=False).select(REFERRER, CREATED, *FACETS)
+    ranking, _ = run_together(
+        sheet.sparkSession, lambda: _rankings(referrals, requests), lambda: admit(sheet, quarantine=quarantine)
     )
-    return with_place_within(chosen, REQUEST_ID)
+    return ranking
 
 
 def saved_exports(sheet: DataFrame, requests: DataFrame, folder: str, *, quarantine: str | None = None) -> DataFrame:
@@ -109,6 +100,16 @@ def match_requests(referrals: DataFrame, requests: DataFrame) -> DataFrame:
     return referrals.join(by_month, selects).select(referrals["*"], by_month[REQUEST_ID])
 
 
+def _rankings(referrals: DataFrame, requests: DataFrame) -> DataFrame:
+    counts = count_by(match_requests(referrals, requests), within=[REQUEST_ID])
+    chosen = (
+        counts.join(requests.select(REQUEST_ID, F.sort_array("cuentas").alias("cuentas")), REQUEST_ID)
+        .where(_is_chosen(F.col(COUNT), F.col("cuentas")))
+        .drop("cuentas")
+    )
+    return with_place_within(chosen, REQUEST_ID)
+
+
 def _is_chosen(value: Column, sorted_choices: Column) -> Column:
     """Whether a value passes a saved list. Sorting put any null first, so there is no need to search for it."""
     is_open = sorted_choices.isNull() | (F.size(sorted_choices) == 0)

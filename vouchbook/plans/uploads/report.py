@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.operators.filters import Selection, select_referrals
+from vouchbook.operators.normalize import admit
 from vouchbook.operators.profiling import date_bounds, facet_values
 from vouchbook.operators.ranking import count_by, count_distribution, rank_referrers
 from vouchbook.plans.uploads.intake import Intake
@@ -79,7 +80,8 @@ def export_detail(uploads: DataFrame, selection: Selection, output: str, *, stri
     """
     with publishing() as publication:
         staged, intake = publication.stage(Location(uploads.sparkSession, output)), Intake.of(uploads)
-        _export(select_referrals(intake.admit(staged, strict), selection), intake, staged)
+        detail = select_referrals(admit(intake.rows, quarantine=False, strict=strict), selection)
+        run_together(uploads.sparkSession, lambda: _export(detail, intake, staged), lambda: intake.admit(staged))
 
 
 def _export(detail: DataFrame, intake: Intake, staged: Location) -> None:

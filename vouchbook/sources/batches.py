@@ -56,7 +56,10 @@ class BatchFolder:
 
     def batch_names(self) -> list[str]:
         """The names of the published batches, oldest first."""
-        return [folder.partition("-")[2] for folder in self._root.find(f"{BATCH}=*")]
+        names = [folder.partition("-")[2] for folder in self._root.find(f"{BATCH}=*")]
+        if not all(names):
+            raise ValueError(f"{self._root} has batches without a name, and so is a store of another layout.")
+        return names
 
     def has_table(self, table: Table) -> bool:
         return bool(self._schema_files(table))
