@@ -25,7 +25,7 @@ _STEPS, _TEXTS_PER_CLASS, _WINDOWS_PER_TEXT = 400, 24, 4
 _NETWORK_RATE, _EMBEDDING_RATE, _SPARSITY, _INERTIA = 0.01, 0.5, 3.0, 1e-3
 # So many words are shown by their spelling alone in training, as words are that the model has never met.
 _WORD_DROPOUT = 0.3
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 2**13
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,9 @@ class _Reading:
         text = owners(counts)
         places = (split.offsets[text] + WINDOW_STRIDE * positions_within(counts))[:, None] + np.arange(WINDOW_WORDS)
         windows = np.where(places < split.offsets[text + 1, None], numbers.take(places, mode="clip"), -1)
-        return cls(windows.astype(np.int32), counts, _buckets(hashes), *_grams(split, example))
+        grams = [_grams(split, some) for some in np.array_split(example, len(example) // _WORDS_AT_ONCE + 1)]
+        grams, gram_counts = map(np.concatenate, zip(*grams, strict=True))
+        return cls(windows.astype(np.int32), counts, _buckets(hashes), grams, offsets_of(gram_counts))
 
     def features(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The embedding rows of some words, those of all their n-grams, and how many n-grams each word has."""
@@ -149,13 +151,13 @@ class _Trainer:
 
 
 def _grams(split: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of some words, and the offsets of each word's."""
+    """The hashed n-grams of some words, and how many each has."""
     counts = split.lengths[words] + len(_STEM_BYTES)
     word, place = np.repeat(words, counts), positions_within(counts)
     skipped = np.maximum(place - len(_STEM_BYTES), 0)
     starts, widths = split.starts[word] + skipped, np.take([*_STEM_BYTES, _GRAM_BYTES], place, mode="clip")
     hashes = mix(2 * split.read(starts, np.minimum(split.ends[word] - starts, widths)) + (skipped == 0))
-    return _buckets(hashes), offsets_of(counts)
+    return _buckets(hashes), counts
 
 
 def _cropped(windows: np.ndarray, kept: np.ndarray, random: Generator) -> np.ndarray:
