@@ -118,13 +118,15 @@ def test_a_corrected_export_replaces_only_its_own_quarantine(spark, tmp_path):
 
 def test_the_ledger_shows_damaged_and_half_published_exports(spark, tmp_path):
     exports = ExportFolder(spark, str(tmp_path / "out"), str(tmp_path / "held"))
-    names = ["damaged", "killed", "stripped", "whole"]
+    names = ["damaged", "edited", "killed", "stripped", "whole"]
     for name in names:
         exports.write(delivery(spark, SHEET_ROWS, [20]), VALID, export_id=name)
     next(tmp_path.glob("out/damaged/*.xlsx")).write_text("corrupted on purpose")
+    edited = workbook([["referral_id", *REQUIRED], *SHEET_ROWS[:4]])
+    next(tmp_path.glob("out/edited/*.xlsx")).write_bytes(edited)
     (tmp_path / "out/killed").rename(tmp_path / "never published")
     next(tmp_path.glob("held/export_id=stripped/*.parquet")).unlink()
-    expected = zip(names, [0, 0, 4, 4], [1, 1, 0, 1], [False, False, False, True])
+    expected = zip(names, [0, 4, 0, 4, 4], [1, 1, 1, 0, 1], [False] * 4 + [True])
     assert_same_rows(exports.ledger().select("export_id", "n_exported", "n_quarantined", "is_intact"), expected)
 
 

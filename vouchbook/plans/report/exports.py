@@ -10,7 +10,7 @@ import json
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from vouchbook.workspace import materialize_measured, run_together
 EXPORT_ID = "export_id"
 
 _RECEIPT = "receipt.json"
-_COUNTS = ("n_files", "n_exported", "n_quarantined")
+_TOTALS = ("n_files", "n_exported", "n_quarantined", "checksum")
 
 _log = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ class ExportFolder:
                 lambda: _set_aside(sheet, held.staged if held else export.staged / "quarantine"),
             )
             name = export_id or default_export_id(written.digest + rejected_digest)
-            counts = dict(zip(_COUNTS, (written.n_files, written.n_rows, n_rejected), strict=True))
-            receipt = {EXPORT_ID: name, **counts, "selection": asdict(selection)}
+            totals = dict(zip(_TOTALS, (written.n_files, written.n_rows, n_rejected, written.checksum), strict=True))
+            receipt = {EXPORT_ID: name, **totals, "selection": asdict(selection)}
             (export.staged / _RECEIPT).write_text(json.dumps(receipt, default=str))
             export.name(name)
             if held:
@@ -93,30 +93,32 @@ class ExportFolder:
     def ledger(self) -> DataFrame:
         """For each export, what its files and its quarantine hold now, and whether that is what was written.
 
-        ``is_intact`` is false if a workbook or the quarantine has since been lost, damaged or added to. It is false as
-        well for a run that was killed just after publishing its quarantine, until that run is repeated.
+        ``is_intact`` is false if a workbook has since been lost, added or changed in any cell, or the quarantine has
+        lost or gained rows. It is false as well for a run that was killed just after publishing its quarantine, until
+        that run is repeated.
         """
-        header = HEADERS[CREATED]
-        sheet_rows = Workbooks.of(read_written(self._spark, str(self._folder)), [header]).sheet_rows
-        is_header = F.col("sheet_row") == 1
-        in_files = sheet_rows.where(F.col("error").isNull()).select(
-            F.substring_index("file_name", "/", 1).alias(EXPORT_ID),
-            F.when(is_header, "n_files").otherwise("n_exported").alias("counts_for"),
-            F.col("cells")[header]["value"].try_cast("timestamp_ntz").alias(CREATED),
-        )
-        in_quarantine = self.quarantine().select(EXPORT_ID, F.lit("n_quarantined").alias("counts_for"))
+        header, files = HEADERS[CREATED], read_written(self._spark, str(self._folder))
+        export_id, one = F.substring_index("file_name", "/", 1).alias(EXPORT_ID), F.lit(1)
+        created = F.col("cells")[header]["value"].try_cast("timestamp_ntz").alias(CREATED)
+        data_rows = Workbooks.of(files, [header]).sheet_rows.where(F.col("sheet_row") > 1)
         found = (
-            in_files.unionByName(in_quarantine, allowMissingColumns=True)
+            files.select(export_id, one.alias("n_files"), F.crc32("file_bytes").alias("checksum"))
+            .unionByName(data_rows.select(export_id, one.alias("n_exported"), created), allowMissingColumns=True)
+            .unionByName(self.quarantine().select(EXPORT_ID, one.alias("n_quarantined")), allowMissingColumns=True)
             .groupBy(EXPORT_ID)
-            .agg(*map(_number_of, _COUNTS), F.min(CREATED).alias("first_created"), F.max(CREATED).alias("last_created"))
+            .agg(
+                *(F.sum(name).alias(name) for name in _TOTALS),
+                F.min(CREATED).alias("first_created"),
+                F.max(CREATED).alias("last_created"),
+            )
         )
-        fields = ", ".join([f"{EXPORT_ID} string", *(f"{name} bigint" for name in _COUNTS)])
+        fields = ", ".join([f"{EXPORT_ID} string", *(f"{name} bigint" for name in _TOTALS)])
         receipts = self._spark.read.json(f"{self._folder}/*/{_RECEIPT}", fields)
         return (
-            found.join(receipts.select(EXPORT_ID, F.struct(*_COUNTS).alias("written")), EXPORT_ID, "full")
-            .fillna(0, _COUNTS)
-            .withColumn("is_intact", F.struct(*_COUNTS).eqNullSafe(F.col("written")))
-            .drop("written")
+            found.join(receipts.select(EXPORT_ID, F.struct(*_TOTALS).alias("written")), EXPORT_ID, "full")
+            .fillna(0, _TOTALS)
+            .withColumn("is_intact", F.struct(*_TOTALS).eqNullSafe(F.col("written")))
+            .drop("written", "checksum")
         )
 
 
@@ -125,7 +127,3 @@ def _set_aside(sheet: DataFrame, staged: Location) -> tuple[int, int]:
     digest = sum_or_zero(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
     _, measured = materialize_measured(for_quarantine(sheet), str(staged), count=F.count("*"), digest=digest)
     return measured["count"], int(measured["digest"])
-
-
-def _number_of(name: str) -> Column:
-    return F.count_if(F.col("counts_for") == name).alias(name)

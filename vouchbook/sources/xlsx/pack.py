@@ -10,6 +10,7 @@ import itertools
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -88,7 +89,7 @@ class Packer:
     def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write rows of ``subfolder``, ``xml`` and ``hash`` as workbooks, never mixing subfolders.
 
-        A null in place of XML only opens a file. Each file is reported with the number and the sum of its hashes.
+        A null in place of XML only opens a file. Each is reported with its rows' number and summed hashes, and its CRC.
         """
 
         def taken(rows: Iterable[tuple], hashes: list[int]) -> Iterator[str]:
@@ -101,12 +102,12 @@ class Packer:
         for subfolder, group in itertools.groupby(rows, itemgetter(0)):
             for number, first in enumerate(group):
                 sheet = taken(itertools.chain([first], group), hashes := [])
-                name = self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)
-                content = {"size": len(hashes), "hash": sum(hashes) % HASH_MODULUS}
+                name, crc = self.pack(subfolder, sheet, TaskContext.get().partitionId(), number)
+                content = {"size": len(hashes), "hash": sum(hashes) % HASH_MODULUS, "crc": crc}
                 yield pa.RecordBatch.from_pylist([{"subfolder": subfolder, "file_name": name} | content])
 
-    def pack(self, subfolder: str, rows: Iterable[str] = (), partition: int = 0, number: int = 0) -> str:
-        """Write one workbook and return its path from the folder."""
+    def pack(self, subfolder: str, rows: Iterable[str] = (), partition: int = 0, number: int = 0) -> tuple[str, int]:
+        """Write one workbook; return its path from the folder and the CRC-32 of its bytes."""
         if not re.fullmatch(r"([^\W_][\w .-]*)?", subfolder):
             raise ValueError(f"{subfolder!r} cannot be the name of a subfolder.")
         part = posixpath.join(subfolder, f"part-{partition:05d}-{number:04d}-{uuid.uuid4().hex}.xlsx")
@@ -117,7 +118,7 @@ class Packer:
         system.create_dir(posixpath.join(folder, subfolder), recursive=False)
         with system.open_output_stream(f"{folder}/{part}") as file:
             file.write(content)
-        return part
+        return part, zlib.crc32(content)
 
 
 def column_letters(position: int) -> str:

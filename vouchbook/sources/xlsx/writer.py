@@ -25,13 +25,16 @@ MAX_DATA_ROWS = 1_048_575
 # Files of this size open quickly, and a workbook can only be read in one piece.
 DEFAULT_DATA_ROWS = 100_000
 
+_FILE_REPORT = "subfolder string, file_name string, size bigint, hash bigint, crc bigint"
+
 
 class Written(NamedTuple):
-    """What went into some workbooks. The digest of the rows ignores their order."""
+    """What went into some workbooks. The digest of the rows ignores their order; the checksum adds the files' CRCs."""
 
     n_files: int
     n_rows: int
     digest: int
+    checksum: int
 
 
 def write_workbooks(
@@ -74,9 +77,7 @@ def stage_workbooks(
     headers, xml = sheet_layout(rows.schema, extra_headers)
     packer = pack.Packer(str(staged), headers, max_rows)
     written = _pack(rows.select(F.lit(""), xml), packer)
-    if not written.n_files:
-        packer.pack("")
-    return written._replace(n_files=max(written.n_files, 1))
+    return written if written.n_files else written._replace(n_files=1, checksum=packer.pack("")[1])
 
 
 def stage_subfolders(rows: DataFrame, staged: Location, subfolders: DataFrame) -> None:
@@ -101,8 +102,8 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
 
     def write(rows: DataFrame) -> tuple[DataFrame, dict]:
         hashed = rows.toDF("subfolder", "xml").withColumn("hash", F.xxhash64(F.lit(str(packer.headers)), "xml"))
-        reports = hashed.mapInArrow(packer.pack_partition, "subfolder string, file_name string, size long, hash long")
-        sums = {name: sum_or_zero(F.col(name).cast("decimal(38)")) for name in ("size", "hash")}
+        reports = hashed.mapInArrow(packer.pack_partition, _FILE_REPORT)
+        sums = {name: sum_or_zero(F.col(name).cast("decimal(38)")) for name in ("size", "hash", "crc")}
         return materialize_measured(reports, files=F.count("*"), **sums)
 
     staged = Location(spark, packer.folder).make_folder()
@@ -114,4 +115,4 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
     if staged.count_files("*.xlsx") != totals["files"]:
         for stray in list_uploads(spark, str(staged)).join(written, "file_name", "left_anti").toLocalIterator():
             (staged / stray.file_name).discard()
-    return Written(totals["files"], int(totals["size"]), int(totals["hash"]))
+    return Written(totals["files"], int(totals["size"]), int(totals["hash"]), int(totals["crc"]))
