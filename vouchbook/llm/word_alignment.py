@@ -14,8 +14,8 @@ from vouchbook.llm.tasks import Columns
 from vouchbook.llm.token_spans import Spans, SpanTokenizer
 
 _SPACE = 0x20
-_REMEMBERED_BYTES = 6 * 2**20
-_NEW_BYTES_AT_ONCE = 2**18
+_REMEMBERED_BYTES = 48 * 2**20
+_NEW_BYTES_AT_ONCE = 2**16
 _BYTES_PER_CALL = 512
 
 
@@ -54,9 +54,7 @@ class Aligner:
 
     def __init__(self, pair: TokenizerPair, columns: Sequence[str]):
         self._pair, self._columns = pair, columns
-        self._row_of: dict[bytes, int] = {}
-        self._known: list[pa.RecordBatch] = []
-        self._known_bytes = 0
+        self._known: pa.RecordBatch | None = None
 
     def __call__(self, texts: pa.Array) -> Columns:
         """The numbers of A tokens, B tokens and groups of each text, followed by the chosen columns."""
@@ -65,7 +63,7 @@ class Aligner:
         data, bounds = np.insert(raw, bounds[:-1][is_filled], _SPACE), bounds + offsets_of(is_filled)
         cuts = _word_cuts(data, bounds)
         rows, text = self._rows(binaries(data, cuts)), owners(np.diff(np.searchsorted(cuts, bounds)))
-        (known,) = self._known
+        known = self._known
 
         spoilt = text[~known["is_exact"].to_numpy(zero_copy_only=False)[rows]]
         usable = ~np.isin(text, spoilt, kind="table")
@@ -87,18 +85,20 @@ class Aligner:
 
     def _rows(self, words: pa.Array) -> np.ndarray:
         """The row of each word among the known ones, after the new ones have been aligned."""
-        if not self._known or self._known_bytes > _REMEMBERED_BYTES:
+        if self._known is None or self._known.nbytes > _REMEMBERED_BYTES:
             # Any word will do to give the table its columns.
-            self._row_of, self._known_bytes = {b" a": 0}, 0
-            self._known = [self._aligned(pa.array(list(self._row_of)))]
-        coded, n_known, row_of = words.dictionary_encode(), len(self._row_of), self._row_of
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        rows = np.array([row_of.setdefault(word, len(row_of)) for word in distinct], np.int32)
-        if len(new := coded.dictionary.filter(rows >= n_known)):
-            sizes = pc.binary_length(new).to_numpy()
-            parts = (self._aligned(new[some]) for some in slices_by_size(sizes, _NEW_BYTES_AT_ONCE))
-            self._known = [pa.concat_batches([*self._known, *parts])]
-            self._known_bytes += sizes.sum()
+            self._known = self._aligned(pa.array([b" a"], words.type))
+        coded = words.dictionary_encode()
+        # The known words are looked up among the present ones, which are fewer and so make the smaller hash table.
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        if len(new := coded.dictionary.filter(rows < 0)):
+            rows[rows < 0] = len(self._known) + np.arange(len(new))
+            parts = slices_by_size(pc.binary_length(new).to_numpy(), _NEW_BYTES_AT_ONCE)
+            self._known = pa.concat_batches([self._known, *(self._aligned(new[some]) for some in parts)])
+        # Arrow would hold on to every outgrown table.
+        pa.default_memory_pool().release_unused()
         return rows[coded.indices.to_numpy()]
 
     def _aligned(self, words: pa.Array) -> pa.RecordBatch:
@@ -111,6 +111,7 @@ class Aligner:
         first_groups = np.searchsorted(shared_ends, bounds, "right")
 
         columns = {
+            "word": words,
             "is_exact": _covers(a, bounds) & _covers(b, bounds),
             "n_groups": np.diff(first_groups).astype(np.int32),
             "links": lists(self._pair.numbers(a.ids[last_a], b.ids[last_b]), first_groups),
@@ -124,7 +125,7 @@ class Aligner:
             columns[f"{side}_ends"] = lists((spans.ends - bounds[word]).astype(np.int32), first)
             halves.append(pc.binary_join(lists(pa.array(spans.ids).cast(pa.string()), np.append(0, last + 1)), ","))
         columns["groups"] = pc.binary_join(lists(pc.binary_join_element_wise(*halves, "|"), first_groups), ";")
-        return pa.record_batch(columns).select(["is_exact", "n_a", "n_b", "n_groups", *self._columns])
+        return pa.record_batch(columns).select(["word", "is_exact", "n_a", "n_b", "n_groups", *self._columns])
 
 
 def _covers(spans: Spans, bounds: np.ndarray) -> np.ndarray:
