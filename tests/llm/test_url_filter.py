@@ -21,7 +21,8 @@ PAGES = "page_id bigint, url string, html string"
 ODD_URLS = [
     None, "", "no mark", "://", "http://", "http://x.net", "http://NET/", "http://planet/", "HTTP://A.Example.NET/en/X",
     "http://example.net/EN/", "http://example.net:81/en/", "http://example.com?/de/", "http://example.com/de/#a?b",
-    "x?u=http://É.org/fr/://y", "http://a.org/fr", "http://.net/\nline", "http://" + "a." * 5_000 + "net/" + "b" * 9_000,
+    "x?u=http://É.org/fr/://y", "http://a.org/fr", "http://.net/\nline",
+    "http://" + "a." * 5_000 + "net/" + "b" * 9_000,
 ]
 
 
@@ -80,7 +81,7 @@ def test_the_longest_of_many_rules_wins(spark):
         return ".".join(random.choices("ab", k=random.randint(1, 4))), "/" + "".join(random.choices("x/", k=4))
 
     urls = {made_up() for _ in range(200)}
-    rules = [(host, path[: random.randint(2, 5)], random.choice(["allow", "block"])) for host, path in sorted(urls)[::3]]
+    rules = [(h, p[: random.randint(2, 5)], random.choice(["allow", "block"])) for h, p in sorted(urls)[::3]]
     expected = []
     for host, path in urls:
         fitting = [(-len(h + p), a, h + p) for h, p, a in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]

@@ -83,7 +83,8 @@ def learn_formats(
 
     Each format is fitted to whole distinct values of any length, taken in the order of their hashes until there are
     ``examples_per_kind`` of them or ``bytes_per_kind`` in all. A kind with no value that fits is named in a warning.
-    Nulls and empty values are ignored, and a repeated value counts once.
+    Nulls and empty values are ignored, and a repeated value counts once. Like any intermediate table, the distinct
+    values are written to the shared folder, which should therefore be as well guarded as the corpus.
     """
     examples = _examples(credentials, examples_per_kind, bytes_per_kind)
     shapes = {kind: TokenShape.of(values) for kind, values in examples.items()}

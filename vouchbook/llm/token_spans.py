@@ -17,7 +17,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from vouchbook.llm.ragged import flat_bytes, offsets_of, owners, ranges
+from vouchbook.llm.ragged import flat_bytes, owners, ranges
 
 # In a byte-level vocabulary these bytes stand for themselves, and the others, in order, for the characters from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
