@@ -17,9 +17,9 @@ from vouchbook.functions.dates import midnight
 from vouchbook.operators.normalize import ids_to_string, parse_dates
 from vouchbook.operators.ranking import count_by, leaders
 from vouchbook.operators.timelines import Timelines, following, previous, sum_before
-from vouchbook.operators.versions import drop_copies, latest_versions, newer_versions
+from vouchbook.operators.versions import latest_versions, newer_versions
 from vouchbook.schema import ACTIVE, REFERRAL_ID, REFERRER, SHEET_COLUMNS, STATUS, as_sheet
-from vouchbook.sources.batches import BatchFolder, Table, id_ranges
+from vouchbook.sources.batches import BUCKET, BatchFolder, Table, id_ranges
 from vouchbook.sources.compaction import ROWS_PER_FILE, compact
 
 VERSION = ("changed_at", "change_id")
@@ -53,8 +53,11 @@ class RecordStore:
     def initialize(self, sheet: DataFrame) -> None:
         """Store each referral of the sheet once, unless the store has been started already."""
         if not self._folder.has_table(self._records):
+            # One shuffle both brings the copies of a record together and gives each task few ranges to write.
+            key = [BUCKET, REFERRAL_ID]
+            states = self._records.partitioned(_stored_columns(as_first_states(sheet))).repartitionByRange(*key)
             with self._folder.new_batch("initial") as batch:
-                batch.write(self._records, drop_copies(_normalized(as_first_states(sheet)), REFERRAL_ID))
+                batch.replace(self._records, _normalized(latest_versions(states, key, key)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. Merging a change again therefore has no effect."""
@@ -62,7 +65,8 @@ class RecordStore:
             # Any change beats the sheet, so only earlier changes can stand in its way.
             is_rival = F.col("change_id").isNotNull() & self._records.is_near(changes)
             edited = self._folder.read(self._records).where(is_rival)
-            batch.write(self._records, newer_versions(_normalized(changes), edited, REFERRAL_ID, VERSION))
+            winners = newer_versions(_stored_columns(changes), edited, REFERRAL_ID, VERSION)
+            batch.write(self._records, _normalized(winners))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the store in few files, without the superseded versions."""
@@ -117,5 +121,9 @@ def _states(sheet: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
     return as_first_states(sheet).select(*CHANGE_COLUMNS, *columns).union(changes.select(*CHANGE_COLUMNS, *columns))
 
 
+def _stored_columns(states: DataFrame) -> DataFrame:
+    return as_sheet(states).select(*CHANGE_COLUMNS, *SHEET_COLUMNS)
+
+
 def _normalized(states: DataFrame) -> DataFrame:
-    return ids_to_string(parse_dates(as_sheet(states))).select(*CHANGE_COLUMNS, *SHEET_COLUMNS)
+    return ids_to_string(parse_dates(states)).select(states.columns)
