@@ -22,6 +22,8 @@ _BUCKETS = 2**18
 _GRAM_BYTES, _STEM_BYTES = 4, (6, 7)
 _EMBEDDING, _UNITS = 8, 12
 _STEPS, _TEXTS_PER_CLASS, _WINDOWS_PER_TEXT = 400, 24, 4
+# At these steps all windows are scored, and so large a share of the toxic labels is doubted until the next.
+_REVIEW_STEPS, _DOUBTED_SHARE = (140, 280), 0.1
 _NETWORK_RATE, _EMBEDDING_RATE, _SPARSITY, _INERTIA = 0.01, 0.5, 3.0, 1e-3
 # So many words are shown by their spelling alone in training, as words are that the model has never met.
 _WORD_DROPOUT = 0.3
@@ -74,12 +76,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """For each text, the probability of its worst window, the number of windows, and that window's first word."""
         reading = _Reading.of(texts)
-        inputs = self._inputs(*reading.features(np.arange(len(reading.words))))
-        logits = np.empty(len(reading.windows), np.float32)
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            windows = np.ascontiguousarray(reading.windows[some].T)
-            logits[some] = window_logits(self.network, inputs.take(windows, axis=0), windows >= 0)
+        logits = self._logits(reading)
         worst, has_words = reading.strongest(logits), reading.window_counts > 0
         scores, places = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[has_words] = sigmoid(logits[worst].astype(np.float64))
@@ -90,6 +87,15 @@ class ToxicityModel:
         """What the network sees of a word: its own embedding beside the mean of its n-grams'."""
         return self._inputs(*_Reading.of(pa.array([word])).features(np.arange(1)))[0]
 
+    def _logits(self, reading: _Reading) -> np.ndarray:
+        inputs = self._inputs(*reading.features(np.arange(len(reading.words))))
+        logits = np.empty(len(reading.windows), np.float32)
+        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
+            some = slice(start, start + _WINDOWS_AT_ONCE)
+            windows = np.ascontiguousarray(reading.windows[some].T)
+            logits[some] = window_logits(self.network, inputs.take(windows, axis=0), windows >= 0)
+        return logits
+
     def _inputs(self, words: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
         """A row for each word, and a last one of zeros for padding."""
         inputs = np.zeros((len(words) + 1, 2 * _EMBEDDING), np.float32)
@@ -113,9 +119,12 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel
         return model
 
     trainer, first_windows = _Trainer(model, reading, random), offsets_of(reading.window_counts)
-    worst = first_windows.copy()
+    worst, pools = first_windows[:-1].copy(), classes
     for step in range(_STEPS):
-        chosen = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
+        if step in _REVIEW_STEPS:
+            worst[reading.window_counts > 0] = reading.strongest(logits := model._logits(reading))
+            pools = _pools(*classes, sigmoid(logits.take(worst, mode="clip").astype(np.float64)), random)
+        chosen = np.concatenate([random.choice(pool, _TEXTS_PER_CLASS) for pool in pools])
         bags = random.integers(first_windows[chosen], first_windows[chosen + 1], (_WINDOWS_PER_TEXT, len(chosen)))
         bags[0] = worst[chosen]
         logits = trainer.learn(bags.ravel(), labels[chosen], pace=1 - step / _STEPS)
@@ -123,6 +132,16 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel
     return model
 
 
+def _pools(clean: np.ndarray, toxic: np.ndarray, scores: np.ndarray, random: Generator) -> list[np.ndarray]:
+    """The texts to draw from. False alarms are half of the clean ones, and the mildest toxic ones are left out.
+
+    Such a label is often wrong, and the network could satisfy it only by blaming some innocent word.
+    """
+    alarm = scores[clean] + 1e-3
+    false_alarms = random.choice(clean, len(clean), p=alarm / alarm.sum())
+    return [np.append(clean, false_alarms), toxic[scores[toxic] >= np.quantile(scores[toxic], _DOUBTED_SHARE)]]
+
+
 class _Trainer:
     def __init__(self, model: ToxicityModel, reading: _Reading, random: Generator):
         self._model, self._reading, self._random = model, reading, random
