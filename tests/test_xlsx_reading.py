@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_same_rows, column
@@ -12,7 +14,8 @@ from tests.support.sheets import frame
 from tests.support.upload_results import load_uploads, workbook_referral_report
 from tests.support.workbooks import UPLOAD_SCHEMA, Raw, workbook
 from vouchbook import Selection, export_referrals, referral_detail, top_referrers
-from vouchbook.sources.xlsx import Workbooks, read_uploads, read_workbooks
+from vouchbook.sources.xlsx import Workbooks, read_uploads, read_workbooks, unpack
+from vouchbook.sources.xlsx.reader import ORIGIN
 
 SHARED = ["<t>plain</t>", "<r><t>ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>guide</t></rPh>"]
 CELLS = {
@@ -55,9 +58,14 @@ BOOKS = {
 
 
 @pytest.fixture(scope="module")
-def sheets(spark):
+def books(spark):
     uploads = [(number, name, datetime(2024, 1, 1), content) for number, (name, content) in enumerate(BOOKS.items())]
-    rows = Workbooks.of(frame(spark, uploads, UPLOAD_SCHEMA).coalesce(2)).sheet_rows.collect()
+    return frame(spark, uploads, UPLOAD_SCHEMA).coalesce(2)
+
+
+@pytest.fixture(scope="module")
+def sheets(books):
+    rows = Workbooks.of(books).sheet_rows.collect()
     return {name: {row.sheet_row: row for row in rows if row.file_name == name} for name in BOOKS}
 
 
@@ -93,6 +101,24 @@ def test_a_broken_file_gives_an_error_and_no_rows(sheets, name):
     assert list(sheets[name]) == [1] and sheets[name][1].error
 
 
+@pytest.mark.parametrize("wanted", [None, {"b", "n", "x.2", "Unnamed: 6"}, ()])
+def test_sheets_that_are_too_large_to_hold_read_the_same(books, monkeypatch, wanted):
+    held = Workbooks.of(books, wanted).sheet_rows.collect()
+    monkeypatch.setattr(unpack, "_HELD_BYTES", 0)
+    assert Workbooks.of(books, wanted).sheet_rows.collect() == held
+
+
+def test_a_task_never_holds_all_cells_of_a_large_sheet(books, monkeypatch):
+    """Every row points to one long shared string, so a small file has 40 MB of cells."""
+    monkeypatch.setattr(unpack, "_HELD_BYTES", 2**21)
+    content = workbook('<row><c t="s"><v>0</v></c></row>' * 40_000, shared=[f"<t>{'x' * 1_000}</t>"])
+    row_schema = to_arrow_schema(Workbooks.of(books).sheet_rows.drop(*ORIGIN).schema)
+    uploads, before = [pa.record_batch({"id": [1], "file_bytes": [content]})], pa.total_allocated_bytes()
+    steps = [(len(rows), pa.total_allocated_bytes()) for rows in unpack.unpack_uploads(uploads, row_schema, (), None)]
+    n_rows, allocated = zip(*steps)
+    assert sum(n_rows) == 40_000 and max(allocated) - before < 10 * 2**20
+
+
 @pytest.fixture
 def folder(tmp_path):
     root = tmp_path / "from offices"

@@ -21,6 +21,7 @@ import pyarrow as pa
 
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _ROWS_PER_BATCH = 1_024
+_HELD_BYTES = 128 * 2**20
 # Few enough elements are alive at a time that Python's garbage collector is hardly ever triggered.
 _XML_BYTES_PER_STEP = 16_384
 _ERROR = ("error", "#ERROR")
@@ -54,29 +55,37 @@ def unpack_uploads(
 
 
 def _unpack(content: bytes, required: Collection[str], wanted: Collection[str] | None) -> Iterator[list]:
-    """One workbook in blocks of the columns ``sheet_row``, ``error``, ``headers``, ``is_usable`` and ``cells``."""
+    """One workbook in blocks of the columns ``sheet_row``, ``error``, ``headers``, ``is_usable`` and ``cells``.
+
+    Only a sheet's end tells its width, and that it is not broken. One too large to hold until then is decoded twice.
+    """
     try:
-        headers, blocks = _labelled(_FirstTab(ZipFile(io.BytesIO(content))), wanted)
+        tab, held, size = _FirstTab(ZipFile(io.BytesIO(content))), [], 0
+        for headers, block in _blocks(tab, wanted):
+            size += sum(part.nbytes for part in block)
+            held = [*held, block] if size <= _HELD_BYTES else []
     except MemoryError:
         raise
     except Exception as error:
         yield [[1], [f"{type(error).__name__}: {error}"], [None], [False], [None]]
         return
-    is_usable = set(required) <= set(headers)
+    is_usable, keys = set(required) <= set(headers), pa.array(headers, pa.string())
+    decoded = held or (block for _, block in _blocks(tab, wanted))
+    blocks = (pa.MapArray.from_arrays(offsets, keys.take(positions), cells) for offsets, positions, cells in decoded)
     if wanted is not None and not wanted:
-        blocks = [blocks[0][:1]]
+        blocks = [next(blocks)[:1]]
     for first, cells in zip(itertools.count(1, _ROWS_PER_BATCH), blocks):
         numbers = range(first, first + len(cells))
         on_first_row = [headers if number == 1 else None for number in numbers]
         yield [numbers, [None] * len(cells), on_first_row, [is_usable] * len(cells), cells]
 
 
-def _labelled(tab: _FirstTab, wanted: Collection[str] | None) -> tuple[list[str], list[pa.MapArray]]:
-    """The headers, and each row's cells by header. Only the sheet's end tells its width, and that it is not broken."""
-    rows = tab.rows()
+def _blocks(tab: _FirstTab, wanted: Collection[str] | None) -> Iterator[tuple[list[str], tuple[pa.Array, ...]]]:
+    """For each block of rows, the headers so far, and the rows' offsets into the positions and values of its cells."""
+    tab.skipped, rows = (), tab.rows()
     first_row = next(rows, [])
     given = {position: text for position, kind, text in itertools.batched(first_row, 3) if kind != "error"}
-    blocks, headers = [], _column_names(given, max(first_row[0::3], default=-1) + 1)
+    headers = _column_names(given, max(first_row[0::3], default=-1) + 1)
     if wanted is not None:
         tab.skipped = {position for position, header in enumerate(headers) if header not in wanted}
     for chunk in itertools.batched(itertools.chain([[]], rows), _ROWS_PER_BATCH):
@@ -88,9 +97,7 @@ def _labelled(tab: _FirstTab, wanted: Collection[str] | None) -> tuple[list[str]
         positions, kinds, texts = flat[0::3], pa.array(flat[1::3], pa.string()), pa.array(flat[2::3], pa.string())
         offsets = pa.array([0, *itertools.accumulate(len(row) // 3 for row in chunk)], pa.int32())
         cells = pa.StructArray.from_arrays([kinds, texts], ["kind", "value"])
-        blocks.append((offsets, pa.array(positions, pa.int16()), cells))
-    keys = pa.array(headers, pa.string())
-    return headers, [pa.MapArray.from_arrays(offsets, keys.take(at), cells) for offsets, at, cells in blocks]
+        yield headers, (offsets, pa.array(positions, pa.int16()), cells)
 
 
 def _cells_under(wanted: Collection[str], headers: list[str], row: list) -> list:
