@@ -83,10 +83,6 @@ class Location:
         finally:
             stream.close()
 
-    def discard(self) -> None:
-        """Delete a file that this run wrote to its own staging folder."""
-        self._system.delete(self._path, False)
-
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new folder below this one that readers ignore. It goes away with all that was not moved out of it."""

@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from operator import itemgetter
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -120,6 +121,15 @@ class Packer:
             file.write(content)
         return part, zlib.crc32(content)
 
+    def discard(self, strays: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Delete the workbooks that failed attempts of this run left in its staging folder. It may be repeated."""
+        system, folder = file_system(self.folder)
+        for batch in strays:
+            for name in batch["file_name"].to_pylist():
+                with suppress(FileNotFoundError):
+                    system.delete_file(f"{folder}/{name}")
+            yield batch
+
 
 def column_letters(position: int) -> str:
     """The letters of a column, counting from 0: A to Z, then AA."""

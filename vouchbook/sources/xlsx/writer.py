@@ -16,7 +16,7 @@ from vouchbook.sources.publishing import Mode, publishing
 from vouchbook.sources.xlsx import pack
 from vouchbook.sources.xlsx.cells import sheet_layout
 from vouchbook.sources.xlsx.uploads import list_uploads
-from vouchbook.workspace import materialize_measured
+from vouchbook.workspace import materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(pack)
 
@@ -113,6 +113,6 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
         headers_only, more = write(bare.withColumn("xml", F.lit(None).cast("string")))
         written, totals["files"] = written.union(headers_only), totals["files"] + more["files"]
     if staged.count_files("*.xlsx") != totals["files"]:
-        for stray in list_uploads(spark, str(staged)).join(written, "file_name", "left_anti").toLocalIterator():
-            (staged / stray.file_name).discard()
+        strays = materialize(list_uploads(spark, str(staged)).join(written, "file_name", "left_anti"))
+        strays.mapInArrow(packer.discard, strays.schema).write.save(format="noop", mode="append")
     return Written(totals["files"], int(totals["size"]), int(totals["hash"]), int(totals["crc"]))
