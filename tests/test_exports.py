@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, column
 from tests.support.sheets import MALFORMED_ROWS, REQUEST_SCHEMA, SHEET_ROWS, frame, sheet_of
@@ -116,6 +117,31 @@ def test_a_corrected_export_replaces_only_its_own_quarantine(spark, tmp_path):
     assert_same_rows(exports.ledger(), [("año-1", 1, 1, 1, first, first, True), ("año-2", 1, 1, 0, first, first, True)])
 
 
+@pytest.mark.parametrize("place", [None, "held"])
+def test_appends_may_add_drop_and_retype_columns(spark, tmp_path, place):
+    out, quarantine = str(tmp_path / "out"), place and str(tmp_path / place)
+    first = {"canal": F.lit("web"), "zona": F.lit("norte"), "visits": F.lit(2)}
+    second = {"zona": F.lit(7), "visits": F.lit(2**60 + 1), "CANAL": F.lit("app"), "phone_referido": F.lit("+57 300")}
+    for name, bad_id, columns in [("a", 20, first), ("b", 31, second)]:
+        sheet = delivery(spark, SHEET_ROWS[:1], [bad_id]).withColumns(columns)
+        exported = export_referrals(sheet, VALID, out, export_id=name, quarantine=quarantine)
+
+    exports, drifting = ExportFolder(spark, out, quarantine), ["phone_referido", "canal", "zona", "visits", "`CANAL.1`"]
+    a, b = ("web", "norte", 2, None), ("+57 300", None, "7", 2**60 + 1, "app")
+    assert_same_rows(exported.select(drifting), [("3000000001", *a), b])
+    assert_same_rows(exports.quarantine().select("export_id", *drifting), [("a", "3000000013", *a), ("b", *b)])
+    assert_same_rows(exports.ledger().select("n_exported", "n_quarantined", "is_intact"), [(1, 1, True)] * 2)
+
+    exports.write(delivery(spark, SHEET_ROWS[:1], []), VALID, export_id="b")
+    assert exports.referrals().dtypes[-3:] == [("canal", "string"), ("zona", "string"), ("visits", "int")]
+
+
+def test_a_column_that_no_cell_can_hold_comes_back_as_text(spark, tmp_path):
+    sheet = delivery(spark, SHEET_ROWS[:1], [20]).withColumn("tags", F.lit(["a", "b"]))
+    assert column(export_referrals(sheet, VALID, str(tmp_path / "out")), "tags") == ["[a, b]"]
+    assert column(ExportFolder(spark, str(tmp_path / "out")).quarantine(), "tags") == [["a", "b"]]
+
+
 def test_the_ledger_shows_damaged_and_half_published_exports(spark, tmp_path):
     exports = ExportFolder(spark, str(tmp_path / "out"), str(tmp_path / "held"))
     names = ["damaged", "edited", "killed", "stripped", "whole"]

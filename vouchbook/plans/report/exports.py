@@ -2,6 +2,7 @@
 
 Each export is a subfolder with its workbooks and a receipt. Its rows with a malformed date lie in that subfolder too,
 or under its id in a separate quarantine folder. All of this appears together, and no other export's part is touched.
+Sheets gain, lose and retype columns over time, so each export also records its own.
 """
 
 from __future__ import annotations
@@ -10,17 +11,19 @@ import json
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchbook.functions.columns import sum_or_zero
 from vouchbook.operators.filters import Selection, select_referrals
-from vouchbook.operators.normalize import admit, for_quarantine
+from vouchbook.operators.normalize import REASON, admit, for_quarantine
 from vouchbook.schema import CREATED, HEADERS, as_sheet, with_workbook_headers
 from vouchbook.sources.files import Location
+from vouchbook.sources.layouts import find_layouts, merged_schema, read_merged, record_layout
 from vouchbook.sources.publishing import Mode, publishing
 from vouchbook.sources.xlsx import Workbooks, read_export
+from vouchbook.sources.xlsx.cells import as_read_back
 from vouchbook.sources.xlsx.uploads import read_written
 from vouchbook.sources.xlsx.writer import default_export_id, require_export_id, stage_workbooks
 from vouchbook.workspace import materialize_measured, run_together
@@ -48,8 +51,8 @@ class ExportFolder:
         *,
         export_id: str | None = None,
         strict: bool = False,
-    ) -> StructType:
-        """Export the selected rows of a sheet and quarantine its malformed ones; return the workbooks' columns.
+    ) -> str:
+        """Export the selected rows of a sheet and quarantine its malformed ones; return the export's id.
 
         ``append`` replaces only an export with the same id, and ``overwrite`` all exports and their quarantine. The
         default id is a digest of the exported and the rejected rows, so a retry doubles neither, while a sheet that
@@ -70,25 +73,29 @@ class ExportFolder:
             totals = dict(zip(_TOTALS, (written.n_files, written.n_rows, n_rejected, written.checksum), strict=True))
             receipt = {EXPORT_ID: name, **totals, "selection": asdict(selection)}
             (export.staged / _RECEIPT).write_text(json.dumps(receipt, default=str))
+            record_layout(export.staged, as_read_back(detail.schema))
             export.name(name)
             if held:
                 held.name(f"{EXPORT_ID}={name}")
         if n_rejected:
             _log.warning("Export %s in %s has set aside %d rows with a malformed date", name, self._folder, n_rejected)
-        return detail.schema
+        return name
 
-    def referrals(self, columns: StructType) -> DataFrame:
-        """The rows that the workbooks of all exports hold."""
-        return as_sheet(read_export(self._spark, str(self._folder)).table(columns))
+    def referrals(self, *, lineage: bool = False) -> DataFrame:
+        """The rows that the workbooks of all exports hold, with every column that any export has.
+
+        A column is null for the exports that lack it. Where they disagree on its type, it has one that holds all their
+        values exactly, or else is text. ``lineage`` adds each row's ``_source_file`` and ``_source_row``.
+        """
+        if not (layouts := find_layouts(self._folder, "*")):
+            raise FileNotFoundError(f"There are no exports in {self._folder}")
+        columns = merged_schema(layout.schema for layout in layouts)
+        return as_sheet(read_export(self._spark, str(self._folder)).table(columns, lineage=lineage))
 
     def quarantine(self) -> DataFrame:
-        """The rejected rows of all exports as they came, with the reason and their ``export_id``."""
-        if self._quarantine:
-            folders, export_id = f"{self._quarantine}/{EXPORT_ID}=*", "=([^/]+)/[^/]+$"
-        else:
-            folders, export_id = f"{self._folder}/*/quarantine", "([^/]+)/quarantine/[^/]+$"
-        rows = self._spark.read.parquet(folders, mergeSchema=True, recursiveFileLookup=True)
-        return rows.withColumn(EXPORT_ID, F.url_decode(F.regexp_extract("_metadata.file_path", export_id, 1)))
+        """The rejected rows of all exports with the reason and their ``export_id``; columns merge as for the others."""
+        root, folders, export_id = self._quarantines()
+        return read_merged(self._spark, root, folders, **{EXPORT_ID: export_id})
 
     def ledger(self) -> DataFrame:
         """For each export, what its files and its quarantine hold now, and whether that is what was written.
@@ -101,10 +108,12 @@ class ExportFolder:
         export_id, one = F.substring_index("file_name", "/", 1).alias(EXPORT_ID), F.lit(1)
         created = F.col("cells")[header]["value"].try_cast("timestamp_ntz").alias(CREATED)
         data_rows = Workbooks.of(files, [header]).sheet_rows.where(F.col("sheet_row") > 1)
+        root, folders, held_id = self._quarantines()
+        held = self._spark.read.schema(f"{REASON} string").parquet(f"{root}/{folders}", recursiveFileLookup=True)
         found = (
             files.select(export_id, one.alias("n_files"), F.crc32("file_bytes").alias("checksum"))
             .unionByName(data_rows.select(export_id, one.alias("n_exported"), created), allowMissingColumns=True)
-            .unionByName(self.quarantine().select(EXPORT_ID, one.alias("n_quarantined")), allowMissingColumns=True)
+            .unionByName(held.select(held_id.alias(EXPORT_ID), one.alias("n_quarantined")), allowMissingColumns=True)
             .groupBy(EXPORT_ID)
             .agg(
                 *(F.sum(name).alias(name) for name in _TOTALS),
@@ -121,9 +130,18 @@ class ExportFolder:
             .drop("written", "checksum")
         )
 
+    def _quarantines(self) -> tuple[Location, str, Column]:
+        """A folder, the pattern of the exports' quarantines below it, and the export that a scanned row is from."""
+        if self._quarantine:
+            root, folders, export_id = self._quarantine, f"{EXPORT_ID}=*", "=([^/]+)/[^/]+$"
+        else:
+            root, folders, export_id = self._folder, "*/quarantine", "([^/]+)/quarantine/[^/]+$"
+        return root, folders, F.url_decode(F.regexp_extract("_metadata.file_path", export_id, 1))
+
 
 def _set_aside(sheet: DataFrame, staged: Location) -> tuple[int, int]:
     """Write the malformed rows; return their number and a digest that ignores their order."""
     digest = sum_or_zero(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
-    _, measured = materialize_measured(for_quarantine(sheet), str(staged), count=F.count("*"), digest=digest)
+    rejected, measured = materialize_measured(for_quarantine(sheet), str(staged), count=F.count("*"), digest=digest)
+    record_layout(staged, rejected.schema)
     return measured["count"], int(measured["digest"])

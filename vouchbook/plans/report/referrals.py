@@ -54,7 +54,8 @@ def export_referrals(
     Each export's rejected rows are published with its files: in its own subfolder, or under its id in ``quarantine``.
     """
     exports = ExportFolder(sheet.sparkSession, folder, quarantine)
-    return exports.referrals(exports.write(sheet, selection, mode, export_id=export_id, strict=strict))
+    exports.write(sheet, selection, mode, export_id=export_id, strict=strict)
+    return exports.referrals()
 
 
 def whole_days(sheet: DataFrame, start: date, end: date) -> DataFrame:

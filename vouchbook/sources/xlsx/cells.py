@@ -46,6 +46,13 @@ def sheet_layout(schema: T.StructType, extra_headers: Sequence[str] = ()) -> tup
     return headers, _row(F.concat(*contents), len(headers))
 
 
+def as_read_back(schema: T.StructType) -> T.StructType:
+    """The columns that a written sheet gives back. What no cell can hold, such as a list, is written as its text."""
+    held = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BinaryType)
+    types = (field.dataType if isinstance(field.dataType, held) else T.StringType() for field in schema)
+    return T.StructType(list(map(T.StructField, schema.names, types)))
+
+
 def row_as_read(cells: Column) -> Column:
     """The XML of a row from an array of its cells, each with its kind and text or null."""
     return _row(_contents_as_read(cells), MAX_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchbook.schema import HEADERS
+from vouchbook.sources.layouts import header_of
 from vouchbook.sources.xlsx import unpack
 from vouchbook.sources.xlsx.cells import CELLS_TYPE, MAX_COLUMNS, TooManyColumnsError
 from vouchbook.sources.xlsx.uploads import read_uploads, read_written
@@ -187,7 +188,7 @@ def read_workbooks(
 
     The schema is inferred from the cells unless it is given, in which case only its columns are decoded.
     """
-    workbooks = Workbooks.of(read_uploads(spark, folder), set(map(_header, schema)) if schema else None)
+    workbooks = Workbooks.of(read_uploads(spark, folder), set(map(header_of, schema)) if schema else None)
     if not skip_unreadable:
         workbooks = workbooks.all_readable()
     if schema is None:
@@ -201,18 +202,14 @@ def read_export(spark: SparkSession, folder: str, wanted: Collection[str] | None
     return Workbooks.of(read_written(spark, folder), wanted).all_readable()
 
 
-def _header(field: T.StructField) -> str:
-    return field.metadata.get("header", field.name)
-
-
 def _sighting(header: Column, position: Column | None = None, kind: Column | None = None) -> Column:
     return F.struct(header.alias("header"), F.lit(position).alias("position"), F.lit(kind).alias("kind"))
 
 
 def _typed_cell(field: T.StructField) -> Column:
-    text = F.col("cells")[_header(field)]["value"]
+    text = F.col("cells")[header_of(field)]["value"]
     complaint = F.concat(
-        F.lit(f"The cell under {_header(field)!r} is no {field.dataType.simpleString()} in "),
+        F.lit(f"The cell under {header_of(field)!r} is no {field.dataType.simpleString()} in "),
         F.format_string("%s, row %d", "file_name", "sheet_row"),
     )
     value = F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
