@@ -5,6 +5,7 @@ from random import Random
 from urllib.parse import urljoin
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -125,6 +126,20 @@ def test_components_match_a_plain_search(spark):
     assert_same_rows(star_components(frame(spark, edges, "a int, b int")), [(n, min(own)) for n, own in groups.items()])
 
 
+def test_finished_stars_take_no_part_in_the_passes_of_a_long_chain(spark, monkeypatch):
+    pairs, chain = [(n, n + 1) for n in range(1_000, 2_000, 2)], [(n, n + 1) for n in range(15)]
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counted_write(writer, path):
+        write(writer, path)
+        sizes.append(len(pq.read_table(path)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    components = star_components(frame(spark, pairs + chain, "a int, b int"))
+    assert_same_rows(components, [(n, n - n % 2) for n in range(1_000, 2_000)] + [(n, 0) for n in range(16)])
+    assert len(sizes) > 8 and max(sizes[3:]) <= 2 * len(chain)
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(frame(spark, [], PAGES), rule_table(spark, block=["net/"])).collect() == []
     assert filter_urls(frame(spark, [("http://a.net/",)], "url string"), rule_table(spark)).first().verdict == "allow"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,39 @@ def star_components(edges: DataFrame) -> DataFrame:
 
     Every pass rewires the edges towards smaller nodes, until each component is a star around its smallest. The passes
     grow only with the logarithm of the longest chain, each is stored, and there is no limit to them. A neighbourhood is
-    never gathered, only reduced to its minimum, so a hub costs no more than its edges. Loops and nulls are ignored.
+    never gathered, only reduced to its minimum, so a hub costs no more than its edges. Finished stars are set aside, so
+    one long chain does not take the whole graph through its passes. Loops and nulls are ignored.
     """
     node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
     edges = edges.toDF("node", "neighbour").where(node != neighbour)
     edges = edges.select(F.greatest(node, neighbour), F.least(node, neighbour))
+    is_unsettled, finished = (least < node) & (F.col("degree") > 1), []
     while True:
         edges = materialize(edges.toDF("node", "neighbour").distinct())
         both_ways = edges.union(edges.select(neighbour, node))
         around = both_ways.groupBy(node).agg(F.min(neighbour).alias("least"), F.count("*").alias("degree"))
         around = around.withColumn("least", F.least(node, least))
-        around, measured = materialize_measured(around, unsettled=F.count_if((least < node) & (F.col("degree") > 1)))
+        around, measured = materialize_measured(around, unsettled=F.count_if(is_unsettled))
         if not measured["unsettled"]:
-            return around.select(node, least.alias("component"))
+            return reduce(DataFrame.union, finished, around.select(node, least.alias("component")))
+        around, stars = _without_stars(around, edges, around.where(is_unsettled).select(node))
+        finished.append(stars)
         # Large star: a node hands its larger neighbours to the least node around it.
         handed = lookup(both_ways.where(neighbour > node), around, "node", "inner").select(neighbour, least)
         edges = _small_stars(materialize(handed.toDF("node", "neighbour")))
 
 
+def _without_stars(around: DataFrame, downward: DataFrame, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes that need another pass, and those in finished stars, each with the ``least`` node around it.
+
+    A star is finished unless its centre is unsettled itself, or is a smaller neighbour of a node that is.
+    """
+    busy = unsettled.union(lookup(downward, unsettled, "node", "inner").select("neighbour")).distinct()
+    flags = busy.toDF("least").withColumn("is_busy", F.lit(True))
+    marked = materialize(lookup(around.select("node", "least"), flags, "least"))
+    return marked.where("is_busy").drop("is_busy"), marked.where(F.col("is_busy").isNull()).drop("is_busy")
+
+
 def _small_stars(downward: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
     smallest = downward.groupBy("node").agg(F.min("neighbour").alias("least"))
