@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows
 from tests.support.sheets import frame
 from vouchbook.llm import queries
-from vouchbook.llm.merkle_proofs import proof_digest, verify_rows
+from vouchbook.llm.merkle_proofs import check_proofs, proof_digest, reconcile, verify_rows
 from vouchbook.llm.merkle_tree import LEAF_COLUMNS, Manifest, build_manifest
 from vouchbook.llm.selection import BROADCAST_IDS_SETTING
 
@@ -89,6 +89,41 @@ def test_a_proof_can_be_checked_without_the_manifest(spark):
         assert folded == row.root
 
 
+def test_shipped_proofs_hold_against_the_root_alone_and_forged_ones_do_not(spark):
+    """The forgeries are made up for the test."""
+    docs = documents(spark, [None, "", "x" * 100_000, *"abcd"], sites=3)
+    manifest = build_manifest(docs, **SHORT)
+    shipped = spark.createDataFrame(docs.join(verify_rows(docs, manifest), "doc_id").toArrow())
+    forgeries = [
+        {"text": F.lit("forged")},
+        {"sides": F.translate("sides", "LR", "RL")},
+        {"sides": F.concat("sides", F.lit("\n"))},
+        {"proof": F.array_append("proof", "0" * 64)},
+        {"proof": F.transform("proof", lambda _: F.lit(None).cast("string"))},
+        {"proof": F.lit(None).cast("array<string>")},
+    ]
+
+    def verdicts(rows, root=manifest.root):
+        return [row.verified for row in check_proofs(rows, root, manifest.columns).collect()]
+
+    assert_same_rows(check_proofs(shipped.union(shipped), manifest.root, manifest.columns), shipped.collect() * 2)
+    assert verdicts(shipped) == [True] * 7 and verdicts(shipped, None) == [False] * 7 and not verdicts(shipped.limit(0))
+    assert [verdicts(shipped.withColumns(forged)) for forged in forgeries] == [[False] * 7] * len(forgeries)
+
+
+def test_reconciling_finds_lost_added_repeated_and_changed_rows(spark):
+    def table(*rows):
+        return frame(spark, [(doc_id, None, lang, None, text) for doc_id, lang, text in rows], SCHEMA)
+
+    same, twice, doubled = (1, "en", "a"), (2, "en", None), (3, None, "c")
+    manifest = build_manifest(table(same, twice, twice, doubled, (4, "alone", "d"), (5, "en", ""), (None, "en", "f")))
+    copy = table(same, twice, doubled, doubled, (5, "en", None), (6, "en", "g"))
+    missing, unexpected = (1, 0, "missing"), (0, 1, "unexpected")
+    expected = {2: missing, 3: unexpected, 4: missing, 5: (1, 1, "changed"), 6: unexpected, None: missing}
+    assert_same_rows(reconcile(copy, manifest), [(doc_id, *outcome) for doc_id, outcome in expected.items()])
+    assert sum(row.n_missing for row in reconcile(table(), manifest).collect()) == 7
+
+
 def test_a_lone_row_is_its_own_root(spark):
     rows = [(1, "a", "en", 0, "")]
     docs = frame(spark, rows, SCHEMA)
@@ -100,6 +135,7 @@ def test_odd_rows_verify_against_a_stored_manifest_and_strangers_do_not(spark, o
     manifest = Manifest.read(spark, str(tmp_path / "manifest"))
     assert manifest.root == built.root == build_manifest(odd_docs.repartition(5), **SHORT).root
     assert manifest.nodes.where("parent IS NULL").first().n_leaves == len(ODD_ROWS)
+    assert reconcile(odd_docs, manifest).collect() == []
 
     strangers = frame(spark, [(500, "new"), (None, "new")], "doc_id bigint, text string")
     proven = verify_rows(odd_docs.unionByName(strangers, allowMissingColumns=True), manifest)
@@ -111,3 +147,4 @@ def test_no_rows(spark, no_docs):
     manifest = build_manifest(no_docs, **SHORT)
     assert manifest.root is None and verify_rows(no_docs, manifest).collect() == []
     assert_same_rows(verify_rows(documents(spark, ["x"]), manifest), [(0, *[None] * 6, False)])
+    assert_same_rows(reconcile(documents(spark, ["x"]), manifest), [(0, 0, 1, "unexpected")])

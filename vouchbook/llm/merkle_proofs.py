@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.llm.merkle_tree import Manifest, as_hex, leaf_hash, node_id
+from vouchbook.llm.merkle_tree import LEAF_COLUMNS, Manifest, as_hex, leaf_hash, node_id
 from vouchbook.llm.selection import broadcast_if_small
 from vouchbook.operators.skew import lookup
 
@@ -45,6 +47,9 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     A row is held against the first leaf that equals it, or else the first with its id, so repeated rows and rows that
     share an id or have none all verify. A row with neither has no leaf, proof or folded root and is not verified, as
     is any row against an empty manifest. Only the manifest's columns are read, and no rows give no rows.
+
+    A proof shows that a row belongs to the dataset. Whether a copy has every row, and none too often, is for
+    ``reconcile`` to say.
     """
     spark = rows.sparkSession
     if spark.conf.get(_ROW_LIMIT_SETTING, None) is None:
@@ -71,6 +76,54 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def check_proofs(rows: DataFrame, root: str | None, columns: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
+    """Add ``folded_root`` and ``verified`` to rows that bring the ``proof`` and ``sides`` of ``verify_rows`` along.
+
+    Whoever receives part of a dataset thus needs only the published root, not the manifest. Nothing is shuffled.
+
+    A null proof or sibling, or a proof that does not fit its sides, gives no folded root and is not verified; nor is
+    any row against a null root. Repeated rows all stay, other columns pass through unless an added one takes their
+    name, and no rows give no rows.
+    """
+    proof, sides = F.col("proof"), F.col("sides")
+
+    def climb(below: Column, side: Column) -> Column:
+        sibling = F.get(proof, below["used"])
+        run = F.concat_ws("", F.when(side == "L", sibling), below["hash"], F.when(side == "R", sibling))
+        return F.struct(F.sha2(run, 256).alias("hash"), (below["used"] + (side != "-").cast("int")).alias("used"))
+
+    leaf = F.struct(as_hex(leaf_hash(columns)).alias("hash"), F.lit(0).alias("used"))
+    is_well_formed = (
+        sides.rlike(r"\A[LR-]*\z")
+        & (F.size(proof) == F.regexp_count(sides, F.lit("[LR]")))
+        & F.forall(proof, lambda sibling: sibling.rlike(r"\A[0-9a-f]{64}\z"))
+    )
+    folded = F.aggregate(F.regexp_extract_all(sides, F.lit("."), 0), leaf, climb)["hash"]
+    is_root = F.col("folded_root") == F.lit(root).cast("string")
+    checked = rows.withColumn("folded_root", F.when(is_well_formed, folded))
+    return checked.withColumn("verified", F.coalesce(is_root, F.lit(False)))
+
+
+def reconcile(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``doc_id`` for which a copy differs from the manifest, so that no result means the very same rows.
+
+    ``n_missing`` counts its leaves without a row, and ``n_unexpected`` its rows without a leaf. ``difference`` is
+    ``missing`` or ``unexpected``, or ``changed`` if there are both. Repeated rows count as often as they occur, and
+    rows without an id are reported together. Against an empty manifest all rows are unexpected, and an empty copy
+    misses all leaves. Only the manifest's columns are read, and only ids and hashes are shuffled.
+    """
+    listed = manifest.nodes.where(F.col("node.level") == 0).select("doc_id", "hash", F.lit(-1).alias("surplus"))
+    present = rows.select(F.col("doc_id").cast("bigint"), leaf_hash(manifest.columns), F.lit(1))
+    surplus = F.col("surplus")
+    uneven = listed.union(present).groupBy("doc_id", "hash").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+    counted = uneven.groupBy("doc_id").agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("n_unexpected"),
+    )
+    one_sided = F.when(F.col("n_unexpected") == 0, "missing").when(F.col("n_missing") == 0, "unexpected")
+    return counted.withColumn("difference", one_sided.otherwise("changed"))
+
+
 def proof_digest(proof: Column | str) -> Column:
     """The SHA-256 of a proof's siblings as hexadecimal text, from the leaf upwards."""
     return F.sha2(F.array_join(proof, ""), 256)
