@@ -48,7 +48,7 @@ def test_folders_are_scanned_by_layout_and_none_is_left_out(spark, tmp_path):
     assert [layout.folders for layout in find_layouts(root, "*")] == [[f"{root}/a", f"{root}/c"], [f"{root}/b"]]
     rows = read_merged(spark, root, "*", folder=F.element_at(F.split("_metadata.file_path", "/"), -2))
     day, time = datetime(2023, 1, 31), datetime(2023, 1, 31, 10, 30)
-    expected = [(day, "10000000000", "a"), (time, None, "b"), (day, "NaN", "c"), (None, "many", "unrecorded")]
+    expected = [(day, "10000000000", "a"), (time, None, "b"), (day, None, "c"), (None, "many", "unrecorded")]
     assert_same_rows(rows, expected)
     with pytest.raises(FileNotFoundError):
         read_merged(spark, root, "absent-*")

@@ -65,6 +65,25 @@ def test_compaction_changes_no_row_and_survives_stops_and_repeats(spark, tmp_pat
     assert column(march, "referral_id") == [11] * 4 + [12] * 4
 
 
+def test_deliveries_may_add_drop_and_retype_columns(spark, tmp_path):
+    store, sheet = DeliveryStore(spark, str(tmp_path)), sheet_of(spark, [SHEET_ROWS[5], MALFORMED_ROWS[0]])
+    store.load("a", sheet.withColumns({"canal": F.lit("web"), "zona": F.lit("norte")}))
+    store.load("b", sheet.withColumns({"zona": F.lit(7), "visits": F.lit(2), PHONE: F.lit("+57 300")}))
+    drifting, of_b = [PHONE, "canal", "zona", "visits"], ("+57 300", None, "7", 2)
+    february = [("3000000006", "web", "norte", None), of_b]
+    assert_same_rows(store.referrals().select(drifting), february)
+
+    store.replay_quarantine()
+    assert_same_rows(store.compact().select("n_rows_before", "n_rows_after", "n_files_before"), [(2, 2, 1), (2, 2, 2)])
+    assert_same_rows(store.referrals().select(drifting), [*february, ("3000000013", "web", "norte", None), of_b])
+
+    store.load("c", sheet_of(spark, SHEET_ROWS[:1]))
+    for file in tmp_path.glob("**/created_month=2023-01-01/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    selected = referral_detail(store.referrals(), Selection(date(2023, 2, 1), date(2023, 2, 28)))
+    assert_same_rows(selected.select(drifting), february)
+
+
 def test_the_compaction_query_accounts_for_every_month(spark, awkward_dir):
     assert_compacted(referral_store_compact(spark, awkward_dir), awkward_dir)
 

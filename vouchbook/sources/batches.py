@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchbook.sources.files import Location
+from vouchbook.sources.layouts import layout_digest, union_merged
 
 BATCH, BUCKET = "stored_batch", "stored_bucket"
 
 # A table's folder has its schema under one of these names, which says whether the earlier batches' rows still count.
-_ADDED, _WHOLE = "_added.json", "_whole.json"
+# The name goes on with a digest of the columns, so that a listing tells which batches are alike.
+_ADDED, _WHOLE = "_added", "_whole"
 
 
 @dataclass(frozen=True)
@@ -77,20 +80,29 @@ class BatchFolder:
             staged.move_to(self._root / f"{BATCH}={len(earlier) + 1:010d}-{name}")
 
     def read(self, table: Table, *, with_batch: bool = False) -> DataFrame:
-        """All rows since the table was last written whole; optionally with ``stored_batch``, which sorts by age."""
+        """All rows since the table was last written whole; optionally with ``stored_batch``, which sorts by age.
+
+        Batches may add, drop and retype columns. The table has all of them, in types that hold every value.
+        """
         if not (files := self._schema_files(table)):
             raise FileNotFoundError(f"No batch has written the table {table.name!r} in {self._root}")
+        first = max((place for place, file in enumerate(files) if f"/{_WHOLE}" in file), default=0)
+        by_layout = defaultdict(list)
+        for file in files[first:]:
+            by_layout[file.rpartition("-")[2]].append(file)
+        rows = union_merged([self._scan(table, alike) for alike in by_layout.values()])
+        return rows.drop("stored_table", *([] if with_batch else [BATCH]))
+
+    def _scan(self, table: Table, files: list[str]) -> DataFrame:
         stored = json.loads((self._root / files[-1]).read_text())
         if stored["partition_by"] != table.partition_by:
             raise ValueError(f"The table {table.name!r} in {self._root} is not partitioned by {table.partition_by}")
-        first = max((place for place, file in enumerate(files) if file.endswith(_WHOLE)), default=0)
-        folders = (f"{self._root}/{file.rpartition('/')[0]}" for file in files[first:])
+        folders = (f"{self._root}/{file.rpartition('/')[0]}" for file in files)
         schema = StructType.fromJson(stored["schema"]).add(BATCH, "string")
-        rows = self._spark.read.schema(schema).option("basePath", str(self._root)).parquet(*folders)
-        return rows.drop("stored_table", *([] if with_batch else [BATCH]))
+        return self._spark.read.schema(schema).option("basePath", str(self._root)).parquet(*folders)
 
     def _schema_files(self, table: Table) -> list[str]:
-        return self._root.find(f"{BATCH}=*/stored_table={table.name}/{{{_ADDED},{_WHOLE}}}")
+        return self._root.find(f"{BATCH}=*/stored_table={table.name}/{{{_ADDED},{_WHOLE}}}*.json")
 
 
 class Batch:
@@ -114,5 +126,5 @@ class Batch:
         folder = self._staged / f"stored_table={table.name}"
         rows.write.options(**options).parquet(str(folder), partitionBy=table.partition_by and table.partition_column)
         description = {"schema": rows.schema.jsonValue(), "partition_by": table.partition_by}
-        (folder / schema_file).write_text(json.dumps(description))
+        (folder / f"{schema_file}-{layout_digest(rows.schema)}.json").write_text(json.dumps(description))
         return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -10,7 +10,7 @@ import hashlib
 import itertools
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,10 +35,15 @@ class Layout(NamedTuple):
     folders: list[str]
 
 
+def layout_digest(schema: T.StructType) -> str:
+    """A short name for these columns' names and types."""
+    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    return hashlib.sha256(json.dumps(columns).encode()).hexdigest()[:16]
+
+
 def record_layout(folder: Location, schema: T.StructType) -> None:
-    """Note the names and types of a folder's columns in it."""
-    text = T.StructType([T.StructField(field.name, field.dataType) for field in schema]).toNullable().json()
-    (folder / _LAYOUT_FILE.format(hashlib.sha256(text.encode()).hexdigest()[:16])).write_text(text)
+    """Note a folder's columns in it."""
+    (folder / _LAYOUT_FILE.format(layout_digest(schema))).write_text(schema.json())
 
 
 def find_layouts(root: Location, pattern: str) -> list[Layout]:
@@ -96,11 +101,19 @@ def common_type(types: Iterable[T.DataType]) -> T.DataType:
     return T.DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else T.StringType()
 
 
+def union_merged(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of some tables under their ``merged_schema``. A column that a table lacks is null there."""
+    if len(tables) == 1:
+        return tables[0]
+    schema = merged_schema(table.schema for table in tables)
+    return reduce(DataFrame.union, (table.select([_widened(table, field) for field in schema]) for table in tables))
+
+
 def read_merged(spark: SparkSession, root: Location, pattern: str, **from_file: Column) -> DataFrame:
-    """The Parquet folders that match a pattern under their ``merged_schema``, with one scan for each layout.
+    """The Parquet folders that match a pattern as one table, with one scan for each layout.
 
-    A column that a folder lacks is null there. ``from_file`` adds columns that are derived from Spark's ``_metadata``.
-    A folder without a recorded layout is asked for its own.
+    ``from_file`` adds columns that are derived from Spark's ``_metadata``. A folder without a recorded layout is asked
+    for its own.
     """
     layouts, options = find_layouts(root, pattern), {"recursiveFileLookup": True}
     recorded = {folder for layout in layouts for folder in layout.folders}
@@ -109,17 +122,15 @@ def read_merged(spark: SparkSession, root: Location, pattern: str, **from_file:
     tables += [spark.read.parquet(folder, **options) for folder in unrecorded]
     if not tables:
         raise FileNotFoundError(f"There is no folder {root}/{pattern}")
-    schema = merged_schema(table.schema for table in tables)
-    added = [value.alias(name) for name, value in from_file.items()]
-    fields = [field for field in schema if field.name.lower() not in from_file]
-    return reduce(DataFrame.union, (table.select(*(_widened(table, f) for f in fields), *added) for table in tables))
+    return union_merged([table.withColumns(from_file) for table in tables])
 
 
 def _widened(table: DataFrame, field: T.StructField) -> Column:
+    """As text, a number has its plain form, and NaN is the missing value that it stands for in a sheet."""
     header = header_of(field)
     if header not in table.columns:
         return F.lit(None).cast(field.dataType).alias(field.name)
     value = column_named(header)
     if table.schema[header].dataType in _FLOATING and field.dataType == T.StringType():
-        value = F.coalesce(number_as_text(value.cast("double")), value.cast("string"))
+        value = F.coalesce(number_as_text(value.cast("double")), F.when(~F.isnan(value), value.cast("string")))
     return value.cast(field.dataType).alias(field.name)
