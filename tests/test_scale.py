@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: pruned scans, split hot keys and no work that is quadratic in a group."""
 
 import re
+from datetime import datetime
 from itertools import combinations
 from random import Random
 from types import SimpleNamespace
@@ -10,13 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.sheets import frame
+from tests.support.sheets import frame, sheet_of
 from vouchbook.catalog import QUERIES
 from vouchbook.operators.ranking import leaders, with_place
 from vouchbook.operators.similarity import one_edit_pairs, overlapping_sets
 from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING, SLICE, hot_keys, lookup, tiled_join
 from vouchbook.operators.timelines import Timelines, following, max_before, previous, sum_before
 from vouchbook.operators.versions import drop_copies
+from vouchbook.plans.audit.abuse import ineligible_referrals
 from vouchbook.schema import COUNT, REFERRER
 from vouchbook.workspace import new_folder, shared_folder
 
@@ -106,6 +108,37 @@ def test_timelines_slice_hot_keys_and_agree_with_plain_windows(spark, configure)
     assert_same_rows(looked.events(), events.distinct().where(kept).select("*", *neighbours, *totals).collect())
 
 
+@pytest.mark.parametrize("n_events", [2_000, 8_000])
+def test_a_task_gets_no_more_events_as_the_timelines_grow(spark, configure, n_events):
+    configure({HOT_KEY_ROWS_SETTING: 100})
+    events = spark.range(n_events).withColumn("key", F.floor(F.col("id") / 2))
+    looked = Timelines.of(events, "key", ["id"]).look(before=previous(F.col("id"))).events()
+    tasks = looked.groupBy(F.spark_partition_id()).agg(F.count("id"), F.count("before")).collect()
+    _, sizes, followers = zip(*tasks)
+    assert max(sizes) < 600 and (sum(sizes), sum(followers)) == (n_events, n_events / 2)
+
+
+def referred_subscribers(spark, n_people, started_at):
+    """A sheet and subscriptions with one row per person, referred on 2023-01-01. All are made up for the test."""
+    phones = list(enumerate(range(3_000_000_000, 3_000_000_000 + n_people)))
+    referrals = [(number, "Ana", "2023-01-01", None, float(phone), 1, None, None, None) for number, phone in phones]
+    subscriptions = [(number, str(phone), 2, started_at, None) for number, phone in phones]
+    times = "started_at timestamp_ntz, cancelled_at timestamp_ntz"
+    schema = f"suscripcion_id bigint, phone string, codigo_referidos bigint, {times}"
+    return sheet_of(spark, referrals), frame(spark, subscriptions, schema)
+
+
+def tasks_by_person(plan: str) -> int:
+    return int(re.search(r"hashpartitioning\(person#\w+, (\d+)\), REPARTITION", plan)[1])
+
+
+def test_the_search_for_customers_gets_tasks_for_all_its_events(spark, configure, plan_of):
+    configure({HOT_KEY_ROWS_SETTING: 25})
+    found = ineligible_referrals(*referred_subscribers(spark, 1_000, datetime(2022, 1, 1)))
+    assert tasks_by_person(plan_of(found)) >= 20
+    assert_same_rows(found, [(number, 1, False, True) for number in range(1_000)])
+
+
 def test_copies_are_thinned_before_any_shuffle(spark, plan_of):
     rows = spark.range(0, 20_000, numPartitions=2).select(F.least("id", F.lit(3)).alias("key"))
     assert re.search(r"row_number\(\), 1, Partial", plan_of(drop_copies(rows, "key")))

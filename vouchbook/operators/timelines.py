@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchbook.operators.skew import SLICE, hot_keys, lookup, sorted_slices
+from vouchbook.operators.skew import SLICE, hot_key_rows, hot_keys, lookup, sorted_slices
+
+# A task's share of the events, in multiples of the most that an ordinary key can have.
+_LARGEST_KEYS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,9 @@ class Timelines:
 
     An ordinary key is one window partition. The events of hot keys are sorted into slices instead: each slice is a
     window partition, and one summary row per slice carries what lies beyond it.
+
+    The number of tasks for ordinary keys follows the number of events. Adaptive execution would go by their shuffled
+    size, but they take some twenty times that while their repeats are dropped and the rest is sorted.
     """
 
     key: str
@@ -64,13 +70,17 @@ class Timelines:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, events: DataFrame, key: str, order: Sequence[str], hot: DataFrame | None = None) -> Timelines:
+    def of(
+        cls, events: DataFrame, key: str, order: Sequence[str], hot: DataFrame | None = None, size: int | None = None
+    ) -> Timelines:
         """Arrange events with a non-null ``key``. Repeated events count once; ``order`` must tell the others apart.
 
-        A caller that has a cheaper way to the ``hot`` keys than a pass over the events may give them.
+        A caller that has a cheaper way than a pass over the events may give the ``hot`` keys, and as ``size`` an upper
+        bound on the number of events. Both only share out the work, and cannot change a result.
         """
         hot = (hot_keys(events, key) if hot is None else hot).toDF(key)
-        ordinary = lookup(events, hot, key, "left_anti").repartition(key).distinct()
+        tasks = _tasks_for(events.sparkSession, events.count() if size is None else size)
+        ordinary = lookup(events, hot, key, "left_anti").repartition(tasks, key).distinct()
         sliced = None if hot.isEmpty() else sorted_slices(lookup(events, hot, key, "left_semi").distinct(), key, *order)
         return cls(key, order, ordinary, sliced)
 
@@ -106,5 +116,10 @@ class Timelines:
         return self.sliced.join(F.broadcast(summaries), [self.key, SLICE]).withColumns(answers).drop(*carried.values())
 
 
+def _tasks_for(spark: SparkSession, n_events: int) -> int:
+    share = _LARGEST_KEYS_PER_TASK * hot_key_rows(spark)
+    return max(n_events // share + 1, spark.sparkContext.defaultParallelism)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -84,10 +84,11 @@ def _of_customers(sheet: DataFrame, subscriptions: DataFrame) -> DataFrame:
     referred = referred_people(dated_rows(sheet)).select(PERSON, F.col(CREATED).alias("at"), REFERRAL_ID, CODE)
     subscribed = subscribed_people(subscriptions.where(started.isNotNull())).select(PERSON, started.alias("at"), end)
     events = referred.unionByName(subscribed, allowMissingColumns=True)
+    hot, size = hot_people(sheet, subscriptions), sheet.count() + subscriptions.count()
     is_running = F.col("last_end.never") | (F.col("last_end.cancelled_at") > F.col("at"))
     # Referrals have no end, so they sort before subscriptions that start at the same instant.
     return (
-        Timelines.of(events, PERSON, ["at", "end", REFERRAL_ID], hot_people(sheet, subscriptions))
+        Timelines.of(events, PERSON, ["at", "end", REFERRAL_ID], hot, size)
         .look(last_end=max_before(F.col("end")))
         .where(F.col(REFERRAL_ID).isNotNull() & is_running)
         .events()
