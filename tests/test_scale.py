@@ -19,6 +19,7 @@ from vouchbook.operators.skew import HOT_KEY_ROWS_SETTING, SLICE, hot_keys, look
 from vouchbook.operators.timelines import Timelines, following, max_before, previous, sum_before
 from vouchbook.operators.versions import drop_copies
 from vouchbook.plans.audit.abuse import ineligible_referrals
+from vouchbook.plans.audit.credit import attribute_subscriptions
 from vouchbook.schema import COUNT, REFERRER
 from vouchbook.workspace import new_folder, shared_folder
 
@@ -139,6 +140,14 @@ def test_the_search_for_customers_gets_tasks_for_all_its_events(spark, configure
     assert_same_rows(found, [(number, 1, False, True) for number in range(1_000)])
 
 
+def test_attribution_gets_tasks_for_the_referrals_and_both_ends_of_every_window(spark, configure, plan_of):
+    configure({HOT_KEY_ROWS_SETTING: 25})
+    sheet, subscriptions = referred_subscribers(spark, 1_000, datetime(2023, 1, 31))
+    credited = attribute_subscriptions(subscriptions, sheet.withColumn("suscripcion_id", F.col("referral_id")), 30)
+    assert tasks_by_person(plan_of(credited)) >= 30
+    assert_same_rows(credited, [(number, number, 1, 1, True) for number in range(1_000)])
+
+
 def test_copies_are_thinned_before_any_shuffle(spark, plan_of):
     rows = spark.range(0, 20_000, numPartitions=2).select(F.least("id", F.lit(3)).alias("key"))
     assert re.search(r"row_number\(\), 1, Partial", plan_of(drop_copies(rows, "key")))

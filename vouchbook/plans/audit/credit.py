@@ -69,8 +69,9 @@ def attribute_subscriptions(subscriptions: DataFrame, sheet: DataFrame, window_d
     )
     windows = subscribed_people(subscriptions).where(started.isNotNull()).select(PERSON, window_ends, SUBSCRIPTION_ID)
     events = referrals.unionByName(windows, allowMissingColumns=True)
+    hot, size = hot_people(sheet, subscriptions), sheet.count() + 2 * subscriptions.count()
     readings = (
-        Timelines.of(events, PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"], hot_people(sheet, subscriptions))
+        Timelines.of(events, PERSON, ["at", "step", SUBSCRIPTION_ID, "referral"], hot, size)
         .look(so_far=sum_before((step == _REFERRED).cast("int")), latest=max_before(F.col("referral")))
         .where(step != _REFERRED)
         .events()
