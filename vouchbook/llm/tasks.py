@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 
 from vouchbook.llm.columns import whole_text, with_fields
 from vouchbook.llm.ragged import slices_by_size
+from vouchbook.workspace import bound_batches
 
 SLICE_BYTES = 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
 _NUMBERS_PER_ROW = 8192
 _TASKS_PER_SUBTOTAL = 1024
 
@@ -41,7 +40,7 @@ def arrow_struct(
     spark: SparkSession, value: Column, compute: Callable[[pa.Array], Iterable[Columns]], schema: str
 ) -> Column:
     """A struct for each value, whose fields ``compute`` delivers for a batch in one or more consecutive parts."""
-    _bound_batches(spark)
+    bound_batches(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -58,7 +57,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition into any number of other rows, which ``compute`` yields as lists of columns."""
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -109,9 +108,3 @@ def sum_over_partitions(
 
 def _even_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Spark's default batch suits short rows. Unless the session has chosen a size, choose one that suits texts."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

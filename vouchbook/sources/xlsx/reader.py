@@ -18,7 +18,7 @@ from vouchbook.sources.layouts import header_of
 from vouchbook.sources.xlsx import unpack
 from vouchbook.sources.xlsx.cells import CELLS_TYPE, MAX_COLUMNS, TooManyColumnsError
 from vouchbook.sources.xlsx.uploads import read_uploads, read_written
-from vouchbook.workspace import materialize
+from vouchbook.workspace import bound_batches, materialize
 
 cloudpickle.register_pickle_by_value(unpack)
 
@@ -67,6 +67,7 @@ class Workbooks:
 
         With ``wanted`` headers, other cells never leave the task. With none at all, no data row does.
         """
+        bound_batches(uploads.sparkSession)
         files = uploads.select(*ORIGIN, "file_bytes")
         schema = T.StructType([*(files.schema[column] for column in ORIGIN), *_SHEET_ROW_TYPE])
         row_schema, required = to_arrow_schema(_SHEET_ROW_TYPE), set(HEADERS.values())

@@ -16,7 +16,7 @@ from vouchbook.sources.publishing import Mode, publishing
 from vouchbook.sources.xlsx import pack
 from vouchbook.sources.xlsx.cells import sheet_layout
 from vouchbook.sources.xlsx.uploads import list_uploads
-from vouchbook.workspace import materialize, materialize_measured
+from vouchbook.workspace import bound_batches, materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(pack)
 
@@ -99,6 +99,7 @@ def _pack(rendered: DataFrame, packer: pack.Packer, subfolders: DataFrame | None
     Spark commits the list of files that successful attempts wrote. Any other file is from a failed attempt, and goes.
     """
     spark = rendered.sparkSession
+    bound_batches(spark)
 
     def write(rows: DataFrame) -> tuple[DataFrame, dict]:
         hashed = rows.toDF("subfolder", "xml").withColumn("hash", F.xxhash64(F.lit(str(packer.headers)), "xml"))

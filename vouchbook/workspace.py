@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 _log = logging.getLogger(__name__)
 
 
@@ -70,6 +73,12 @@ def materialize_measured(
     return table, observation.get
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python batches that suit texts and files; Spark's suit short rows."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that each fills the cores that the others leave idle; return their results."""
     with ThreadPoolExecutor(len(jobs)) as threads:
