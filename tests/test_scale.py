@@ -20,7 +20,8 @@ from vouchbook.operators.timelines import Timelines, following, max_before, prev
 from vouchbook.operators.versions import drop_copies
 from vouchbook.plans.audit.abuse import ineligible_referrals
 from vouchbook.plans.audit.credit import attribute_subscriptions
-from vouchbook.schema import COUNT, REFERRER
+from vouchbook.plans.report.facets import facet_cube
+from vouchbook.schema import COUNT, FACETS, REFERRER
 from vouchbook.workspace import new_folder, shared_folder
 
 
@@ -53,6 +54,22 @@ def test_jobs_that_use_an_aggregate_twice_scan_once(spark, awkward_dir, plan_of,
     assert plan_of(result).split("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
+def test_the_cube_multiplies_no_referrers(spark, plan_of):
+    [expanded] = re.findall(r"\) Expand.*\nInput.*", plan_of(facet_cube(sheet_of(spark))))
+    assert REFERRER not in expanded
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 600])
+def test_the_cube_counts_each_referrer_once_in_every_subtotal(spark, n_rows):
+    random, values = Random(4), [None, "", "a", "A"]
+    referrers = [None, "", *["busy"] * 20, *map(str, range(60))]
+    rows = [(*random.choices(values, k=3), random.choice(referrers)) for _ in range(n_rows)]
+    sheet = frame(spark, rows + rows[:99], ", ".join(f"{name} string" for name in (*FACETS, REFERRER)))
+    flags = [F.grouping(facet) == 1 for facet in FACETS]
+    plain = sheet.cube(*FACETS).agg(*flags, F.count("*"), F.count_distinct(REFERRER)).collect()
+    assert_same_rows(facet_cube(sheet), [(*row[3:6], *row[:3], *row[6:]) for row in plain])
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, plan_of):
     counts = spark.range(100).select("id", F.hash("id"), F.sign("id")).toDF(REFERRER, COUNT, "group")
     assert re.search(r"row_number\(\), 10, Partial", plan_of(leaders(counts, "group", 10)))

facet_cube: count referrers before the cube instead of inside it

Symptom: facet_cube held every referrer once for each of the eight subtotals in a task's hash table, which spills as the sheet grows.
Evidence: On 1.35 million referrals the cube stage turned 1.01 million rows into 6.77 million, shuffled 224 MB of them and took 243 MB in one task.
Fix: Windows by referrer flag the one row that counts a referrer in each subtotal. The flags are summed per combination of facet values, and only those few rows go through the cube.
Effect: at 1 GB of input CPU 1074 -> 374 s, shuffle 2.19 -> 0.71 GB, spill 1.42 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 4173 -> 1031 s, shuffle 12.63 -> 4.21 GB, spill 8.80 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 124 -> 21 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 865 -> 312 s, shuffle 2.19 -> 0.71 GB, spill 1.43 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 61 -> 10 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import operator
-from itertools import accumulate
+from collections.abc import Iterable
+from itertools import accumulate, compress, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of, rows_of, sum_or_zero
@@ -14,6 +15,8 @@ from vouchbook.operators.normalize import has_malformed_date, parse_dates
 from vouchbook.schema import FACETS, INSTALL_VALID, REFERRER, SITE_STATE, STATUS
 
 _SUBTOTAL_FLAGS = {STATUS: "all_statuses", INSTALL_VALID: "all_installs", SITE_STATE: "all_states"}
+# The subsets of the facets, in the order in which ``grouping_id`` numbers them.
+_SUBSETS = [tuple(compress(FACETS, is_kept)) for is_kept in product([True, False], repeat=len(FACETS))]
 
 
 def filter_funnel(sheet: DataFrame, selection: Selection) -> DataFrame:
@@ -69,20 +72,46 @@ def facet_counts(sheet: DataFrame, selection: Selection) -> DataFrame:
 def facet_cube(sheet: DataFrame) -> DataFrame:
     """Rows and distinct referrers for each combination of facet values and all subtotals, which flags tell from nulls.
 
-    Rows are counted per referrer first, so the cube multiplies those counts by eight rather than the sheet.
+    Of the combinations in a subtotal, only the first that has a referrer counts that referrer. Subtotals are then plain
+    sums, so the cube multiplies the combinations by eight rather than the referrers.
     """
+    firsts = [_first_in(subset) for subset in _SUBSETS]
     return (
-        sheet.groupBy(*FACETS, REFERRER)
-        .count()
+        _with_firsts(sheet.groupBy(*FACETS, REFERRER).count())
+        .groupBy(*FACETS)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            *(F.count_if(F.col(first) & F.col(REFERRER).isNotNull()).alias(first) for first in firsts),
+        )
         .cube(*FACETS)
         .agg(
             *((F.grouping(facet) == 1).alias(flag) for facet, flag in _SUBTOTAL_FLAGS.items()),
-            F.sum("count").alias("n_rows"),
-            F.count_distinct(REFERRER).alias("n_referrers"),
+            F.sum("n_rows").alias("n_rows"),
+            F.array(*map(F.sum, firsts))[F.grouping_id()].alias("n_referrers"),
         )
         .select(*_SUBTOTAL_FLAGS.values(), *FACETS, "n_rows", "n_referrers")
     )
 
 
+def _with_firsts(combinations: DataFrame) -> DataFrame:
+    """For each subset of the facets, flag one row per referrer and values of that subset. Rows must be distinct.
+
+    Every subset of three facets leads one of their rotations, so three sorts within one shuffle serve all eight. A
+    referrer has one row per combination, so a busy referrer makes no large window.
+    """
+    flagged = combinations.withColumn(_first_in(FACETS), F.lit(True))
+    for start in range(len(FACETS)):
+        order = FACETS[start:] + FACETS[:start]
+        of_referrer = Window.partitionBy(REFERRER).orderBy(*order)
+        changes = (~F.col(facet).eqNullSafe(F.lag(facet).over(of_referrer)) for facet in order[:-1])
+        is_first = accumulate(changes, operator.or_, initial=F.row_number().over(of_referrer) == 1)
+        flagged = flagged.withColumns({_first_in(order[:size]): flag for size, flag in enumerate(is_first)})
+    return flagged
+
+
+def _first_in(subset: Iterable[str]) -> str:
+    return "_".join(["first", *sorted(subset)])
+
+
 def _in_range(parsed: DataFrame, selection: Selection) -> Column:
     return selection.in_range(parsed.where(~has_malformed_date()))
