@@ -10,9 +10,10 @@ from tests.support.compare import assert_same_rows, column
 from tests.support.layouts import assert_compacted
 from tests.support.sheets import CHANGE_SCHEMA, MALFORMED_ROWS, SHEET_ROWS, change, frame, sheet_of
 from vouchbook import MissingColumnsError, Selection, referral_detail
+from vouchbook.operators.normalize import malformed_rows, normalize
 from vouchbook.plans.audit.credit import duplicate_groups, kept_records
 from vouchbook.plans.store.changes import RecordStore
-from vouchbook.plans.store.deliveries import DeliveryStore
+from vouchbook.plans.store.deliveries import MONTH, DeliveryStore
 from vouchbook.plans.store.lookups import refresh_lookups
 from vouchbook.plans.store.queries import referral_store_compact
 from vouchbook.schema import CREATED, PHONE, REFERRER
@@ -88,6 +89,39 @@ def test_the_compaction_query_accounts_for_every_month(spark, awkward_dir):
     assert_compacted(referral_store_compact(spark, awkward_dir), awkward_dir)
 
 
+def test_a_load_goes_through_its_delivery_once(spark, tmp_path):
+    seen, sheet = spark.sparkContext.accumulator(0), sheet_of(spark, SHEET_ROWS + MALFORMED_ROWS)
+
+    def counting(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    DeliveryStore(spark, str(tmp_path)).load("only", sheet.mapInArrow(counting, sheet.schema))
+    assert seen.value == len(SHEET_ROWS + MALFORMED_ROWS)
+
+
+@pytest.mark.parametrize("rows", [[], MALFORMED_ROWS, [*SHEET_ROWS, *MALFORMED_ROWS, (None,) * 9] * 2])
+def test_every_row_is_stored_or_quarantined_as_it_came(spark, tmp_path, rows):
+    store, sheet = DeliveryStore(spark, str(tmp_path)), sheet_of(spark, rows).withColumn("_malformed0", F.lit(1))
+    store.load("only", sheet := sheet.withColumn("no. de visitas", F.lit(2)))
+    stored, held = store.referrals().drop(MONTH), store.quarantine()
+    for table, expected in [(stored, normalize(sheet)), (held, malformed_rows(sheet))]:
+        assert table.dtypes == expected.dtypes
+        assert_same_rows(table, expected.collect())
+    months = store.referrals().groupBy(MONTH).agg(F.count("*"), F.count("*")).collect()
+    assert_same_rows(store.compact().select(MONTH, "n_rows_before", "n_rows_after"), months)
+
+
+def test_the_report_of_a_compaction_does_not_read_the_deliveries_again(spark, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path))
+    store.load("only", sheet_of(spark))
+    report = store.compact()
+    for file in tmp_path.glob("*delivery*/**/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    assert column(report, "n_rows_before") == [1, 2, 4, 5]
+
+
 def test_deliveries_load_once_and_are_read_by_month(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
     store.load("nothing", sheet_of(spark, []))

referral_store_compact: stop going over the same rows twice

Symptom: referral_store_compact scanned and parsed every delivery twice, for the table and for its quarantine, and counted the stored months twice, to plan the files and to report on them.
Evidence: On 1.35 million referrals it read 17.6 million rows, or 13 passes: one to cut the deliveries, eight to load them and four over the store.
Fix: The first pass now serves both uses. A load sets malformed rows aside in the write that stores the others, and compaction plans its files from the report's counts. Uncompacted delivery files carry one always-null working column, which the store does not show.
Effect: at 1 GB of input CPU 430 -> 571 s, shuffle 3.42 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 3.46 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1543 -> 1505 s, shuffle 20.86 -> 20.98 GB, spill 0.00 -> 0.00 GB, read 36.54 -> 20.87 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 441 -> 414 s, shuffle 3.44 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vouchbook.functions.columns import computed_once
+from vouchbook.functions.columns import column_named, computed_once
 from vouchbook.functions.dates import is_malformed, parse_date_text, repair_date_text
 from vouchbook.functions.identifiers import number_as_text
 from vouchbook.schema import CREATED, DATE_COLUMNS, ID_COLUMNS, INSTALLED, REFERRAL_ID, as_sheet
@@ -107,6 +107,14 @@ def for_quarantine(sheet: DataFrame) -> DataFrame:
     return malformed_rows(sheet).hint("rebalance")
 
 
+def with_malformed_aside(sheet: DataFrame, aside: str) -> DataFrame:
+    """Type the dates, so that ``normalize`` keeps every row. ``aside`` is a malformed row as it came, or else null."""
+    is_rejected = _malformed(sheet, CREATED) | _malformed(sheet, INSTALLED)
+    as_it_came = F.when(is_rejected, F.struct(*map(column_named, sheet.columns)))
+    times = {column: F.col(_parsed(column)) for column in DATE_COLUMNS}
+    return with_parsed_dates(sheet).withColumns({aside: as_it_came} | times)
+
+
 def require_no_malformed(malformed: DataFrame) -> None:
     """Fail with an example if ``malformed_rows`` found anything."""
     example = malformed.select(REASON, *DATE_COLUMNS).first()

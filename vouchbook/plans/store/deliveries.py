@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchbook.functions.columns import unused_name
 from vouchbook.operators.filters import MONTH_OF
-from vouchbook.operators.normalize import REASON, for_quarantine, malformed_rows, normalize, repair_dates
+from vouchbook.operators.normalize import (
+    REASON,
+    for_quarantine,
+    malformed_rows,
+    normalize,
+    repair_dates,
+    with_malformed_aside,
+)
 from vouchbook.schema import CREATED, INSTALLED, REFERRAL_ID, as_sheet
 from vouchbook.sources.batches import BatchFolder, Table
 from vouchbook.sources.compaction import ROWS_PER_FILE, Queries, compact, file_layout
@@ -23,8 +31,11 @@ def stored_referrals(folder: BatchFolder) -> DataFrame:
 
 def compact_referrals(folder: BatchFolder, rows_per_file: int, further_tables: Queries | None = None) -> DataFrame:
     """Compact a folder's referrals and quarantine, changing no row; return each month's sizes before and after."""
-    before = file_layout(folder.read(REFERRALS), MONTH).toDF("_month", "n_rows_before", "n_files_before", "_largest")
-    compact(folder, REFERRALS, QUARANTINE, current=further_tables, rows_per_file=rows_per_file)
+    stored = folder.read(REFERRALS)
+    layout = file_layout(stored, MONTH).toArrow()
+    counted = {REFERRALS: layout.select([MONTH, "n_rows"])}
+    compact(folder, REFERRALS, QUARANTINE, current=further_tables, counted=counted, rows_per_file=rows_per_file)
+    before = stored.sparkSession.createDataFrame(layout).toDF("_month", "n_rows_before", "n_files_before", "_largest")
     after = file_layout(folder.read(REFERRALS), MONTH).toDF(MONTH, "n_rows_after", "n_files_after", "max_file_rows")
     sizes = ("n_rows_before", "n_rows_after", "n_files_before", "n_files_after", "max_file_rows")
     months = after.join(before, F.col(MONTH).eqNullSafe(F.col("_month")), "full")
@@ -42,9 +53,10 @@ class DeliveryStore:
         sheet, name = as_sheet(table), f"delivery-{delivery_name}"
         if name in self._folder.batch_names():
             return
+        aside = unused_name(sheet, "malformed")
         with self._folder.new_batch(name) as batch:
-            batch.write(REFERRALS, normalize(sheet))
-            batch.write(QUARANTINE, for_quarantine(sheet))
+            malformed = batch.write_or_set_aside(REFERRALS, normalize(with_malformed_aside(sheet, aside)), aside)
+            batch.write(QUARANTINE, for_quarantine(malformed))
 
     def replay_quarantine(self) -> None:
         """Store the quarantined rows whose dates were merely written in another format; the others stay as they are.

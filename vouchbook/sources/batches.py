@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchbook.functions.columns import unused_name
 from vouchbook.sources.files import Location
 from vouchbook.sources.layouts import layout_digest, union_merged
 
@@ -74,7 +75,7 @@ class BatchFolder:
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', not {name!r}.")
         earlier = self.batch_names()
         with self._root.staging() as staging:
-            yield Batch(staged := (staging / "batch").make_folder())
+            yield Batch(staged := (staging / "batch").make_folder(), staging / "scratch")
             if self.batch_names() != earlier:
                 raise OSError(f"Another job has written to {self._root} meanwhile.")
             staged.move_to(self._root / f"{BATCH}={len(earlier) + 1:010d}-{name}")
@@ -108,23 +109,45 @@ class BatchFolder:
 class Batch:
     """The writes of one batch, invisible until it is published."""
 
-    def __init__(self, staged: Location):
+    def __init__(self, staged: Location, scratch: Location):
         self._staged = staged
+        self._scratch = scratch
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written, for further writes of the batch to build on."""
-        if table.partition_by:
-            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows = table.partitioned(rows).hint("rebalance", table.partition_column)
-        return self._save(table, rows, _ADDED)
+        return self._save(table, _rebalanced(table, rows), _ADDED)
+
+    def write_or_set_aside(self, table: Table, rows: DataFrame, aside: str) -> DataFrame:
+        """In one pass, add the rows whose struct ``aside`` is null to a table, and return the other rows' structs.
+
+        ``aside`` is no column of the table, but stays in this batch's files, where it is always null.
+        """
+        rows, flag, both = _rebalanced(table, rows), unused_name(rows, "is_aside"), self._scratch / table.name
+        levels = [flag, table.partition_column] if table.partition_by else [flag]
+        rows.withColumn(flag, F.col(aside).isNotNull()).write.parquet(str(both), partitionBy=levels)
+        (both / f"{flag}=false").make_folder().move_to(self._folder_of(table))
+        self._describe(table, rows.drop(aside).schema, _ADDED)
+        others = (both / f"{flag}=true").make_folder()
+        return rows.sparkSession.read.schema(rows.schema).parquet(str(others)).select(f"{aside}.*")
 
     def replace(self, table: Table, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Make these rows the whole table, written from the tasks that they are in."""
         return self._save(table, table.partitioned(rows), _WHOLE, maxRecordsPerFile=rows_per_file)
 
     def _save(self, table: Table, rows: DataFrame, schema_file: str, **options: int) -> DataFrame:
-        folder = self._staged / f"stored_table={table.name}"
+        folder = self._folder_of(table)
         rows.write.options(**options).parquet(str(folder), partitionBy=table.partition_by and table.partition_column)
-        description = {"schema": rows.schema.jsonValue(), "partition_by": table.partition_by}
-        (folder / f"{schema_file}-{layout_digest(rows.schema)}.json").write_text(json.dumps(description))
+        self._describe(table, rows.schema, schema_file)
         return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+    def _describe(self, table: Table, schema: StructType, schema_file: str) -> None:
+        description = {"schema": schema.jsonValue(), "partition_by": table.partition_by}
+        (self._folder_of(table) / f"{schema_file}-{layout_digest(schema)}.json").write_text(json.dumps(description))
+
+    def _folder_of(self, table: Table) -> Location:
+        return self._staged / f"stored_table={table.name}"
+
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each partition few files, and still splits a large one over many tasks."""
+    return table.partitioned(rows).hint("rebalance", table.partition_column) if table.partition_by else rows

@@ -18,22 +18,27 @@ Queries = Mapping[Table, Callable[[], DataFrame]]
 
 
 def compact(
-    folder: BatchFolder, *tables: Table, current: Queries | None = None, rows_per_file: int = ROWS_PER_FILE
+    folder: BatchFolder,
+    *tables: Table,
+    current: Queries | None = None,
+    counted: Mapping[Table, pa.Table] | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Rewrite those of the tables that exist. Each keeps all rows, or those that its query in ``current`` gives.
 
     This is one more batch: if it stops, the tables are as they were, and the earlier batches' names stay known. Their
     files stay too, for readers that are still at them. Compacting again before anything is added does nothing.
+    A table in ``counted`` comes with each partition's value and number of rows, and is not counted again.
     """
     if rows_per_file < 1:
         raise ValueError(f"A file holds at least one row, not {rows_per_file}.")
-    name, queries = f"compaction-{rows_per_file}", current or {}
+    name, queries, counts = f"compaction-{rows_per_file}", current or {}, counted or {}
     if folder.batch_names()[-1:] in ([], [name]):
         return
     with folder.new_batch(name) as batch:
         for table in filter(folder.has_table, (*tables, *queries)):
             rows = queries[table]() if table in queries else folder.read(table)
-            batch.replace(table, _one_task_per_file(rows, table, rows_per_file), rows_per_file)
+            batch.replace(table, _one_task_per_file(rows, table, rows_per_file, counts.get(table)), rows_per_file)
 
 
 def file_layout(stored: DataFrame, partition_column: str) -> DataFrame:
@@ -44,14 +49,16 @@ def file_layout(stored: DataFrame, partition_column: str) -> DataFrame:
     )
 
 
-def _one_task_per_file(rows: DataFrame, table: Table, rows_per_file: int) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, table: Table, rows_per_file: int, counts: pa.Table | None) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it needs files, however much of the table it holds.
 
     A task that gets a few rows too many starts a second file, so there are fewer than twice the files needed. Only the
     partitions' sizes are collected and broadcast, one number for each month or bucket.
     """
     partition, plan = F.expr(table.partition_by or "'all'"), unused_name(rows, "plan")
-    values, sizes = rows.groupBy(partition).count().toArrow().columns
+    if counts is None:
+        counts = rows.groupBy(partition).count().toArrow()
+    values, sizes = counts.columns
     if not len(sizes):
         return rows
     n_files = -(-sizes.to_numpy() // rows_per_file)
