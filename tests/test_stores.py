@@ -1,5 +1,6 @@
 """Stored tables under repeated, late and interrupted batches."""
 
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from vouchbook.plans.store.changes import RecordStore
 from vouchbook.plans.store.deliveries import MONTH, DeliveryStore
 from vouchbook.plans.store.lookups import refresh_lookups
 from vouchbook.plans.store.queries import referral_store_compact
-from vouchbook.schema import CREATED, PHONE, REFERRER
+from vouchbook.schema import CREATED, FACETS, PHONE, REFERRER
 from vouchbook.sources import batches
 from vouchbook.sources.files import Location
 from vouchbook.sources.tables import read_tables
@@ -206,6 +207,45 @@ def test_the_refreshed_sheet_keeps_all_its_columns(spark, awkward_dir):
     assert refresh_lookups(sheet, subscriptions, sites).columns == [*sheet.columns, "is_stale", "has_broken_link"]
 
 
+def refreshed(spark, links):
+    """Refresh a sheet of ``(referral_id, suscripcion_id, site_id)`` whose copied columns all say "a"."""
+    sheet = frame(spark, links, "referral_id bigint, suscripcion_id bigint, site_id bigint")
+    subscriptions = [(0, "a", "a"), (1, "b", None), (2, None, None), (None, "c", "c"), (3, "d", "d"), (3, "e", "e")]
+    return refresh_lookups(
+        sheet.withColumns(dict.fromkeys([*FACETS, "notas"], F.lit("a"))),
+        frame(spark, subscriptions, "suscripcion_id bigint, suscripcion_status string, instal_valid string"),
+        frame(spark, [(0, "a"), (None, "c")], "site_id bigint, state_stepper string").hint("broadcast"),
+    )
+
+
+def test_a_refresh_shuffles_the_wide_rows_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    result = refreshed(spark, [(number, number % 3, 0) for number in range(9)])
+    result.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("notas" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_a_refresh_copes_with_null_repeated_and_broken_ids(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    expected = [
+        (0, 0, 0, "a", "a", "a", False, False),
+        (None, 1, 0, "b", None, "a", True, False),
+        (1, None, None, None, None, None, True, False),
+        (2, 2, 0, None, None, "a", True, False),
+        (3, 9, 0, None, None, "a", True, True),
+        (4, 0, 9, "a", "a", None, True, True),
+        (5, 3, 0, "d", "d", "a", True, False),
+        (5, 3, 0, "e", "e", "a", True, False),
+    ]
+    assert_same_rows(refreshed(spark, [row[:3] for row in expected] * 2).drop("notas"), expected)
+    assert refreshed(spark, []).isEmpty()
+
+    [kept] = refreshed(spark, [(7, 1, 0), (7, 0, 0), (7, None, 0)]).collect()
+    assert kept.suscripcion_status == {0: "a", 1: "b", None: None}[kept.suscripcion_id]
+
+
 def test_deduplicated_records_keep_all_columns_and_merge_no_further(spark):
     sheet = sheet_of(spark, SHEET_ROWS + SHEET_ROWS[3:4])
     kept = kept_records(sheet, duplicate_groups(sheet)).collect()

referral_lookup_refresh: shuffle the wide sheet once instead of twice

Symptom: referral_lookup_refresh shuffled about four times the bytes of its input.
Evidence: On 1.35 million referrals every column went through two shuffles: 174 MB to drop copies and 177 MB more to fetch two values from the subscriptions.
Fix: Only referral and subscription ids go to the subscriptions. The values found join the full rows in the partitions where copies were dropped. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 418 s, shuffle 3.64 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1581 -> 1220 s, shuffle 22.01 -> 12.93 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.89 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 483 -> 396 s, shuffle 3.62 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.81 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.columns import all_of
+from vouchbook.operators.normalize import each_referral_once
 from vouchbook.operators.skew import lookup
 from vouchbook.operators.versions import drop_copies
 from vouchbook.schema import INSTALL_VALID, REFERRAL_ID, SITE_ID, SITE_STATE, STATUS, SUBSCRIPTION_ID
@@ -16,15 +17,31 @@ def refresh_lookups(sheet: DataFrame, subscriptions: DataFrame, sites: DataFrame
 
     ``is_stale`` says whether any copy differed, and ``has_broken_link`` whether a subscription or site is gone.
     """
-    of_subscription = subscriptions.select(SUBSCRIPTION_ID, F.struct(STATUS, INSTALL_VALID).alias("_subscription"))
+    copied = F.col(STATUS).alias("_status"), F.col(INSTALL_VALID).alias("_install_valid")
+    of_subscription = subscriptions.select(SUBSCRIPTION_ID, *copied, F.col(SUBSCRIPTION_ID).alias("_subscription"))
     of_site = sites.select(SITE_ID, F.struct(SITE_STATE).alias("_site"))
-    linked = lookup(lookup(drop_copies(sheet, REFERRAL_ID), of_subscription, SUBSCRIPTION_ID), of_site, SITE_ID)
+    linked = lookup(_with_subscriptions(sheet, of_subscription), of_site, SITE_ID)
 
     subscription, site = F.col("_subscription"), F.col("_site")
-    current = {STATUS: subscription[STATUS], INSTALL_VALID: subscription[INSTALL_VALID], SITE_STATE: site[SITE_STATE]}
+    current = {STATUS: F.col("_status"), INSTALL_VALID: F.col("_install_valid"), SITE_STATE: site[SITE_STATE]}
     links = {SUBSCRIPTION_ID: subscription, SITE_ID: site}
     flags = {
         "is_stale": ~all_of(F.col(column).eqNullSafe(value) for column, value in current.items()),
         "has_broken_link": ~all_of(F.col(link).isNull() | found.isNotNull() for link, found in links.items()),
     }
-    return linked.withColumns(current | flags).drop("_subscription", "_site")
+    return linked.withColumns(current | flags).drop("_status", "_install_valid", "_subscription", "_site")
+
+
+def _with_subscriptions(sheet: DataFrame, of_subscription: DataFrame) -> DataFrame:
+    """Each referral once, with the columns of its subscription. ``_subscription`` is the id that was found.
+
+    Only ids travel to the subscriptions. What they find joins the wide rows where dropping copies has left them, so
+    those are shuffled once. The one record without an id cannot be reached that way, and is looked up directly.
+    """
+    records, has_id = drop_copies(sheet, REFERRAL_ID), F.col(REFERRAL_ID).isNotNull()
+    links = each_referral_once(sheet, SUBSCRIPTION_ID).withColumnRenamed(REFERRAL_ID, "_referral")
+    found = lookup(links, of_subscription, SUBSCRIPTION_ID, "inner").drop(SUBSCRIPTION_ID)
+    # A second equality would become part of the join's key, and shuffle the records again.
+    is_own = (F.col(REFERRAL_ID) == F.col("_referral")) & F.col(SUBSCRIPTION_ID).isin(F.col("_subscription"))
+    linked = records.where(has_id).join(found, is_own, "left").drop("_referral")
+    return linked.union(lookup(records.where(~has_id), of_subscription, SUBSCRIPTION_ID))
